@@ -75,6 +75,7 @@ def feature_rows(reports: DataFrame) -> DataFrame:
             "method": F.coalesce(test["method"], F.lit(INSUFFICIENT_DATA)),
             "score": test["score"],
             "drifted": holds(test["drifted"]),
+            "drift_score": or_zero("drift_score"),
         }
     )
 

@@ -12,6 +12,7 @@ from tickloom.functions.numbers import or_zero, parse_number, truncate
 from tickloom.functions.payloads import evaluated_once, json_object, with_members
 from tickloom.functions.times import is_within, iso_text, parse_iso
 from tickloom.operators.picks import first_per_key
+from tickloom.schemas import RAW_TICKS
 from tickloom.session import use_all_cores
 
 UNKNOWN_SYMBOL = "UNKNOWN"
@@ -20,7 +21,7 @@ ARRIVAL_ORDER = ("ingest_ts", "tick_id")
 TRADE_KEY = ("event_ts", "event_id")
 
 TICK_FIELDS = "event_id string, symbol string, price double, volume bigint, bid double, ask double"
-DECODED_TICKS = f"record_id bigint, {TICK_FIELDS}, event_ts timestamp, ingest_ts timestamp, time_defaulted boolean"
+DECODED_TICKS = f"{RAW_TICKS}, time_defaulted boolean"
 MALFORMED_RECORDS = "record_id bigint, ingest_ts timestamp, reason string, payload string"
 
 _NUMBERS = ("price", "volume", "bid", "ask")
@@ -61,9 +62,9 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
 
 
 def decoded_ticks(parsed: DataFrame) -> DataFrame:
-    """One tick per well-formed parsed record, with defaults for what it lacks."""
+    """One tick per well-formed parsed record, with defaults for what it lacks, numbered as its record."""
     return parsed.where(F.isnull("reason")).select(
-        "record_id",
+        F.col("record_id").alias("tick_id"),
         F.coalesce("event_id", F.lit("")).alias("event_id"),
         F.coalesce("symbol", F.lit(UNKNOWN_SYMBOL)).alias("symbol"),
         *[or_zero(name).alias(name) for name in _NUMBERS],

@@ -32,7 +32,8 @@ def stream_feed_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of typed ticks that streaming the tick topic leaves."""
-    return TickArchive(spark, table_path(data_dir, "tick_events"), scratch_folder(spark, "archive")).drain().ticks.read()
+    job = TickArchive(spark, table_path(data_dir, "tick_events"), scratch_folder(spark, "archive"))
+    return job.drain().ticks.read().withColumnRenamed("tick_id", "record_id")
 
 
 def tick_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def tick_topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed ticks that are neither too late nor retries of an earlier arrival."""
     job = TickDeduplication(spark, table_path(data_dir, "raw_ticks"), scratch_folder(spark, "dedup"))
-    return job.drain().ticks.read().drop("bid", "ask")
+    return job.drain().ticks.read().drop("bid", "ask").withColumn("volume", F.col("volume").cast("int"))
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ FEATURE_FIELDS = (
 TRADE_MESSAGES = "msg_id bigint, received_at timestamp, payload string"
 TOPIC_RECORDS = "record_id bigint, ingest_ts timestamp, msg_key string, payload string"
 RAW_TICKS = (
-    "tick_id bigint, event_id string, symbol string, price double, volume int, "
+    "tick_id bigint, event_id string, symbol string, price double, volume bigint, "
     "bid double, ask double, event_ts timestamp, ingest_ts timestamp"
 )
 TICK_FEATURES = f"tick_id bigint, symbol string, event_ts timestamp, {FEATURE_FIELDS}"

@@ -11,7 +11,7 @@ from tickloom.features.definitions import feature_columns
 from tickloom.features.live import arrival_stats, with_clock
 from tickloom.features.windows import tick_features
 from tickloom.functions.times import is_within, shifted
-from tickloom.ingest.ticks import drop_retries, is_late
+from tickloom.ingest.ticks import ARRIVAL_ORDER, drop_retries, is_late
 from tickloom.operators import moments
 from tickloom.operators.picks import last_per_key
 from tickloom.operators.sliding import Spans
@@ -24,8 +24,7 @@ from tickloom.store.online import OnlineStore
 from tickloom.streaming.ingest import TickArchive
 from tickloom.streaming.runtime import Carry, Clock, Counters, StreamJob
 
-_TOPIC_ORDER = ("ingest_ts", "record_id")
-_ARRIVALS = "symbol string, ingest_ts timestamp, record_id bigint"
+_ARRIVALS = "symbol string, ingest_ts timestamp, tick_id bigint"
 _HELD_TICKS = f"{_ARRIVALS}, event_ts timestamp, price double, volume bigint"
 
 
@@ -57,20 +56,20 @@ class LiveFeatures(TickArchive):
         arrived = self.archive(batch, batch_id).select(*held.columns)
         # A symbol's last emitter passes the throttle again, and so starts the wait for the new ticks.
         candidates = last_emitters.unionByName(arrived.select(*last_emitters.columns))
-        passing = throttle(candidates, "ingest_ts", "record_id", self.emit_interval).select(*last_emitters.columns)
+        passing = throttle(candidates, "ingest_ts", "tick_id", self.emit_interval).select(*last_emitters.columns)
         ticks = held.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
 
-        with cached(with_clock(ticks, _TOPIC_ORDER)) as clocked, cached(passing):
-            stats = arrival_stats(clocked, _TOPIC_ORDER, self.spans).where("is_new")
-            features = stats.join(passing, "record_id", "semi").select(
-                F.col("record_id").alias("row_id"), "symbol", *feature_columns(), F.col("ingest_ts").alias("computed_at")
+        with cached(with_clock(ticks, ARRIVAL_ORDER)) as clocked, cached(passing):
+            stats = arrival_stats(clocked, ARRIVAL_ORDER, self.spans).where("is_new")
+            features = stats.join(passing, "tick_id", "semi").select(
+                F.col("tick_id").alias("row_id"), "symbol", *feature_columns(), F.col("ingest_ts").alias("computed_at")
             )
             emitted = self.offline.append(features, batch_id)
             concurrently(
                 self.spark,
                 lambda: self.online.upsert(emitted),
                 lambda: self._windows.save(self._still_held(clocked), batch_id),
-                lambda: self._last_emitters.save(last_per_key(passing, ["symbol"], _TOPIC_ORDER), batch_id),
+                lambda: self._last_emitters.save(last_per_key(passing, ["symbol"], ARRIVAL_ORDER), batch_id),
             )
 
     def _still_held(self, clocked: DataFrame) -> DataFrame:

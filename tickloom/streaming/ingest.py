@@ -91,14 +91,14 @@ class TickArchive(StreamJob):
     def archive(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Write the records that are new, and return their ticks."""
 
-        def append_new(table: AppendTable, rows: DataFrame) -> DataFrame:
-            return table.append(table.unseen(rows.distinct(), ["record_id"], batch_id), batch_id)
+        def append_new(table: AppendTable, rows: DataFrame, key: str) -> DataFrame:
+            return table.append(table.unseen(rows.distinct(), [key], batch_id), batch_id)
 
         with cached(ticks.parse_records(records)) as parsed:
             archived, _ = concurrently(
                 self.spark,
-                lambda: append_new(self.ticks, ticks.decoded_ticks(parsed)),
-                lambda: append_new(self.quarantine, ticks.malformed_records(parsed)),
+                lambda: append_new(self.ticks, ticks.decoded_ticks(parsed), "tick_id"),
+                lambda: append_new(self.quarantine, ticks.malformed_records(parsed), "record_id"),
             )
         return archived
 
