@@ -55,6 +55,12 @@ def keyed(result: DataFrame, key: str) -> dict:
     return by_key
 
 
+def pairwise_auc(scored: Sequence[tuple[float, int]]) -> float:
+    """The ROC AUC of (score, label) pairs, by its definition."""
+    ups, downs = ([score for score, label in scored if label == wanted] for wanted in (1, 0))
+    return sum((up > down) + (up == down) / 2 for up in ups for down in downs) / (len(ups) * len(downs))
+
+
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
