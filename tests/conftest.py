@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import write_awkward_tables
-from tickloom.session import create_session
+from tickloom.session import MAX_GROUP_ROWS_SETTING, create_session
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,21 @@ def spark():
     return session
 
 
+@pytest.fixture
+def small_groups(spark):
+    """Make operators split up even small inputs, as they split large ones."""
+    spark.conf.set(MAX_GROUP_ROWS_SETTING, 20)
+    yield
+    spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+
+
+@pytest.fixture(params=["whole", "split"])
+def whole_and_split(request):
+    """Run a test once with its input left whole, and once with `small_groups`."""
+    if request.param == "split":
+        request.getfixturevalue("small_groups")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder with a few days of realistic rows."""

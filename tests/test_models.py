@@ -31,6 +31,14 @@ def test_a_row_goes_left_up_to_the_threshold_and_nulls_count_as_zero(spark):
     assert scored[2][1] == pytest.approx(1 / (1 + math.exp(-2.5)))
 
 
+def test_a_tree_may_have_any_number_of_leaves(spark):
+    steps = [Node(0, 2 * step, "trade_count_5m", step, 2 * step + 1, 2 * step + 2) for step in range(150)]
+    leaves = [Node(0, min(2 * step + 1, 300), leaf_value=float(step)) for step in range(151)]
+    model = TreeModel([*steps, *leaves, Node(1, 0, leaf_value=0.5)])
+    rows = frame(spark, [{"trade_count_5m": count} for count in range(151)], FEATURE_HISTORY)
+    assert rows.select(model.staged_margins()).collect() == [([count, count + 0.5],) for count in range(151)]
+
+
 @pytest.mark.parametrize("nodes", [STUMP[:2], STUMP[1:], [Node(0, 0, "momentum_1m", 0.0, 0, 0)]])
 def test_damaged_trees_are_refused(nodes):
     with pytest.raises(ValueError, match="damaged"):

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame
-from tickloom.operators import ordered
+from tickloom.operators.ordered import Ordered
+from tickloom.operators.ranges import RANGE, Ranges
 
 ORDER = ["time", "id"]
 
@@ -27,38 +28,38 @@ def rows(spark):
     return frame(spark, data, "key string, time timestamp, id bigint, value bigint")
 
 
-def test_ranges_follow_the_order_and_split_even_a_crowded_instant(rows):
-    ranges = [row[0] for row in ordered.with_ranges(rows, ORDER).orderBy(*ORDER).select(ordered.RANGE).collect()]
+def test_ranges_follow_the_order_and_split_even_a_crowded_instant(rows, small_groups):
+    ranges = [row[0] for row in Ranges.of(rows, ORDER).assign(rows).orderBy(*ORDER).select(RANGE).collect()]
     assert ranges == sorted(ranges)
     assert max(map(ranges.count, set(ranges))) < len(ranges) / 10
 
 
-def test_running_sums(rows):
+def test_running_sums(rows, whole_and_split):
     expected = rows.withColumns(
         {"value_through": F.sum("value").over(plain()), "value_total": F.sum("value").over(Window.partitionBy("key"))}
     )
-    assert_same_rows(ordered.with_running_sums(rows, ["key"], ORDER, ["value"]), expected)
+    assert_same_rows(Ordered(rows, ["key"], ORDER).with_running_sums(value=F.col("value")), expected)
 
 
-def test_positions_across_all_keys(rows):
-    numbered = ordered.with_positions(rows, [], ORDER).orderBy(*ORDER).collect()
+def test_positions_across_all_keys(rows, whole_and_split):
+    numbered = Ordered(rows, [], ORDER).with_positions().orderBy(*ORDER).collect()
     assert [(row.position, row.key_rows) for row in numbered] == [(number, 3000) for number in range(1, 3001)]
 
 
-def test_running_max(rows):
-    actual = ordered.with_running_max(rows, ["key"], ORDER, "peak", F.col("value"))
+def test_running_max(rows, whole_and_split):
+    actual = Ordered(rows, ["key"], ORDER).with_running_max(peak=F.col("value"))
     assert_same_rows(actual, rows.withColumn("peak", F.max("value").over(plain())))
 
 
-def test_fill_forward(rows):
+def test_last_known(rows, whole_and_split):
     expected = rows.withColumn("value", F.last("value", ignorenulls=True).over(plain()))
-    assert_same_rows(ordered.fill_forward(rows, ["key"], ORDER, "value"), expected)
+    assert_same_rows(Ordered(rows, ["key"], ORDER).with_last_known(value=F.col("value")), expected)
 
 
-def test_next_does_not_skip_nulls(rows):
-    actual = ordered.with_next(rows, ["key"], ORDER, following=F.col("value"))
+def test_next_does_not_skip_nulls(rows, whole_and_split):
+    actual = Ordered(rows, ["key"], ORDER).with_next(following=F.col("value"))
     assert_same_rows(actual, rows.withColumn("following", F.lead("value").over(plain())))
 
 
 def test_no_rows(rows):
-    assert ordered.with_next(rows.limit(0), ["key"], ORDER, following=F.col("value")).isEmpty()
+    assert Ordered(rows.limit(0), ["key"], ORDER).with_next(following=F.col("value")).isEmpty()

@@ -78,12 +78,9 @@ def assert_stats(result, expected: dict[int, tuple]) -> None:
         assert tuple(row[name] for name in STATS) == pytest.approx(expected[tick_id], rel=1e-11, abs=1e-11)
 
 
-@pytest.mark.parametrize(
-    ("spans", "max_group_rows"),
-    [(Spans(), 10**6), (Spans(), 20), (Spans(*(timedelta(seconds=length) for length in (100, 150, 250))), 20)],
-    ids=["whole blocks", "lanes", "lanes of other spans"],
-)
-def test_event_time_windows(spark, spans, max_group_rows):
+@pytest.mark.parametrize("seconds", [(60, 300, 600), (100, 150, 250)], ids=str)
+def test_event_time_windows(spark, whole_and_split, seconds):
+    spans = Spans(*(timedelta(seconds=length) for length in seconds))
     ticks = random_ticks()
 
     def window(tick: dict, span: timedelta) -> list[dict]:
@@ -92,13 +89,12 @@ def test_event_time_windows(spark, spans, max_group_rows):
 
     rows = frame(spark, ticks, RAW_TICKS).withColumns(moments.of_each_tick())
     assert_stats(
-        with_sliding_stats(rows, ["event_ts", "tick_id"], spans, max_group_rows=max_group_rows),
+        with_sliding_stats(rows, ["event_ts", "tick_id"], spans),
         {tick["tick_id"]: exact_stats(*(window(tick, span) for span in astuple(spans))) for tick in ticks},
     )
 
 
-@pytest.mark.parametrize("max_group_rows", [10**6, 20], ids=["whole blocks", "lanes"])
-def test_live_windows_behave_like_queues(spark, max_group_rows):
+def test_live_windows_behave_like_queues(spark, whole_and_split):
     ticks, spans = random_ticks(), astuple(Spans())
     queues, expected = defaultdict(deque), {}
     for tick in sorted(ticks, key=lambda tick: (tick["ingest_ts"], tick["tick_id"])):
@@ -111,7 +107,7 @@ def test_live_windows_behave_like_queues(spark, max_group_rows):
 
     rows = with_clock(frame(spark, ticks, RAW_TICKS), ARRIVAL_ORDER).withColumns(moments.of_each_tick())
     order = ["clock", *ARRIVAL_ORDER]
-    assert_stats(with_sliding_stats(rows, order, later_ties=False, max_group_rows=max_group_rows), expected)
+    assert_stats(with_sliding_stats(rows, order, later_ties=False), expected)
 
 
 def test_spans_must_be_in_order():

@@ -37,7 +37,7 @@ from tickloom.functions.times import EPOCH, HOUR, slot_number, slot_start, to_mi
 from tickloom.operators.distributions import compare_rolling, compare_samples
 from tickloom.operators.timespan import time_span
 from tickloom.schemas import MODEL_FEATURES
-from tickloom.session import broadcast_if_small, materialize
+from tickloom.session import broadcast_if_small, checkpoint
 
 OK = "ok"
 INSUFFICIENT_DATA = "insufficient_data"
@@ -62,9 +62,9 @@ _CURRENT_SLOTS = range(-2 * (CURRENT_FROM // HOUR), 1)
 def pooled_report(history: DataFrame, periods: Periods) -> DataFrame:
     """The one report of a check with all symbols pooled."""
     both, as_of = periods.both(history), F.lit(periods.as_of)
-    samples = materialize(both.agg(*sample_counts()).withColumn("as_of", as_of))
+    samples = checkpoint(both.agg(*sample_counts()).withColumn("as_of", as_of))
     verdicts = _verdicts(compare_periods(both), ks_rejects=ks_p_value() <= MAX_P_VALUE)
-    return _summarize(samples, materialize(verdicts.withColumn("as_of", as_of)), ["as_of"])
+    return _summarize(samples, checkpoint(verdicts.withColumn("as_of", as_of)), ["as_of"])
 
 
 def feature_rows(reports: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def worst_feature() -> Column:
 
 def symbol_reports(both: DataFrame) -> DataFrame:
     """One report per symbol, on its own rows, so that a new mix of symbols is not taken for drift."""
-    samples = materialize(both.groupBy("symbol").agg(*sample_counts()))
+    samples = checkpoint(both.groupBy("symbol").agg(*sample_counts()))
     checked = _of_checked(both, samples, ["symbol"])
     stats = compare_samples(feature_values(checked, "symbol", "is_baseline"), ["symbol", "feature"])
     return _summarize(samples, _verdicts(stats), ["symbol"])
@@ -175,7 +175,7 @@ def _hourly_samples(history: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _rolling_reports(history: DataFrame, samples: DataFrame, keys: list[str]) -> DataFrame:
-    samples = materialize(samples)
+    samples = checkpoint(samples)
     values = feature_values(_of_checked(history, samples, keys).withColumn("slot", _slot()), *keys, "slot")
     anchors = samples.where(has_enough_rows()).select(*keys, "anchor")
     stats = compare_rolling(values, [*keys, "feature"], anchors, _BASELINE_SLOTS, _CURRENT_SLOTS)

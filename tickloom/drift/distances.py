@@ -11,7 +11,7 @@ from tickloom.functions.numbers import or_zero, round_to
 from tickloom.functions.times import HOUR, slot_start
 from tickloom.model.scoring import UP
 from tickloom.operators.distributions import compare_samples
-from tickloom.operators.ordered import with_bucket
+from tickloom.operators.ranges import with_bucket
 from tickloom.schemas import MODEL_FEATURES
 
 # A feature has drifted at a p-value up to the first, or a scaled distance from the second.

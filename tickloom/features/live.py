@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tickloom.features.windows import TICK_COLUMNS, event_time_stats
 from tickloom.ingest.ticks import ARRIVAL_ORDER
 from tickloom.operators import moments
-from tickloom.operators.ordered import with_running_max
+from tickloom.operators.ordered import Ordered
 from tickloom.operators.sliding import Spans, with_sliding_stats
 from tickloom.session import materialize
 
 
 def with_clock(ticks: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
     """Add `clock`, the symbol's greatest event time once the tick has arrived."""
-    return with_running_max(ticks, ["symbol"], arrival_order, "clock", F.col("event_ts"))
+    return Ordered(ticks, ["symbol"], arrival_order).with_running_max(clock=F.col("event_ts"))
 
 
 def arrival_stats(clocked: DataFrame, arrival_order: Sequence[str], spans: Spans = Spans()) -> DataFrame:

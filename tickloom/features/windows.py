@@ -17,7 +17,7 @@ from tickloom.functions.times import SECOND, is_within, slot_start
 from tickloom.operators import moments
 from tickloom.operators.picks import last_per_key
 from tickloom.operators.sliding import Spans, with_sliding_stats
-from tickloom.operators.throttle import throttle
+from tickloom.operators.throttle import passing_ids
 from tickloom.session import broadcast_if_small, materialize
 
 TICK_COLUMNS = ("tick_id", "symbol", "event_ts", "price", "volume")
@@ -43,7 +43,7 @@ def throttled_features(ticks: DataFrame, spans: Spans = Spans(), interval: timed
             F.min("tick_id").alias("tick_id"), F.min_by("price", "tick_id").alias("price"), *moments.of_ticks()
         )
     )
-    emitting = throttle(instants, "event_ts", "tick_id", interval).select("tick_id")
+    emitting = passing_ids(instants, "event_ts", "tick_id", interval)
     stats = with_sliding_stats(instants, ["event_ts"], spans).join(emitting, "tick_id", "semi")
     return stats.select(F.col("tick_id").alias("row_id"), "symbol", *feature_columns(), F.col("event_ts").alias("computed_at"))
 
@@ -56,7 +56,7 @@ def second_features(ticks: DataFrame, spans: Spans = Spans()) -> DataFrame:
     seconds = ticks.groupBy("symbol", slot_start("event_ts", SECOND).alias("second_start")).agg(
         F.max_by("price", F.struct("event_ts", "tick_id")).alias("price"), *moments.of_ticks()
     )
-    stats = with_sliding_stats(seconds, ["second_start"], spans, include_start=False, max_group_rows=None)
+    stats = with_sliding_stats(seconds, ["second_start"], spans, include_start=False, may_crowd=False)
     return stats.select("symbol", "second_start", *feature_columns())
 
 

@@ -1,7 +1,7 @@
 """The few NumPy routines that run inside tasks, on batches that Spark has partitioned.
 
 This module imports nothing from the package and travels with the tasks, so executors need
-NumPy and pandas but no installed copy of the package.
+NumPy, pandas and PyArrow but no installed copy of the package.
 """
 
 import sys
@@ -10,10 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PIECE_COLUMNS = ("low", "high", "largest_gap", "last_gap", "area")
+
 
 def tabulate_crossings(batches: Iterator[pd.DataFrame], gap: int) -> Iterator[pd.DataFrame]:
     """For each throttle block: the instants that could pass first, and the last pass after each."""
@@ -50,49 +53,49 @@ def follow_crossings(batches: Iterator[pd.DataFrame], gap: int) -> Iterator[pd.D
 def range_comparer(keys: list[str], baseline: range, current: range) -> Callable:
     """A cogroup function that measures, within one range of values, each comparison asked of it."""
 
-    def compare(counts: pd.DataFrame, comparisons: pd.DataFrame) -> pd.DataFrame:
+    def compare(counts: pa.Table, comparisons: pa.Table) -> pa.Table:
         ascending = np.argsort(counts["value"].to_numpy())
         values, slots, weights = (counts[name].to_numpy()[ascending] for name in ("value", "slot", "count"))
-        by_slot = np.argsort(slots, kind="stable")
+        by_slot = np.argsort(slots)
         sorted_slots = slots[by_slot]
         bounds = np.array([baseline.start, baseline.stop, current.start, current.stop])
-        pieces = []
-        for asked in comparisons.itertuples():
-            baseline_from, baseline_to, current_from, current_to = np.searchsorted(sorted_slots, bounds + asked.anchor)
+        pieces = np.empty((comparisons.num_rows, len(PIECE_COLUMNS)))
+        for piece, asked in zip(pieces, comparisons.to_pylist()):
+            baseline_from, baseline_to, current_from, current_to = sorted_slots.searchsorted(bounds + asked["anchor"])
             rows = np.sort(np.concatenate([by_slot[baseline_from:baseline_to], by_slot[current_from:current_to]]))
-            value, weight, offset = values[rows], weights[rows], slots[rows] - asked.anchor
+            value, weight, offset = values[rows], weights[rows], slots[rows] - asked["anchor"]
             in_baseline = (offset >= baseline.start) & (offset < baseline.stop)
-            baseline_share = (asked.baseline_below + np.cumsum(weight * in_baseline)) / asked.baseline_n
-            current_share = (asked.current_below + np.cumsum(weight * ~in_baseline)) / asked.current_n
-            gaps, widths = np.abs(baseline_share - current_share), np.diff(value)
+            baseline_share = (asked["baseline_below"] + (weight * in_baseline).cumsum()) / asked["baseline_n"]
+            current_share = (asked["current_below"] + (weight * ~in_baseline).cumsum()) / asked["current_n"]
+            gaps, widths = np.abs(baseline_share - current_share), value[1:] - value[:-1]
             # Equal values step together: only the gap after the last of them counts.
-            largest_gap = gaps[:-1].max(where=widths > 0, initial=gaps[-1])
-            pieces.append((value[0], value[-1], largest_gap, gaps[-1], (gaps[:-1] * widths).sum()))
-        measured = pd.DataFrame(pieces, columns=["low", "high", "largest_gap", "last_gap", "area"], dtype=float)
-        return pd.concat([comparisons[[*keys, "anchor", "current_n"]], measured], axis=1)
+            largest_gap = (gaps[:-1] * (widths > 0)).max(initial=gaps[-1])
+            piece[:] = value[0], value[-1], largest_gap, gaps[-1], (gaps[:-1] * widths).sum()
+        labels = {name: comparisons[name] for name in (*keys, "anchor", "current_n")}
+        return pa.table(labels | dict(zip(PIECE_COLUMNS, pieces.T)))
 
     return compare
 
 
-class Tree(NamedTuple):
-    """A decision tree as arrays indexed by node, with the root first. A leaf is its own child."""
+class LeafIndex(NamedTuple):
+    """Boosted trees as sets of leaves, one bit per leaf, in words that each belong to one tree.
+
+    For each feature, `thresholds` cut its axis into intervals, and `admitted` has a row of words for
+    each interval: the leaves that a value in it can reach.
+    """
 
-    depth: int
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    leaf_value: np.ndarray
+    thresholds: list[np.ndarray]
+    admitted: list[np.ndarray]
+    leaf_values: np.ndarray
+    last_words: np.ndarray
 
 
-def tree_margins(trees: list[Tree], features: np.ndarray) -> np.ndarray:
+def tree_margins(index: LeafIndex, features: np.ndarray) -> np.ndarray:
     """For each row of `features`, the running sum of the leaf values it reaches, tree by tree."""
-    cells = np.ascontiguousarray(features, dtype=float).ravel()
-    row_starts = np.arange(len(features)) * features.shape[1]
-    reached = np.empty((len(trees), len(features)))
-    for number, tree in enumerate(trees):
-        node = np.zeros(len(features), dtype=np.intp)
-        for _ in range(tree.depth):
-            goes_right = cells[row_starts + tree.feature[node]] > tree.threshold[node]
-            node = tree.children[2 * node + goes_right]
-        reached[number] = tree.leaf_value[node]
-    return np.cumsum(reached, axis=0).T
+    reached = ~np.zeros((len(features), len(index.leaf_values)), dtype=np.uint64)
+    for values, thresholds, admitted in zip(features.T, index.thresholds, index.admitted):
+        reached &= admitted[thresholds.searchsorted(values)]
+    # One bit per tree is left. A word without one gives position 64, where the leaf value is 0.
+    positions = np.bitwise_count(reached - np.uint64(1))
+    row_starts = np.arange(len(index.leaf_values)) * index.leaf_values.shape[1]
+    return index.leaf_values.take(row_starts + positions).cumsum(axis=1).take(index.last_words, axis=1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import ALLOWED_DELAY
 from tickloom.functions.times import HOUR, seconds_between, slot_start
 from tickloom.ingest.ticks import ARRIVAL_ORDER, is_late, parse_records
-from tickloom.operators.ordered import with_running_max
+from tickloom.operators.ordered import Ordered
 from tickloom.operators.picks import last_per_key
 
 
@@ -42,7 +42,7 @@ def latest_trades(ticks: DataFrame) -> DataFrame:
 
 def lateness(ticks: DataFrame, allowed_delay: timedelta = ALLOWED_DELAY) -> DataFrame:
     """Per symbol: how many ticks came late, early or out of order, and the worst cases in seconds."""
-    arrivals = with_running_max(ticks, ["symbol"], ARRIVAL_ORDER, "newest_seen", F.col("event_ts"))
+    arrivals = Ordered(ticks, ["symbol"], ARRIVAL_ORDER).with_running_max(newest_seen=F.col("event_ts"))
     delay, behind = seconds_between("event_ts", "ingest_ts"), seconds_between("event_ts", "newest_seen")
     return arrivals.groupBy("symbol").agg(
         F.count("*").alias("ticks"),

@@ -10,7 +10,7 @@ from tickloom.drift.periods import BASELINE_FROM, Periods, missing_values
 from tickloom.jobs.metrics import write_series
 from tickloom.monitoring.series import as_series
 from tickloom.operators.picks import last_per_key
-from tickloom.session import concurrently, materialize
+from tickloom.session import checkpoint, concurrently
 from tickloom.sources import files
 from tickloom.sources.tables import Table
 
@@ -56,7 +56,7 @@ class DriftReports:
 
     def backfill_symbols(self, history: DataFrame) -> None:
         """Run and store each symbol's own check, for every hour at which it has enough rows."""
-        self.by_symbol.upsert(materialize(checks.hourly_symbol_reports(history)), ["symbol", "as_of"])
+        self.by_symbol.upsert(checkpoint(checks.hourly_symbol_reports(history)), ["symbol", "as_of"])
 
     def latest(self) -> DataFrame:
         """The newest pooled report, or one row that says there is none."""
@@ -69,7 +69,7 @@ class DriftReports:
         return _served(listed.join(newest, "symbol", "left"), "symbol")
 
     def _publish(self, reports: DataFrame) -> DataFrame:
-        reports = materialize(reports)
+        reports = checkpoint(reports)
         self.pooled.upsert(reports, ["as_of"])
         alerts = self.pooled.read().where("drift_detected")
         alerts = alerts.withColumns({"worst_feature": checks.worst_feature(), "recommendation": F.lit("retrain the model")})

@@ -10,7 +10,7 @@ from tickloom.features.windows import TICK_COLUMNS, throttled_features, tick_fea
 from tickloom.ingest.ticks import drop_retries, is_late
 from tickloom.model.labels import labelled_rows
 from tickloom.schemas import FEATURE_FIELDS, FEATURE_HISTORY, TICK_FEATURES
-from tickloom.session import materialize
+from tickloom.session import checkpoint, materialize
 from tickloom.sources import files
 from tickloom.sources.tables import Table
 from tickloom.store import offline, online
@@ -61,7 +61,7 @@ def export_features(history: DataFrame, output: str) -> Table:
 
 def materialize_online(history: DataFrame, output: str, now: datetime | None = None) -> DataFrame:
     """Replace `online_entries` by each symbol's latest row if still live; return expired ones too."""
-    entries = materialize(online.entries_from_history(history, now))
+    entries = checkpoint(online.entries_from_history(history, now))
     table = Table(history.sparkSession, files.child(output, "online_entries"), online.KEY_VALUE_ENTRIES)
     table.replace(online.as_key_values(entries.where(F.col("live"))))
     return entries

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickloom.monitoring.series import gateway_series, text_lines
-from tickloom.session import materialize
+from tickloom.session import checkpoint
 from tickloom.sources import files
 from tickloom.sources.tables import Table
 
@@ -17,6 +17,6 @@ def export_gateway_metrics(
     prediction_log: DataFrame, access_log: DataFrame, online_entries: DataFrame, output: str
 ) -> DataFrame:
     """Build the gateway's series from its logs, write them, and return them."""
-    series = materialize(gateway_series(prediction_log, access_log, online_entries))
+    series = checkpoint(gateway_series(prediction_log, access_log, online_entries))
     write_series(series, output)
     return series

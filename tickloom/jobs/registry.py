@@ -7,7 +7,7 @@ from tickloom.model import promotion
 from tickloom.model.registry import Registry
 from tickloom.model.versions import VERSION_KEY
 from tickloom.schemas import STAGE_REQUESTS
-from tickloom.session import materialize
+from tickloom.session import checkpoint
 
 
 def apply_stage_requests(registry: Registry, requests: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def apply_stage_requests(registry: Registry, requests: DataFrame) -> DataFrame:
     """
     stored = registry.versions.read()
     checked = promotion.check_requests(requests, stored)
-    outcome = materialize(promotion.apply_requests(stored, checked))
+    outcome = checkpoint(promotion.apply_requests(stored, checked))
     rejected = registry.table("rejected_stage_requests", f"{STAGE_REQUESTS}, reason string")
     rejected.upsert(checked.where(F.isnotnull("reason")), ["change_id"])
     registry.versions.upsert(outcome.where(F.col("stage") != F.col("old_stage")), VERSION_KEY)
@@ -26,7 +26,7 @@ def apply_stage_requests(registry: Registry, requests: DataFrame) -> DataFrame:
 
 def gate_newest_versions(registry: Registry, min_improvement: float = 0.0) -> DataFrame:
     """Hold each model's newest version against its champion, change the stages, and return the decisions."""
-    decisions = materialize(promotion.gate_decisions(registry.versions.read(), registry.metrics.read(), min_improvement))
+    decisions = checkpoint(promotion.gate_decisions(registry.versions.read(), registry.metrics.read(), min_improvement))
     registry.decisions.upsert(decisions, promotion.DECISION_KEY)
     registry.versions.merge(decisions, lambda stored: promotion.apply_decisions(stored, decisions))
     return decisions

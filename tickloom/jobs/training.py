@@ -23,7 +23,7 @@ from tickloom.model.registry import TRAINING_RUNS, Registry
 from tickloom.model.trees import TreeModel
 from tickloom.operators.timespan import newest
 from tickloom.schemas import MODEL_FEATURES, MODEL_VERSIONS, require_columns
-from tickloom.session import concurrently, materialize
+from tickloom.session import checkpoint, concurrently, materialize
 from tickloom.sources import files
 from tickloom.sources.inputs import literal_rows
 from tickloom.sources.tables import Table
@@ -203,7 +203,7 @@ def _log_test_metrics(registry: Registry, run: Run, trained: Trained) -> None:
     held_out = trained.rows.where(F.col("split") == splits.TEST).withColumn("score", trained.model.probability())
     measured = classification_metrics(held_out, ["split"]).unpivot([], list(METRICS), "metric", "metric_value")
     logged = measured.dropna().withColumns({"run_id": F.lit(run.id), "logged_at": F.lit(datetime.now(UTC))})
-    registry.metrics.upsert(materialize(logged), ["run_id", "metric"])
+    registry.metrics.upsert(checkpoint(logged), ["run_id", "metric"])
 
 
 def _register(registry: Registry, run: Run, model: TreeModel, min_improvement: float) -> None:
@@ -220,6 +220,6 @@ def _register(registry: Registry, run: Run, model: TreeModel, min_improvement: f
         "nodes": [node._asdict() for node in model.nodes],
     }
     added = literal_rows(registry.spark, [entry], MODEL_VERSIONS)
-    decision = materialize(promotion.gate_decisions(own.unionByName(added), registry.metrics.read(), min_improvement))
+    decision = checkpoint(promotion.gate_decisions(own.unionByName(added), registry.metrics.read(), min_improvement))
     registry.decisions.upsert(decision, promotion.DECISION_KEY)
     registry.versions.merge(added, lambda rows: promotion.apply_decisions(rows.unionByName(added), decision))

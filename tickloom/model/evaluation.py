@@ -62,7 +62,7 @@ def served_accuracy(log: DataFrame, history: DataFrame, ttl: timedelta = ONLINE_
     labels = materialize(with_labels(history).select("symbol", "computed_at", "row_id", "label"))
     model_ver = F.coalesce("model_ver", F.lit(UNKNOWN_VERSION)).alias("model_ver")
     served = log.groupBy("symbol", "logged_at", model_ver, "prediction", "confidence").agg(F.count("*").alias("times"))
-    matched = with_features_at(served, labels, F.col("symbol"), "logged_at", ttl, columns=["label"])
+    matched = with_features_at(materialize(served), labels, F.col("symbol"), "logged_at", ttl, columns=["label"])
     times = F.col("times")
     judged = F.when(F.isnotnull("label"), times)
     totals = matched.groupBy("model_ver", utc_date("logged_at").alias("log_date")).agg(

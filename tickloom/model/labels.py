@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.ordered import with_next
+from tickloom.operators.ordered import Ordered
 from tickloom.schemas import MODEL_FEATURES, require_columns
-from tickloom.session import materialize
+from tickloom.session import checkpoint
 from tickloom.store.offline import ROW_ORDER
 
 
@@ -16,12 +16,9 @@ def with_labels(history: DataFrame) -> DataFrame:
     """
     columns = ["symbol", *ROW_ORDER, *MODEL_FEATURES]
     require_columns(history, columns)
-    next_values = {
-        "next_avg_price": F.col("avg_price_5m"),
-        "next_computed_at": F.col("computed_at"),
-        "next_row_id": F.col("row_id"),
-    }
-    paired = with_next(history.select(*columns), ["symbol"], ROW_ORDER, **next_values)
+    paired = Ordered(history.select(*columns), ["symbol"], ROW_ORDER).with_next(
+        next_avg_price=F.col("avg_price_5m"), next_computed_at=F.col("computed_at"), next_row_id=F.col("row_id")
+    )
     return paired.withColumn("label", (F.col("next_avg_price") > F.col("avg_price_5m")).cast("int"))
 
 
@@ -32,7 +29,7 @@ def labelled_rows(history: DataFrame) -> DataFrame:
 
 def label_balance(history: DataFrame) -> DataFrame:
     """Per symbol: labelled and dropped rows and the share of UP labels, beside the overall share."""
-    symbols = materialize(
+    symbols = checkpoint(
         with_labels(history)
         .groupBy("symbol")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import SEED
 from tickloom.functions.numbers import floor_div, uniform_draw
-from tickloom.operators.ordered import with_positions
+from tickloom.operators.ordered import Ordered
 from tickloom.session import materialize
 from tickloom.store.offline import ROW_ORDER
 
@@ -23,7 +23,7 @@ def split_at_random(labelled: DataFrame, test_share: Fraction = TEST_SHARE, seed
     `label_rows` and `label_test_rows` count the label's rows and its test rows.
     """
     drawn = materialize(labelled.withColumn("draw", uniform_draw("row_id", seed, "split")))
-    ranked = with_positions(drawn, ["label"], ["draw", "row_id"]).withColumnRenamed("key_rows", "label_rows")
+    ranked = Ordered(drawn, ["label"], ["draw", "row_id"]).with_positions().withColumnRenamed("key_rows", "label_rows")
     held, of = test_share.as_integer_ratio()
     test_rows = floor_div(F.col("label_rows") * 2 * held + of, 2 * of)
     split = F.when(F.col("position") <= test_rows, TEST).otherwise(TRAIN)
@@ -37,9 +37,8 @@ def split_by_time(labelled: DataFrame, test_share: Fraction = TEST_SHARE) -> Dat
     """
     rows = materialize(labelled.select(*ROW_ORDER, "label", "next_computed_at", "next_row_id"))
     kept, of = (1 - test_share).as_integer_ratio()
-    train_rows = rows.count() * kept // of
-    numbered = with_positions(rows, [], ROW_ORDER)
-    in_training = F.col("position") <= train_rows
+    numbered = materialize(Ordered(rows, [], ROW_ORDER).with_positions())
+    in_training = F.col("position") * of <= F.col("key_rows") * kept
     first_test = numbered.where(~in_training).agg(F.min(F.struct(F.unix_micros("computed_at"), "row_id"))).first()[0]
     border_micros, border_id = first_test or (0, 0)
     next_micros = F.unix_micros("next_computed_at")

@@ -1,11 +1,15 @@
 """Stored models: boosted trees as plain rows of nodes, and scoring with them.
 
 A model has thousands of nodes. As one CASE expression it would exceed the size of method that the
-JVM compiles, so the trees are walked with NumPy instead, one Arrow batch at a time.
+JVM compiles, so rows are scored with NumPy instead, one Arrow batch at a time. The trees are not
+walked: each feature's value rules out a set of leaves, and what is left is one leaf per tree (after
+QuickScorer, Lucchese et al., SIGIR 2015).
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +22,7 @@ from tickloom.functions.numbers import or_zero
 from tickloom.schemas import MODEL_FEATURES
 
 ROOT = 0
+_WORD_BITS = 64
 
 
 class Node(NamedTuple):
@@ -32,6 +37,14 @@ class Node(NamedTuple):
     leaf_value: float | None = None
 
 
+class _Leaf(NamedTuple):
+    """A leaf as the box of feature values that reach it."""
+
+    above: np.ndarray
+    up_to: np.ndarray
+    value: float
+
+
 class TreeModel:
     """A classifier whose log-odds of UP are the sum of the leaf values that a row reaches.
 
@@ -43,12 +56,8 @@ class TreeModel:
         by_tree = defaultdict(dict)
         for node in self.nodes:
             by_tree[node.tree][node.node] = node
-        self._trees = [_as_arrays(by_tree[number]) for number in sorted(by_tree)]
-
-    @property
-    def tree_count(self) -> int:
-        """The number of trees."""
-        return len(self._trees)
+        self.tree_count = len(by_tree)
+        self._index = _index([_leaves(by_tree[number]) for number in sorted(by_tree)])
 
     def split_counts(self) -> dict[str, int]:
         """How many decisions test each model feature."""
@@ -57,21 +66,21 @@ class TreeModel:
 
     def probability(self) -> Column:
         """The probability of UP for a row that has the model features."""
-        trees = self._trees
+        index = self._index
 
         @F.pandas_udf("double")
         def margin(features: pd.DataFrame) -> pd.Series:
-            return pd.Series(kernels.tree_margins(trees, features.to_numpy())[:, -1])
+            return pd.Series(kernels.tree_margins(index, features.to_numpy())[:, -1])
 
         return 1 / (1 + F.exp(-margin(F.struct(*model_inputs()))))
 
     def staged_margins(self) -> Column:
         """An array of the row's log-odds after one tree, after two, and so on."""
-        trees = self._trees
+        index = self._index
 
         @F.pandas_udf("array<double>")
         def margins(features: pd.DataFrame) -> pd.Series:
-            return pd.Series(list(kernels.tree_margins(trees, features.to_numpy())))
+            return pd.Series(list(kernels.tree_margins(index, features.to_numpy())))
 
         return margins(F.struct(*model_inputs()))
 
@@ -81,20 +90,38 @@ def model_inputs() -> list[Column]:
     return [or_zero(name).cast("double").alias(name) for name in MODEL_FEATURES]
 
 
-def _as_arrays(nodes: dict[int, Node]) -> kernels.Tree:
-    ordered, level, depth = [], [ROOT], -1
-    while level:
-        if len(ordered) >= len(nodes) or not all(number in nodes for number in level):
-            raise ValueError("a stored tree is damaged: its nodes do not form a whole tree")
-        reached = [nodes[number] for number in level]
-        ordered, depth = ordered + reached, depth + 1
-        level = [child for node in reached if node.feature for child in (node.left_node, node.right_node)]
-    place = {node.node: index for index, node in enumerate(ordered)}
-    children = [(node.left_node, node.right_node) if node.feature else (node.node, node.node) for node in ordered]
-    return kernels.Tree(
-        depth=depth,
-        feature=np.array([MODEL_FEATURES.index(node.feature) if node.feature else 0 for node in ordered]),
-        threshold=np.array([node.threshold if node.feature else 0.0 for node in ordered], dtype=float),
-        children=np.array([place[child] for pair in children for child in pair]),
-        leaf_value=np.array([0.0 if node.feature else node.leaf_value for node in ordered], dtype=float),
-    )
+def _leaves(tree: dict[int, Node]) -> list[_Leaf]:
+    unvisited, leaves = dict(tree), []
+    everywhere = np.full(len(MODEL_FEATURES), np.inf)
+    waiting = [(ROOT, -everywhere, everywhere)]
+    while waiting:
+        number, above, up_to = waiting.pop()
+        if number not in unvisited:
+            raise ValueError(f"a stored tree is damaged: its node {number} is missing or is reached twice")
+        node = unvisited.pop(number)
+        if node.feature is None:
+            leaves.append(_Leaf(above, up_to, node.leaf_value))
+            continue
+        tested = np.arange(len(MODEL_FEATURES)) == MODEL_FEATURES.index(node.feature)
+        waiting.append((node.left_node, above, np.where(tested, np.minimum(up_to, node.threshold), up_to)))
+        waiting.append((node.right_node, np.where(tested, np.maximum(above, node.threshold), above), up_to))
+    return leaves
+
+
+def _index(trees: list[list[_Leaf]]) -> kernels.LeafIndex:
+    words = [word for leaves in trees for word in batched(leaves, _WORD_BITS)]
+    # Unused bits keep empty boxes.
+    above = np.full((len(words), _WORD_BITS, len(MODEL_FEATURES)), np.inf)
+    up_to, leaf_values = above.copy(), np.zeros((len(words), _WORD_BITS + 1))
+    for number, word in enumerate(words):
+        used = np.s_[number, : len(word)]
+        above[used], up_to[used], leaf_values[used] = zip(*word)
+
+    thresholds, admitted = [], []
+    for lows, highs in zip(np.moveaxis(above, -1, 0), np.moveaxis(up_to, -1, 0)):
+        ends = np.union1d(np.union1d(lows, highs), [np.inf])
+        inside = (lows < ends[:, None, None]) & (ends[:, None, None] <= highs)
+        thresholds.append(ends)
+        admitted.append(np.packbits(inside, axis=-1, bitorder="little").view("<u8")[..., 0])
+    last_words = np.cumsum([math.ceil(len(leaves) / _WORD_BITS) for leaves in trees]) - 1
+    return kernels.LeafIndex(thresholds, admitted, leaf_values, last_words)

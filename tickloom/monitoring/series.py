@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.monitoring.latency import histogram
-from tickloom.session import materialize
+from tickloom.session import checkpoint
 from tickloom.store.online import live_entries
 
 # Each metric's label names, in the order in which they fill `label_1` to `label_3`.
@@ -33,7 +33,7 @@ def as_series(rows: DataFrame, metric: str, value: str) -> DataFrame:
 
 def gateway_series(prediction_log: DataFrame, access_log: DataFrame, online_entries: DataFrame) -> DataFrame:
     """Prediction and request counters, the latency histogram, and the age of each live online entry."""
-    buckets = materialize(histogram(prediction_log))
+    buckets = checkpoint(histogram(prediction_log))
     all_latencies = buckets.where(F.col("le") == "+Inf")
     parts = [
         as_series(prediction_log.groupBy("symbol", "prediction").count(), "predictions_total", "count"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import is_within
-from tickloom.operators.ordered import fill_forward
+from tickloom.operators.ordered import Ordered
 
 
 def join_as_of(
@@ -27,7 +27,6 @@ def join_as_of(
     time rather than joined, so the work is one sort however many rows lie within `max_age`.
     """
     added = [name for name in history.columns if name not in (key, tiebreak)]
-    order = ["_at", "_is_probe", "_tiebreak"]
     known = history.select(
         F.col(key).alias("_key"),
         F.col(time).alias("_at"),
@@ -39,6 +38,7 @@ def join_as_of(
         # Probes of one instant need no order, but a hash lets a crowd of them be cut into ranges.
         {"_key": probe_key, "_at": F.col(probe_time), "_is_probe": F.lit(1), "_tiebreak": F.xxhash64(*probes.columns)}
     )
-    filled = fill_forward(asked.unionByName(known, allowMissingColumns=True), ["_key"], order, "_match")
+    timeline = Ordered(asked.unionByName(known, allowMissingColumns=True), ["_key"], ["_at", "_is_probe", "_tiebreak"])
+    filled = timeline.with_last_known(_match=F.col("_match"))
     match = F.when(is_within(F.col("_match")[time], "_at", max_age), F.col("_match"))
     return filled.where(F.col("_is_probe") == 1).select(*probes.columns, *[match[name].alias(name) for name in added])

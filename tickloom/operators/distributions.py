@@ -1,4 +1,4 @@
-"""Exact statistics of empirical distributions: quantiles, ROC AUC and two-sample distances.
+"""Exact statistics of empirical distributions: quantiles and two-sample distances.
 
 Equal values are counted before anything is sorted, and each distribution is spread over ranges
 of values (see `ordered`), so neither a common value nor a large sample lands in one task.
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tickloom.functions import kernels
 from tickloom.functions.numbers import or_zero
 from tickloom.operators import moments
-from tickloom.operators.ordered import RANGE, with_ranges, with_running_sums
+from tickloom.operators.ordered import Ordered
+from tickloom.operators.ranges import RANGE, Ranges
 
-_PIECE_FIELDS = "low double, high double, largest_gap double, last_gap double, area double"
+_PIECE_FIELDS = ", ".join(f"{name} double" for name in kernels.PIECE_COLUMNS)
 
 
 def cumulative_counts(values: DataFrame, keys: Sequence[str], **samples: Column) -> DataFrame:
@@ -24,8 +25,9 @@ def cumulative_counts(values: DataFrame, keys: Sequence[str], **samples: Column)
     `<sample>_through`, those at or below it, and `<sample>_total`, all of them.
     """
     counts = [F.count_if(condition).alias(name) for name, condition in samples.items()]
-    distinct = with_ranges(values, ["value"]).groupBy(*keys, RANGE, "value").agg(*counts)
-    return with_running_sums(distinct, keys, ["value"], list(samples))
+    ranges = Ranges.of(values, ["value"])
+    distinct = ranges.assign(values.groupBy(*keys, "value").agg(*counts))
+    return Ordered(distinct, keys, ["value"], ranges).with_running_sums(**{name: F.col(name) for name in samples})
 
 
 def value_at_rank(sample: str, rank: Column) -> Column:
@@ -91,7 +93,7 @@ def compare_rolling(
     slots = offsets.withColumns(
         {"slot": F.col("anchor") + F.col("offset"), "is_baseline": F.col("offset").between(baseline[0], baseline[-1])}
     )
-    ranged = with_ranges(values, ["value"])
+    ranged = Ranges.of(values, ["value"]).assign(values)
     parts = ranged.groupBy(*keys, RANGE, "slot").agg(*moments.of_values("value")).join(slots, [*anchor_keys, "slot"])
     spreads = moments.merge(parts.where("is_baseline"), comparison)
 
@@ -100,7 +102,7 @@ def compare_rolling(
     pieces = (
         counts.groupBy(*keys, RANGE)
         .cogroup(_range_offsets(parts, comparison).groupBy(*keys, RANGE))
-        .applyInPandas(
+        .applyInArrow(
             kernels.range_comparer(list(keys), baseline, current),
             f"{key_fields}, anchor bigint, current_n bigint, {_PIECE_FIELDS}",
         )

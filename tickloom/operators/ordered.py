@@ -1,140 +1,101 @@
 """Running aggregates and next-row lookups that do not need a key's rows in one task.
 
 A window partitioned by symbol sorts all rows of the busiest symbol in a single task. Here the
-sort order is cut at its quantiles into ranges of about equal size, and the window is partitioned
-by key and range. What a range must know about the others comes from a small table of one summary
-per key and range. It is added to the range as an extra "edge" row, which the window function sees
-and the result leaves out. Results are those of the plain window, wherever the cuts fall.
+sort order is cut into `Ranges`, and the window is partitioned by key and range. What a range must
+know about the others comes from a small table of one summary per key and range. It is added to the
+range as an extra "edge" row, which the window function sees and the result leaves out. Results are
+those of the plain window, wherever the cuts fall.
 
-Order columns must be non-null numbers or timestamps. The input is read three times (for the
-quantiles, the summaries and the window), so materialize it first if it is costly to compute.
+The input is read more than once, so materialize it first if it is costly to compute.
 """
 
-import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE = "_range"
-_EDGE = "_edge"
-_RANGES_PER_PARTITION = 4
-
-
-def with_bucket(rows: DataFrame, name: str, value: Column, cuts: Iterable[float]) -> DataFrame:
-    """Add the number of distinct `cuts` at or below `value`, found by binary search."""
-    splits = sorted({cut + 0.0 for cut in cuts})
-    if not splits:
-        return rows.withColumn(name, F.when(value.isNotNull(), 0).cast("bigint"))
-    search = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_value", outputCol="_bucket")
-    # Adding zero merges the two zeros, which the search would tell apart.
-    found = search.transform(rows.withColumn("_value", value.cast("double") + 0.0))
-    return found.withColumn(name, F.col("_bucket").cast("bigint")).drop("_value", "_bucket")
-
-
-def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `RANGE`, which never falls along `order`. Rows that already have it are left as they are."""
-    if RANGE in rows.columns:
-        return rows
-    count = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged, number, crowded = rows, F.lit(0), F.lit(True)
-    for depth, name in enumerate(order):
-        position = F.col(name).cast("double")
-        positions = rows.where(crowded).select(position.alias(name))
-        cuts = positions.approxQuantile(name, [step / count for step in range(1, count)], 0.25 / count)
-        ranged = with_bucket(ranged, f"_cut_{depth}", position, cuts)
-        number = number * (count + 1) + F.when(crowded, F.col(f"_cut_{depth}")).otherwise(count)
-        # A value that fills more than a range is cut further by the next order column.
-        repeated = [cut for cut, times in Counter(cuts).items() if times > 1]
-        if not repeated:
-            break
-        crowded = crowded & position.isin(repeated)
-    return ranged.select(*rows.columns, F.coalesce(number, F.lit(0)).alias(RANGE))
-
-
-def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add `<column>_through`, the sum up to and including the row, and `<column>_total`, the key's sum."""
-    edges, results = {}, {}
-    for name in columns:
-        edges[name] = F.sum(name).over(_earlier_ranges(keys))
-        edges[f"{name}_total"] = F.sum(name).over(_all_ranges(keys))
-        results[f"{name}_through"] = F.sum(name).over(_so_far(keys, order))
-        results[f"{name}_total"] = F.max(f"{name}_total").over(_so_far(keys, order))
-    return _scan(rows, keys, order, {name: F.sum(name) for name in columns}, edges, results)
-
-
-def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `position`, numbering each key's rows from 1, and `key_rows`, the number of its rows."""
-    counted = with_running_sums(rows.withColumn("_one", F.lit(1)), keys, order, ["_one"])
-    return counted.withColumnsRenamed({"_one_through": "position", "_one_total": "key_rows"}).drop("_one")
-
-
-def with_running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add the greatest `value` up to and including the row."""
-    return _accumulate(rows.withColumn(name, value), keys, order, name, F.max(name), F.max)
-
-
-def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Replace each null in column `name` with the key's last earlier value that is not null."""
-    last_in_range = F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
-    return _accumulate(rows, keys, order, name, last_in_range, lambda column: F.last(column, ignorenulls=True))
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
-    """Add each of `values` as it is in the key's next row; null in its last row."""
-    across = Window.partitionBy(*keys).orderBy(RANGE)
-    inside = Window.partitionBy(*keys, RANGE).orderBy(*[F.asc_nulls_last(name) for name in order])
-    return _scan(
-        rows.withColumns(values),
-        keys,
-        order,
-        summaries={name: F.min_by(name, F.struct(*order)) for name in values},
-        edges={name: F.lead(name).over(across) for name in values},
-        results={name: F.lead(name).over(inside) for name in values},
-    )
-
-
-def _accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    summary: Column,
-    running: Callable[[str], Column],
-) -> DataFrame:
-    edge = running(name).over(_earlier_ranges(keys))
-    return _scan(rows, keys, order, {name: summary}, {name: edge}, {name: running(name).over(_so_far(keys, order))})
-
-
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    summaries: dict[str, Column],
-    edges: dict[str, Column],
-    results: dict[str, Column],
-) -> DataFrame:
-    """Aggregate `summaries` per range, turn them into `edges`, then add the windowed `results`.
-
-    Edge rows have nulls in the order columns, which puts them at one end of their range.
-    """
-    ranged = with_ranges(rows, order)
-    per_range = ranged.groupBy(*keys, RANGE).agg(*[column.alias(name) for name, column in summaries.items()])
-    edge_rows = per_range.withColumns({**edges, _EDGE: F.lit(True)})
-    together = ranged.withColumn(_EDGE, F.lit(False)).unionByName(edge_rows, allowMissingColumns=True)
-    added = [name for name in results if name not in rows.columns]
-    return together.withColumns(results).where(~F.col(_EDGE)).select(*rows.columns, *added)
-
+from tickloom.functions.numbers import or_zero
+from tickloom.operators.ranges import RANGE, Ranges
 
-def _earlier_ranges(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _all_ranges(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+class Ordered:
+    """`rows` taken in `order` within each value of `keys`. Each method returns the rows with added columns.
 
+    `ranges` may be given if they are cheaper to find from other rows, such as those before an
+    aggregation. `rows` must then have been assigned to them already.
+    """
 
-def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: Ranges | None = None
+    ) -> None:
+        self._columns, self._keys, self._order = rows.columns, keys, order
+        self._ranges = ranges or Ranges.of(rows, order)
+        self._rows = rows if ranges else self._ranges.assign(rows)
+        # Edge rows have nulls in the order columns, which sorts them to the front of their range.
+        self._inside = Window.partitionBy(*keys, RANGE).orderBy(*order)
+        self._across = Window.partitionBy(*keys).orderBy(RANGE)
+
+    def with_running_sums(self, **values: Column) -> DataFrame:
+        """For each of `values`: `<name>_through`, its sum up to and including the row, and `<name>_total`."""
+        inputs, edges, results = {}, {}, {}
+        for name, value in values.items():
+            through, total = f"{name}_through", f"{name}_total"
+            inputs[through] = inputs[total] = value
+            edges[through] = F.sum(through).over(self._across.rowsBetween(*_BEFORE))
+            edges[total] = F.sum(total).over(self._across.rowsBetween(*_ALL)) - or_zero(total)
+            results[through] = F.sum(through).over(self._inside.rowsBetween(*_SO_FAR))
+            results[total] = F.sum(total).over(self._inside.rowsBetween(*_ALL))
+        return self._scan(inputs, F.sum, edges, results)
+
+    def with_positions(self) -> DataFrame:
+        """`position`, numbering each key's rows from 1, and `key_rows`, the number of its rows."""
+        counted = self.with_running_sums(_rows=F.lit(1))
+        return counted.withColumnsRenamed({"_rows_through": "position", "_rows_total": "key_rows"})
+
+    def with_running_max(self, **values: Column) -> DataFrame:
+        """For each of `values`: its greatest up to and including the row."""
+        return self._accumulate(values, F.max, F.max)
+
+    def with_last_known(self, **values: Column) -> DataFrame:
+        """For each of `values`: its last that is not null, up to and including the row."""
+        return self._accumulate(
+            values,
+            summary=lambda name: F.max_by(name, F.when(F.isnotnull(name), F.struct(*self._order))),
+            running=lambda name: F.last(name, ignorenulls=True),
+        )
+
+    def with_next(self, **values: Column) -> DataFrame:
+        """Each of `values` as it is in the key's next row; null in its last row."""
+        edge_last = self._inside.orderBy(*map(F.asc_nulls_last, self._order))
+        return self._scan(
+            values,
+            summary=lambda name: F.min_by(name, F.struct(*self._order)),
+            edges={name: F.lead(name).over(self._across) for name in values},
+            results={name: F.lead(name).over(edge_last) for name in values},
+        )
+
+    def _accumulate(
+        self, values: dict[str, Column], summary: Callable[[str], Column], running: Callable[[str], Column]
+    ) -> DataFrame:
+        edges = {name: running(name).over(self._across.rowsBetween(*_BEFORE)) for name in values}
+        results = {name: running(name).over(self._inside.rowsBetween(*_SO_FAR)) for name in values}
+        return self._scan(values, summary, edges, results)
+
+    def _scan(
+        self,
+        values: dict[str, Column],
+        summary: Callable[[str], Column],
+        edges: dict[str, Column],
+        results: dict[str, Column],
+    ) -> DataFrame:
+        """Take the `summary` of each value per range, turn those into `edges`, and compute the `results`."""
+        rows = self._rows.withColumns({**values, "_is_edge": F.lit(False)})
+        if not self._ranges.is_single:
+            summaries = rows.groupBy(*self._keys, RANGE).agg(*[summary(name).alias(name) for name in values])
+            rows = rows.unionByName(summaries.withColumns({**edges, "_is_edge": F.lit(True)}), allowMissingColumns=True)
+        added = [name for name in values if name not in self._columns]
+        return rows.withColumns(results).where(~F.col("_is_edge")).select(*self._columns, *added)

@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import floor_div, or_zero, ratio_or_zero
 from tickloom.functions.times import to_micros
 from tickloom.operators import moments
-from tickloom.operators.ordered import with_positions
-from tickloom.session import broadcast_if_small, materialize
-
-MAX_GROUP_ROWS = 250_000
+from tickloom.operators.ordered import Ordered
+from tickloom.session import broadcast_if_small, materialize, max_group_rows
 
 _BLOCK = ["symbol", "_block"]
 _LANE = [*_BLOCK, "_lane"]
@@ -56,7 +54,7 @@ def with_sliding_stats(
     later_ties: bool = True,
     include_start: bool = True,
     sums: Sequence[str] = (),
-    max_group_rows: int | None = MAX_GROUP_ROWS,
+    may_crowd: bool = True,
 ) -> DataFrame:
     """Add `short_mean`, `medium_mean`, `medium_count`, `long_vwap` and `long_std` to each row.
 
@@ -67,7 +65,7 @@ def with_sliding_stats(
         later_ties: whether a window holds rows of its last instant that sort after its own row.
         include_start: whether it holds rows exactly one window length before its end.
         sums: further columns, each of which is replaced by its sum over the long window.
-        max_group_rows: groups with more rows are split into lanes; None if they are known to be small.
+        may_crowd: False if a block is known to hold few rows of a symbol, which saves counting them.
     """
     time, *tiebreak = order
     at = F.unix_micros(time)
@@ -75,10 +73,11 @@ def with_sliding_stats(
         {
             "_at": at,
             "_block": floor_div(at, to_micros(spans.long)) + F.col("_halo").cast("int"),
+            "_lane": F.lit(0),
             "_wanted": ~F.col("_halo"),
         }
     )
-    groups = _split_busy_blocks(blocks, tiebreak, spans, sums, max_group_rows)
+    groups = _split_busy_blocks(blocks, tiebreak, spans, sums) if may_crowd else blocks
 
     lane = Window.partitionBy(*_LANE)
     if later_ties:
@@ -138,16 +137,15 @@ def _with_long_stats(rows: DataFrame, so_far: WindowSpec, reach: int, sums: Sequ
     return rows.withColumns(in_block).withColumns(with_halo).withColumns(results)
 
 
-def _split_busy_blocks(
-    blocks: DataFrame, tiebreak: Sequence[str], spans: Spans, sums: Sequence[str], max_rows: int | None
-) -> DataFrame:
-    """Add `_lane`: 0 in ordinary groups, and one of many in groups of more than `max_rows`."""
+def _split_busy_blocks(blocks: DataFrame, tiebreak: Sequence[str], spans: Spans, sums: Sequence[str]) -> DataFrame:
+    """Count each group's rows, and deal out those of the groups that are too large for one task."""
+    max_rows = max_group_rows(blocks.sparkSession)
     busy = blocks.groupBy(*_BLOCK).count().where(F.col("count") > max_rows).drop("count")
-    if max_rows is None or busy.isEmpty():
-        return blocks.withColumn("_lane", F.lit(0))
+    if busy.isEmpty():
+        return blocks
     busy = broadcast_if_small(busy)
-    ordinary = blocks.join(busy, _BLOCK, "anti").withColumn("_lane", F.lit(0))
-    return ordinary.unionByName(_deal_into_lanes(blocks.join(busy, _BLOCK, "semi"), tiebreak, spans, sums, max_rows))
+    lanes = _deal_into_lanes(blocks.join(busy, _BLOCK, "semi"), tiebreak, spans, sums, max_rows)
+    return blocks.join(busy, _BLOCK, "anti").unionByName(lanes)
 
 
 def _deal_into_lanes(
@@ -162,7 +160,7 @@ def _deal_into_lanes(
     """
     cycle = spans.cycle_micros
     phased = blocks.withColumn("_phase", F.pmod("_at", F.lit(cycle)))
-    ranked = with_positions(phased, _BLOCK, ["_phase", *tiebreak])
+    ranked = Ordered(phased, _BLOCK, ["_phase", *tiebreak]).with_positions()
     # Lanes grow with the root of a huge group, so that a lane never gets more runs than rows.
     runs_per_lane = 3 * 2 * to_micros(spans.long) // cycle
     lane_rows = F.greatest(F.lit(max_rows), F.ceil(F.sqrt(F.col("key_rows") * runs_per_lane)))
@@ -189,4 +187,4 @@ def _deal_into_lanes(
     stand_ins = runs.select(
         *_BLOCK, "_halo", "_start.*", *moments.MOMENTS, *sums, F.explode(other_lanes).alias("_lane")
     ).withColumn("_wanted", F.lit(False))
-    return dealt.select(*blocks.columns, "_lane").unionByName(stand_ins, allowMissingColumns=True)
+    return dealt.select(*blocks.columns).unionByName(stand_ins, allowMissingColumns=True)

@@ -30,25 +30,37 @@ def throttle(rows: DataFrame, time: str, row_id: str, interval: timedelta) -> Da
     Returns `row_id`, `symbol`, `time` and `suppressed`, the number of rows held back between
     this row and the next that passes.
     """
+    instants = rows.groupBy("symbol", F.unix_micros(time).alias("at")).agg(
+        F.min(row_id).alias("id"), F.count("*").alias("rows")
+    )
+    return (
+        _passes(instants, interval)
+        .groupBy("symbol", "at")
+        .agg(F.min("id").alias(row_id), (F.sum("rows") - 1).alias("suppressed"))
+        .select(row_id, "symbol", F.timestamp_micros("at").alias(time), "suppressed")
+    )
+
+
+def passing_ids(instants: DataFrame, time: str, row_id: str, interval: timedelta) -> DataFrame:
+    """Just the `row_id` of those that pass, among rows of which no two share symbol and `time`."""
+    rows = instants.select(
+        "symbol", F.unix_micros(time).alias("at"), F.col(row_id).alias("id"), F.lit(1).cast("bigint").alias("rows")
+    )
+    return _passes(rows, interval).select(F.col("id").alias(row_id)).dropna()
+
+
+def _passes(instants: DataFrame, interval: timedelta) -> DataFrame:
+    """Each pass with the `rows` it covers in its block; again, without `id`, if it covers some of the next."""
     gap = to_micros(interval)
     if gap <= 0:
         raise ValueError("the throttle interval must be positive")
     width = gap * _INTERVALS_PER_BLOCK
-    blocks = (
-        rows.groupBy("symbol", F.unix_micros(time).alias("at"))
-        .agg(F.min(row_id).alias("id"), F.count("*").alias("rows"))
-        .groupBy("symbol", (floor_div(F.col("at"), width) * width).alias("start"))
-        .agg(F.sort_array(F.collect_list(F.struct("at", "id", "rows"))).alias("instants"))
+    blocks = instants.groupBy("symbol", (floor_div(F.col("at"), width) * width).alias("start")).agg(
+        F.sort_array(F.collect_list(F.struct("at", "id", "rows"))).alias("instants")
     )
     entered = blocks.join(_passes_reaching_in(blocks, gap, width), ["symbol", "start"], "left")
     last_pass = F.coalesce("last_pass", F.col("start") - gap)
-    return (
-        entered.select("symbol", F.inline(_walk(F.col("instants"), last_pass, gap)))
-        .where(F.col("rows") > 0)
-        .groupBy("symbol", "at")
-        .agg(F.min("id").alias(row_id), (F.sum("rows") - 1).alias("suppressed"))
-        .select(row_id, "symbol", F.timestamp_micros("at").alias(time), "suppressed")
-    )
+    return entered.select("symbol", F.inline(_walk(F.col("instants"), last_pass, gap))).where(F.col("rows") > 0)
 
 
 def _passes_reaching_in(blocks: DataFrame, gap: int, width: int) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.files import shared_folder
+from tickloom.sources.files import child, scratch_folder, shared_folder
 
+MAX_GROUP_ROWS_SETTING = "spark.tickloom.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 250_000
 MAX_BROADCAST_ROWS = 250_000
 MAX_CONCURRENT_ACTIONS = 4
 
@@ -20,6 +22,8 @@ _SETTINGS = {
     # Unlike the INT96 default, this type has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression takes longer than running a small micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -28,8 +32,24 @@ def create_session(name: str = "tickloom", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that an operator leaves to a single task before it splits them up."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into the shared checkpoint folder, where they outlive any executor."""
+    """Compute a large intermediate result once, as a table in the shared folder, which outlives any executor.
+
+    Later steps read only the columns they need, and can count the rows without reading any.
+    """
+    spark = rows.sparkSession
+    path = child(scratch_folder(spark, "step"), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, with less overhead for a small result."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
@@ -52,7 +72,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     It is counted and broadcast only if small. Otherwise the join shuffles, and adaptive
     execution splits the partitions of hot keys.
     """
-    rows = materialize(rows)
+    rows = checkpoint(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
