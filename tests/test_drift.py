@@ -59,7 +59,8 @@ def test_the_method_follows_the_number_of_rows(spark, baseline_rows, current_row
     history = history_of(spark, [{"vwap_10m": 1.0}] * baseline_rows, [{"vwap_10m": 2.0}] * current_rows)
     verdicts = keyed(checks.feature_rows(checks.pooled_report(history, Periods(AS_OF))), "feature")
     measured = method != "insufficient_data"
-    assert [verdicts["vwap_10m"][name] for name in ("method", "drifted", "drift_score")] == [method, measured, measured / 5]
+    vwap = verdicts["vwap_10m"]
+    assert (vwap["method"], vwap["drifted"], vwap["drift_score"]) == (method, measured, measured / 5)
     assert (verdicts["momentum_1m"]["method"], verdicts["momentum_1m"]["score"]) == ("insufficient_data", None)
 
 
@@ -106,7 +107,8 @@ def test_a_repeated_check_leaves_one_report_one_alert_and_a_gauge(spark, tmp_pat
         reports.check(history)
 
     (report,), (alert,) = json_lines(tmp_path / "reports"), json_lines(tmp_path / "alerts")
-    assert (report["as_of"], report["drift_detected"], report["drift_score"]) == ("2025-03-05T00:00:00.000000Z", True, 0.6)
+    assert report["as_of"] == "2025-03-05T00:00:00.000000Z"
+    assert (report["drift_detected"], report["drift_score"]) == (True, 0.6)
     assert report["feature_scores"] == dict.fromkeys(current, 1000)
     assert (alert["worst_feature"], alert["recommendation"]) == ("avg_price_5m", "retrain the model")
     missing = {(row["period"], row["feature"]): row["missing"] for row in json_lines(tmp_path / "missing_values")}

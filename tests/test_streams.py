@@ -16,7 +16,7 @@ from tickloom.plans import drift_sql, features_sql, ingest_sql, models_sql, moni
 from tickloom.plans.shared_sql import IS_LATE
 from tickloom.schemas import FEATURES, PREDICTION_LOG
 from tickloom.sources.inputs import read_table, table_path
-from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures
+from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures, SecondFeatures
 from tickloom.streaming.ingest import FeedCounters, TickArchive, TickDeduplication, TradeIngest
 from tickloom.streaming.monitoring import DriftAlerts, LatencyAlerts, PredictionCounts
 from tickloom.streaming.serving import PredictionServing, RefreshingScorer, RequestEnrichment
@@ -39,7 +39,7 @@ class Feed:
         self.delivered = end
 
 
-class Bench:
+class Rig:
     """Runs jobs over the awkward tables, and says what SQL makes of these."""
 
     def __init__(self, spark, data_dir: str, folder: Path) -> None:
@@ -78,13 +78,13 @@ def fail_before_commit(job) -> None:
 
 
 @pytest.fixture
-def bench(spark, awkward_dir, tmp_path):
-    return Bench(spark, awkward_dir, tmp_path)
+def rig(spark, awkward_dir, tmp_path):
+    return Rig(spark, awkward_dir, tmp_path)
 
 
-def test_trade_ingest(bench):
-    job = bench.run_in_pieces(TradeIngest, bench.feed("trade_messages"))
-    ticks, rejected = bench.sql(ingest_sql.PUBLISHED_TICKS), bench.sql(ingest_sql.REJECTED_MESSAGES)
+def test_trade_ingest(rig):
+    job = rig.run_in_pieces(TradeIngest, rig.feed("trade_messages"))
+    ticks, rejected = rig.sql(ingest_sql.PUBLISHED_TICKS), rig.sql(ingest_sql.REJECTED_MESSAGES)
     malformed = [message for message in rejected if message["reason"] != "no_data"]
     published = sorted((record["record_id"], record["msg_key"]) for record in records(job.topic.read()))
     assert published == sorted((tick["msg_id"], tick["symbol"]) for tick in ticks)
@@ -93,96 +93,102 @@ def test_trade_ingest(bench):
     assert job.counters.totals() == counts
 
 
-def test_feed_counters(bench):
-    job = bench.run_in_pieces(FeedCounters, bench.feed("trade_messages"))
-    assert_same_rows(job.counts.read(), bench.sql(ingest_sql.FEED_COUNTERS))
+def test_feed_counters(rig):
+    job = rig.run_in_pieces(FeedCounters, rig.feed("trade_messages"))
+    assert_same_rows(job.counts.read(), rig.sql(ingest_sql.FEED_COUNTERS))
 
 
-def test_tick_archive_takes_redeliveries_in_any_order(bench):
-    job = bench.run_in_pieces(TickArchive, bench.feed("tick_events"))
-    archived = bench.sql(ingest_sql.ARCHIVED_TICKS)
+def test_tick_archive_takes_redeliveries_in_any_order(rig):
+    job = rig.run_in_pieces(TickArchive, rig.feed("tick_events"))
+    archived = rig.sql(ingest_sql.ARCHIVED_TICKS)
     assert_same_rows(job.ticks.read().withColumnRenamed("tick_id", "record_id"), archived)
-    assert len(archived) + job.quarantine.read().count() == len(bench.sql("SELECT DISTINCT record_id FROM tick_events"))
+    assert len(archived) + job.quarantine.read().count() == len(rig.sql("SELECT DISTINCT record_id FROM tick_events"))
 
 
-def test_tick_deduplication(bench):
-    job = bench.run_in_pieces(TickDeduplication, bench.feed("raw_ticks", "ingest_ts", "tick_id"))
-    kept = bench.sql(ingest_sql.DEDUPLICATED_TICKS)
-    late, on_time = (len(bench.sql(f"FROM raw_ticks WHERE {prefix} {IS_LATE}")) for prefix in ("", "NOT"))
+def test_tick_deduplication(rig):
+    job = rig.run_in_pieces(TickDeduplication, rig.feed("raw_ticks", "ingest_ts", "tick_id"))
+    kept = rig.sql(ingest_sql.DEDUPLICATED_TICKS)
+    late, on_time = (len(rig.sql(f"FROM raw_ticks WHERE {prefix} {IS_LATE}")) for prefix in ("", "NOT"))
     assert_same_rows(job.ticks.read().drop("bid", "ask"), kept)
     assert job.counters.totals() == {"kept": len(kept), "late": late, "copies": on_time - len(kept)}
 
-    again = TickDeduplication(bench.spark, job.ticks.path, str(bench.folder / "again")).drain()
+    again = TickDeduplication(rig.spark, job.ticks.path, str(rig.folder / "again")).drain()
     assert_same_rows(again.ticks.read(), job.ticks.read())
 
 
-def test_live_features(bench):
-    job = bench.run_in_pieces(LiveFeatures, bench.feed("tick_events", "ingest_ts", "record_id"))
-    emitted = bench.sql(f"SELECT * RENAME (record_id AS row_id) FROM ({features_sql.LIVE_FEATURES}) ORDER BY computed_at")
+def test_live_features(rig):
+    job = rig.run_in_pieces(LiveFeatures, rig.feed("tick_events", "ingest_ts", "record_id"))
+    emitted = rig.sql(f"SELECT * RENAME (record_id AS row_id) FROM ({features_sql.LIVE_FEATURES}) ORDER BY computed_at")
     assert_same_rows(job.offline.read(), emitted)
     latest = {row["symbol"]: row | {"expires_at": row["computed_at"] + timedelta(seconds=120)} for row in emitted}
-    assert_same_rows(job.online.entries().withColumn("trade_count_5m", F.floor("trade_count_5m")), list(latest.values()))
+    entries = job.online.entries().withColumn("trade_count_5m", F.floor("trade_count_5m"))
+    assert_same_rows(entries, list(latest.values()))
 
 
-def test_event_time_features(bench):
-    job = bench.run_in_pieces(EventTimeFeatures, bench.feed("raw_ticks", "ingest_ts"))
-    assert_same_rows(job.features.read(), bench.sql(features_sql.ON_TIME_TICK_FEATURES))
-    assert job.counters.totals() == {"late": len(bench.sql(f"FROM raw_ticks WHERE {IS_LATE}"))}
+def test_event_time_features(rig):
+    job = rig.run_in_pieces(EventTimeFeatures, rig.feed("raw_ticks", "ingest_ts"))
+    assert_same_rows(job.features.read(), rig.sql(features_sql.ON_TIME_TICK_FEATURES))
+    assert job.counters.totals() == {"late": len(rig.sql(f"FROM raw_ticks WHERE {IS_LATE}"))}
 
 
-def test_hopping_features(bench):
-    job = bench.run_in_pieces(HoppingFeatures, bench.feed("raw_ticks", "ingest_ts"))
-    assert_same_rows(job.windows.read(), bench.sql(features_sql.HOPPING_STATISTICS))
+def test_hopping_features(rig):
+    job = rig.run_in_pieces(HoppingFeatures, rig.feed("raw_ticks", "ingest_ts"))
+    assert_same_rows(job.windows.read(), rig.sql(features_sql.HOPPING_STATISTICS))
 
 
-def test_feature_push(bench):
+def test_second_features(rig):
+    job = rig.run_in_pieces(SecondFeatures, rig.feed("raw_ticks", "ingest_ts"))
+    assert_same_rows(job.features.read(), rig.sql(features_sql.FINISHED_SECOND_FEATURES))
+
+
+def test_feature_push(rig):
     def seeded(spark, source, output):
         job = FeaturePush(spark, source, output)
-        job.online.seed(read_table(spark, bench.data_dir, "online_store"))
+        job.online.seed(read_table(spark, rig.data_dir, "online_store"))
         return job
 
-    job = bench.run_in_pieces(seeded, bench.feed("feature_history"))
-    assert_same_rows(job.offline.read(), bench.sql("FROM feature_history"))
-    expected = bench.sql(f"SELECT * EXCLUDE (origin, offline_rows) FROM ({store_sql.STORE_AFTER_PUSH})")
+    job = rig.run_in_pieces(seeded, rig.feed("feature_history"))
+    assert_same_rows(job.offline.read(), rig.sql("FROM feature_history"))
+    expected = rig.sql(f"SELECT * EXCLUDE (origin, offline_rows) FROM ({store_sql.STORE_AFTER_PUSH})")
     assert_same_rows(job.online.entries().drop("expires_at", "row_id"), expected)
 
 
-def test_published_features_parse_back_exactly(bench):
-    job = bench.run_in_pieces(FeaturePublisher, bench.feed("feature_history"))
+def test_published_features_parse_back_exactly(rig):
+    job = rig.run_in_pieces(FeaturePublisher, rig.feed("feature_history"))
     published = sorted(records(job.topic.read()), key=lambda record: record["record_id"])
-    for record, row in zip(published, bench.sql("FROM feature_history ORDER BY row_id"), strict=True):
+    for record, row in zip(published, rig.sql("FROM feature_history ORDER BY row_id"), strict=True):
         assert (record["record_id"], record["msg_key"]) == (row.pop("row_id"), row["symbol"])
         assert json.loads(record["payload"]) == row | {"computed_at": row["computed_at"].isoformat()}
 
 
-def test_expiry_watch(bench):
-    job = bench.run_in_pieces(ExpiryWatch, bench.feed("feature_history", "computed_at"))
-    assert_same_rows(job.outages.read(), bench.sql(store_sql.OUTAGES))
+def test_expiry_watch(rig):
+    job = rig.run_in_pieces(ExpiryWatch, rig.feed("feature_history", "computed_at"))
+    assert_same_rows(job.outages.read(), rig.sql(store_sql.OUTAGES))
 
 
-def test_request_enrichment_whichever_stream_runs_ahead(bench):
-    calls, features = bench.feed("api_requests", "requested_at"), bench.feed("feature_history", "computed_at")
+def test_request_enrichment_whichever_stream_runs_ahead(rig):
+    calls, features = rig.feed("api_requests", "requested_at"), rig.feed("feature_history", "computed_at")
 
     def new_job():
-        return RequestEnrichment(bench.spark, calls.path, bench.output, bench.table("listed_symbols"), features.path)
+        return RequestEnrichment(rig.spark, calls.path, rig.output, rig.table("listed_symbols"), features.path)
 
     for feed, share in ((calls, 0.3), (features, 0.8), (calls, 1)):
         feed.deliver_up_to(share)
         new_job().drain()
     features.deliver_up_to(1)
     fail_before_commit(new_job())
-    assert_same_rows(new_job().drain().enriched.read().drop("requested_at"), bench.sql(store_sql.ENRICHED_REQUESTS))
+    assert_same_rows(new_job().drain().enriched.read().drop("requested_at"), rig.sql(store_sql.ENRICHED_REQUESTS))
 
 
-def test_prediction_serving(bench):
-    job = bench.run_in_pieces(
+def test_prediction_serving(rig):
+    job = rig.run_in_pieces(
         PredictionServing,
-        bench.feed("api_requests"),
-        symbols=bench.table("listed_symbols"),
-        features=bench.table("feature_history"),
-        versions=bench.table("model_versions"),
+        rig.feed("api_requests"),
+        symbols=rig.table("listed_symbols"),
+        features=rig.table("feature_history"),
+        versions=rig.table("model_versions"),
     )
-    answers = bench.sql(models_sql.SERVED_PREDICTIONS)
+    answers = rig.sql(models_sql.SERVED_PREDICTIONS)
     assert_same_rows(job.responses.read().drop("requested_at", "features"), answers)
     for response in records(job.responses.read()):
         assert response["features"] == {name: round(response["features"][name], 4) for name in FEATURES}
@@ -190,22 +196,22 @@ def test_prediction_serving(bench):
     assert logged == sorted(round(answer["probability"], 4) for answer in answers)
     rejected = records(job.rejected.read())
     assert {call["reason"] for call in rejected} == {"missing_symbol", "unlisted_symbol"}
-    assert len(answers) + len(rejected) == len(bench.sql("FROM api_requests WHERE endpoint = 'predict'"))
+    assert len(answers) + len(rejected) == len(rig.sql("FROM api_requests WHERE endpoint = 'predict'"))
 
 
-def test_refreshing_scorer(bench):
-    job = bench.run_in_pieces(
+def test_refreshing_scorer(rig):
+    job = rig.run_in_pieces(
         RefreshingScorer,
-        bench.feed("feature_history", "computed_at"),
-        versions=bench.table("model_versions"),
-        stage_requests=bench.table("stage_requests"),
+        rig.feed("feature_history", "computed_at"),
+        versions=rig.table("model_versions"),
+        stage_requests=rig.table("stage_requests"),
     )
-    assert_same_rows(job.scores.read().drop("computed_at"), bench.sql(models_sql.REFRESHED_SCORES))
+    assert_same_rows(job.scores.read().drop("computed_at"), rig.sql(models_sql.REFRESHED_SCORES))
 
 
-def test_prediction_counts(bench):
-    job = bench.run_in_pieces(PredictionCounts, bench.feed("prediction_log"))
-    assert_same_rows(job.counts.read(), bench.sql(monitoring_sql.HOURLY_PREDICTIONS))
+def test_prediction_counts(rig):
+    job = rig.run_in_pieces(PredictionCounts, rig.feed("prediction_log"))
+    assert_same_rows(job.counts.read(), rig.sql(monitoring_sql.HOURLY_PREDICTIONS))
 
 
 def test_closed_hours_take_no_more_predictions(spark, tmp_path):
@@ -219,9 +225,9 @@ def test_closed_hours_take_no_more_predictions(spark, tmp_path):
     assert counts == {at(hours=0): 1, at(hours=8): 1, at(hours=9): 1}
 
 
-def test_latency_alerts(bench):
-    job = bench.run_in_pieces(LatencyAlerts, bench.feed("prediction_log"))
-    assert_same_rows(job.alerts.read(), bench.sql(monitoring_sql.BREACHED_SLOTS))
+def test_latency_alerts(rig):
+    job = rig.run_in_pieces(LatencyAlerts, rig.feed("prediction_log"))
+    assert_same_rows(job.alerts.read(), rig.sql(monitoring_sql.BREACHED_SLOTS))
 
 
 def test_later_rows_clear_a_latency_alert(spark, tmp_path):
@@ -234,26 +240,26 @@ def test_later_rows_clear_a_latency_alert(spark, tmp_path):
     assert alerts == [1, 0]
 
 
-def test_drift_alerts(bench):
+def test_drift_alerts(rig):
     def with_baseline(spark, source, output):
-        job, history = DriftAlerts(spark, source, output), read_table(spark, bench.data_dir, "feature_history")
+        job, history = DriftAlerts(spark, source, output), read_table(spark, rig.data_dir, "feature_history")
         job.fix_baseline(history, Periods.of(history))
         return job
 
-    job = bench.run_in_pieces(with_baseline, bench.feed("feature_history"))
-    assert_same_rows(job.scores.read(), bench.sql(drift_sql.HOURLY_STABILITY))
+    job = rig.run_in_pieces(with_baseline, rig.feed("feature_history"))
+    assert_same_rows(job.scores.read(), rig.sql(drift_sql.HOURLY_STABILITY))
 
 
-def test_batch_size_limits_each_micro_batch(bench):
-    feed = bench.feed("feature_history")
+def test_batch_size_limits_each_micro_batch(rig):
+    feed = rig.feed("feature_history")
     for share in (0.3, 0.6, 1):
         feed.deliver_up_to(share)
-    job = FeaturePublisher(bench.spark, feed.path, bench.output).drain(batch_size=1)
+    job = FeaturePublisher(rig.spark, feed.path, rig.output).drain(batch_size=1)
     assert len(list(Path(job.topic.path).glob("batch=*"))) == 3
 
 
-def test_shutdown_flushes_rows_that_came_after_the_last_batch(bench):
-    feed, stop = bench.feed("feature_history"), Event()
+def test_shutdown_flushes_rows_that_came_after_the_last_batch(rig):
+    feed, stop = rig.feed("feature_history"), Event()
 
     class StoppedAfterOneBatch(FeaturePublisher):
         def process(self, batch, batch_id):
@@ -263,5 +269,5 @@ def test_shutdown_flushes_rows_that_came_after_the_last_batch(bench):
                 stop.set()
 
     feed.deliver_up_to(0.5)
-    job = StoppedAfterOneBatch(bench.spark, feed.path, bench.output).follow(stop, interval=timedelta(days=1))
+    job = StoppedAfterOneBatch(rig.spark, feed.path, rig.output).follow(stop, interval=timedelta(days=1))
     assert job.topic.read().count() == feed.rows.num_rows

@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, frame, records
+from tests.support import at, frame, records, write_table
+from tickloom.operators.timespan import time_span
 from tickloom.sources import files
 from tickloom.sources.tables import AppendTable, Table
 from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
@@ -60,11 +62,18 @@ def test_a_merge_that_fails_after_clearing_the_table_loses_nothing(spark, tmp_pa
     assert notes(table) == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_a_replayed_batch_replaces_its_rows_and_does_not_see_them(spark, tmp_path):
+def test_a_batch_skips_copies_of_earlier_batches_but_not_of_its_own_replay(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, dated_by="time")
-    table.append(frame(spark, [(1, MONDAY, "a")], SCHEMA), 0)
-    for _ in range(2):
-        table.append(table.unseen(frame(spark, [(1, MONDAY, "again"), (2, TUESDAY, "b")], SCHEMA), ["id"], 1), 1)
+    batches = {0: [(1, MONDAY, "a")], 1: [], 2: [(0, at(), "late")], 3: [(1, MONDAY, "again"), (2, TUESDAY, "b")]}
+    for batch_id in (0, 1, 2, 3, 3):
+        rows = frame(spark, batches[batch_id], SCHEMA)
+        table.append_new(rows, F.col("id"), time_span(rows, "time"), batch_id)
+    assert notes(table) == [(0, "late"), (1, "a"), (2, "b")]
+
+
+def test_upsert_keeps_the_rows_of_a_table_that_something_else_wrote(spark, tmp_path):
+    table = Table(spark, write_table(tmp_path, "table", [(1, MONDAY, "a")], SCHEMA), SCHEMA)
+    table.upsert(frame(spark, [(2, MONDAY, "b")], SCHEMA), ["id"])
     assert notes(table) == [(1, "a"), (2, "b")]
 
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -41,8 +42,7 @@ def test_matches_a_sequential_walk(spark):
 @settings(deadline=None, database=None)
 @given(times=st.sets(st.integers(-40, 120), min_size=1), gap=st.integers(1, 10))
 def test_crossings_find_every_pass_that_reaches_into_a_block(times, gap):
-    width, times = 10, sorted(times)
-    blocks = {start: [t for t in times if start <= t < start + width] for start in sorted({t - t % width for t in times})}
+    blocks = {start: np.array([*block]) for start, block in groupby(sorted(times), lambda time: time // 10 * 10)}
     expected, last_pass = {}, -1000
     for start, instants in blocks.items():
         if instants[0] < last_pass + gap:
@@ -50,7 +50,7 @@ def test_crossings_find_every_pass_that_reaches_into_a_block(times, gap):
         for instant in instants:
             last_pass = instant if instant >= last_pass + gap else last_pass
 
-    batches = (pd.DataFrame({"symbol": "A", "start": start, "times": [np.array(each)]}) for start, each in blocks.items())
+    batches = (pd.DataFrame({"symbol": "A", "start": start, "times": [each]}) for start, each in blocks.items())
     found = kernels.follow_crossings(kernels.tabulate_crossings(batches, gap), gap)
     assert {row.start: row.last_pass for batch in found for row in batch.itertuples()} == expected
 

@@ -52,14 +52,16 @@ def test_held_out_accuracy_is_close_to_that_of_momentum(spark, sample_dir):
     scored = keyed(training.train_direction_model(spark, sample_dir), "row_id")
     labelled = run_sql(LABELLED, sample_dir).to_pylist()
     assert {row["row_id"]: row["label"] for row in labelled} == {key: row["label"] for key, row in scored.items()}
-    assert all(0 < row["probability"] < 1 and row["prediction"] == (row["probability"] >= 0.5) for row in scored.values())
+    for row in scored.values():
+        assert 0 < row["probability"] < 1 and row["prediction"] == (row["probability"] >= 0.5)
     held_out = [row for row in labelled if scored[row["row_id"]]["split"] == "test"]
     model_auc = pairwise_auc([(scored[row["row_id"]]["probability"], row["label"]) for row in held_out])
     assert model_auc >= momentum_auc(held_out) - 0.05
 
 
 def test_saved_and_converted_models_give_the_same_probabilities(spark, awkward_dir, tmp_path):
-    rows, path = materialize(labels.labelled_rows(read_table(spark, awkward_dir, "feature_history"))), str(tmp_path / "m")
+    rows = materialize(labels.labelled_rows(read_table(spark, awkward_dir, "feature_history")))
+    path = str(tmp_path / "model")
     fitted = boosting.fit(rows, path, QUICK)
     vectors = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(rows.fillna(0))
     by_spark = GBTClassificationModel.load(path).transform(vectors)

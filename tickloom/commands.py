@@ -20,7 +20,7 @@ from tickloom.jobs.ticks import quarantine_messages, replay_ticks
 from tickloom.model.registry import Registry
 from tickloom.model.versions import require_production
 from tickloom.plans.catalog import find_query
-from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures
+from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures, SecondFeatures
 from tickloom.streaming.ingest import FeedCounters, TickArchive, TickDeduplication, TradeIngest
 from tickloom.streaming.monitoring import DriftAlerts, LatencyAlerts, PredictionCounts
 from tickloom.streaming.runtime import StreamJob
@@ -178,6 +178,11 @@ def event_time_features(spark: SparkSession, ticks: str, output: str) -> StreamJ
     return EventTimeFeatures(spark, ticks, output)
 
 
+def second_features(spark: SparkSession, ticks: str, output: str) -> StreamJob:
+    """Stream features once per symbol and second, for very high tick rates."""
+    return SecondFeatures(spark, ticks, output)
+
+
 def hopping_features(spark: SparkSession, ticks: str, output: str) -> StreamJob:
     """Stream ten-minute price statistics, one window for every minute."""
     return HoppingFeatures(spark, ticks, output)
@@ -264,6 +269,7 @@ STREAM_COMMANDS = (
     live_features,
     deduplicate,
     event_time_features,
+    second_features,
     hopping_features,
     push_features,
     publish_features,

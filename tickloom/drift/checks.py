@@ -82,7 +82,8 @@ def feature_rows(reports: DataFrame) -> DataFrame:
 
 def worst_feature() -> Column:
     """A report's feature with the greatest score; on ties, the first by name."""
-    ranked = F.transform(F.map_entries("feature_scores"), lambda entry: F.struct(-entry["value"], entry["key"].alias("name")))
+    scores = F.map_entries("feature_scores")
+    ranked = F.transform(scores, lambda entry: F.struct(-entry["value"], entry["key"].alias("name")))
     return F.array_min(ranked)["name"]
 
 
@@ -146,7 +147,7 @@ def _summarize(samples: DataFrame, verdicts: DataFrame, keys: Sequence[str]) ->
         n_drifted.alias("n_drifted"),
         drift_score.alias("drift_score"),
         holds(drift_score >= MIN_DRIFTED_SHARE).alias("drift_detected"),
-        *[F.when(has_enough_rows(), F.col(name)).alias(name) for name in ("worst_score", "feature_scores", "feature_tests")],
+        *[F.when(has_enough_rows(), F.col(name)).alias(name) for name in ("worst_score", *DETAIL_COLUMNS)],
     )
 
 

@@ -1,6 +1,6 @@
 """The six features, defined once from window statistics so that every job agrees on them."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import round_price, round_to
@@ -21,3 +21,9 @@ def feature_columns() -> list[Column]:
         F.col("medium_count").alias("trade_count_5m"),
         round_price(price).alias("current_price"),
     ]
+
+
+def as_feature_rows(stats: DataFrame, computed_at: str) -> DataFrame:
+    """Ticks with their statistics as rows of the offline store, each numbered as its tick."""
+    row_id = F.col("tick_id").alias("row_id")
+    return stats.select(row_id, "symbol", *feature_columns(), F.col(computed_at).alias("computed_at"))

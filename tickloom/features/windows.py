@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import EMIT_INTERVAL
-from tickloom.features.definitions import feature_columns
+from tickloom.features.definitions import as_feature_rows, feature_columns
 from tickloom.functions.numbers import ratio_or_zero
-from tickloom.functions.times import SECOND, is_within, slot_start
+from tickloom.functions.times import is_within
 from tickloom.operators import moments
 from tickloom.operators.picks import last_per_key
 from tickloom.operators.sliding import Spans, with_sliding_stats
@@ -45,17 +45,19 @@ def throttled_features(ticks: DataFrame, spans: Spans = Spans(), interval: timed
     )
     emitting = passing_ids(instants, "event_ts", "tick_id", interval)
     stats = with_sliding_stats(instants, ["event_ts"], spans).join(emitting, "tick_id", "semi")
-    return stats.select(F.col("tick_id").alias("row_id"), "symbol", *feature_columns(), F.col("event_ts").alias("computed_at"))
+    return as_feature_rows(stats, computed_at="event_ts")
 
 
-def second_features(ticks: DataFrame, spans: Spans = Spans()) -> DataFrame:
-    """One feature row per symbol and second with a tick, over windows of whole seconds.
-
-    Seconds are summed up before the shuffle, so beyond the scan the tick rate costs nothing.
-    """
-    seconds = ticks.groupBy("symbol", slot_start("event_ts", SECOND).alias("second_start")).agg(
-        F.max_by("price", F.struct("event_ts", "tick_id")).alias("price"), *moments.of_ticks()
+def sum_up_seconds(ticks: DataFrame, time: str = "event_ts") -> DataFrame:
+    """The moments and last price of each symbol's ticks per second of `time`. Works on a stream too."""
+    seconds = ticks.groupBy("symbol", F.window(time, "1 second")).agg(
+        F.max_by("price", F.struct(time, "tick_id")).alias("price"), *moments.of_ticks()
     )
+    return seconds.select("symbol", F.col("window.start").alias("second_start"), "price", *moments.MOMENTS)
+
+
+def second_features(seconds: DataFrame, spans: Spans = Spans()) -> DataFrame:
+    """One feature row per row of `sum_up_seconds`, over windows of whole seconds, whatever the tick rate."""
     stats = with_sliding_stats(seconds, ["second_start"], spans, include_start=False, may_crowd=False)
     return stats.select("symbol", "second_start", *feature_columns())
 

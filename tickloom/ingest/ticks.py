@@ -18,7 +18,6 @@ from tickloom.session import use_all_cores
 UNKNOWN_SYMBOL = "UNKNOWN"
 FEED_LABEL = "feed-live"
 ARRIVAL_ORDER = ("ingest_ts", "tick_id")
-TRADE_KEY = ("event_ts", "event_id")
 
 TICK_FIELDS = "event_id string, symbol string, price double, volume bigint, bid double, ask double"
 DECODED_TICKS = f"{RAW_TICKS}, time_defaulted boolean"
@@ -82,12 +81,13 @@ def is_late(allowed_delay: timedelta = ALLOWED_DELAY) -> Column:
     return ~is_within("event_ts", "ingest_ts", allowed_delay)
 
 
-def names_its_trade() -> Column:
-    """Whether a tick has an event id. Ticks without one are never copies of each other."""
-    return F.coalesce(F.col("event_id") != "", F.lit(False))
+def trade_identity() -> Column:
+    """What the copies of one trade share: its time and event id. A tick without an id has no copies."""
+    anonymous = F.isnull("event_id") | (F.col("event_id") == "")
+    return F.struct("event_ts", "event_id", F.when(anonymous, F.col("tick_id")).alias("anonymous_tick"))
 
 
 def drop_retries(ticks: DataFrame) -> DataFrame:
-    """Keep only the first arrival among ticks that share an event id and an event time."""
-    identified = ticks.withColumn("_anonymous", F.when(~names_its_trade(), F.col("tick_id")))
-    return first_per_key(identified, [*TRADE_KEY, "_anonymous"], ARRIVAL_ORDER).select(*ticks.columns)
+    """Keep only the first arrival of each trade."""
+    identified = ticks.withColumn("anonymous_tick", trade_identity()["anonymous_tick"])
+    return first_per_key(identified, ["event_ts", "event_id", "anonymous_tick"], ARRIVAL_ORDER).select(*ticks.columns)

@@ -71,8 +71,8 @@ class DriftReports:
     def _publish(self, reports: DataFrame) -> DataFrame:
         reports = checkpoint(reports)
         self.pooled.upsert(reports, ["as_of"])
-        alerts = self.pooled.read().where("drift_detected")
-        alerts = alerts.withColumns({"worst_feature": checks.worst_feature(), "recommendation": F.lit("retrain the model")})
+        advice = {"worst_feature": checks.worst_feature(), "recommendation": F.lit("retrain the model")}
+        alerts = self.pooled.read().where("drift_detected").withColumns(advice)
         concurrently(
             self.spark,
             lambda: self.alerts.replace(alerts),

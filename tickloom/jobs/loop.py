@@ -17,7 +17,7 @@ from tickloom.model.registry import Registry
 from tickloom.operators.timespan import newest
 from tickloom.session import concurrently
 from tickloom.sources import files
-from tickloom.sources.inputs import read_table, table_path
+from tickloom.sources.inputs import read_table, read_tables, table_path
 from tickloom.streaming.features import LiveFeatures
 from tickloom.streaming.ingest import TradeIngest
 from tickloom.streaming.serving import PredictionServing
@@ -50,8 +50,7 @@ class LearningLoop:
 
     def run_once(self) -> None:
         """Take in new trades, check the new hours for drift, retrain if a night has passed, and answer calls."""
-        seeds = [read_table(self.spark, self.data_dir, name) for name in ("model_versions", "run_metrics")]
-        self.registry.open(*seeds)
+        self.registry.open(*read_tables(self.spark, self.data_dir, "model_versions", "run_metrics"))
         self.ingest.drain()
         self.live.drain()
         concurrently(self.spark, self._check_new_hours, self._train_last_night)
@@ -59,19 +58,21 @@ class LearningLoop:
 
     def activity(self) -> DataFrame:
         """Per hour in which anything happened: ticks, feature rows, drift, training and predictions."""
-        trained = self.nightly_decisions()
+        drift = {name: F.max(name) for name in ("drift_score", "drift_detected")}
+        training = {"trained_version": F.max("version"), "trained_stage": F.max_by("new_stage", "version")}
+        serving = {"predictions": F.count("*"), "model_ver": F.max_by("model_ver", "logged_at")}
         parts = [
             _hourly(self.live.ticks.read(), "ingest_ts", ticks=F.count("*")),
             _hourly(self.history(), "computed_at", feature_rows=F.count("*")),
-            _hourly(self.drift.pooled.read(), "as_of", drift_score=F.max("drift_score"), drift_detected=F.max("drift_detected")),
-            _hourly(trained, "as_of", trained_version=F.max("version"), trained_stage=F.max_by("new_stage", "version")),
-            _hourly(self.serving.log.read(), "logged_at", predictions=F.count("*"), model_ver=F.max_by("model_ver", "logged_at")),
+            _hourly(self.drift.pooled.read(), "as_of", **drift),
+            _hourly(self.nightly_decisions(), "as_of", **training),
+            _hourly(self.serving.log.read(), "logged_at", **serving),
         ]
         hours = reduce(lambda left, right: left.join(right, "hour_start", "full"), parts)
         return hours.fillna({"ticks": 0, "feature_rows": 0, "predictions": 0, "drift_detected": False})
 
     def nightly_decisions(self) -> DataFrame:
-        """The gate's decision on each `version` trained here, with the night `as_of` which it was."""
+        """The gate's decision on each `version` trained here, with its night in `as_of`."""
         runs = self.registry.versions.read().join(self.registry.runs.read(), ["model_name", "run_id"])
         decisions = self.registry.decisions.read().withColumnRenamed("challenger_version", "version")
         return decisions.join(runs.select(*versions.VERSION_KEY, "as_of"), versions.VERSION_KEY)
@@ -82,8 +83,8 @@ class LearningLoop:
 
     def _train_last_night(self) -> None:
         """Train for the last night that both features and calls have passed. Earlier nights are not made up for."""
-        history = self.history()
-        now = min(newest(history, "computed_at"), newest(read_table(self.spark, self.data_dir, "api_requests"), "requested_at"))
+        history, calls = self.history(), read_table(self.spark, self.data_dir, "api_requests")
+        now = min(newest(history, "computed_at"), newest(calls, "requested_at"))
         night = now - (now - EPOCH - NIGHTLY_AT) % DAY
         try:
             train_nightly(history, self.registry, night, params=self.params)
@@ -94,7 +95,8 @@ class LearningLoop:
 class _LoopServing(PredictionServing):
     """Serving from the loop's features, which swaps to a new champion at the night it was trained for.
 
-    A call that waited from before that night is so never answered by a model that has seen its future.
+    That way a call that has waited since before that night is never answered by a model that has
+    seen its future.
     """
 
     def __init__(self, loop: LearningLoop, output: str) -> None:
@@ -119,7 +121,8 @@ class _LoopServing(PredictionServing):
         if swap is None or champion is None:
             return scoring.score(calls, champion)
         predecessors = versions.load_versions(stored.where(F.col("version") == swap.champion_version))
-        return scoring.score_in_turn(calls, "requested_at", [*((AT_START, each) for each in predecessors), (swap.at, champion)])
+        turns = [(AT_START, predecessor) for predecessor in predecessors]
+        return scoring.score_in_turn(calls, "requested_at", [*turns, (swap.at, champion)])
 
 
 def _hourly(rows: DataFrame, time: str, **aggregates: Column) -> DataFrame:

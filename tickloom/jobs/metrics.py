@@ -10,7 +10,8 @@ from tickloom.sources.tables import Table
 
 def write_series(series: DataFrame, output: str) -> None:
     """Replace the text files in `metrics` in `output` by one line per series."""
-    Table(series.sparkSession, files.child(output, "metrics"), "line string", file_format="text").replace(text_lines(series))
+    table = Table(series.sparkSession, files.child(output, "metrics"), "line string", file_format="text")
+    table.replace(text_lines(series))
 
 
 def export_gateway_metrics(

@@ -64,7 +64,8 @@ class Trained:
 
 def train(history: DataFrame, registry: Registry, run: Run) -> Trained:
     """Fit a model to a stratified split of the rows up to the run's time, save it, and log the run."""
-    labelled = labelled_rows(history.where(F.col("computed_at") <= run.as_of)).select("row_id", *MODEL_FEATURES, "label")
+    labelled = labelled_rows(history.where(F.col("computed_at") <= run.as_of))
+    labelled = labelled.select("row_id", *MODEL_FEATURES, "label")
     rows = materialize(splits.split_at_random(labelled, seed=run.params.seed))
     in_training = F.col("split") == splits.TRAIN
     model = boosting.fit(rows.where(in_training), registry.model_path(run.id), run.params)
@@ -143,13 +144,14 @@ def retrain_on_drift(
 
     labelled = materialize(labelled_rows(history))
     earlier = labelled.where(F.col("next_computed_at") < periods.as_of - CURRENT_FROM)
-    scores, model_path = {}, None
+    scores, aucs, model_path = {}, {}, None
     if champion := versions.load_production(model_versions, model_name):
         scores["champion_auc"] = champion.model.probability()
     if triggered and not earlier.isEmpty():
         model_path = files.child(output, "challengers", Run(periods.as_of, model_name).id)
         scores["challenger_auc"] = boosting.fit(earlier, model_path, params).probability()
-    aucs = dict(compare_scores(periods.current(labelled), scores).select("scorer", "roc_auc").collect()) if scores else {}
+    if scores:
+        aucs = dict(compare_scores(periods.current(labelled), scores).select("scorer", "roc_auc").collect())
 
     challenger_auc = aucs.get("challenger_auc")
     decision = {
@@ -176,7 +178,9 @@ def backtest_nights(history: DataFrame, output: str, params: BoostingParams = Bo
     def night_before(time: str) -> Column:
         return slot_number(shifted(time, -NIGHTLY_AT), DAY)
 
-    nights, first_known = labelled.agg(F.collect_set(night_before("computed_at")), F.min(night_before("next_computed_at"))).first()
+    nights, first_known = labelled.agg(
+        F.collect_set(night_before("computed_at")), F.min(night_before("next_computed_at"))
+    ).first()
     cutoffs = [EPOCH + night * DAY + NIGHTLY_AT for night in sorted(nights) if night > first_known]
     results = concurrently(spark, *[partial(_backtest_night, labelled, cutoff, output, params) for cutoff in cutoffs])
     return literal_rows(spark, results, BACKTEST_RESULTS)

@@ -10,12 +10,11 @@ from tickloom.functions.numbers import clamp, or_zero
 from tickloom.functions.times import utc_date
 from tickloom.model.labels import labelled_rows, with_labels
 from tickloom.model.metrics import classification_metrics
-from tickloom.model.scoring import RULE_MAX_CONFIDENCE, RULE_SLOPE, direction
+from tickloom.model.scoring import RULE_MAX_CONFIDENCE, RULE_SLOPE, UNKNOWN_VERSION, direction
 from tickloom.model.versions import PRODUCTION, STAGING, in_stage, load_production, load_versions, of_model
 from tickloom.session import materialize
 from tickloom.store.retrieval import with_features_at
 
-UNKNOWN_VERSION = "unknown"
 PATIENCE = 20
 
 
@@ -44,7 +43,8 @@ def stopping_curve(
     champion = load_production(versions, model_name)
     margins = champion.model.staged_margins() if champion else F.array().cast("array<double>")
     staged = labelled_rows(history).select("label", F.posexplode(margins).alias("tree", "score"))
-    curve = classification_metrics(staged, ["tree"]).select((F.col("tree") + 1).alias("boost_round"), "roc_auc").dropna()
+    metrics = classification_metrics(staged, ["tree"]).where(F.isnotnull("roc_auc"))
+    curve = metrics.select((F.col("tree") + 1).alias("boost_round"), "roc_auc")
 
     # From here on there is one row per tree.
     trees, auc = F.col("boost_round"), F.col("roc_auc")

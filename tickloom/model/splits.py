@@ -44,4 +44,5 @@ def split_by_time(labelled: DataFrame, test_share: Fraction = TEST_SHARE) -> Dat
     next_micros = F.unix_micros("next_computed_at")
     looks_ahead = (next_micros > border_micros) | ((next_micros == border_micros) & (F.col("next_row_id") >= border_id))
     split = F.when(in_training, TRAIN).otherwise(TEST)
-    return numbered.select("row_id", "position", "label", split.alias("split"), (in_training & looks_ahead).alias("leaks"))
+    leaks = in_training & looks_ahead
+    return numbered.select("row_id", "position", "label", split.alias("split"), leaks.alias("leaks"))

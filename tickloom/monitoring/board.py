@@ -44,13 +44,14 @@ def snapshot(listed: DataFrame, entries: DataFrame, log: DataFrame, now: datetim
     last_served = last_per_key(log.select("symbol", *_LOG_ORDER), ["symbol"], _LOG_ORDER)
     momentum = F.abs(or_zero("momentum_1m"))
     tier = F.when(momentum > AGGRESSIVE_MOMENTUM, "AGGRESSIVE").when(momentum > MODERATE_MOMENTUM, "MODERATE")
+    score = F.least(truncate(momentum * MOMENTUM_SCORE_FACTOR), F.lit(MOMENTUM_SCORE_CAP))
     board = listed.join(live_entries(entries, now), "symbol", "left").join(last_served, "symbol", "left")
     return board.select(
         "symbol",
         or_zero("current_price").alias("price"),
         or_zero("vwap_10m").alias("vwap_10m"),
         tier.otherwise("NEUTRAL").alias("momentum_tier"),
-        F.least(truncate(momentum * MOMENTUM_SCORE_FACTOR), F.lit(MOMENTUM_SCORE_CAP)).cast("int").alias("momentum_score"),
+        score.cast("int").alias("momentum_score"),
         F.round(or_zero("trade_count_5m") / _TRADE_COUNT_SECONDS, 1).alias("trades_per_second"),
         "prediction",
         "confidence",
@@ -78,7 +79,7 @@ def recent_answers(log: DataFrame, latencies: int = 60, predictions: int = 40) -
 
 def price_trend(history: DataFrame, prices: int = 120, span: int = 6) -> DataFrame:
     """Each symbol's last `prices` positive prices, oldest first, with their exponential moving average."""
-    priced = history.where(F.col("current_price") > 0).select("symbol", *ROW_ORDER, F.col("current_price").alias("price"))
+    priced = history.select("symbol", *ROW_ORDER, F.col("current_price").alias("price")).where(F.col("price") > 0)
     oldest_first = Window.partitionBy("symbol").orderBy(*ROW_ORDER)
     decay = (span - 1) / (span + 1)
     so_far = F.collect_list("price").over(oldest_first)
@@ -125,7 +126,8 @@ def value_histograms(
     low, high = F.col("low"), F.col("high")
     extents = values.groupBy(*chart).agg(F.min("value").alias("low"), F.max("value").alias("high"))
     place = F.when(low < high, (F.col("value") - low) / (high - low)).otherwise(0.5)
-    binned = values.join(broadcast_if_small(extents), chart).withColumn("index", F.least(F.floor(bins * place), F.lit(bins - 1)))
+    bin_index = F.least(F.floor(bins * place), F.lit(bins - 1))
+    binned = values.join(broadcast_if_small(extents), chart).withColumn("index", bin_index)
     counts = F.array(*[F.count_if(F.col("index") == index) for index in range(bins)])
     charts = binned.groupBy(*chart, low, high).agg(counts.alias("counts"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import or_zero
 from tickloom.functions.times import HOUR, slot_start
-from tickloom.model.evaluation import UNKNOWN_VERSION
+from tickloom.model.scoring import UNKNOWN_VERSION
 from tickloom.operators.distributions import cumulative_counts, interpolated_quantile
 
 TARGET_MS = 100

@@ -66,7 +66,8 @@ def _passes(instants: DataFrame, interval: timedelta) -> DataFrame:
 def _passes_reaching_in(blocks: DataFrame, gap: int, width: int) -> DataFrame:
     """`last_pass` for each block whose first instant is held back by a pass in the block before."""
     times = blocks.select("symbol", "start", F.col("instants.at").alias("times"))
-    near_a_border = (F.array_min("times") < F.col("start") + gap) | (F.array_max("times") > F.col("start") + width - gap)
+    start = F.col("start")
+    near_a_border = (F.array_min("times") < start + gap) | (F.array_max("times") > start + width - gap)
     crossings = times.where(near_a_border).mapInPandas(
         partial(kernels.tabulate_crossings, gap=gap),
         "symbol string, start bigint, entries array<bigint>, exits array<bigint>",

@@ -5,20 +5,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import from_epoch_micros
+from tickloom.functions.times import EPOCH, from_epoch_micros
 
 DAY_COLUMN = "day"
 
 
-def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime]:
-    """The least and greatest `time`; the epoch for both if there are no rows."""
+def time_span(rows: DataFrame, time: str, default: datetime = EPOCH) -> tuple[datetime, datetime]:
+    """The least and greatest `time`; `default` for both if there are no rows."""
     first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return from_epoch_micros(first or 0), from_epoch_micros(last or 0)
+    return (default, default) if first is None else (from_epoch_micros(first), from_epoch_micros(last))
 
 
-def newest(rows: DataFrame, time: str) -> datetime:
+def newest(rows: DataFrame, time: str, default: datetime = EPOCH) -> datetime:
     """The greatest `time`. It stands in for "now", which makes reports reproducible."""
-    return time_span(rows, time)[1]
+    return time_span(rows, time, default)[1]
 
 
 def between(rows: DataFrame, time: str, first: datetime, last: datetime) -> DataFrame:

@@ -18,6 +18,13 @@ def hourly_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly check, and serve its headline from the report store: share drifted and worst feature."""
+    reports = DriftReports(spark, scratch_folder(spark, "drift"))
+    reports.check(read_table(spark, data_dir, "feature_history"))
+    return reports.latest()
+
+
 def drift_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the hourly reports and alerts over the whole history, and return their summaries."""
     reports = DriftReports(spark, scratch_folder(spark, "drift"))

@@ -4,7 +4,8 @@ from tickloom.plans.shared_sql import MODEL_FEATURES, each
 
 _FEATURE_NAMES = f"""unnest([{each("'{0}'", MODEL_FEATURES)}]) AS feature"""
 _FEATURE_VALUES = f"{_FEATURE_NAMES}, unnest([{each('{0}::DOUBLE', MODEL_FEATURES)}]) AS value"
-_SAMPLE_COUNTS = "count(*) FILTER (is_baseline) AS baseline_samples, count(*) FILTER (NOT is_baseline) AS current_samples"
+_SAMPLE_COUNTS = """
+    count(*) FILTER (is_baseline) AS baseline_samples, count(*) FILTER (NOT is_baseline) AS current_samples"""
 _ENOUGH_ROWS = "(baseline_samples > 100 AND current_samples > 10)"
 _SIZES = "coalesce(n, 0) AS baseline_n, coalesce(m, 0) AS current_n"
 
@@ -76,12 +77,13 @@ def _reports(rows: str, checks: str, keys: str) -> str:
     )"""
 
 
-_POOLED = f"(SELECT {_FEATURE_NAMES}) LEFT JOIN {_distances(_values(_periods()), 'feature')} USING (feature)"
+_POOLED_VALUES = _values(_periods())
+_POOLED = f"(SELECT {_FEATURE_NAMES}) LEFT JOIN {_distances(_POOLED_VALUES, 'feature')} USING (feature)"
 
 _DECILES = f"""
     deciles AS (
         SELECT feature, list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10]) AS edges, sorted
-        FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM {_values(_periods())} WHERE is_baseline GROUP BY 1)
+        FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM {_POOLED_VALUES} WHERE is_baseline GROUP BY 1)
     )"""
 
 
@@ -99,7 +101,7 @@ def _bins(current: str) -> str:
     )"""
 
 
-_CURRENT_SAMPLES = f'SELECT feature, list(value) AS "sample" FROM {_values(_periods())} WHERE NOT is_baseline GROUP BY 1'
+_CURRENT_SAMPLES = f'SELECT feature, list(value) AS "sample" FROM {_POOLED_VALUES} WHERE NOT is_baseline GROUP BY 1'
 _HOURLY_SAMPLES = f"""
     SELECT date_trunc('hour', computed_at) AS hour_start, feature, list(value) AS "sample"
     FROM {_values("feature_history")} WHERE computed_at >= {_NEWEST} - INTERVAL 24 HOUR GROUP BY ALL"""
@@ -111,7 +113,8 @@ FEATURE_VERDICTS = f"""
     WITH tested AS (
         SELECT *, CASE WHEN NOT {_ENOUGH_ROWS} OR d IS NULL THEN 'insufficient_data'
             WHEN n > 1000 THEN 'wasserstein' ELSE 'ks' END AS method
-        FROM (SELECT * FROM {_POOLED}) JOIN (SELECT {_SAMPLE_COUNTS}, {_FEATURE_NAMES} FROM {_periods()}) USING (feature)
+        FROM (SELECT * FROM {_POOLED})
+        JOIN (SELECT {_SAMPLE_COUNTS}, {_FEATURE_NAMES} FROM {_periods()}) USING (feature)
     ), verdicts AS (
         SELECT feature, method, round(CASE method WHEN 'wasserstein' THEN t.score WHEN 'ks' THEN p END, 4) AS score,
             CASE method WHEN 'wasserstein' THEN t.score >= 0.1 WHEN 'ks' THEN p <= 0.05 ELSE false END AS drifted,
@@ -121,6 +124,11 @@ FEATURE_VERDICTS = f"""
     SELECT *, avg(drifted::INT) OVER () AS drift_score, avg(drifted::INT) OVER () >= 0.5 AS drift_detected
     FROM verdicts"""
 
+SERVED_REPORT = f"""
+    SELECT status, as_of AS generated_at, coalesce(drift_score, 0) AS drift_score, drift_detected,
+        if(status = 'ok', worst_feature, NULL) AS worst_feature
+    FROM {_reports(_periods(), _NEWEST, "as_of")}"""
+
 HOURLY_REPORTS = f"SELECT * EXCLUDE (worst_feature) FROM {_reports(_periods(_HOURS), _HOURS, 'as_of')}"
 
 SYMBOL_REPORTS = f"""
@@ -146,7 +154,8 @@ STABILITY_INDEXES = f"""
     WITH {_DECILES}
     SELECT feature, {_SIZES}, psi, coalesce(psi > 0.2, false) AS drifted,
         psi IS NOT NULL AND row_number() OVER (ORDER BY psi DESC NULLS LAST, feature) = 1 AS worst
-    FROM {_POOLED} LEFT JOIN (SELECT feature, {_PSI} AS psi FROM {_bins(_CURRENT_SAMPLES)} GROUP BY 1) USING (feature)"""
+    FROM {_POOLED}
+    LEFT JOIN (SELECT feature, {_PSI} AS psi FROM {_bins(_CURRENT_SAMPLES)} GROUP BY 1) USING (feature)"""
 
 BIN_SHARES = f"""
     WITH {_DECILES}

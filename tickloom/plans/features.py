@@ -12,7 +12,7 @@ from tickloom.schemas import FEATURES
 from tickloom.session import materialize
 from tickloom.sources.files import scratch_folder
 from tickloom.sources.inputs import read_table, table_path
-from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures
+from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures, SecondFeatures
 
 
 def tick_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def tick_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_second_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features once per symbol and second, for tick rates too high for a row per tick."""
-    return windows.second_features(read_table(spark, data_dir, "raw_ticks"))
+    return windows.second_features(windows.sum_up_seconds(read_table(spark, data_dir, "raw_ticks")))
 
 
 def throttle_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def live_backfill_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticks_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labelled training set built straight from the tick archive."""
-    return jobs.build_training_set(read_table(spark, data_dir, "raw_ticks"), scratch_folder(spark, "training-set")).read()
+    ticks = read_table(spark, data_dir, "raw_ticks")
+    return jobs.build_training_set(ticks, scratch_folder(spark, "training-set")).read()
 
 
 def trades_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,9 @@ def stream_hopping_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed ten-minute price statistics per symbol, one window for every minute."""
     job = HoppingFeatures(spark, table_path(data_dir, "raw_ticks"), scratch_folder(spark, "hopping"))
     return job.drain().windows.read()
+
+
+def stream_second_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed features once per symbol and finished second of arrival, for very high tick rates."""
+    job = SecondFeatures(spark, table_path(data_dir, "raw_ticks"), scratch_folder(spark, "seconds"))
+    return job.drain().features.read()

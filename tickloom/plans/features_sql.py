@@ -29,6 +29,17 @@ def _by_event_time(columns: str, rows: str, ticks: str) -> str:
         FROM {rows} t JOIN {ticks} w ON w.symbol = t.symbol AND {_within(600)} GROUP BY ALL"""
 
 
+def _by_second(time: str) -> str:
+    return f"""
+        WITH cut AS (
+            SELECT * REPLACE (date_trunc('second', {time}) AS event_ts), {time} AS exact_ts FROM raw_ticks
+        ), seconds AS (
+            SELECT symbol, event_ts, last(price ORDER BY exact_ts, tick_id) AS price FROM cut GROUP BY ALL
+        )
+        SELECT t.symbol, t.event_ts AS second_start, {_features(_within(59), _within(299))}
+        FROM seconds t JOIN cut w ON w.symbol = t.symbol AND {_within(599)} GROUP BY ALL"""
+
+
 def _emitting(ticks: str, time: str, tiebreak: str) -> str:
     """The ticks that pass the throttle, found by walking through each symbol's times."""
     return f"""(
@@ -63,14 +74,11 @@ def _with_fronts(ticks: str, tiebreak: str) -> str:
 
 TICK_FEATURES = _by_event_time("t.tick_id, t.symbol, t.event_ts", "raw_ticks", "raw_ticks")
 
-SECOND_FEATURES = f"""
-    WITH cut AS (
-        SELECT * REPLACE (date_trunc('second', event_ts) AS event_ts), event_ts AS exact_ts FROM raw_ticks
-    ), seconds AS (
-        SELECT symbol, event_ts, last(price ORDER BY exact_ts, tick_id) AS price FROM cut GROUP BY ALL
-    )
-    SELECT t.symbol, t.event_ts AS second_start, {_features(_within(59), _within(299))}
-    FROM seconds t JOIN cut w ON w.symbol = t.symbol AND {_within(599)} GROUP BY ALL"""
+SECOND_FEATURES = _by_second("event_ts")
+
+FINISHED_SECOND_FEATURES = f"""
+    SELECT * FROM ({_by_second("ingest_ts")})
+    WHERE second_start < (SELECT date_trunc('second', max(ingest_ts)) FROM raw_ticks)"""
 
 EMITTING_TICKS = f"""
     WITH arrivals AS (

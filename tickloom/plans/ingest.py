@@ -21,7 +21,8 @@ def trade_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange messages that yield no tick, with the reason, ready to be inspected and replayed."""
-    return quarantine_messages(read_table(spark, data_dir, "trade_messages"), scratch_folder(spark, "quarantine")).read()
+    messages = read_table(spark, data_dir, "trade_messages")
+    return quarantine_messages(messages, scratch_folder(spark, "quarantine")).read()
 
 
 def stream_feed_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +68,8 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's tick rate and running total in five-minute slots."""
     return quality.throughput(read_table(spark, data_dir, "raw_ticks"))
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how many ticks were waiting to be ingested, against the target."""
+    return quality.backlog(read_table(spark, data_dir, "raw_ticks"))

@@ -75,3 +75,19 @@ THROUGHPUT = """
         SELECT symbol, time_bucket(INTERVAL 5 MINUTE, ingest_ts) AS slot_start, count(*) AS ticks
         FROM raw_ticks GROUP BY ALL
     )"""
+
+BACKLOG = """
+    WITH waits AS (
+        SELECT least(event_ts, ingest_ts) AS since, ingest_ts AS until FROM raw_ticks
+    ), probes AS (
+        SELECT DISTINCT date_trunc('minute', moment) AS slot_start,
+            unnest([slot_start, moment, slot_start + INTERVAL 59999999 MICROSECOND]) AS probe
+        FROM (SELECT unnest([since, until]) AS moment FROM waits)
+    ), levels AS (
+        SELECT slot_start, probe, count(*) FILTER (probe < until) AS waiting,
+            count(*) FILTER (probe = until) AS arriving
+        FROM probes LEFT JOIN waits ON probe BETWEEN since AND until GROUP BY ALL
+    )
+    SELECT slot_start, sum(arriving)::BIGINT AS ingested, max(waiting) AS peak_backlog,
+        arg_max(waiting, probe) AS closing_backlog, max(waiting) < 1000 AS meets_target
+    FROM levels GROUP BY slot_start"""

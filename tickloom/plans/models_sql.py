@@ -99,7 +99,8 @@ GATE_DECISIONS = f"""
     )
     SELECT *, if(improvement >= 0, 'Production', 'Staging') AS new_stage, (
         SELECT count(*) FROM model_versions v
-        WHERE v.model_name = c.model_name AND stage = 'Production' AND version <> challenger_version AND improvement >= 0
+        WHERE v.model_name = c.model_name AND stage = 'Production'
+            AND version <> challenger_version AND improvement >= 0
     ) AS archived
     FROM contests c"""
 
@@ -153,7 +154,8 @@ REFRESHED_SCORES = f"""
         SELECT micros, max(version) OVER (ORDER BY micros) AS version
         FROM seen JOIN model_versions USING (model_name, version) WHERE len(nodes) > 0
     ), inputs AS (
-        SELECT h.*, row_id AS id, version FROM feature_history h ASOF LEFT JOIN loaded ON epoch_us(computed_at) >= micros
+        SELECT h.*, row_id AS id, version
+        FROM feature_history h ASOF LEFT JOIN loaded ON epoch_us(computed_at) >= micros
     )
     SELECT row_id, version, probability FROM inputs LEFT JOIN ({model_scores("inputs")}) USING (id, version)"""
 

@@ -66,8 +66,9 @@ BOARD_SNAPSHOT = f"""
             ELSE 'NEUTRAL' END AS momentum_tier,
         least(trunc(abs(momentum_1m) * 20000), 99)::INT AS momentum_score,
         floor(trade_count_5m / 30 + 0.5) / 10 AS trades_per_second, prediction, confidence, latency_ms, signal, sla
-    FROM (SELECT symbol, {each("coalesce({0}, 0) AS {0}")} FROM listed_symbols LEFT JOIN ({LIVE_ENTRIES}) USING (symbol))
-    LEFT JOIN (SELECT * FROM ({_NUMBERED_LOG}) WHERE position = 1) USING (symbol)"""
+    FROM (
+        SELECT symbol, {each("coalesce({0}, 0) AS {0}")} FROM listed_symbols LEFT JOIN ({LIVE_ENTRIES}) USING (symbol)
+    ) LEFT JOIN (SELECT * FROM ({_NUMBERED_LOG}) WHERE position = 1) USING (symbol)"""
 
 RECENT_ANSWERS = f"""
     SELECT symbol, position, logged_at, latency_ms, sla,

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import or_zero
 from tickloom.jobs.features import export_features, materialize_online
 from tickloom.schemas import FEATURES
 from tickloom.sources.files import scratch_folder
@@ -17,10 +16,10 @@ def feature_push_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Push the feature history into both stores, and return the online one with the offline row counts."""
     job = FeaturePush(spark, table_path(data_dir, "feature_history"), scratch_folder(spark, "push"))
     job.online.seed(read_table(spark, data_dir, "online_store"))
-    offline_rows = job.drain().offline.read().groupBy("symbol").count()
-    entries = job.online.entries().join(offline_rows, "symbol", "left")
+    offline_rows = job.drain().offline.read().groupBy("symbol").agg(F.count("*").alias("offline_rows"))
+    entries = job.online.entries().join(offline_rows, "symbol", "left").fillna(0, ["offline_rows"])
     origin = F.when(F.isnull("row_id"), "kept").otherwise("pushed")
-    return entries.select("symbol", origin.alias("origin"), *FEATURES, "computed_at", or_zero("count").alias("offline_rows"))
+    return entries.select("symbol", origin.alias("origin"), *FEATURES, "computed_at", "offline_rows")
 
 
 def online_materialize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ POINT_IN_TIME_FEATURES = f"""
     FROM ({features_at("SELECT request_id, requested_at, upper(symbol) AS symbol FROM api_requests", 300)})"""
 
 ENRICHED_REQUESTS = f"""
-    SELECT request_id, symbol, computed_at, {each("coalesce({0}, 0) AS {0}")} FROM ({features_at(ACCEPTED_CALLS, 120)})"""
+    SELECT request_id, symbol, computed_at, {each("coalesce({0}, 0) AS {0}")}
+    FROM ({features_at(ACCEPTED_CALLS, 120)})"""
 
 OUTAGES = f"""
     WITH writes AS (
@@ -101,5 +102,6 @@ HIT_RATES = f"""
     SELECT date_trunc('hour', requested_at) AS hour_start, endpoint, count(*) AS requests,
         count(*) FILTER (symbol IS NULL) AS rejected, count(*) FILTER (age < 2) AS fresh,
         count(*) FILTER (age BETWEEN 2 AND 120) AS stale, count(*) FILTER (age > 120) AS offline_only,
-        count(symbol) FILTER (age IS NULL) AS missing, count(*) FILTER (age <= 120) / nullif(count(symbol), 0) AS hit_rate
+        count(symbol) FILTER (age IS NULL) AS missing,
+        count(*) FILTER (age <= 120) / nullif(count(symbol), 0) AS hit_rate
     FROM calls GROUP BY ALL"""

@@ -31,6 +31,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def entry_names(spark: SparkSession, path: str) -> set[str]:
+    """The names in a folder, or a file's own name; none if there is nothing at `path`."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return {entry.getPath().getName() for entry in entries}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, such as a marker or a line of counters."""
     file_system, location = _locate(spark, path)

@@ -5,18 +5,25 @@ Each table has one writer at a time. Any Spark job can read the folders directly
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_date
-from tickloom.operators.timespan import DAY_COLUMN, between, time_span
+from tickloom.operators.timespan import DAY_COLUMN, between
 from tickloom.sources import files
 
-BATCH_COLUMN = "batch"
 PENDING_BATCH = -1
 
+# Marker files. Spark skips names that start with an underscore when it reads a table.
+_STAGED = "_STAGED"
+_PUBLISHED = "_PUBLISHED"
+_REACHED = "_REACHED"
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "text": {},
@@ -39,24 +46,29 @@ class _Folder:
     dated_by: str | None = None
     file_format: str = "parquet"
 
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
         """The names of the declared columns."""
-        return StructType.fromDDL(self.schema).names
+        return self._fields.names
 
     def read(self) -> DataFrame:
         """The declared columns of all rows. A table that was never written is empty."""
         return self._scan(self.path).select(*self.columns)
 
-    def _scan(self, path: str, *partition_fields: str) -> DataFrame:
-        day_field = [f"{DAY_COLUMN} date"] if self.dated_by else []
-        schema = ", ".join([self.schema, *partition_fields, *day_field])
-        if not files.exists(self.spark, path):
+    def _scan(self, root: str, partitions: list[str] | None = None) -> DataFrame:
+        """The rows under `root`, or only those in some of its `partitions`, with their day if they have one."""
+        schema = f"{self.schema}, {DAY_COLUMN} date" if self.dated_by else self.schema
+        if not files.exists(self.spark, root):
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(path, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**_FORMAT_OPTIONS[self.file_format])
+        return reader.option("basePath", root).load(partitions) if partitions else reader.load(root)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
-        rows = rows.to(StructType.fromDDL(self.schema))
+        rows = rows.to(self._fields)
         return rows.withColumn(DAY_COLUMN, utc_date(self.dated_by)) if self.dated_by else rows
 
     def _writer(self, shaped: DataFrame) -> DataFrameWriter:
@@ -69,8 +81,10 @@ class Table(_Folder):
     """A table that is replaced as a whole, replaced by day, or merged into."""
 
     def is_written(self) -> bool:
-        """Whether a first write has been completed."""
-        return any(files.exists(self.spark, files.child(path, "_SUCCESS")) for path in (self.path, self._staging))
+        """Whether a first write has been completed, by this class or by anything else."""
+        names = files.entry_names(self.spark, self.path)
+        has_data = "_temporary" not in names and any(not name.startswith(("_", ".")) for name in names)
+        return has_data or "_SUCCESS" in names or self._is_marked(_STAGED)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
@@ -102,14 +116,14 @@ class Table(_Folder):
             days = changes.agg(F.collect_set(utc_date(self.dated_by))).first()[0]
             stored = stored.where(F.col(DAY_COLUMN).isin(days))
         self._writer(self._clustered(combine(stored.select(*self.columns)))).save(self._staging)
+        self._mark(_STAGED)
         self.recover()
 
     def recover(self) -> None:
         """Move a merge that is staged in full, but not yet published, into the table."""
-        published = files.child(self._staging, "_PUBLISHED")
-        if files.exists(self.spark, files.child(self._staging, "_SUCCESS")) and not files.exists(self.spark, published):
+        if self._is_marked(_STAGED) and not self._is_marked(_PUBLISHED):
             self._write_days(self._scan(self._staging))
-            files.write_text(self.spark, published, "")
+            self._mark(_PUBLISHED)
 
     @property
     def _staging(self) -> str:
@@ -117,12 +131,16 @@ class Table(_Folder):
 
     def _write_days(self, shaped: DataFrame) -> None:
         self._writer(shaped).option("partitionOverwriteMode", "dynamic").save(self.path)
-        # Spark leaves no marker after overwriting single partitions.
-        files.write_text(self.spark, files.child(self.path, "_SUCCESS"), "")
+
+    def _mark(self, marker: str) -> None:
+        files.write_text(self.spark, files.child(self._staging, marker), "")
+
+    def _is_marked(self, marker: str) -> bool:
+        return files.exists(self.spark, files.child(self._staging, marker))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each day's rows together, in pieces of file size, to avoid a file per task and day."""
-        shaped = self._shaped(rows.select(*self.columns))
+        shaped = self._shaped(rows)
         return shaped.hint("rebalance", DAY_COLUMN) if self.dated_by else shaped
 
 
@@ -131,24 +149,36 @@ class AppendTable(_Folder):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write a micro-batch's rows and return them as read back from the table."""
-        path = files.child(self.path, f"{BATCH_COLUMN}={batch_id}")
-        self._writer(self._shaped(rows.select(*self.columns))).save(path)
+        path = self._partition(batch_id)
+        self._writer(self._shaped(rows)).save(path)
         return self._scan(path).select(*self.columns)
 
     def replace_pending(self, rows: DataFrame) -> None:
         """Show rows that later input may still change, in place of those shown so far."""
         self.append(rows, PENDING_BATCH)
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int, among: Column | None = None) -> DataFrame:
-        """The `rows` whose `keys` no earlier micro-batch has written, in a row that meets `among`.
+    def append_new(
+        self, rows: DataFrame, identity: Column, span: tuple[datetime, datetime], batch_id: int
+    ) -> DataFrame:
+        """Like `append`, less the rows with an `identity` that an earlier micro-batch has written.
 
-        Rows with equal keys must agree on the table's `dated_by` column, so that only the
-        stretch of the table that the new rows cover has to be read.
+        Copies must agree on the table's `dated_by` column, and `span` must cover it for all `rows`.
+        Each batch notes how far in time the table has reached, so only the last few, which overlap the
+        span, are looked into. No state grows, and no copy comes too late to be noticed.
         """
-        if batch_id == 0:
-            return rows
-        earlier = self._scan(self.path, f"{BATCH_COLUMN} bigint").where(F.col(BATCH_COLUMN).between(0, batch_id - 1))
-        nearby = between(earlier, self.dated_by, *time_span(rows, self.dated_by))
-        if among is not None:
-            nearby = nearby.where(among)
-        return rows.join(nearby.select(*keys).distinct(), list(keys), "anti").select(*rows.columns)
+        first, last = span
+        overlapping = list(takewhile(lambda earlier: self._reached(earlier) >= first, reversed(range(batch_id))))
+        if overlapping and not rows.isEmpty():
+            earlier_rows = self._scan(self.path, [self._partition(earlier) for earlier in overlapping])
+            nearby = between(earlier_rows, self.dated_by, first, last)
+            rows = rows.join(nearby.select(identity.alias("_known")), identity == F.col("_known"), "anti")
+        written = self.append(rows, batch_id)
+        reached = max(last, self._reached(batch_id - 1)) if batch_id else last
+        files.write_text(self.spark, files.child(self._partition(batch_id), _REACHED), reached.isoformat())
+        return written
+
+    def _partition(self, batch_id: int) -> str:
+        return files.child(self.path, f"batch={batch_id}")
+
+    def _reached(self, batch_id: int) -> datetime:
+        return datetime.fromisoformat(files.read_text(self.spark, files.child(self._partition(batch_id), _REACHED)))

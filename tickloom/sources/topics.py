@@ -22,6 +22,9 @@ PRODUCER_OPTIONS = {
     "kafka.batch.size": "16384",
     "kafka.compression.type": "gzip",
 }
+# The batch number under which a batch job publishes, apart from those of any stream.
+REPLAY_BATCH = -2
+
 _OFFSET_BITS = 48
 
 

@@ -23,6 +23,8 @@ STALENESS_LIMIT = timedelta(seconds=30)
 MIN_SYNC_LATENCY_MS = 12
 MIN_MESSAGE_AGE_MS = 10
 
+_OUTCOMES = ("rejected", "fresh", "stale", "offline_only", "missing")
+
 
 def freshness(history: DataFrame, listed: DataFrame, now: datetime | None = None) -> DataFrame:
     """Per listed symbol: the age of its newest features at `now` (default: the newest row of all)."""
@@ -118,7 +120,7 @@ def hit_rates(requests: DataFrame, listed: DataFrame, history: DataFrame) -> Dat
     )
     counts = matched.groupBy(slot_start("requested_at", HOUR).alias("hour_start"), "endpoint").agg(
         F.count("*").alias("requests"),
-        *[F.count_if(outcome == name).alias(name) for name in ("rejected", "fresh", "stale", "offline_only", "missing")],
+        *[F.count_if(outcome == name).alias(name) for name in _OUTCOMES],
     )
     hits, answered = F.col("fresh") + F.col("stale"), F.col("requests") - F.col("rejected")
     return counts.withColumn("hit_rate", F.try_divide(hits, answered))

@@ -36,7 +36,9 @@ class FeatureView:
         }
         require_columns(rows, accepted)
         found = dict(rows.dtypes)
-        wrong = [f"{name} is {found[name]}, not {kinds[0]}" for name, kinds in accepted.items() if found[name] not in kinds]
+        wrong = [
+            f"{name} is {found[name]}, not {kinds[0]}" for name, kinds in accepted.items() if found[name] not in kinds
+        ]
         if wrong:
             raise SchemaError(f"the input has columns of the wrong type: {'; '.join(wrong)}")
 

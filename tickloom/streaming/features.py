@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import ALLOWED_DELAY, EMIT_INTERVAL
 from tickloom.features import hopping
-from tickloom.features.definitions import feature_columns
+from tickloom.features.definitions import as_feature_rows
 from tickloom.features.live import arrival_stats, with_clock
-from tickloom.features.windows import tick_features
+from tickloom.features.windows import second_features, sum_up_seconds, tick_features
 from tickloom.functions.times import is_within, shifted
 from tickloom.ingest.ticks import ARRIVAL_ORDER, drop_retries, is_late
 from tickloom.operators import moments
 from tickloom.operators.picks import last_per_key
 from tickloom.operators.sliding import Spans
 from tickloom.operators.throttle import throttle
-from tickloom.schemas import FEATURE_HISTORY, RAW_TICKS, TICK_FEATURES
+from tickloom.operators.timespan import newest
+from tickloom.schemas import FEATURE_FIELDS, FEATURE_HISTORY, RAW_TICKS, TICK_FEATURES
 from tickloom.session import cached, concurrently
 from tickloom.sources.inputs import read_stream
 from tickloom.sources.tables import AppendTable
@@ -61,10 +62,8 @@ class LiveFeatures(TickArchive):
 
         with cached(with_clock(ticks, ARRIVAL_ORDER)) as clocked, cached(passing):
             stats = arrival_stats(clocked, ARRIVAL_ORDER, self.spans).where("is_new")
-            features = stats.join(passing, "tick_id", "semi").select(
-                F.col("tick_id").alias("row_id"), "symbol", *feature_columns(), F.col("ingest_ts").alias("computed_at")
-            )
-            emitted = self.offline.append(features, batch_id)
+            emitting = stats.join(passing, "tick_id", "semi")
+            emitted = self.offline.append(as_feature_rows(emitting, computed_at="ingest_ts"), batch_id)
             concurrently(
                 self.spark,
                 lambda: self.online.upsert(emitted),
@@ -98,13 +97,13 @@ class EventTimeFeatures(StreamJob):
         self.features = AppendTable(spark, self.path("features"), TICK_FEATURES, dated_by="event_ts")
         self.counters = Counters(spark, self.path("counters"), "late")
         self._recent = Carry(spark, self.path("state/ticks"), RAW_TICKS)
-        self._clock = Clock(spark, self.path("state/clock"))
+        self._horizon = Clock(spark, self.path("state/clock"), behind=allowed_delay)
 
     def stream(self, batch_size: int | None) -> DataFrame:
         return read_stream(self.spark, self.source, RAW_TICKS, batch_size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        old_horizon, horizon = (reading - self.allowed_delay for reading in self._clock.advance(batch, "ingest_ts", batch_id))
+        old_horizon, horizon = self._horizon.advance(batch, "ingest_ts", batch_id)
         late, traded = is_late(self.allowed_delay), F.col("event_ts")
         with cached(drop_retries(self._recent.before(batch_id).unionByName(batch.where(~late)))) as ticks:
             recent = ticks.where(traded >= horizon - self.spans.long)
@@ -137,13 +136,13 @@ class HoppingFeatures(StreamJob):
         self.allowed_delay = allowed_delay
         self.windows = AppendTable(spark, self.path("windows"), hopping.WINDOW_STATS, dated_by="window_start")
         self._panes = Carry(spark, self.path("state/panes"), hopping.PANES)
-        self._clock = Clock(spark, self.path("state/clock"))
+        self._horizon = Clock(spark, self.path("state/clock"), behind=allowed_delay)
 
     def stream(self, batch_size: int | None) -> DataFrame:
         return read_stream(self.spark, self.source, RAW_TICKS, batch_size).where(~is_late(self.allowed_delay))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        old_horizon, horizon = (reading - self.allowed_delay for reading in self._clock.advance(batch, "ingest_ts", batch_id))
+        old_horizon, horizon = self._horizon.advance(batch, "ingest_ts", batch_id)
         end = shifted("window_start", self.hops.length)
         with cached(self._panes.before(batch_id).unionByName(self.hops.panes(batch))) as panes:
             open_panes = panes.where(F.col("pane_start") > horizon - self.hops.length)
@@ -154,3 +153,29 @@ class HoppingFeatures(StreamJob):
                 lambda: self.windows.replace_pending(self.hops.window_stats(open_panes).where(end > horizon)),
                 lambda: self._panes.save(moments.merge(open_panes, ["symbol", "pane_start"]), batch_id),
             )
+
+
+class SecondFeatures(StreamJob):
+    """Appends to `features` one row per symbol and second of arrival, once a later second has begun.
+
+    This is the job for very high tick rates. Spark's state store sums up the open second, and only
+    finished seconds are carried on, so the state does not grow with the tick rate. As ticks come
+    in arrival order, the watermark never has to drop one.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, output: str, spans: Spans = Spans()) -> None:
+        super().__init__(spark, source, output)
+        self.spans = spans
+        key = "symbol string, second_start timestamp"
+        self.features = AppendTable(spark, self.path("features"), f"{key}, {FEATURE_FIELDS}", dated_by="second_start")
+        self._recent = Carry(spark, self.path("state/seconds"), f"{key}, price double, {moments.MOMENT_FIELDS}")
+
+    def stream(self, batch_size: int | None) -> DataFrame:
+        ticks = read_stream(self.spark, self.source, RAW_TICKS, batch_size)
+        return sum_up_seconds(ticks.withWatermark("ingest_ts", "0 seconds"), "ingest_ts")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        held, second = self._recent.before(batch_id), F.col("second_start")
+        done = newest(held, "second_start", default=Clock.BEGINNING)
+        seconds = self._recent.save(held.where(second > done - self.spans.long).unionByName(batch), batch_id)
+        self.features.append(second_features(seconds, self.spans).where(second > done), batch_id)

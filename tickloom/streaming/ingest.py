@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import ALLOWED_DELAY
 from tickloom.ingest import ticks, trades
+from tickloom.operators.timespan import time_span
 from tickloom.schemas import RAW_TICKS, TRADE_MESSAGES
 from tickloom.session import cached, concurrently
 from tickloom.sources.inputs import read_stream
@@ -41,15 +42,16 @@ class TradeIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_control = F.col("reason") == trades.CONTROL_MESSAGE
+        outcomes = {"sent": F.isnull("reason"), "skipped": is_control, "quarantined": ~is_control}
         with cached(trades.parse_messages(batch)) as parsed:
-            sent, skipped, quarantined = parsed.agg(*map(F.count_if, (F.isnull("reason"), is_control, ~is_control))).first()
+            counts = parsed.agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()]).first()
             records = ticks.encode_ticks(trades.to_ticks(parsed, self.volume_scales), "msg_id", "received_at")
             concurrently(
                 self.spark,
                 lambda: self.topic.publish(records, batch_id),
                 lambda: self.quarantine.append(trades.rejected_messages(parsed).where(~is_control), batch_id),
             )
-        self.counters.record(batch_id, sent=sent, skipped=skipped, quarantined=quarantined)
+        self.counters.record(batch_id, **counts.asDict())
 
 
 class FeedCounters(StreamJob):
@@ -90,15 +92,13 @@ class TickArchive(StreamJob):
 
     def archive(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Write the records that are new, and return their ticks."""
-
-        def append_new(table: AppendTable, rows: DataFrame, key: str) -> DataFrame:
-            return table.append(table.unseen(rows.distinct(), [key], batch_id), batch_id)
-
         with cached(ticks.parse_records(records)) as parsed:
+            span = time_span(parsed, "ingest_ts")
+            decoded, malformed = ticks.decoded_ticks(parsed).distinct(), ticks.malformed_records(parsed).distinct()
             archived, _ = concurrently(
                 self.spark,
-                lambda: append_new(self.ticks, ticks.decoded_ticks(parsed), "tick_id"),
-                lambda: append_new(self.quarantine, ticks.malformed_records(parsed), "record_id"),
+                lambda: self.ticks.append_new(decoded, F.col("tick_id"), span, batch_id),
+                lambda: self.quarantine.append_new(malformed, F.col("record_id"), span, batch_id),
             )
         return archived
 
@@ -119,6 +119,6 @@ class TickDeduplication(StreamJob):
         is_late = ticks.is_late(self.allowed_delay)
         arrived, late = batch.agg(F.count("*"), F.count_if(is_late)).first()
         firsts = ticks.drop_retries(batch.where(~is_late))
-        new = self.ticks.unseen(firsts, ticks.TRADE_KEY, batch_id, among=ticks.names_its_trade())
-        kept = self.ticks.append(new, batch_id).count()
+        span = time_span(batch.where(~is_late), "event_ts")
+        kept = self.ticks.append_new(firsts, ticks.trade_identity(), span, batch_id).count()
         self.counters.record(batch_id, kept=kept, late=late, copies=arrived - late - kept)

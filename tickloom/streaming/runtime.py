@@ -1,6 +1,6 @@
 """What the streaming jobs share: how they are run, and what they hand from batch to batch.
 
-Jobs that count keep their state in Spark's state store. Jobs whose result depends on the order of a
+Jobs that aggregate keep their state in Spark's state store. Jobs whose result depends on the order of a
 symbol's rows do not, because a stateful operator takes all of a key's rows through one task. They
 apply the batch operators to each micro-batch together with a `Carry` of recent rows. That spreads a
 hot symbol over the cluster, and gives the same code and numbers live as in a backfill.
@@ -90,9 +90,10 @@ class Carry:
             raise RuntimeError(f"cannot resume: the state in {previous.path} is missing")
         return previous.read()
 
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Leave `rows` for the next batch."""
+    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Leave `rows` for the next batch, and return them as it will read them."""
         self._turns[batch_id % 2].replace(rows)
+        return self._turns[batch_id % 2].read()
 
 
 class Note:
@@ -112,12 +113,13 @@ class Note:
 
 
 class Clock:
-    """How far an ordered stream has come: the greatest time that it has delivered."""
+    """How far an ordered stream has come: the greatest time that it has delivered, less `behind`."""
 
     BEGINNING = datetime(1600, 1, 1, tzinfo=UTC)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, behind: timedelta = timedelta(0)) -> None:
         self._micros = Note(spark, path)
+        self._behind = behind
 
     def advance(self, batch: DataFrame, time: str, batch_id: int) -> tuple[datetime, datetime]:
         """Move on to the batch's greatest `time`, and return the readings before and after."""
@@ -127,7 +129,7 @@ class Clock:
         return self._reading(before), self._reading(after)
 
     def _reading(self, micros: int | None) -> datetime:
-        return self.BEGINNING if micros is None else from_epoch_micros(micros)
+        return self.BEGINNING if micros is None else from_epoch_micros(micros) - self._behind
 
 
 class Counters:

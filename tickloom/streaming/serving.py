@@ -83,7 +83,8 @@ class PredictionServing(StreamJob):
         features = F.map_from_arrays(F.lit(list(FEATURES)), F.array(*shown))
         answered = self.responses.append(scored.withColumn("features", features), batch_id)
         # The calls of a batch are answered together, so they share one latency.
-        timing = {"latency_ms": F.lit(round((time.monotonic() - started) * 1000, 2)), "logged_at": F.col("requested_at")}
+        latency_ms = round((time.monotonic() - started) * 1000, 2)
+        timing = {"latency_ms": F.lit(latency_ms), "logged_at": F.col("requested_at")}
         self.log.append(scoring.rounded_scores(answered).withColumns(timing), batch_id)
 
 
@@ -117,7 +118,8 @@ class RequestEnrichment(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         _, requests_at = self._request_clock.advance(batch, "requested_at", batch_id)
         _, features_at = self._feature_clock.advance(batch, "computed_at", batch_id)
-        accepted = requests.accepted_requests(batch.where(F.isnotnull("request_id")), self.spark.read.parquet(self.symbols))
+        listed = self.spark.read.parquet(self.symbols)
+        accepted = requests.accepted_requests(batch.where(F.isnotnull("request_id")), listed)
         calls = self._waiting.before(batch_id).unionByName(accepted)
         held = self._recent.before(batch_id)
         history = held.unionByName(batch.where(F.isnotnull("row_id")).select(*held.columns))
@@ -165,7 +167,8 @@ class RefreshingScorer(FeatureRowJob):
         turns = self._turns(batch, versions, self._loaded.before(batch_id))
         needed = load_versions(versions.where(F.col("version").isin(list(turns))))
         scored = scoring.score_in_turn(batch, "computed_at", [(turns[each.version], each) for each in needed])
-        self.scores.append(scored.withColumn("probability", F.when(F.isnotnull("version"), F.col("probability"))), batch_id)
+        by_a_model = F.when(F.isnotnull("version"), F.col("probability"))
+        self.scores.append(scored.withColumn("probability", by_a_model), batch_id)
         self._loaded.save(max(turns, default=None), batch_id)
 
     def _turns(self, batch: DataFrame, versions: DataFrame, loaded: int | None) -> dict[int, int]:
