@@ -13,6 +13,7 @@ from tickloom.model.scoring import UP
 from tickloom.operators.distributions import compare_samples
 from tickloom.operators.ranges import with_bucket
 from tickloom.schemas import MODEL_FEATURES
+from tickloom.sources.inputs import names_table
 
 # A feature has drifted at a p-value up to the first, or a scaled distance from the second.
 MAX_P_VALUE = 0.05
@@ -55,7 +56,7 @@ def holds(condition: Column) -> Column:
 
 def for_every_feature(stats: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Per-feature statistics, with sample sizes of 0 for the features that had no values."""
-    names = stats.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(features))).alias("feature"))
+    names = names_table(stats.sparkSession, "feature", features)
     return names.join(stats, "feature", "left").fillna(0, ["baseline_n", "current_n"])
 
 

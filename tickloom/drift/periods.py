@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import SEED
-from tickloom.functions.numbers import uniform_draw
+from tickloom.functions.numbers import or_zero, uniform_draw
 from tickloom.functions.times import MICROSECOND
 from tickloom.operators.picks import top_per_key
 from tickloom.operators.timespan import between, newest
 from tickloom.schemas import MODEL_FEATURES
+from tickloom.sources.inputs import names_table
 
 BASELINE = "baseline"
 CURRENT = "current"
@@ -86,22 +87,24 @@ def feature_values(rows: DataFrame, *kept: str, features: Sequence[str] = MODEL_
 
 def missing_values(both: DataFrame) -> DataFrame:
     """Per period and model feature: how many of the period's rows lack the feature, or any feature."""
-    incomplete = reduce(or_, map(F.isnull, MODEL_FEATURES))
-
-    def entry(period: str, feature: str) -> Column:
-        total, missing = F.count_if(in_period(period)), F.count_if(in_period(period) & F.isnull(feature))
-        return F.struct(
-            F.lit(period).alias("period"),
-            F.lit(feature).alias("feature"),
-            total.alias("total_rows"),
-            missing.alias("missing"),
-            F.try_divide(missing, total).alias("missing_share"),
-            F.count_if(in_period(period) & incomplete).alias("incomplete_rows"),
-            (total > MIN_ROWS[period]).alias("enough_rows"),
-        )
-
-    entries = F.array(*[entry(period, feature) for period in MIN_ROWS for feature in MODEL_FEATURES])
-    return both.agg(entries.alias("entries")).select(F.inline("entries"))
+    nulls = [F.isnull(name) for name in MODEL_FEATURES]
+    counts = both.groupBy(_period_name().alias("period")).agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(reduce(or_, nulls)).alias("incomplete_rows"),
+        F.array(*map(F.count_if, nulls)).alias("nulls"),
+    )
+    periods = names_table(both.sparkSession, "period", MIN_ROWS).join(counts, "period", "left").fillna(0)
+    missing = or_zero(F.get("nulls", "index"))
+    needed = F.when(F.col("period") == BASELINE, MIN_ROWS[BASELINE]).otherwise(MIN_ROWS[CURRENT])
+    return periods.select("*", F.posexplode(F.lit(list(MODEL_FEATURES))).alias("index", "feature")).select(
+        "period",
+        "feature",
+        "total_rows",
+        missing.alias("missing"),
+        F.try_divide(missing, "total_rows").alias("missing_share"),
+        "incomplete_rows",
+        (F.col("total_rows") > needed).alias("enough_rows"),
+    )
 
 
 def sample_periods(both: DataFrame, size: int = SAMPLE_ROWS, seed: int = SEED) -> DataFrame:
@@ -109,7 +112,7 @@ def sample_periods(both: DataFrame, size: int = SAMPLE_ROWS, seed: int = SEED) -
     baseline_rows, current_rows = both.agg(*sample_counts()).first()
     drawn = both.withColumns(
         {
-            "period": F.when(in_period(BASELINE), BASELINE).otherwise(CURRENT),
+            "period": _period_name(),
             "period_rows": F.when(in_period(BASELINE), baseline_rows).otherwise(current_rows).cast("bigint"),
             "draw": uniform_draw("row_id", seed, "sample"),
         }
@@ -118,3 +121,7 @@ def sample_periods(both: DataFrame, size: int = SAMPLE_ROWS, seed: int = SEED) -
     shortlisted = drawn.where((1 - F.col("draw")) * F.col("period_rows") <= 2 * size + 100)
     sample = top_per_key(shortlisted, ["period"], ["draw", "row_id"], size)
     return sample.select("period", "position", "period_rows", "row_id", *MODEL_FEATURES)
+
+
+def _period_name() -> Column:
+    return F.when(in_period(BASELINE), BASELINE).otherwise(CURRENT)

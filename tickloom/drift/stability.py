@@ -4,7 +4,8 @@ Edge k is the ceil(k * n / 10)-th smallest of a feature's n baseline values. A v
 the number of edges strictly below it, so equal edges leave bins empty.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tickloom.drift.distances import for_every_feature, holds
 from tickloom.drift.periods import BASELINE, CURRENT, feature_values, in_period
 from tickloom.functions.numbers import floor_div, or_zero
 from tickloom.functions.times import HOUR, slot_start
-from tickloom.operators.distributions import cumulative_counts, value_at_rank
+from tickloom.operators.distributions import cumulative_counts
 
 BINS = 10
 # A feature is unstable above this index, and an empty bin counts with this share.
@@ -36,23 +37,27 @@ def decile_profiles(both: DataFrame) -> DataFrame:
     """Per feature with values: its exact `edges`, and each period's size and counts per bin."""
     periods = {period: in_period(period) for period in (BASELINE, CURRENT)}
     counts = cumulative_counts(feature_values(both, "is_baseline"), ["feature"], **periods)
-    size = F.greatest("baseline_total", F.lit(1))
     # Edge k lies below a value just if at least k tenths of the baseline do.
-    bin_index = F.least(floor_div(BINS * (F.col("baseline_through") - F.col(BASELINE)), size), F.lit(BINS - 1))
-    edges = [value_at_rank(BASELINE, floor_div(k * size + BINS - 1, BINS)) for k in range(1, BINS)]
+    below = F.col("baseline_through") - F.col(BASELINE)
+    tenths_below = floor_div(BINS * below, F.greatest("baseline_total", F.lit(1)))
+    bins = counts.groupBy("feature", F.least(tenths_below + 1, F.lit(BINS)).alias("bin")).agg(
+        *[F.sum(period).alias(period) for period in periods],
+        F.max(F.when(F.col(BASELINE) > 0, F.col("value"))).alias("top"),
+    )
+    features = bins.groupBy("feature").agg(
+        F.collect_list(F.struct("bin", "top", *periods)).alias("bins"),
+        *[F.sum(period).alias(f"{period}_n") for period in periods],
+    )
+
+    def upper_edge(number: Column) -> Column:
+        return F.array_max(F.filter("bins", lambda filled: filled["bin"] <= number)["top"])
 
     def per_bin(period: str) -> Column:
-        return F.array(*[or_zero(F.sum(F.when(F.col("bin") == index, F.col(period)))) for index in range(BINS)])
-
-    return (
-        counts.withColumn("bin", bin_index)
-        .groupBy("feature")
-        .agg(
-            F.array(*edges).alias("edges"),
-            *[F.sum(period).alias(f"{period}_n") for period in periods],
-            *[per_bin(period).alias(f"{period}_counts") for period in periods],
-        )
-    )
+        filled = F.map_from_arrays("bins.bin", f"bins.{period}")
+        return F.transform(F.sequence(F.lit(1), F.lit(BINS)), lambda number: or_zero(filled[number]))
+
+    edges = F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), upper_edge)
+    return features.withColumns({"edges": edges, **{f"{period}_counts": per_bin(period) for period in periods}})
 
 
 def stability_index(baseline_counts: Column, current_counts: Column) -> Column:
@@ -93,20 +98,16 @@ def bin_shares(both: DataFrame) -> DataFrame:
 
 def hourly_stability(rows: DataFrame, profiles: list[BaselineProfile]) -> DataFrame:
     """Per hour and profiled feature: the index against the fixed baseline. Works on a stream too."""
-    binned = [
-        F.struct(F.lit(profile.feature), sum((F.col(profile.feature) > edge).cast("int") for edge in profile.edges))
-        for profile in profiles
-    ]
-    bins = F.inline(F.array(*binned).cast("array<struct<feature string, bin int>>"))
-    values = rows.select(slot_start("computed_at", HOUR).alias("hour_start"), bins).where(F.isnotnull("bin"))
+    by_feature = {profile.feature: profile for profile in profiles}
+    known = F.from_json(F.lit(json.dumps(by_feature, default=asdict)), f"map<string, struct<{BASELINE_PROFILES}>>")
+    profile = known[F.col("feature")]
+    edges_below = sum((profile["edges"][index] < F.col("value")).cast("int") for index in range(BINS - 1))
+    values = feature_values(rows.withColumn("hour_start", slot_start("computed_at", HOUR)), "hour_start")
+    values = values.where(F.col("feature").isin(list(by_feature))).withColumn("bin", edges_below)
     hours = values.groupBy("hour_start", "feature").agg(
         F.count("*").alias("current_n"),
         F.array(*[F.count_if(F.col("bin") == index) for index in range(BINS)]).alias("current_counts"),
     )
-    baseline_counts = F.coalesce(
-        *[F.when(F.col("feature") == profile.feature, F.lit(profile.baseline_counts)) for profile in profiles],
-        F.array().cast("array<bigint>"),
-    )
-    psi = stability_index(baseline_counts, F.col("current_counts"))
+    psi = stability_index(profile["baseline_counts"], F.col("current_counts"))
     scored = hours.select("hour_start", "feature", "current_n", psi.alias("psi"))
     return scored.withColumn("alert", F.col("psi") > MAX_PSI)

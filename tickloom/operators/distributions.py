@@ -30,15 +30,14 @@ def cumulative_counts(values: DataFrame, keys: Sequence[str], **samples: Column)
     return Ordered(distinct, keys, ["value"], ranges).with_running_sums(**{name: F.col(name) for name in samples})
 
 
-def value_at_rank(sample: str, rank: Column) -> Column:
-    """Aggregate over `cumulative_counts`: the sample's `rank`-th smallest value, counted from 1."""
-    return F.min(F.when(F.col(f"{sample}_through") >= rank, F.col("value")))
-
-
 def interpolated_quantile(sample: str, fraction: float) -> Column:
     """Aggregate over `cumulative_counts`: the exact quantile, linear between neighbouring values."""
+
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(F.col(f"{sample}_through") > index, F.col("value")))
+
     position = (F.col(f"{sample}_total") - 1) * fraction
-    below, above = value_at_rank(sample, F.floor(position) + 1), value_at_rank(sample, F.ceil(position) + 1)
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position))
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import SEED
-from tickloom.session import max_group_rows
+from tickloom.session import max_group_rows, shuffle_partitions
 
 RANGE = "_range"
 
-_RANGES_PER_PARTITION = 4
+# Work is cut into several pieces per shuffle partition, so that hashing spreads them evenly.
+PIECES_PER_PARTITION = 4
 _SAMPLES_PER_RANGE = 30
 
 
@@ -43,7 +44,7 @@ class Ranges:
         spark, size = rows.sparkSession, rows.count()
         if size <= max_group_rows(spark):
             return cls()
-        count = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        count = PIECES_PER_PARTITION * shuffle_partitions(spark)
         positions = rows.select(*[F.col(name).cast("double") for name in order])
         drawn = positions.sample(min(1.0, _SAMPLES_PER_RANGE * count / size), SEED).toArrow()
         sample = np.column_stack([column.to_numpy() for column in drawn.columns])

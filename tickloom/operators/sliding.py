@@ -12,17 +12,18 @@ operator uses growing frames only:
 
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_div, or_zero, ratio_or_zero
 from tickloom.functions.times import to_micros
 from tickloom.operators import moments
 from tickloom.operators.ordered import Ordered
-from tickloom.session import broadcast_if_small, materialize, max_group_rows
+from tickloom.operators.ranges import PIECES_PER_PARTITION
+from tickloom.session import broadcast_if_small, materialize, max_group_rows, shuffle_partitions
 
 _BLOCK = ["symbol", "_block"]
 _LANE = [*_BLOCK, "_lane"]
@@ -78,78 +79,89 @@ def with_sliding_stats(
         }
     )
     groups = _split_busy_blocks(blocks, tiebreak, spans, sums) if may_crowd else blocks
-
-    lane = Window.partitionBy(*_LANE)
-    if later_ties:
-        so_far = lane.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    else:
-        so_far = lane.orderBy("_at", *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    short, medium, long = (to_micros(span) - (0 if include_start else 1) for span in astuple(spans))
-
-    _, short_mean = _count_and_mean(so_far, short)
-    medium_count, medium_mean = _count_and_mean(so_far, medium)
-    # The block's first price lies in every long window, so deviations from it cannot swamp their spread.
-    whole_lane = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    anchor = F.first(F.when(~F.col("_halo"), F.col("mean")), ignorenulls=True).over(whole_lane)
-    stats = groups.withColumns(
-        {"short_mean": short_mean, "medium_mean": medium_mean, "medium_count": medium_count, "_anchor": anchor}
+    reaches = {name: to_micros(span) - (0 if include_start else 1) for name, span in asdict(spans).items()}
+    turn = ["_at"] if later_ties else ["_at", *tiebreak]
+    terms = _long_terms(sums)
+
+    summed = _sum_backward(groups, turn, terms, reaches["long"])
+    within_medium_reach = F.col("_at") >= F.col("_block") * to_micros(spans.long) - reaches["medium"]
+    summed = _sum_forward(summed.where(within_medium_reach), turn, terms, reaches).where("_wanted")
+
+    def in_long(name: str) -> Column:
+        return F.col(f"_block_{name}") + or_zero(f"_halo_{name}")
+
+    def in_window(window: str, name: str) -> Column:
+        return F.col(f"_through_{name}") - or_zero(f"_before_{window}_{name}")
+
+    def mean(window: str) -> Column:
+        return (in_window(window, "wholes") + in_window(window, "fractions")) / in_window(window, "n")
+
+    mean_offset = in_long("offsets") / in_long("n")
+    variance = in_long("squares") / in_long("n") - mean_offset * mean_offset
+    return summed.select(
+        *[name for name in rows.columns if name not in (*moments.MOMENTS, *sums)],
+        *[in_long(name).alias(name) for name in sums],
+        mean("short").alias("short_mean"),
+        mean("medium").alias("medium_mean"),
+        in_window("medium", "n").alias("medium_count"),
+        ratio_or_zero(in_long("notional"), in_long("units")).alias("long_vwap"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("long_std"),
     )
-    stats = _with_long_stats(stats, so_far, long, sums)
-    kept = [name for name in rows.columns if name not in moments.MOMENTS]
-    return stats.where("_wanted").select(*kept, "short_mean", "medium_mean", "medium_count", "long_vwap", "long_std")
-
-
-def _count_and_mean(so_far: WindowSpec, reach: int) -> tuple[Column, Column]:
-    """Count and mean price back to `reach` microseconds, as differences of running sums."""
-    before = Window.partitionBy(*_LANE).orderBy("_at").rangeBetween(Window.unboundedPreceding, -reach - 1)
-
-    def in_window(value: Column) -> Column:
-        return F.sum(value).over(so_far) - or_zero(F.sum(value).over(before))
-
-    # Whole parts add up exactly and fractions stay small, so the subtraction loses no digits.
-    n, whole = F.col("n"), F.rint("mean")
-    count = in_window(n)
-    return count, F.try_divide(in_window(n * whole) + in_window(n * (F.col("mean") - whole)), count)
 
 
-def _with_long_stats(rows: DataFrame, so_far: WindowSpec, reach: int, sums: Sequence[str]) -> DataFrame:
-    """Add the statistics of the long window: the block so far plus the halo back to `reach`."""
+def _long_terms(sums: Sequence[str]) -> dict[str, Column]:
+    """What is summed over the long window. Prices enter as offsets from the group's `_anchor`."""
     n, offset = F.col("n"), F.col("mean") - F.col("_anchor")
-    terms = {
+    return {
         "offsets": n * offset,
         "squares": F.col("squared_deviations") + n * offset * offset,
         **{name: F.col(name) for name in ("n", "notional", "units", *sums)},
     }
-    halo = F.col("_halo")
-    backward = Window.partitionBy(*_LANE).orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, reach)
-    total = {name: F.col(f"_long_{name}") for name in terms}
-    in_block = {f"_long_{name}": F.sum(F.when(~halo, term)).over(so_far) for name, term in terms.items()}
-    with_halo = {
-        f"_long_{name}": total[name] + or_zero(F.sum(F.when(halo, term)).over(backward)) for name, term in terms.items()
-    }
-    mean_offset = total["offsets"] / total["n"]
-    variance = total["squares"] / total["n"] - mean_offset * mean_offset
-    results = {
-        "long_vwap": ratio_or_zero(total["notional"], total["units"]),
-        "long_std": F.sqrt(F.greatest(variance, F.lit(0.0))),
-        **{name: total[name] for name in sums},
-    }
-    return rows.withColumns(in_block).withColumns(with_halo).withColumns(results)
+
+
+def _sum_backward(groups: DataFrame, turn: Sequence[str], terms: dict[str, Column], reach: int) -> DataFrame:
+    """Add `_anchor`, and each term's sum over the halo back to `reach` microseconds before the row."""
+    lane, halo = Window.partitionBy(*_LANE), F.col("_halo")
+    whole = lane.orderBy(*map(F.desc, turn)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    back_to_reach = lane.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, reach)
+    # The block's first price lies in every long window, so offsets from it cannot swamp their spread.
+    anchored = groups.withColumn("_anchor", F.last(F.when(~halo, F.col("mean")), ignorenulls=True).over(whole))
+    return anchored.withColumns(
+        {f"_halo_{name}": F.sum(F.when(halo, term)).over(back_to_reach) for name, term in terms.items()}
+    )
+
+
+def _sum_forward(
+    groups: DataFrame, turn: Sequence[str], terms: dict[str, Column], reaches: dict[str, int]
+) -> DataFrame:
+    """Add each term's sum over the block so far, and the running sums at both ends of the shorter windows."""
+    lane, in_block = Window.partitionBy(*_LANE), ~F.col("_halo")
+    frames = {"through": lane.orderBy(*turn).rangeBetween(Window.unboundedPreceding, Window.currentRow)}
+    for window in ("short", "medium"):
+        frames[f"before_{window}"] = lane.orderBy("_at").rangeBetween(Window.unboundedPreceding, -reaches[window] - 1)
+    # Whole parts add up exactly and fractions stay small, so subtracting two such sums loses no digits.
+    n, whole = F.col("n"), F.rint("mean")
+    parts = {"n": n, "wholes": n * whole, "fractions": n * (F.col("mean") - whole)}
+    return groups.withColumns(
+        {f"_block_{name}": F.sum(F.when(in_block, term)).over(frames["through"]) for name, term in terms.items()}
+        | {f"_{end}_{name}": F.sum(part).over(frame) for end, frame in frames.items() for name, part in parts.items()}
+    )
 
 
 def _split_busy_blocks(blocks: DataFrame, tiebreak: Sequence[str], spans: Spans, sums: Sequence[str]) -> DataFrame:
-    """Count each group's rows, and deal out those of the groups that are too large for one task."""
-    max_rows = max_group_rows(blocks.sparkSession)
-    busy = blocks.groupBy(*_BLOCK).count().where(F.col("count") > max_rows).drop("count")
-    if busy.isEmpty():
+    """Deal out the groups that are too large for one task, and larger than a task's even share of all rows."""
+    spark, sizes = blocks.sparkSession, blocks.groupBy(*_BLOCK).count()
+    total, largest = sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+    max_rows = max(max_group_rows(spark), total // shuffle_partitions(spark))
+    if largest <= max_rows:
         return blocks
-    busy = broadcast_if_small(busy)
-    lanes = _deal_into_lanes(blocks.join(busy, _BLOCK, "semi"), tiebreak, spans, sums, max_rows)
+    busy = broadcast_if_small(sizes.where(F.col("count") > max_rows).drop("count"))
+    lanes = _deal_into_lanes(blocks.join(busy, _BLOCK, "semi"), tiebreak, spans, sums, max_rows // PIECES_PER_PARTITION)
     return blocks.join(busy, _BLOCK, "anti").unionByName(lanes)
 
 
 def _deal_into_lanes(
-    blocks: DataFrame, tiebreak: Sequence[str], spans: Spans, sums: Sequence[str], max_rows: int
+    blocks: DataFrame, tiebreak: Sequence[str], spans: Spans, sums: Sequence[str], wanted_rows: int
 ) -> DataFrame:
     """Split each group into lanes of equal size that can each compute their own rows' windows.
 
@@ -163,7 +175,7 @@ def _deal_into_lanes(
     ranked = Ordered(phased, _BLOCK, ["_phase", *tiebreak]).with_positions()
     # Lanes grow with the root of a huge group, so that a lane never gets more runs than rows.
     runs_per_lane = 3 * 2 * to_micros(spans.long) // cycle
-    lane_rows = F.greatest(F.lit(max_rows), F.ceil(F.sqrt(F.col("key_rows") * runs_per_lane)))
+    lane_rows = F.greatest(F.lit(wanted_rows), F.ceil(F.sqrt(F.col("key_rows") * runs_per_lane)))
     lanes = {
         "_lane": floor_div(F.col("position") - 1, lane_rows),
         "_last_lane": floor_div(F.col("key_rows") - 1, lane_rows),

@@ -32,6 +32,11 @@ def create_session(name: str = "tickloom", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that an operator leaves to a single task before it splits them up."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))

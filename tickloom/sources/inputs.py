@@ -2,7 +2,7 @@
 
 import json
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +43,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> D
     text = json.dumps(rows, default=datetime.isoformat)
     parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def names_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """One row per name. Joined to a report, it gives the names that had no data a row too."""
+    return literal_rows(spark, [{column: name} for name in names], f"{column} string")
