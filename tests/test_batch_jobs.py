@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, keyed, records
+from tickloom.errors import SchemaError
 from tickloom.features.windows import tick_features
 from tickloom.ingest import trades
 from tickloom.jobs import features as jobs
 from tickloom.jobs.metrics import export_gateway_metrics
 from tickloom.plans import ingest, monitoring, store
-from tickloom.schemas import FEATURE_HISTORY, TRADE_MESSAGES, SchemaError
+from tickloom.schemas import FEATURE_HISTORY, TRADE_MESSAGES
 from tickloom.sources.inputs import read_table, read_tables
 
 

@@ -5,7 +5,7 @@ import pytest
 from tests.support import at, records
 from tickloom import cli
 from tickloom.commands import BATCH_COMMANDS, STREAM_COMMANDS
-from tickloom.model.versions import NoProductionModelError
+from tickloom.errors import InputError, NoProductionModelError, SchemaError
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def test_from_messages_to_scores_and_a_drift_report(spark, run, awkward_dir, tmp
 def test_a_named_query_is_written_where_asked(spark, run, awkward_dir, tmp_path):
     run(f"query --name production_model_check --data {awkward_dir} --output {tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 2
-    with pytest.raises(ValueError, match="latest_prices"):
+    with pytest.raises(InputError, match="latest_prices"):
         run(f"query --name no_such_query --data {awkward_dir}")
 
 
@@ -45,3 +45,10 @@ def test_the_production_check_fails_for_an_unknown_model(run, awkward_dir):
     run(f"check-production --versions {awkward_dir}/model_versions.parquet")
     with pytest.raises(NoProductionModelError):
         run(f"check-production --versions {awkward_dir}/model_versions.parquet --model unknown")
+
+
+def test_a_stream_refuses_the_wrong_table_but_waits_on_an_empty_folder(run, awkward_dir, tmp_path):
+    with pytest.raises(SchemaError, match="msg_id, received_at, payload"):
+        run(f"ingest --messages {awkward_dir}/raw_ticks.parquet --output {tmp_path}/ingest --once")
+    (tmp_path / "empty").mkdir()
+    run(f"ingest --messages {tmp_path}/empty --output {tmp_path}/ingest --once")

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, keyed, records, write_table
+from tickloom.errors import NoProductionModelError
 from tickloom.jobs.registry import apply_stage_requests, gate_newest_versions
 from tickloom.model import promotion, scoring
 from tickloom.model.registry import Registry
 from tickloom.model.trees import Node, TreeModel
-from tickloom.model.versions import NoProductionModelError, require_production
+from tickloom.model.versions import require_production
 from tickloom.plans import models
 from tickloom.schemas import API_REQUESTS, FEATURE_HISTORY, MODEL_VERSIONS, RUN_METRICS, STAGE_REQUESTS
 from tickloom.sources.inputs import read_tables

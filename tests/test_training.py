@@ -9,14 +9,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, keyed, pairwise_auc, records, run_sql
+from tickloom.errors import NoProductionModelError, NoTrainingRowsError, SchemaError
 from tickloom.jobs import training as jobs
 from tickloom.model import boosting, labels, splits
 from tickloom.model.metrics import METRICS
 from tickloom.model.registry import Registry
-from tickloom.model.versions import NoProductionModelError, load_production
+from tickloom.model.versions import load_production
 from tickloom.plans import drift_sql, training
 from tickloom.plans.shared_sql import LABELLED
-from tickloom.schemas import FEATURE_HISTORY, MODEL_FEATURES, SchemaError
+from tickloom.schemas import FEATURE_HISTORY, MODEL_FEATURES
 from tickloom.session import materialize
 from tickloom.sources.inputs import read_table, read_tables
 
@@ -121,7 +122,7 @@ def test_nightly_run_fails_if_no_version_reaches_production(spark, awkward_dir,
 
 def test_nightly_run_fails_without_labelled_rows(spark, tmp_path):
     history = frame(spark, [{"row_id": 1, "symbol": "A", "avg_price_5m": 1.0, "computed_at": at()}], FEATURE_HISTORY)
-    with pytest.raises(boosting.NoTrainingRowsError):
+    with pytest.raises(NoTrainingRowsError):
         jobs.train_nightly(history, Registry(spark, str(tmp_path)))
 
 

@@ -12,16 +12,19 @@ from pyspark.sql import SparkSession
 
 import tickloom
 from tickloom.commands import BATCH_COMMANDS, STREAM_COMMANDS
+from tickloom.errors import InputError
 from tickloom.session import create_session
 from tickloom.streaming.runtime import BATCH_INTERVAL
 
 
-def _instant(text: str) -> datetime:
+def iso_time(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it has an offset."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _seconds(text: str) -> timedelta:
+def seconds(text: str) -> timedelta:
+    """A number of seconds."""
     return timedelta(seconds=float(text))
 
 
@@ -42,7 +45,7 @@ _OPTIONS = {
     "versions": {"help": "table of model versions, such as <registry>/model_versions.parquet"},
     "stage_requests": {"help": "table of manual stage changes"},
     "model": {"help": "name of the registered model (default: %(default)s)"},
-    "as_of": {"type": _instant, "help": "ISO time to take as now (default: that of the newest row)"},
+    "as_of": {"type": iso_time, "help": "ISO time to take as now (default: that of the newest row)"},
     "min_improvement": {"type": float, "help": "gain in ROC AUC needed for promotion (default: %(default)s)"},
 }
 
@@ -60,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{parameter.name.replace('_', '-')}", **default, **_OPTIONS[parameter.name])
         if command in STREAM_COMMANDS:
             options.add_argument("--once", action="store_true", help="process what is waiting, then exit")
-            options.add_argument("--interval", type=_seconds, default=BATCH_INTERVAL, help="seconds between batches")
+            options.add_argument("--interval", type=seconds, default=BATCH_INTERVAL, help="seconds between batches")
             options.add_argument("--batch-size", type=int, help="most files, or Kafka records, per batch")
     return parser
 
@@ -86,7 +89,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(tickloom.__name__).setLevel(logging.INFO)
     with create_session(f"tickloom {arguments.command.__name__}") as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        except InputError as error:
+            raise SystemExit(f"tickloom: {error}") from error
 
 
 def _parameters(command: Callable) -> list[inspect.Parameter]:

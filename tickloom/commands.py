@@ -85,7 +85,7 @@ def train(
     model: str = MODEL_NAME,
     min_improvement: float = 0.0,
 ) -> None:
-    """Train, register and gate a new model version. Schedule this every night."""
+    """Train, register and gate a new model version. Schedule this every night, with the night as --as-of."""
     history, opened = spark.read.parquet(features), Registry(spark, registry).open()
     training.train_nightly(history, opened, as_of, model, min_improvement=min_improvement).show(vertical=True)
 

@@ -7,7 +7,7 @@ the number of edges strictly below it, so equal edges leave bins empty.
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.drift.distances import for_every_feature, holds
@@ -75,8 +75,10 @@ def stability_indexes(both: DataFrame) -> DataFrame:
     """Per model feature: its index, whether it has drifted, and whether it is the worst of the five."""
     psi = stability_index(F.col("baseline_counts"), F.col("current_counts"))
     features = for_every_feature(decile_profiles(both)).select("feature", "baseline_n", "current_n", psi.alias("psi"))
-    rank = F.row_number().over(Window.orderBy(F.desc("psi"), "feature"))
-    return features.withColumns({"drifted": holds(F.col("psi") > MAX_PSI), "worst": F.isnotnull("psi") & (rank == 1)})
+    worst = F.min_by("feature", F.when(F.isnotnull("psi"), F.struct(-F.col("psi"), "feature")))
+    together = features.agg(F.collect_list(F.struct("*")).alias("features"), worst.alias("worst_feature"))
+    flags = {"drifted": holds(F.col("psi") > MAX_PSI), "worst": F.equal_null("feature", "worst_feature")}
+    return together.select(F.inline("features"), "worst_feature").withColumns(flags).drop("worst_feature")
 
 
 def bin_shares(both: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MODEL_NAME
+from tickloom.errors import NoProductionModelError, NoTrainingRowsError
 from tickloom.functions.times import DAY, EPOCH, HOUR, slot_start
 from tickloom.jobs.drift import DriftReports
 from tickloom.jobs.training import NIGHTLY_AT, train_nightly
 from tickloom.model import scoring, versions
-from tickloom.model.boosting import BoostingParams, NoTrainingRowsError
+from tickloom.model.boosting import BoostingParams
 from tickloom.model.promotion import AT_START
 from tickloom.model.registry import Registry
 from tickloom.operators.timespan import newest
@@ -88,7 +89,7 @@ class LearningLoop:
         night = now - (now - EPOCH - NIGHTLY_AT) % DAY
         try:
             train_nightly(history, self.registry, night, params=self.params)
-        except (NoTrainingRowsError, versions.NoProductionModelError) as error:
+        except (NoTrainingRowsError, NoProductionModelError) as error:
             log.warning("no new champion for %s, so serving goes on as before: %s", night, error)
 
 

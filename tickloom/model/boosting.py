@@ -8,28 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import SEED
+from tickloom.errors import NoTrainingRowsError
 from tickloom.functions.numbers import uniform_draw
 from tickloom.model.trees import TreeModel, model_inputs
 from tickloom.schemas import MODEL_FEATURES
 from tickloom.sources import files
 
 
-class NoTrainingRowsError(ValueError):
-    """There is no labelled row to fit a model to."""
-
-
 @dataclass(frozen=True)
 class BoostingParams:
     """How the trees are grown, and when boosting stops.
 
     Boosting stops at the first tree that lowers the loss on the validation rows by less than the
     share `min_improvement`. These rows are a share of the training rows, never test rows.
+    Spark ML has no penalty on leaf values, so `min_leaf_share` keeps the trees from fitting noise.
     """
 
     max_trees: int = 200
     learning_rate: float = 0.05
     max_depth: int = 6
     min_leaf_rows: int = 20
+    min_leaf_share: float = 0.01
     row_share: float = 0.8
     feature_share: float = 0.8
     validation_share: float = 0.1
@@ -49,6 +48,7 @@ def fit(training: DataFrame, model_path: str, params: BoostingParams = BoostingP
         stepSize=params.learning_rate,
         maxDepth=params.max_depth,
         minInstancesPerNode=params.min_leaf_rows,
+        minWeightFractionPerNode=params.min_leaf_share,
         subsamplingRate=params.row_share,
         featureSubsetStrategy=str(float(params.feature_share)),
         validationTol=params.min_improvement,

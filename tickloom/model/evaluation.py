@@ -43,15 +43,16 @@ def stopping_curve(
     champion = load_production(versions, model_name)
     margins = champion.model.staged_margins() if champion else F.array().cast("array<double>")
     staged = labelled_rows(history).select("label", F.posexplode(margins).alias("tree", "score"))
-    metrics = classification_metrics(staged, ["tree"]).where(F.isnotnull("roc_auc"))
-    curve = metrics.select((F.col("tree") + 1).alias("boost_round"), "roc_auc")
+    metrics = classification_metrics(staged.withColumn("model", F.lit(model_name)), ["model", "tree"])
+    curve = metrics.where(F.isnotnull("roc_auc")).withColumn("boost_round", F.col("tree") + 1)
 
     # From here on there is one row per tree.
     trees, auc = F.col("boost_round"), F.col("roc_auc")
-    in_order = Window.orderBy(trees)
+    in_order = Window.partitionBy("model").orderBy(trees)
     curve = curve.withColumn("best_round", F.max_by(trees, F.struct(auc, -trees)).over(in_order))
     longest_wait = F.max(trees - F.col("best_round")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return curve.withColumn("waited", or_zero(longest_wait)).where(F.col("waited") < patience).drop("waited")
+    before_the_stop = curve.withColumn("waited", or_zero(longest_wait)).where(F.col("waited") < patience)
+    return before_the_stop.select("boost_round", "roc_auc", "best_round")
 
 
 def served_accuracy(log: DataFrame, history: DataFrame, ttl: timedelta = ONLINE_TTL) -> DataFrame:

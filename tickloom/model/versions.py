@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MODEL_NAME
+from tickloom.errors import NoProductionModelError
 from tickloom.functions.numbers import ratio_or_zero
 from tickloom.functions.times import minute_text
 from tickloom.model.metrics import METRICS
@@ -20,10 +21,6 @@ STAGES = (PRODUCTION, STAGING, ARCHIVED, UNSTAGED)
 VERSION_KEY = ["model_name", "version"]
 
 
-class NoProductionModelError(RuntimeError):
-    """A model has no version in stage Production."""
-
-
 @dataclass(frozen=True)
 class LoadedVersion:
     """A registered version, ready to score with."""

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.errors import InputError
 from tickloom.plans import drift, features, ingest, models, monitoring, store, training
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -24,5 +25,5 @@ def find_query(name: str) -> Query:
     """The query called `name`. Fails with the list of names if there is none."""
     queries = all_queries()
     if name not in queries:
-        raise ValueError(f"there is no query '{name}'; choose from: {', '.join(queries)}")
+        raise InputError(f"there is no query '{name}'; choose from: {', '.join(queries)}")
     return queries[name]

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from tickloom.errors import SchemaError
+
 MODEL_FEATURES = ("avg_price_5m", "momentum_1m", "vwap_10m", "volatility_10m", "trade_count_5m")
 FEATURES = (*MODEL_FEATURES, "current_price")
 
@@ -34,10 +36,6 @@ RUN_METRICS = "run_id string, metric string, metric_value double, logged_at time
 STAGE_REQUESTS = "change_id bigint, requested_at timestamp, model_name string, version bigint, stage string"
 
 
-class SchemaError(ValueError):
-    """An input lacks columns that a job needs, or holds them with the wrong type."""
-
-
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail before any work is done, naming every column that is missing."""
     missing = [name for name in names if name not in rows.columns]

@@ -5,9 +5,12 @@ import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickloom.schemas import require_columns
 from tickloom.sources import files
 
 
@@ -28,6 +31,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Follow a Parquet file or folder as a stream, oldest files first, `max_files` at a time."""
+    _check_present_files(spark, path, schema)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -48,3 +52,14 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> D
 def names_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
     """One row per name. Joined to a report, it gives the names that had no data a row too."""
     return literal_rows(spark, [{column: name} for name in names], f"{column} string")
+
+
+def _check_present_files(spark: SparkSession, path: str, schema: str) -> None:
+    """Fail if the files that are there already lack declared columns, which a stream would read as nulls."""
+    try:
+        present = spark.read.parquet(path, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    require_columns(present, StructType.fromDDL(schema).names)

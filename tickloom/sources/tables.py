@@ -19,9 +19,10 @@ from tickloom.sources import files
 
 PENDING_BATCH = -1
 
-# Marker files. Spark skips names that start with an underscore when it reads a table.
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
+# The states of a table's last merge.
+_STAGED = "staged"
+_PUBLISHED = "published"
+# A note inside a partition. Spark skips names that start with an underscore when it reads a table.
 _REACHED = "_REACHED"
 
 _FORMAT_OPTIONS = {
@@ -84,7 +85,7 @@ class Table(_Folder):
         """Whether a first write has been completed, by this class or by anything else."""
         names = files.entry_names(self.spark, self.path)
         has_data = "_temporary" not in names and any(not name.startswith(("_", ".")) for name in names)
-        return has_data or "_SUCCESS" in names or self._is_marked(_STAGED)
+        return has_data or "_SUCCESS" in names or self._is_staged()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
@@ -108,35 +109,36 @@ class Table(_Folder):
         old ones therefore loses nothing: `recover`, which every write starts with, finishes it.
         """
         self.recover()
-        if not self.is_written():
-            self.replace(combine(self.read().limit(0)))
+        if not files.exists(self.spark, self.path):
+            self.replace(combine(self.read()))
             return
         stored = self._scan(self.path)
         if self.dated_by:
             days = changes.agg(F.collect_set(utc_date(self.dated_by))).first()[0]
             stored = stored.where(F.col(DAY_COLUMN).isin(days))
         self._writer(self._clustered(combine(stored.select(*self.columns)))).save(self._staging)
-        self._mark(_STAGED)
+        files.write_text(self.spark, self._state, _STAGED)
         self.recover()
 
     def recover(self) -> None:
         """Move a merge that is staged in full, but not yet published, into the table."""
-        if self._is_marked(_STAGED) and not self._is_marked(_PUBLISHED):
+        if self._is_staged():
             self._write_days(self._scan(self._staging))
-            self._mark(_PUBLISHED)
+            files.write_text(self.spark, self._state, _PUBLISHED)
 
     @property
     def _staging(self) -> str:
         return f"{self.path}.staged"
 
-    def _write_days(self, shaped: DataFrame) -> None:
-        self._writer(shaped).option("partitionOverwriteMode", "dynamic").save(self.path)
+    @property
+    def _state(self) -> str:
+        return f"{self.path}.state"
 
-    def _mark(self, marker: str) -> None:
-        files.write_text(self.spark, files.child(self._staging, marker), "")
+    def _is_staged(self) -> bool:
+        return files.exists(self.spark, self._state) and files.read_text(self.spark, self._state) == _STAGED
 
-    def _is_marked(self, marker: str) -> bool:
-        return files.exists(self.spark, files.child(self._staging, marker))
+    def _write_days(self, shaped: DataFrame) -> None:
+        self._writer(shaped).option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each day's rows together, in pieces of file size, to avoid a file per task and day."""

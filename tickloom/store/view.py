@@ -5,7 +5,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tickloom.schemas import SchemaError, require_columns
+from tickloom.errors import SchemaError
+from tickloom.schemas import require_columns
 
 _SPARK_TYPES = {"FLOAT64": ("double", "float"), "INT64": ("bigint", "int")}
 
