@@ -105,7 +105,7 @@ def test_live_windows_behave_like_queues(spark, whole_and_split):
                 held.popleft()
         expected[tick["tick_id"]] = exact_stats(*windows)
 
-    rows = with_clock(frame(spark, ticks, RAW_TICKS), ARRIVAL_ORDER).withColumns(moments.of_each_tick())
+    rows = with_clock(frame(spark, ticks, RAW_TICKS)).withColumns(moments.of_each_tick())
     order = ["clock", *ARRIVAL_ORDER]
     assert_stats(with_sliding_stats(rows, order, later_ties=False), expected)
 

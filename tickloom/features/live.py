@@ -7,8 +7,6 @@ seen its clock: the window holds exactly the ticks that arrived while the clock
 window length of where it is now.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,26 +18,26 @@ from tickloom.operators.sliding import Spans, with_sliding_stats
 from tickloom.session import materialize
 
 
-def with_clock(ticks: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
+def with_clock(ticks: DataFrame) -> DataFrame:
     """Add `clock`, the symbol's greatest event time once the tick has arrived."""
-    return Ordered(ticks, ["symbol"], arrival_order).with_running_max(clock=F.col("event_ts"))
+    return Ordered(ticks, ["symbol"], ARRIVAL_ORDER).with_running_max(clock=F.col("event_ts"))
 
 
-def arrival_stats(clocked: DataFrame, arrival_order: Sequence[str], spans: Spans = Spans()) -> DataFrame:
+def arrival_stats(clocked: DataFrame, spans: Spans = Spans()) -> DataFrame:
     """Add the unrounded statistics of the live windows, just after each tick has joined them."""
     rows = clocked.withColumns(moments.of_each_tick())
-    return with_sliding_stats(rows, ["clock", *arrival_order], spans, later_ties=False)
+    return with_sliding_stats(rows, ["clock", *ARRIVAL_ORDER], spans, later_ties=False)
 
 
 def live_backfill_differences(ticks: DataFrame, spans: Spans = Spans()) -> DataFrame:
     """The ticks whose medium window holds another number of ticks live than in a backfill."""
-    clocked = materialize(with_clock(ticks.select(*TICK_COLUMNS, "ingest_ts"), ARRIVAL_ORDER))
+    clocked = materialize(with_clock(ticks.select(*TICK_COLUMNS, "ingest_ts")))
 
     def medium_window(stats: DataFrame, side: str) -> DataFrame:
         names = {"medium_count": f"{side}_count", "medium_mean": f"{side}_avg_price"}
         return stats.select("tick_id", "symbol", *names).withColumnsRenamed(names)
 
-    live = medium_window(arrival_stats(clocked, ARRIVAL_ORDER, spans), "live")
+    live = medium_window(arrival_stats(clocked, spans), "live")
     backfill = medium_window(event_time_stats(ticks, spans), "backfill")
     differing = live.join(backfill, ["tick_id", "symbol"]).where(F.col("live_count") != F.col("backfill_count"))
     return differing.select("tick_id", "symbol", "live_count", "backfill_count", "live_avg_price", "backfill_avg_price")

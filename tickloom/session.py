@@ -24,6 +24,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression takes longer than running a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch uses more generated classes than the default 100, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -53,24 +53,31 @@ class LiveFeatures(TickArchive):
         self._last_emitters = Carry(spark, self.path("state/last_emitters"), _ARRIVALS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        held, last_emitters = self._windows.before(batch_id), self._last_emitters.before(batch_id)
-        arrived = self.archive(batch, batch_id).select(*held.columns)
-        # A symbol's last emitter passes the throttle again, and so starts the wait for the new ticks.
-        candidates = last_emitters.unionByName(arrived.select(*last_emitters.columns))
-        passing = throttle(candidates, "ingest_ts", "tick_id", self.emit_interval).select(*last_emitters.columns)
-        ticks = held.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-
-        with cached(with_clock(ticks, ARRIVAL_ORDER)) as clocked, cached(passing):
-            stats = arrival_stats(clocked, ARRIVAL_ORDER, self.spans).where("is_new")
-            emitting = stats.join(passing, "tick_id", "semi")
-            emitted = self.offline.append(as_feature_rows(emitting, computed_at="ingest_ts"), batch_id)
+        arrived = self.archive(batch, batch_id)
+        with cached(self._clocked(arrived, batch_id)) as clocked, cached(self._passing(arrived, batch_id)) as passing:
             concurrently(
                 self.spark,
-                lambda: self.online.upsert(emitted),
+                lambda: self._emit(clocked, passing, batch_id),
                 lambda: self._windows.save(self._still_held(clocked), batch_id),
                 lambda: self._last_emitters.save(last_per_key(passing, ["symbol"], ARRIVAL_ORDER), batch_id),
             )
 
+    def _clocked(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The ticks that the windows held, followed by the new ones, each with its symbol's clock."""
+        held = self._windows.before(batch_id)
+        new = arrived.select(*held.columns).withColumn("is_new", F.lit(True))
+        return with_clock(held.withColumn("is_new", F.lit(False)).unionByName(new))
+
+    def _passing(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The ticks that pass the throttle. A symbol's last emitter passes again, and so starts the wait."""
+        last_emitters = self._last_emitters.before(batch_id)
+        candidates = last_emitters.unionByName(arrived.select(*last_emitters.columns))
+        return throttle(candidates, "ingest_ts", "tick_id", self.emit_interval).select(*last_emitters.columns)
+
+    def _emit(self, clocked: DataFrame, passing: DataFrame, batch_id: int) -> None:
+        stats = arrival_stats(clocked, self.spans).where("is_new").join(passing, "tick_id", "semi")
+        self.online.upsert(self.offline.append(as_feature_rows(stats, computed_at="ingest_ts"), batch_id))
+
     def _still_held(self, clocked: DataFrame) -> DataFrame:
         clocks = clocked.groupBy("symbol").agg(F.max("clock").alias("now"))
         return clocked.join(clocks, "symbol").where(is_within("clock", "now", self.spans.long))
