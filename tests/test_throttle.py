@@ -1,11 +1,12 @@
 """The parallel throttle against a walk through the rows one by one."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import groupby
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,18 +42,24 @@ def test_matches_a_sequential_walk(spark):
 
 @settings(deadline=None, database=None)
 @given(times=st.sets(st.integers(-40, 120), min_size=1), gap=st.integers(1, 10))
-def test_crossings_find_every_pass_that_reaches_into_a_block(times, gap):
-    blocks = {start: np.array([*block]) for start, block in groupby(sorted(times), lambda time: time // 10 * 10)}
-    expected, last_pass = {}, -1000
-    for start, instants in blocks.items():
-        if instants[0] < last_pass + gap:
-            expected[start] = last_pass
-        for instant in instants:
-            last_pass = instant if instant >= last_pass + gap else last_pass
-
-    batches = (pd.DataFrame({"symbol": "A", "start": start, "times": [each]}) for start, each in blocks.items())
-    found = kernels.follow_crossings(kernels.tabulate_crossings(batches, gap), gap)
-    assert {row.start: row.last_pass for batch in found for row in batch.itertuples()} == expected
+def test_the_three_steps_find_every_pass(times, gap):
+    expected = Counter()
+    for time in sorted(times):
+        last_pass = max(expected, default=time - gap)
+        expected[time if time >= last_pass + gap else last_pass] += 2
+
+    blocks = [
+        {"symbol": "A", "start": start, "instants": [{"at": time, "id": time, "rows": 2} for time in block][::-1]}
+        for start, block in groupby(sorted(times), lambda time: time // 10 * 10)
+    ]
+    (crossings,) = kernels.tabulate_crossings([pa.RecordBatch.from_pylist(blocks)], gap, width=10)
+    chained = pd.concat(kernels.follow_crossings([crossings[:3].to_pandas(), crossings[3:].to_pandas()], gap))
+    reaching_in = dict(zip(chained["start"], chained["last_pass"]))
+    entered = [block | {"last_pass": reaching_in.get(block["start"], block["start"] - gap)} for block in blocks]
+    found = Counter()
+    for row in pa.Table.from_batches(kernels.find_passes([pa.RecordBatch.from_pylist(entered)], gap, 10)).to_pylist():
+        found[row["at"]] += row["rows"]
+    assert found == expected
 
 
 def test_the_interval_must_be_positive(spark):

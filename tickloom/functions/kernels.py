@@ -5,6 +5,7 @@ NumPy, pandas and PyArrow but no installed copy of the package.
 """
 
 import sys
+from collections import deque
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,20 +19,42 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIECE_COLUMNS = ("low", "high", "largest_gap", "last_gap", "area")
 
 
-def tabulate_crossings(batches: Iterator[pd.DataFrame], gap: int) -> Iterator[pd.DataFrame]:
+class _Timeline:
+    """A batch of throttle blocks laid end to end, so that all of them can be walked at once."""
+
+    def __init__(self, blocks: pa.RecordBatch, gap: int, width: int) -> None:
+        sizes = blocks["instants"].value_lengths().to_numpy()
+        self.borders = np.concatenate([[0], sizes.cumsum()])
+        self.block = np.repeat(np.arange(len(sizes)), sizes)
+        self._shift = np.arange(len(sizes)) * width - blocks["start"].to_numpy()
+        instants = blocks["instants"].flatten()
+        places = instants.field("at").to_numpy() + self._shift[self.block]
+        order = places.argsort()
+        self.instants, self._places = instants.take(order), places[order]
+        following = self._places.searchsorted(self._places + gap)
+        self._next_pass = np.where(following < self.borders[self.block + 1], following, np.arange(len(order)))
+
+    def first_from(self, times: np.ndarray) -> np.ndarray:
+        """Each block's first instant at or after its entry in `times`; the block's end if there is none."""
+        return self._places.searchsorted(times + self._shift).clip(self.borders[:-1], self.borders[1:])
+
+    def walk(self, passes: np.ndarray) -> Iterator[np.ndarray]:
+        """`passes`, then those that follow them, and so on. Each stays at the last pass of its block."""
+        yield passes
+        while not np.array_equal(passes, passes := self._next_pass[passes]):
+            yield passes
+
+
+def tabulate_crossings(batches: Iterator[pa.RecordBatch], gap: int, width: int) -> Iterator[pa.RecordBatch]:
     """For each throttle block: the instants that could pass first, and the last pass after each."""
     for blocks in batches:
-        entries, exits = [], []
-        for start, times in zip(blocks["start"], blocks["times"]):
-            following = np.searchsorted(times, times + gap)
-            reached = np.where(following < len(times), following, np.arange(len(times)))
-            # Each step doubles the number of passes jumped over.
-            while not np.array_equal(further := reached[reached], reached):
-                reached = further
-            candidates = np.searchsorted(times, start + gap) + 1
-            entries.append(times[:candidates])
-            exits.append(times[reached[:candidates]])
-        yield pd.DataFrame({"symbol": blocks["symbol"], "start": blocks["start"], "entries": entries, "exits": exits})
+        line = _Timeline(blocks, gap, width)
+        latest_entry = line.first_from(blocks["start"].to_numpy() + gap)
+        entries = np.flatnonzero(np.arange(len(line.block)) <= latest_entry[line.block])
+        (exits,) = deque(line.walk(entries), maxlen=1)
+        offsets, times = entries.searchsorted(line.borders), line.instants.field("at")
+        tables = [pa.ListArray.from_arrays(offsets, times.take(chosen)) for chosen in (entries, exits)]
+        yield pa.record_batch([blocks["symbol"], blocks["start"], *tables], ["symbol", "start", "entries", "exits"])
 
 
 def follow_crossings(batches: Iterator[pd.DataFrame], gap: int) -> Iterator[pd.DataFrame]:
@@ -50,6 +73,25 @@ def follow_crossings(batches: Iterator[pd.DataFrame], gap: int) -> Iterator[pd.D
         yield pd.DataFrame(reaching_in, columns=["symbol", "start", "last_pass"])
 
 
+def find_passes(batches: Iterator[pa.RecordBatch], gap: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Each block's passes with the rows they cover, and its `last_pass` with the rows that one holds back."""
+    names = ["symbol", "at", "id", "rows"]
+    for blocks in batches:
+        line = _Timeline(blocks, gap, width)
+        entries = line.first_from(blocks["last_pass"].to_numpy() + gap)
+        passing = np.zeros(len(line.block), dtype=bool)
+        for step in line.walk(entries[entries < line.borders[1:]]):
+            passing[step] = True
+        passes = np.flatnonzero(passing)
+        block, passed = line.block[passes], line.instants.take(passes)
+        ends = np.minimum(np.append(passes, len(passing))[1:], line.borders[block + 1])
+        rows_before = np.concatenate([[0], line.instants.field("rows").to_numpy().cumsum()])
+        covered = rows_before[ends] - rows_before[passes]
+        yield pa.record_batch([blocks["symbol"].take(block), passed.field("at"), passed.field("id"), covered], names)
+        held_back, no_id = rows_before[entries] - rows_before[line.borders[:-1]], pa.nulls(len(blocks), pa.int64())
+        yield pa.record_batch([blocks["symbol"], blocks["last_pass"], no_id, held_back], names).filter(held_back > 0)
+
+
 def range_comparer(keys: list[str], baseline: range, current: range) -> Callable:
     """A cogroup function that measures, within one range of values, each comparison asked of it."""
 

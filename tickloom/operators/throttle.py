@@ -14,7 +14,7 @@ and millisecond timestamps, at 60,000 entries.
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import kernels
@@ -56,38 +56,23 @@ def _passes(instants: DataFrame, interval: timedelta) -> DataFrame:
         raise ValueError("the throttle interval must be positive")
     width = gap * _INTERVALS_PER_BLOCK
     blocks = instants.groupBy("symbol", (floor_div(F.col("at"), width) * width).alias("start")).agg(
-        F.sort_array(F.collect_list(F.struct("at", "id", "rows"))).alias("instants")
+        F.collect_list(F.struct("at", F.col("id").cast("bigint").alias("id"), "rows")).alias("instants")
     )
     entered = blocks.join(_passes_reaching_in(blocks, gap, width), ["symbol", "start"], "left")
-    last_pass = F.coalesce("last_pass", F.col("start") - gap)
-    return entered.select("symbol", F.inline(_walk(F.col("instants"), last_pass, gap))).where(F.col("rows") > 0)
+    return entered.withColumn("last_pass", F.coalesce("last_pass", F.col("start") - gap)).mapInArrow(
+        partial(kernels.find_passes, gap=gap, width=width), "symbol string, at bigint, id bigint, rows bigint"
+    )
 
 
 def _passes_reaching_in(blocks: DataFrame, gap: int, width: int) -> DataFrame:
     """`last_pass` for each block whose first instant is held back by a pass in the block before."""
-    times = blocks.select("symbol", "start", F.col("instants.at").alias("times"))
-    start = F.col("start")
-    near_a_border = (F.array_min("times") < start + gap) | (F.array_max("times") > start + width - gap)
-    crossings = times.where(near_a_border).mapInPandas(
-        partial(kernels.tabulate_crossings, gap=gap),
+    start, times = F.col("start"), F.col("instants.at")
+    near_a_border = (F.array_min(times) < start + gap) | (F.array_max(times) > start + width - gap)
+    crossings = blocks.where(near_a_border).mapInArrow(
+        partial(kernels.tabulate_crossings, gap=gap, width=width),
         "symbol string, start bigint, entries array<bigint>, exits array<bigint>",
     )
     in_order = crossings.repartition("symbol").sortWithinPartitions("symbol", "start")
     return in_order.mapInPandas(
         partial(kernels.follow_crossings, gap=gap), "symbol string, start bigint, last_pass bigint"
     )
-
-
-def _walk(instants: Column, last_pass: Column, gap: int) -> Column:
-    """A block's passes with the rows each covers, led by the pass that precedes the block."""
-
-    def step(state: Column, instant: Column) -> Column:
-        closed, current = state["closed"], state["current"]
-        passing = F.struct(F.concat(closed, F.array(current)).alias("closed"), instant.alias("current"))
-        held_back = state.withField("current.rows", current["rows"] + instant["rows"])
-        return F.when(instant["at"] >= current["at"] + gap, passing).otherwise(held_back)
-
-    instant_type = "struct<at: bigint, id: bigint, rows: bigint>"
-    start = F.struct(F.array(), F.struct(last_pass, F.lit(None), F.lit(0)))
-    start = start.cast(f"struct<closed: array<{instant_type}>, current: {instant_type}>")
-    return F.aggregate(instants, start, step, lambda state: F.concat(state["closed"], F.array(state["current"])))
