@@ -94,9 +94,8 @@ def test_metric_lines_escape_their_labels(spark, awkward_dir, tmp_path):
     assert lines['feature_freshness_seconds{symbol="ZERINQSD"}'] == "120.0"
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_estimated_latency_quantiles_are_close_in_rank(spark, request, data):
-    data_dir, latencies = request.getfixturevalue(data), defaultdict(list)
+def test_estimated_latency_quantiles_are_close_in_rank(spark, data_dir):
+    latencies = defaultdict(list)
     for row in read_table(spark, data_dir, "prediction_log").dropna(subset="latency_ms").sort("latency_ms").collect():
         latencies[row.symbol].append(row.latency_ms)
     estimates = keyed(monitoring.latency_quantiles_approx(spark, data_dir), "symbol")

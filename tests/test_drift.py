@@ -64,9 +64,7 @@ def test_the_method_follows_the_number_of_rows(spark, baseline_rows, current_row
     assert (verdicts["momentum_1m"]["method"], verdicts["momentum_1m"]["score"]) == ("insufficient_data", None)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_estimated_gaps_are_within_a_hundredth_of_the_exact_ones(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_estimated_gaps_are_within_a_hundredth_of_the_exact_ones(spark, data_dir):
     history = records(read_table(spark, data_dir, "feature_history"))
     baseline_end = max(row["computed_at"] for row in history) - timedelta(hours=24)
     baselines, hours = defaultdict(list), defaultdict(list)
@@ -86,10 +84,10 @@ def test_estimated_gaps_are_within_a_hundredth_of_the_exact_ones(spark, request,
         assert estimate["statistic"] == pytest.approx(np.abs(first - second).max(), abs=0.01)
 
 
-def test_samples_are_full_sized_even_and_reproducible(spark, sample_dir):
-    history = read_table(spark, sample_dir, "feature_history")
+def test_samples_are_full_sized_even_and_reproducible(spark, data_dir):
+    history = read_table(spark, data_dir, "feature_history")
     both = Periods.of(history).both(history)
-    rows, sample = keyed(both, "row_id"), records(drift.drift_window_sample(spark, sample_dir))
+    rows, sample = keyed(both, "row_id"), records(drift.drift_window_sample(spark, data_dir))
     for period in ("baseline", "current"):
         ids = [number for number, row in rows.items() if row["is_baseline"] == (period == "baseline")]
         drawn = {row["row_id"]: row for row in sample if row["period"] == period}
@@ -116,6 +114,12 @@ def test_a_repeated_check_leaves_one_report_one_alert_and_a_gauge(spark, tmp_pat
     assert spark.read.text(str(tmp_path / "metrics")).collect() == [("drift_score 0.6",)]
 
 
+def test_a_lower_threshold_alerts_on_fewer_features(spark):
+    history = history_of(spark, [{"vwap_10m": 1.0}] * 200, [{"vwap_10m": 2.0}] * 20)
+    report = checks.pooled_report(history, Periods(AS_OF), threshold=0.2).first()
+    assert (report.drift_score, report.drift_detected, report.threshold) == (0.2, True, 0.2)
+
+
 def test_a_repeated_or_continued_backfill_leaves_one_report_per_hour(spark, awkward_dir, tmp_path):
     history, reports = read_table(spark, awkward_dir, "feature_history"), DriftReports(spark, str(tmp_path))
     expected = records(reports.backfill(history))

@@ -129,8 +129,8 @@ def test_swap_schedule_matches_a_scorer_that_checks_every_five_minutes(spark):
     assert sorted(schedule.collect()) == sorted(expected)
 
 
-def test_a_fifth_of_calls_go_to_the_challenger(spark, sample_dir):
-    routed = records(models.ab_traffic_split(spark, sample_dir))
+def test_a_fifth_of_calls_go_to_the_challenger(spark, data_dir):
+    routed = records(models.ab_traffic_split(spark, data_dir))
     for calls in (routed, [call for call in routed if call["symbol"] == "KAVOQSD"]):
         share = sum(call["arm"] == "challenger" for call in calls) / len(calls)
         assert share == pytest.approx(0.2, abs=2.5 / math.sqrt(len(calls)))

@@ -250,6 +250,22 @@ def test_drift_alerts(rig):
     assert_same_rows(job.scores.read(), rig.sql(drift_sql.HOURLY_STABILITY))
 
 
+def test_a_consumer_does_not_meet_a_replayed_batch_twice(rig):
+    def producer():
+        return FeaturePush(rig.spark, rig.table("feature_history"), rig.output)
+
+    fail_before_commit(producer())
+    consumer = FeaturePublisher(rig.spark, producer().offline.path, str(rig.folder / "consumer")).drain()
+    assert producer().drain().offline.read().count() == consumer.drain().topic.read().count()
+
+
+def test_a_second_stream_cannot_take_over_a_topic(rig):
+    source, topic = rig.table("feature_history"), str(rig.folder / "topic")
+    FeaturePublisher(rig.spark, source, rig.output, topic).drain()
+    with pytest.raises(StreamingQueryException, match="written by another stream"):
+        FeaturePublisher(rig.spark, source, str(rig.folder / "other"), topic).drain()
+
+
 def test_batch_size_limits_each_micro_batch(rig):
     feed = rig.feed("feature_history")
     for share in (0.3, 0.6, 1):

@@ -34,8 +34,8 @@ def test_labelling_names_the_missing_columns(spark):
         labels.labelled_rows(history)
 
 
-def test_random_split_is_exact_unbiased_and_independent_of_layout(spark, sample_dir):
-    split = training.stratified_split(spark, sample_dir)
+def test_random_split_is_exact_unbiased_and_independent_of_layout(spark, data_dir):
+    split = training.stratified_split(spark, data_dir)
     rows = sorted(records(split), key=lambda row: row["row_id"])
     for label in (0, 1):
         own = [row for row in rows if row["label"] == label]
@@ -45,13 +45,13 @@ def test_random_split_is_exact_unbiased_and_independent_of_layout(spark, sample_
     first_half = rows[: len(rows) // 2]
     assert sum(row["split"] == "test" for row in first_half) / len(first_half) == pytest.approx(0.2, abs=0.02)
 
-    reshuffled = labels.labelled_rows(read_table(spark, sample_dir, "feature_history").repartition(5))
+    reshuffled = labels.labelled_rows(read_table(spark, data_dir, "feature_history").repartition(5))
     assert_same_rows(splits.split_at_random(reshuffled.select("row_id", "label")), rows)
 
 
-def test_held_out_accuracy_is_close_to_that_of_momentum(spark, sample_dir):
-    scored = keyed(training.train_direction_model(spark, sample_dir), "row_id")
-    labelled = run_sql(LABELLED, sample_dir).to_pylist()
+def test_held_out_accuracy_is_close_to_that_of_momentum(spark, data_dir):
+    scored = keyed(training.train_direction_model(spark, data_dir), "row_id")
+    labelled = run_sql(LABELLED, data_dir).to_pylist()
     assert {row["row_id"]: row["label"] for row in labelled} == {key: row["label"] for key, row in scored.items()}
     for row in scored.values():
         assert 0 < row["probability"] < 1 and row["prediction"] == (row["probability"] >= 0.5)
@@ -78,8 +78,8 @@ def test_a_single_row_is_enough_to_fit(spark, tmp_path):
     assert row.select(model.probability()).first()[0] > 0.5
 
 
-def test_importance_ranks_the_features_by_their_decisions(spark, sample_dir):
-    ranked = sorted(records(training.trained_feature_importance(spark, sample_dir)), key=lambda row: row["position"])
+def test_importance_ranks_the_features_by_their_decisions(spark, data_dir):
+    ranked = sorted(records(training.trained_feature_importance(spark, data_dir)), key=lambda row: row["position"])
     counts = {row["feature"]: row["splits"] for row in ranked}
     assert list(counts) == sorted(MODEL_FEATURES, key=lambda name: (-counts[name], name))
     assert counts["momentum_1m"] > 0

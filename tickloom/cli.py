@@ -47,6 +47,7 @@ _OPTIONS = {
     "model": {"help": "name of the registered model (default: %(default)s)"},
     "as_of": {"type": iso_time, "help": "ISO time to take as now (default: that of the newest row)"},
     "min_improvement": {"type": float, "help": "gain in ROC AUC needed for promotion (default: %(default)s)"},
+    "threshold": {"type": float, "help": "share of drifted features that raises an alert (default: %(default)s)"},
 }
 
 

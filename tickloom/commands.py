@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tickloom.defaults import MODEL_NAME
+from tickloom.drift.checks import MIN_DRIFTED_SHARE
 from tickloom.drift.periods import Periods
 from tickloom.jobs import features as feature_jobs
 from tickloom.jobs import training
@@ -126,14 +127,16 @@ def score(spark: SparkSession, features: str, output: str, versions: str | None
         score_with_rule(history, output)
 
 
-def check_drift(spark: SparkSession, features: str, output: str, as_of: datetime | None = None) -> None:
+def check_drift(
+    spark: SparkSession, features: str, output: str, as_of: datetime | None = None, threshold: float = MIN_DRIFTED_SHARE
+) -> None:
     """Check the last hour for drift, and write report, alert and gauge. Schedule this every hour."""
-    DriftReports(spark, output).check(spark.read.parquet(features), as_of)
+    DriftReports(spark, output, threshold).check(spark.read.parquet(features), as_of)
 
 
-def backfill_drift(spark: SparkSession, features: str, output: str) -> None:
+def backfill_drift(spark: SparkSession, features: str, output: str, threshold: float = MIN_DRIFTED_SHARE) -> None:
     """Write the drift reports of every past hour, pooled and per symbol."""
-    reports, history = DriftReports(spark, output), spark.read.parquet(features)
+    reports, history = DriftReports(spark, output, threshold), spark.read.parquet(features)
     reports.backfill(history)
     reports.backfill_symbols(history)
 

@@ -44,14 +44,14 @@ INSUFFICIENT_DATA = "insufficient_data"
 REPORT_FIELDS = (
     "status string, baseline_samples bigint, current_samples bigint, n_drifted int, drift_score double, "
     "drift_detected boolean, worst_score double, feature_scores map<string,double>, "
-    "feature_tests map<string,struct<method string, score double, drifted boolean>>"
+    "feature_tests map<string,struct<method string, score double, drifted boolean>>, threshold double"
 )
-DETAIL_COLUMNS = ("feature_scores", "feature_tests")
+DETAIL_COLUMNS = ("feature_scores", "feature_tests", "threshold")
 
 # The most baseline values for the Kolmogorov-Smirnov test, and its critical value at the 5% level.
 MAX_KS_VALUES = 1000
 KS_CRITICAL_VALUE = 1.3581
-# The data set has drifted when this share of its features has.
+# By default, the data set has drifted when this share of its features has.
 MIN_DRIFTED_SHARE = 0.5
 
 # Each hour makes two slots, its first instant and the rest, because a current period includes its end.
@@ -59,12 +59,12 @@ _BASELINE_SLOTS = range(-2 * (BASELINE_FROM // HOUR), -2 * (BASELINE_UNTIL // HO
 _CURRENT_SLOTS = range(-2 * (CURRENT_FROM // HOUR), 1)
 
 
-def pooled_report(history: DataFrame, periods: Periods) -> DataFrame:
+def pooled_report(history: DataFrame, periods: Periods, threshold: float = MIN_DRIFTED_SHARE) -> DataFrame:
     """The one report of a check with all symbols pooled."""
     both, as_of = periods.both(history), F.lit(periods.as_of)
     samples = checkpoint(both.agg(*sample_counts()).withColumn("as_of", as_of))
     verdicts = _verdicts(compare_periods(both), ks_rejects=ks_p_value() <= MAX_P_VALUE)
-    return _summarize(samples, checkpoint(verdicts.withColumn("as_of", as_of)), ["as_of"])
+    return _summarize(samples, checkpoint(verdicts.withColumn("as_of", as_of)), ["as_of"], threshold)
 
 
 def feature_rows(reports: DataFrame) -> DataFrame:
@@ -87,28 +87,28 @@ def worst_feature() -> Column:
     return F.array_min(ranked)["name"]
 
 
-def symbol_reports(both: DataFrame) -> DataFrame:
+def symbol_reports(both: DataFrame, threshold: float = MIN_DRIFTED_SHARE) -> DataFrame:
     """One report per symbol, on its own rows, so that a new mix of symbols is not taken for drift."""
     samples = checkpoint(both.groupBy("symbol").agg(*sample_counts()))
     checked = _of_checked(both, samples, ["symbol"])
     stats = compare_samples(feature_values(checked, "symbol", "is_baseline"), ["symbol", "feature"])
-    return _summarize(samples, _verdicts(stats), ["symbol"])
+    return _summarize(samples, _verdicts(stats), ["symbol"], threshold)
 
 
-def hourly_reports(history: DataFrame) -> DataFrame:
+def hourly_reports(history: DataFrame, threshold: float = MIN_DRIFTED_SHARE) -> DataFrame:
     """One report, with symbols pooled, for every whole hour `as_of` that the history spans."""
     first, last = time_span(history, "computed_at")
     hours = history.sparkSession.range(-((EPOCH - first) // HOUR), (last - EPOCH) // HOUR + 1)
     anchors = hours.where(F.lit(not history.isEmpty())).select((2 * F.col("id")).alias("anchor"))
     samples = anchors.join(_hourly_samples(history, []), "anchor", "left").fillna(0)
-    return _rolling_reports(history, samples, [])
+    return _rolling_reports(history, samples, [], threshold)
 
 
-def hourly_symbol_reports(history: DataFrame) -> DataFrame:
+def hourly_symbol_reports(history: DataFrame, threshold: float = MIN_DRIFTED_SHARE) -> DataFrame:
     """One report per symbol and whole hour `as_of`, up to the newest row, at which it has enough rows."""
     _, last = time_span(history, "computed_at")
     samples = _hourly_samples(history, ["symbol"]).where(F.col("anchor") <= 2 * ((last - EPOCH) // HOUR))
-    return _rolling_reports(history, samples.where(has_enough_rows()), ["symbol"])
+    return _rolling_reports(history, samples.where(has_enough_rows()), ["symbol"], threshold)
 
 
 def _verdicts(stats: DataFrame, ks_rejects: Column | None = None) -> DataFrame:
@@ -125,7 +125,7 @@ def _verdicts(stats: DataFrame, ks_rejects: Column | None = None) -> DataFrame:
     )
 
 
-def _summarize(samples: DataFrame, verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _summarize(samples: DataFrame, verdicts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """One report per row of `samples`, with the fields of `REPORT_FIELDS`."""
 
     def by_feature(value: Column) -> Column:
@@ -137,17 +137,19 @@ def _summarize(samples: DataFrame, verdicts: DataFrame, keys: Sequence[str]) ->
         by_feature(round_to(distance_score(), SCORE_PLACES)).alias("feature_scores"),
         by_feature(F.struct("method", "score", "drifted")).alias("feature_tests"),
     )
-    n_drifted = F.when(has_enough_rows(), or_zero("n_drifted").cast("int"))
+    checked = has_enough_rows()
+    n_drifted = F.when(checked, or_zero("n_drifted").cast("int"))
     drift_score = n_drifted / len(MODEL_FEATURES)
     return samples.join(findings, list(keys), "left").select(
         *keys,
-        F.when(has_enough_rows(), OK).otherwise(INSUFFICIENT_DATA).alias("status"),
+        F.when(checked, OK).otherwise(INSUFFICIENT_DATA).alias("status"),
         "baseline_samples",
         "current_samples",
         n_drifted.alias("n_drifted"),
         drift_score.alias("drift_score"),
-        holds(drift_score >= MIN_DRIFTED_SHARE).alias("drift_detected"),
-        *[F.when(has_enough_rows(), F.col(name)).alias(name) for name in ("worst_score", *DETAIL_COLUMNS)],
+        holds(drift_score >= threshold).alias("drift_detected"),
+        *[F.when(checked, F.col(name)).alias(name) for name in ("worst_score", "feature_scores", "feature_tests")],
+        F.lit(threshold).alias("threshold"),
     )
 
 
@@ -175,11 +177,11 @@ def _hourly_samples(history: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _rolling_reports(history: DataFrame, samples: DataFrame, keys: list[str]) -> DataFrame:
+def _rolling_reports(history: DataFrame, samples: DataFrame, keys: list[str], threshold: float) -> DataFrame:
     samples = checkpoint(samples)
     values = feature_values(_of_checked(history, samples, keys).withColumn("slot", _slot()), *keys, "slot")
     anchors = samples.where(has_enough_rows()).select(*keys, "anchor")
     stats = compare_rolling(values, [*keys, "feature"], anchors, _BASELINE_SLOTS, _CURRENT_SLOTS)
     as_of = F.timestamp_micros(floor_div(F.col("anchor"), 2) * to_micros(HOUR))
-    reports = _summarize(samples, _verdicts(stats), [*keys, "anchor"])
+    reports = _summarize(samples, _verdicts(stats), [*keys, "anchor"], threshold)
     return reports.withColumn("anchor", as_of).withColumnRenamed("anchor", "as_of")

@@ -13,6 +13,7 @@ from tickloom.model.scoring import UP
 from tickloom.operators.distributions import compare_samples
 from tickloom.operators.ranges import with_bucket
 from tickloom.schemas import MODEL_FEATURES
+from tickloom.session import one_task_per_core
 from tickloom.sources.inputs import names_table
 
 # A feature has drifted at a p-value up to the first, or a scaled distance from the second.
@@ -115,7 +116,8 @@ def hourly_ks_estimates(history: DataFrame, periods: Periods, tolerance: float =
     """
     cells = math.ceil(2 / tolerance)
     baseline = periods.baseline(history)
-    quantiles = baseline.approxQuantile(MODEL_FEATURES, [step / cells for step in range(1, cells)], tolerance / 10)
+    fractions = [step / cells for step in range(1, cells)]
+    quantiles = one_task_per_core(baseline).approxQuantile(MODEL_FEATURES, fractions, tolerance / 10)
     later = periods.since_baseline(history).withColumn("hour_start", slot_start(periods.time, HOUR))
     rows = later.unionByName(baseline, allowMissingColumns=True).select("hour_start", *MODEL_FEATURES)
     for name, cuts in zip(MODEL_FEATURES, quantiles):

@@ -23,14 +23,18 @@ _MISSING_VALUES = (
 
 
 class DriftReports:
-    """The reports kept in one folder. There is one per time of check, however often it was run."""
+    """The reports kept in one folder. There is one per time of check, however often it was run.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A check raises an alert if at least the share `threshold` of the features has drifted.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, threshold: float = checks.MIN_DRIFTED_SHARE) -> None:
         def table(name: str, schema: str, dated_by: str | None = None) -> Table:
             return Table(spark, files.child(folder, name), schema, dated_by, file_format="json")
 
         self.spark = spark
         self.folder = folder
+        self.threshold = threshold
         self.pooled = table("reports", f"as_of timestamp, {checks.REPORT_FIELDS}")
         self.by_symbol = table("symbol_reports", f"symbol string, as_of timestamp, {checks.REPORT_FIELDS}", "as_of")
         self.missing_values = table("missing_values", _MISSING_VALUES)
@@ -42,7 +46,7 @@ class DriftReports:
         missing = missing_values(periods.both(history)).withColumn("as_of", F.lit(periods.as_of))
         report, _ = concurrently(
             self.spark,
-            lambda: self._publish(checks.pooled_report(history, periods)),
+            lambda: self._publish(checks.pooled_report(history, periods, self.threshold)),
             lambda: self.missing_values.upsert(missing, ["as_of"]),
         )
         return report
@@ -50,13 +54,13 @@ class DriftReports:
     def backfill(self, history: DataFrame, since: datetime | None = None) -> DataFrame:
         """Run and store the check of every whole hour of the history, from `since` if given."""
         if since is None:
-            return self._publish(checks.hourly_reports(history))
+            return self._publish(checks.hourly_reports(history, self.threshold))
         needed = history.where(F.col("computed_at") >= since - BASELINE_FROM)
-        return self._publish(checks.hourly_reports(needed).where(F.col("as_of") >= since))
+        return self._publish(checks.hourly_reports(needed, self.threshold).where(F.col("as_of") >= since))
 
     def backfill_symbols(self, history: DataFrame) -> None:
         """Run and store each symbol's own check, for every hour at which it has enough rows."""
-        self.by_symbol.upsert(checkpoint(checks.hourly_symbol_reports(history)), ["symbol", "as_of"])
+        self.by_symbol.upsert(checkpoint(checks.hourly_symbol_reports(history, self.threshold)), ["symbol", "as_of"])
 
     def latest(self) -> DataFrame:
         """The newest pooled report, or one row that says there is none."""

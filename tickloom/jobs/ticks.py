@@ -6,7 +6,7 @@ from tickloom.ingest import trades
 from tickloom.ingest.ticks import encode_ticks
 from tickloom.sources import files
 from tickloom.sources.tables import Table
-from tickloom.sources.topics import REPLAY_BATCH, Topic, open_topic
+from tickloom.sources.topics import Topic, open_topic
 
 
 def quarantine_messages(messages: DataFrame, output: str) -> Table:
@@ -19,5 +19,5 @@ def quarantine_messages(messages: DataFrame, output: str) -> Table:
 def replay_ticks(ticks: DataFrame, topic: str) -> Topic:
     """Publish archived ticks to a topic, so that a consumer can be run over them again."""
     target = open_topic(ticks.sparkSession, topic)
-    target.publish(encode_ticks(ticks, "tick_id", "ingest_ts"), REPLAY_BATCH)
+    target.publish(encode_ticks(ticks, "tick_id", "ingest_ts"))
     return target

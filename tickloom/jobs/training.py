@@ -68,7 +68,8 @@ def train(history: DataFrame, registry: Registry, run: Run) -> Trained:
     labelled = labelled.select("row_id", *MODEL_FEATURES, "label")
     rows = materialize(splits.split_at_random(labelled, seed=run.params.seed))
     in_training = F.col("split") == splits.TRAIN
-    model = boosting.fit(rows.where(in_training), registry.model_path(run.id), run.params)
+    model_path = registry.new_model_path(run.id)
+    model = boosting.fit(rows.where(in_training), model_path, run.params)
     sizes = rows.agg(
         F.count("*").alias("samples"),
         F.count_if(in_training).alias("train_samples"),
@@ -83,7 +84,7 @@ def train(history: DataFrame, registry: Registry, run: Run) -> Trained:
         "features": MODEL_FEATURES,
         "trees": model.tree_count,
         "feature_importance": json.dumps(model.split_counts()),
-        "model_path": registry.model_path(run.id),
+        "model_path": model_path,
         **sizes.first().asDict(),
     }
     registry.runs.upsert(literal_rows(registry.spark, [entry], TRAINING_RUNS), ["run_id"])
@@ -148,7 +149,7 @@ def retrain_on_drift(
     if champion := versions.load_production(model_versions, model_name):
         scores["champion_auc"] = champion.model.probability()
     if triggered and not earlier.isEmpty():
-        model_path = files.child(output, "challengers", Run(periods.as_of, model_name).id)
+        model_path = files.new_child(files.child(output, "challengers"), model_name)
         scores["challenger_auc"] = boosting.fit(earlier, model_path, params).probability()
     if scores:
         aucs = dict(compare_scores(periods.current(labelled), scores).select("scorer", "roc_auc").collect())
@@ -189,7 +190,7 @@ def backtest_nights(history: DataFrame, output: str, params: BoostingParams = Bo
 def _backtest_night(labelled: DataFrame, cutoff: datetime, output: str, params: BoostingParams) -> dict:
     known = labelled.where(F.col("next_computed_at") < cutoff)
     next_day = labelled.where((F.col("computed_at") >= cutoff) & (F.col("computed_at") < cutoff + DAY))
-    model = boosting.fit(known, files.child(output, "models", cutoff.date().isoformat()), params)
+    model = boosting.fit(known, files.new_child(files.child(output, "models"), cutoff.date().isoformat()), params)
     scores = {"model": model.probability(), "momentum": or_zero("momentum_1m")}
     metrics = {row.scorer: row for row in compare_scores(next_day, scores).collect()}
     tested = metrics["model"]

@@ -37,7 +37,7 @@ class BoostingParams:
 
 
 def fit(training: DataFrame, model_path: str, params: BoostingParams = BoostingParams()) -> TreeModel:
-    """Fit boosted trees to materialized, labelled rows and save them as a Spark ML model at `model_path`."""
+    """Fit boosted trees to materialized, labelled rows and save them as a Spark ML model at a new path."""
     validating = uniform_draw("row_id", params.seed, "validation") < params.validation_share
     rows = training.select(*model_inputs(), "label", validating.alias("validating"))
     total, validation_rows = rows.agg(F.count("*"), F.count_if("validating")).first()
@@ -60,7 +60,7 @@ def fit(training: DataFrame, model_path: str, params: BoostingParams = BoostingP
         # Too few rows to split or to validate on: one tree over all of them is all there is to learn.
         booster.setParams(maxIter=1, subsamplingRate=1.0)
     fitted = booster.fit(VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(rows))
-    fitted.write().overwrite().save(model_path)
+    fitted.save(model_path)
     return _read_trees(training.sparkSession, model_path, fitted.treeWeights)
 
 

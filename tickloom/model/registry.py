@@ -43,9 +43,9 @@ class Registry:
                 table.replace(seed)
         return self
 
-    def model_path(self, run_id: str) -> str:
-        """Where a run saves its Spark ML model."""
-        return files.child(self.folder, "models", run_id)
+    def new_model_path(self, run_id: str) -> str:
+        """Where an attempt at a run saves its Spark ML model."""
+        return files.new_child(files.child(self.folder, "models"), run_id)
 
     def feature_importance(self) -> DataFrame:
         """Per logged run and feature: the decisions that test it, their share, and its rank."""

@@ -12,6 +12,7 @@ from tickloom.functions.numbers import or_zero
 from tickloom.functions.times import HOUR, slot_start
 from tickloom.model.scoring import UNKNOWN_VERSION
 from tickloom.operators.distributions import cumulative_counts, interpolated_quantile
+from tickloom.session import one_task_per_core
 
 TARGET_MS = 100
 # Upper bounds of the histogram's buckets in milliseconds. A last bucket, '+Inf', has no bound.
@@ -67,7 +68,7 @@ def symbol_quantiles(log: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     fractions = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     estimates = F.percentile_approx("latency_ms", list(fractions.values()), round(1 / rank_error))
     return (
-        _timed(log)
+        one_task_per_core(_timed(log))
         .groupBy("symbol")
         .agg(F.count("*").alias("predictions"), *[estimates[i].alias(name) for i, name in enumerate(fractions)])
     )

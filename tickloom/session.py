@@ -91,6 +91,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def one_task_per_core(scan: DataFrame) -> DataFrame:
+    """Gather a scan of many files ahead of a sketch, so that the sketches to merge do not grow with the data."""
+    return scan.coalesce(scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

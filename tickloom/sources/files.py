@@ -14,6 +14,11 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def new_child(folder: str, prefix: str) -> str:
+    """A path inside `folder` that has never been used."""
+    return child(folder, f"{prefix}-{uuid.uuid4().hex}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -76,7 +81,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder in the shared one. It lasts until the application ends."""
-    path = child(shared_folder(spark), f"tickloom-{purpose}-{uuid.uuid4().hex}")
+    path = new_child(shared_folder(spark), f"tickloom-{purpose}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.errors import InputError
 from tickloom.functions.times import utc_date
 from tickloom.operators.timespan import DAY_COLUMN, between
 from tickloom.sources import files
@@ -22,8 +23,11 @@ PENDING_BATCH = -1
 # The states of a table's last merge.
 _STAGED = "staged"
 _PUBLISHED = "published"
-# A note inside a partition. Spark skips names that start with an underscore when it reads a table.
+# Notes inside a partition. Spark skips names that start with an underscore when it reads a table.
+_WRITER = "_WRITER"
 _REACHED = "_REACHED"
+# The property in which Spark names the running stream. The id lasts as long as the checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -147,17 +151,30 @@ class Table(_Folder):
 
 
 class AppendTable(_Folder):
-    """A table that a stream appends to. Each micro-batch owns a partition, which a replay rewrites."""
+    """A table that one stream appends to, in a partition per micro-batch."""
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write a micro-batch's rows and return them as read back from the table."""
+        """Write a micro-batch's rows and return them as read back from the table.
+
+        A replay leaves a complete partition as it is, so a stream that follows this table meets each file once.
+        """
         path = self._partition(batch_id)
-        self._writer(self._shaped(rows)).save(path)
+        note, writer = files.child(path, _WRITER), self.spark.sparkContext.getLocalProperty(_STREAM_ID) or ""
+        written_by = files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
+        if not written_by:
+            self.replace_batch(rows, batch_id)
+            files.write_text(self.spark, note, writer)
+        elif written_by != writer:
+            raise InputError(f"{self.path} was written by another stream, or by one whose checkpoint is gone")
         return self._scan(path).select(*self.columns)
 
+    def replace_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Make `rows` the whole content of one partition."""
+        self._writer(self._shaped(rows)).save(self._partition(batch_id))
+
     def replace_pending(self, rows: DataFrame) -> None:
         """Show rows that later input may still change, in place of those shown so far."""
-        self.append(rows, PENDING_BATCH)
+        self.replace_batch(rows, PENDING_BATCH)
 
     def append_new(
         self, rows: DataFrame, identity: Column, span: tuple[datetime, datetime], batch_id: int

@@ -23,8 +23,7 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
 }
 # The batch number under which a batch job publishes, apart from those of any stream.
-REPLAY_BATCH = -2
-
+_BATCH_JOB = -2
 _OFFSET_BITS = 48
 
 
@@ -35,9 +34,13 @@ class FolderTopic:
     spark: SparkSession
     path: str
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
-        """Write a batch of records. Publishing the same batch again replaces it."""
-        AppendTable(self.spark, self.path, TOPIC_RECORDS).append(records, batch_id)
+    def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
+        """Write a stream's micro-batch once or, without a `batch_id`, replace what a batch job last wrote."""
+        table = AppendTable(self.spark, self.path, TOPIC_RECORDS)
+        if batch_id is None:
+            table.replace_batch(records, _BATCH_JOB)
+        else:
+            table.append(records, batch_id)
 
     def read(self) -> DataFrame:
         """All records published so far."""
@@ -56,7 +59,7 @@ class KafkaTopic:
     servers: str
     name: str
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
+    def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
         """Send a batch of records."""
         messages = records.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
         messages.write.format("kafka").options(**self._connection, **PRODUCER_OPTIONS, topic=self.name).save()
