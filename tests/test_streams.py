@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, records, run_sql, write_table
+from tests.support import assert_same_rows, at, keyed, records, run_sql, write_table
 from tickloom.drift.periods import Periods
+from tickloom.model.registry import Registry
 from tickloom.plans import drift_sql, features_sql, ingest_sql, models_sql, monitoring_sql, store_sql
 from tickloom.plans.shared_sql import IS_LATE
 from tickloom.schemas import FEATURES, PREDICTION_LOG
@@ -123,6 +124,9 @@ def test_live_features(rig):
     latest = {row["symbol"]: row | {"expires_at": row["computed_at"] + timedelta(seconds=120)} for row in emitted}
     entries = job.online.entries().withColumn("trade_count_5m", F.floor("trade_count_5m"))
     assert_same_rows(entries, list(latest.values()))
+    now = emitted[-1]["computed_at"] + timedelta(seconds=120)
+    still_live = {symbol for symbol, entry in latest.items() if entry["expires_at"] >= now}
+    assert keyed(job.online.live(now), "symbol").keys() == still_live < latest.keys()
 
 
 def test_event_time_features(rig):
@@ -192,13 +196,24 @@ def test_prediction_serving(rig):
     assert_same_rows(job.responses.read().drop("requested_at", "features"), answers)
     for response in records(job.responses.read()):
         assert response["features"] == {name: round(response["features"][name], 4) for name in FEATURES}
-    logged = sorted(row["probability"] for row in records(job.log.read()))
+    logged = sorted(row["probability"] for row in records(job.prediction_log.read()))
     assert logged == sorted(round(answer["probability"], 4) for answer in answers)
     rejected = records(job.rejected.read())
     assert {call["reason"] for call in rejected} == {"missing_symbol", "unlisted_symbol"}
     assert len(answers) + len(rejected) == len(rig.sql("FROM api_requests WHERE endpoint = 'predict'"))
 
 
+def test_serving_starts_on_the_rule_and_picks_up_the_first_model(rig):
+    calls, registry = rig.feed("api_requests"), Registry(rig.spark, str(rig.folder / "registry"))
+    tables = rig.table("listed_symbols"), rig.table("feature_history"), registry.versions.path
+    job = PredictionServing(rig.spark, calls.path, rig.output, *tables)
+    calls.deliver_up_to(0.5)
+    assert {response["model_ver"] for response in records(job.drain().responses.read())} == {"fallback-v0"}
+    registry.open(read_table(rig.spark, rig.data_dir, "model_versions"))
+    calls.deliver_up_to(1)
+    assert {response["model_ver"] for response in records(job.drain().responses.read())} == {"fallback-v0", "v3"}
+
+
 def test_refreshing_scorer(rig):
     job = rig.run_in_pieces(
         RefreshingScorer,

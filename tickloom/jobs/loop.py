@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.defaults import MODEL_NAME
 from tickloom.errors import NoProductionModelError, NoTrainingRowsError
 from tickloom.functions.times import DAY, EPOCH, HOUR, slot_start
 from tickloom.jobs.drift import DriftReports
@@ -67,7 +66,7 @@ class LearningLoop:
             _hourly(self.history(), "computed_at", feature_rows=F.count("*")),
             _hourly(self.drift.pooled.read(), "as_of", **drift),
             _hourly(self.nightly_decisions(), "as_of", **training),
-            _hourly(self.serving.log.read(), "logged_at", **serving),
+            _hourly(self.serving.prediction_log.read(), "logged_at", **serving),
         ]
         hours = reduce(lambda left, right: left.join(right, "hour_start", "full"), parts)
         return hours.fillna({"ticks": 0, "feature_rows": 0, "predictions": 0, "drift_detected": False})
@@ -117,7 +116,7 @@ class _LoopServing(PredictionServing):
     def score(self, calls: DataFrame) -> DataFrame:
         promoted = self.loop.nightly_decisions().where(F.col("new_stage") == versions.PRODUCTION)
         swap = promoted.orderBy(F.desc("as_of")).withColumn("at", F.unix_micros("as_of")).first()
-        stored = versions.of_model(self.loop.registry.versions.read(), MODEL_NAME)
+        stored = versions.of_model(self.versions.read(), self.model_name)
         champion = versions.load_production(stored)
         if swap is None or champion is None:
             return scoring.score(calls, champion)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import MODEL_NAME, SEED
 from tickloom.functions.numbers import or_zero, round_to, uniform_draw
 from tickloom.model.metrics import DECISION_THRESHOLD
+from tickloom.model.trees import probability_by_choice
 from tickloom.model.versions import PRODUCTION, STAGING, LoadedVersion, highest_version, of_model, version_tag
 
 UP = "UP"
@@ -30,29 +31,14 @@ def direction(is_up: Column) -> Column:
 
 def score_by_rule(rows: DataFrame) -> DataFrame:
     """Add the `SCORE_COLUMNS` of the fallback rule, which expects the price to follow its momentum."""
-    momentum = or_zero("momentum_1m")
-    confidence = F.least(0.5 + RULE_SLOPE * F.abs(momentum), F.lit(RULE_MAX_CONFIDENCE))
-    probability = F.when(momentum >= 0, confidence).otherwise(1 - confidence)
-    scores = (direction(momentum >= 0), confidence, probability, F.lit(FALLBACK_TAG))
-    return rows.withColumns(dict(zip(SCORE_COLUMNS, scores)))
-
-
-def score_by_model(rows: DataFrame, loaded: LoadedVersion) -> DataFrame:
-    """Add the `SCORE_COLUMNS` of a registered version."""
-    probability = F.col("probability")
-    scores = (
-        direction(probability >= DECISION_THRESHOLD),
-        F.greatest(probability, 1 - probability),
-        probability,
-        version_tag(F.lit(loaded.version)),
-    )
-    scored = rows.withColumn("probability", loaded.model.probability()).withColumns(dict(zip(SCORE_COLUMNS, scores)))
-    return scored.select(*rows.columns, *SCORE_COLUMNS)
+    return rows.withColumns(_rule_scores())
 
 
 def score(rows: DataFrame, loaded: LoadedVersion | None) -> DataFrame:
-    """Score with the loaded version, or with the rule if there is none."""
-    return score_by_model(rows, loaded) if loaded else score_by_rule(rows)
+    """Add the `SCORE_COLUMNS` of the loaded version, or those of the rule if there is none."""
+    if loaded is None:
+        return score_by_rule(rows)
+    return rows.withColumns(_model_scores(loaded.model.probability(), F.lit(loaded.version)))
 
 
 def score_in_turn(rows: DataFrame, time: str, turns: Sequence[tuple[int, LoadedVersion]]) -> DataFrame:
@@ -61,13 +47,11 @@ def score_in_turn(rows: DataFrame, time: str, turns: Sequence[tuple[int, LoadedV
     `turns` gives each version with the epoch microsecond at which it takes over, in order. Rows
     before the first turn get the rule and a null version.
     """
-    at = F.unix_micros(time)
-    turn = sum(((at >= start).cast("int") for start, _ in turns), F.lit(0))
-    scored = score_by_rule(rows.where(turn == 0)).withColumn("version", F.lit(None).cast("bigint"))
-    for number, (_, loaded) in enumerate(turns, start=1):
-        part = score_by_model(rows.where(turn == number), loaded)
-        scored = scored.unionByName(part.withColumn("version", F.lit(loaded.version)))
-    return scored
+    turn = sum(((F.unix_micros(time) >= start).cast("int") for start, _ in turns), F.lit(-1))
+    version = F.get(F.lit([loaded.version for _, loaded in turns]).cast("array<bigint>"), turn)
+    by_model = _model_scores(probability_by_choice([loaded.model for _, loaded in turns], turn), version)
+    scores = {name: F.coalesce(by_model[name], by_rule) for name, by_rule in _rule_scores().items()}
+    return rows.withColumns({**scores, "version": version})
 
 
 def rounded_scores(scored: DataFrame) -> DataFrame:
@@ -97,3 +81,15 @@ def route_traffic(
         F.when(challenged, "challenger").otherwise("champion").alias("arm"),
         F.when(challenged, challenger).otherwise(champion).alias("version"),
     )
+
+
+def _rule_scores() -> dict[str, Column]:
+    momentum = or_zero("momentum_1m")
+    confidence = F.least(0.5 + RULE_SLOPE * F.abs(momentum), F.lit(RULE_MAX_CONFIDENCE))
+    probability = F.when(momentum >= 0, confidence).otherwise(1 - confidence)
+    return dict(zip(SCORE_COLUMNS, (direction(momentum >= 0), confidence, probability, F.lit(FALLBACK_TAG))))
+
+
+def _model_scores(probability: Column, version: Column) -> dict[str, Column]:
+    prediction, confidence = direction(probability >= DECISION_THRESHOLD), F.greatest(probability, 1 - probability)
+    return dict(zip(SCORE_COLUMNS, (prediction, confidence, probability, version_tag(version))))

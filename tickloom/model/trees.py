@@ -57,7 +57,7 @@ class TreeModel:
         for node in self.nodes:
             by_tree[node.tree][node.node] = node
         self.tree_count = len(by_tree)
-        self._index = _index([_leaves(by_tree[number]) for number in sorted(by_tree)])
+        self.index = _index([_leaves(by_tree[number]) for number in sorted(by_tree)])
 
     def split_counts(self) -> dict[str, int]:
         """How many decisions test each model feature."""
@@ -66,17 +66,11 @@ class TreeModel:
 
     def probability(self) -> Column:
         """The probability of UP for a row that has the model features."""
-        index = self._index
-
-        @F.pandas_udf("double")
-        def margin(features: pd.DataFrame) -> pd.Series:
-            return pd.Series(kernels.tree_margins(index, features.to_numpy())[:, -1])
-
-        return 1 / (1 + F.exp(-margin(F.struct(*model_inputs()))))
+        return probability_by_choice([self], F.lit(0))
 
     def staged_margins(self) -> Column:
         """An array of the row's log-odds after one tree, after two, and so on."""
-        index = self._index
+        index = self.index
 
         @F.pandas_udf("array<double>")
         def margins(features: pd.DataFrame) -> pd.Series:
@@ -85,6 +79,21 @@ class TreeModel:
         return margins(F.struct(*model_inputs()))
 
 
+def probability_by_choice(models: Sequence[TreeModel], choice: Column) -> Column:
+    """The probability of UP from `models[choice]`, null if there is no such model. Rows are read once."""
+    indexes = [model.index for model in models]
+
+    @F.pandas_udf("double")
+    def margin(features: pd.DataFrame, chosen: pd.Series) -> pd.Series:
+        margins = np.full(len(chosen), np.nan)
+        for number, index in enumerate(indexes):
+            own = chosen.to_numpy() == number
+            margins[own] = kernels.tree_margins(index, features.to_numpy()[own])[:, -1]
+        return pd.Series(margins)
+
+    return 1 / (1 + F.exp(-margin(F.struct(*model_inputs()), choice)))
+
+
 def model_inputs() -> list[Column]:
     """The model features as a model sees them."""
     return [or_zero(name).cast("double").alias(name) for name in MODEL_FEATURES]

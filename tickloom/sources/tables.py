@@ -85,6 +85,12 @@ class _Folder:
 class Table(_Folder):
     """A table that is replaced as a whole, replaced by day, or merged into."""
 
+    def read(self) -> DataFrame:
+        """All rows. While a merge of the whole table is being published, they come from its staged copy."""
+        if not self.dated_by and self._is_staged():
+            return self._scan(self._staging)
+        return super().read()
+
     def is_written(self) -> bool:
         """Whether a first write has been completed, by this class or by anything else."""
         names = files.entry_names(self.spark, self.path)

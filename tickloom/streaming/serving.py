@@ -4,6 +4,7 @@ The listed symbols, the feature table and the registry are read afresh for each
 changes to them take effect without a restart.
 """
 
+import logging
 import time
 from datetime import timedelta
 
@@ -17,10 +18,18 @@ from tickloom.model import scoring
 from tickloom.model.promotion import AT_START, REFRESH_INTERVAL, swap_schedule
 from tickloom.model.versions import load_production, load_versions, of_model
 from tickloom.operators.timespan import between, time_span
-from tickloom.schemas import API_REQUESTS, FEATURE_FIELDS, FEATURE_HISTORY, FEATURES, PREDICTION_LOG, SCORE_FIELDS
+from tickloom.schemas import (
+    API_REQUESTS,
+    FEATURE_FIELDS,
+    FEATURE_HISTORY,
+    FEATURES,
+    MODEL_VERSIONS,
+    PREDICTION_LOG,
+    SCORE_FIELDS,
+)
 from tickloom.session import concurrently
 from tickloom.sources.inputs import read_stream
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import AppendTable, Table
 from tickloom.store import requests
 from tickloom.store.retrieval import as_served
 from tickloom.streaming.runtime import Carry, Clock, Note, StreamJob
@@ -28,9 +37,11 @@ from tickloom.streaming.store import FeatureRowJob
 
 _ACCEPTED = "request_id bigint, requested_at timestamp, symbol string"
 
+log = logging.getLogger(__name__)
+
 
 class PredictionServing(StreamJob):
-    """Answers predict calls into `responses` and `log`; calls for unlisted symbols go to `rejected`.
+    """Answers predict calls into `responses` and `prediction_log`; calls for unlisted symbols go to `rejected`.
 
     A call is scored on the features that were live at its time, by the Production model or, if
     none can be loaded, by the fallback rule.
@@ -49,11 +60,11 @@ class PredictionServing(StreamJob):
         super().__init__(spark, source, output)
         self.symbols = symbols
         self.features = features
-        self.versions = versions
+        self.versions = Table(spark, versions, MODEL_VERSIONS)
         self.model_name = model_name
         responses = f"{_ACCEPTED}, {SCORE_FIELDS}, features map<string,double>"
         self.responses = AppendTable(spark, self.path("responses"), responses, dated_by="requested_at")
-        self.log = AppendTable(spark, self.path("prediction_log"), PREDICTION_LOG, dated_by="logged_at")
+        self.prediction_log = AppendTable(spark, self.path("prediction_log"), PREDICTION_LOG, dated_by="logged_at")
         self.rejected = AppendTable(spark, self.path("rejected"), requests.REJECTED_REQUESTS)
 
     def stream(self, batch_size: int | None) -> DataFrame:
@@ -65,7 +76,10 @@ class PredictionServing(StreamJob):
 
     def score(self, calls: DataFrame) -> DataFrame:
         """Add scores to calls that have their features."""
-        return scoring.score(calls, load_production(self.spark.read.parquet(self.versions), self.model_name))
+        champion = load_production(self.versions.read(), self.model_name)
+        if champion is None:
+            log.warning("%s holds no Production model to load, so the fallback rule answers", self.versions.path)
+        return scoring.score(calls, champion)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         listed = self.spark.read.parquet(self.symbols)
@@ -85,7 +99,7 @@ class PredictionServing(StreamJob):
         # The calls of a batch are answered together, so they share one latency.
         latency_ms = round((time.monotonic() - started) * 1000, 2)
         timing = {"latency_ms": F.lit(latency_ms), "logged_at": F.col("requested_at")}
-        self.log.append(scoring.rounded_scores(answered).withColumns(timing), batch_id)
+        self.prediction_log.append(scoring.rounded_scores(answered).withColumns(timing), batch_id)
 
 
 class RequestEnrichment(StreamJob):
@@ -154,7 +168,7 @@ class RefreshingScorer(FeatureRowJob):
         check_interval: timedelta = REFRESH_INTERVAL,
     ) -> None:
         super().__init__(spark, source, output)
-        self.versions = versions
+        self.versions = Table(spark, versions, MODEL_VERSIONS)
         self.stage_requests = stage_requests
         self.model_name = model_name
         self.check_interval = check_interval
@@ -163,7 +177,7 @@ class RefreshingScorer(FeatureRowJob):
         self._loaded = Note(spark, self.path("state/loaded_version"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        versions = of_model(self.spark.read.parquet(self.versions), self.model_name)
+        versions = of_model(self.versions.read(), self.model_name)
         turns = self._turns(batch, versions, self._loaded.before(batch_id))
         needed = load_versions(versions.where(F.col("version").isin(list(turns))))
         scored = scoring.score_in_turn(batch, "computed_at", [(turns[each.version], each) for each in needed])
