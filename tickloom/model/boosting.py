@@ -32,7 +32,7 @@ class BoostingParams:
     row_share: float = 0.8
     feature_share: float = 0.8
     validation_share: float = 0.1
-    min_improvement: float = 2e-4
+    min_improvement: float = 1e-4
     seed: int = SEED
 
 
