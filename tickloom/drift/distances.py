@@ -1,19 +1,15 @@
 """Drift measured between distribution functions: Kolmogorov-Smirnov tests and Wasserstein distances."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.drift.periods import Periods, feature_values
-from tickloom.functions.numbers import or_zero, round_to
-from tickloom.functions.times import HOUR, slot_start
+from tickloom.drift.periods import feature_values
+from tickloom.functions.numbers import round_to
 from tickloom.model.scoring import UP
 from tickloom.operators.distributions import compare_samples
-from tickloom.operators.ranges import with_bucket
 from tickloom.schemas import MODEL_FEATURES
-from tickloom.session import one_task_per_core
 from tickloom.sources.inputs import names_table
 
 # A feature has drifted at a p-value up to the first, or a scaled distance from the second.
@@ -105,41 +101,3 @@ def prediction_distances(both: DataFrame) -> DataFrame:
         distance_score().alias("score"),
         holds(distance_score() >= MIN_DISTANCE_SCORE).alias("drifted"),
     )
-
-
-def hourly_ks_estimates(history: DataFrame, periods: Periods, tolerance: float = 0.01) -> DataFrame:
-    """Per hour since the baseline and model feature: the largest gap to the baseline, within `tolerance`.
-
-    Nothing is sorted. Values are counted in cells between the baseline's quantiles, and the gap is
-    read at the cell borders. A quantile gets a cell of its own, so that the error stays below a
-    cell's baseline share even where many values are equal.
-    """
-    cells = math.ceil(2 / tolerance)
-    baseline = periods.baseline(history)
-    fractions = [step / cells for step in range(1, cells)]
-    quantiles = one_task_per_core(baseline).approxQuantile(MODEL_FEATURES, fractions, tolerance / 10)
-    later = periods.since_baseline(history).withColumn("hour_start", slot_start(periods.time, HOUR))
-    rows = later.unionByName(baseline, allowMissingColumns=True).select("hour_start", *MODEL_FEATURES)
-    for name, cuts in zip(MODEL_FEATURES, quantiles):
-        rows = with_bucket(rows, name, F.col(name), [*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)])
-    counts = feature_values(rows, "hour_start").groupBy("hour_start", "feature", F.col("value").alias("cell")).count()
-
-    ascending = Window.partitionBy("hour_start", "feature").orderBy("cell")
-    total = F.sum("count").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    through = F.sum("count").over(ascending)
-    shares = counts.withColumns({"below": (through - F.col("count")) / total, "through": through / total})
-    steps = F.collect_list(F.struct("cell", "through")).alias("steps")
-    curves = shares.where(F.isnull("hour_start")).groupBy("feature").agg(steps, F.sum("count").alias("baseline_n"))
-
-    def share_below(cell: Column) -> Column:
-        return or_zero(F.array_max(F.filter("steps", lambda step: step["cell"] < cell)["through"]))
-
-    curves = curves.select(
-        "feature", "baseline_n", F.transform(F.sequence(F.lit(0), F.lit(2 * cells)), share_below).alias("curve")
-    )
-    cell = F.col("cell").cast("int")
-    gap = F.greatest(F.abs(F.col("below") - F.get("curve", cell)), F.abs(F.col("through") - F.get("curve", cell + 1)))
-    hours = shares.where(F.isnotnull("hour_start")).join(curves, "feature")
-    return hours.groupBy("hour_start", "feature", "baseline_n").agg(
-        F.sum("count").alias("current_n"), F.max(gap).alias("statistic")
-    )

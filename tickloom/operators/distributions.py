@@ -121,6 +121,7 @@ def _range_offsets(parts: DataFrame, comparison: Sequence[str]) -> DataFrame:
     ascending = Window.partitionBy(*comparison).orderBy(RANGE)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.select(
+        # Aliased, so that the cogroup can tell these keys from those of its other side.
         *[F.col(name).alias(name) for name in (*comparison, RANGE)],
         *[(F.sum(name).over(ascending) - F.col(name)).alias(f"{name}_below") for name in in_sample],
         *[F.sum(name).over(whole).alias(f"{name}_n") for name in in_sample],

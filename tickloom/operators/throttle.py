@@ -8,7 +8,7 @@ that chain. It is still computed in parallel, in three steps over blocks of time
 3. Walk each block on its own.
 
 Blocks hold distinct instants, not rows, so the clock bounds their size: with the default interval
-and millisecond timestamps, at 60,000 entries.
+and millisecond timestamps, at 60,000 entries. Finer timestamps raise that bound in proportion.
 """
 
 from datetime import timedelta

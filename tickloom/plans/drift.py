@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.drift import checks, distances, stability
+from tickloom.drift import checks, distances, estimates, stability
 from tickloom.drift.periods import Periods, missing_values, sample_periods
 from tickloom.jobs.drift import DriftReports
 from tickloom.sources.files import scratch_folder
@@ -76,7 +76,7 @@ def drift_window_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour since the baseline, a cheap estimate of how far each feature has moved."""
     history = read_table(spark, data_dir, "feature_history")
-    return distances.hourly_ks_estimates(history, Periods.of(history))
+    return estimates.hourly_ks_estimates(history, Periods.of(history))
 
 
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
