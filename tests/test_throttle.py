@@ -19,7 +19,7 @@ INTERVAL = timedelta(seconds=0.5)
 SCHEMA = "symbol string, time timestamp, id bigint"
 
 
-def test_matches_a_sequential_walk(spark):
+def test_matches_a_sequential_walk(spark, whole_and_split):
     draw = random.Random(3)
     seconds = {
         "never pauses": [draw.randrange(-100_000, 300_000) / 1000 for _ in range(8000)],

@@ -7,21 +7,44 @@ that chain. It is still computed in parallel, in three steps over blocks of time
 2. Follow those short tables from block to block, which gives every block its true entry.
 3. Walk each block on its own.
 
-Blocks hold distinct instants, not rows, so the clock bounds their size: with the default interval
-and millisecond timestamps, at 60,000 entries. Finer timestamps raise that bound in proportion.
+Blocks hold distinct instants, not rows, and are made shorter where those crowd; see `_Grid.of`.
 """
 
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import kernels
 from tickloom.functions.numbers import floor_div
-from tickloom.functions.times import to_micros
+from tickloom.functions.times import slot_number, to_micros
+from tickloom.session import max_group_rows
 
-_INTERVALS_PER_BLOCK = 120
+_MAX_INTERVALS_PER_BLOCK = 120
+
+
+class _Grid(NamedTuple):
+    """The throttle's interval and the length of a block, in microseconds."""
+
+    gap: int
+    width: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, interval: timedelta) -> Self:
+        """Shorten the blocks by as much as the busiest would exceed `max_group_rows`.
+
+        A block holds no more instants than it has microseconds. With the default settings that keeps
+        it below about four million, even if a burst fills every microsecond.
+        """
+        gap = to_micros(interval)
+        if gap <= 0:
+            raise ValueError("the throttle interval must be positive")
+        longest = rows.groupBy("symbol", slot_number(time, interval * _MAX_INTERVALS_PER_BLOCK))
+        busiest = longest.agg(F.approx_count_distinct(time, 0.2).alias("instants")).agg(F.max("instants")).first()[0]
+        intervals = _MAX_INTERVALS_PER_BLOCK * max_group_rows(rows.sparkSession) // (busiest or 1)
+        return cls(gap, gap * min(max(intervals, 1), _MAX_INTERVALS_PER_BLOCK))
 
 
 def throttle(rows: DataFrame, time: str, row_id: str, interval: timedelta) -> DataFrame:
@@ -34,7 +57,7 @@ def throttle(rows: DataFrame, time: str, row_id: str, interval: timedelta) -> Da
         F.min(row_id).alias("id"), F.count("*").alias("rows")
     )
     return (
-        _passes(instants, interval)
+        _passes(instants, _Grid.of(rows, time, interval))
         .groupBy("symbol", "at")
         .agg(F.min("id").alias(row_id), (F.sum("rows") - 1).alias("suppressed"))
         .select(row_id, "symbol", F.timestamp_micros("at").alias(time), "suppressed")
@@ -46,15 +69,12 @@ def passing_ids(instants: DataFrame, time: str, row_id: str, interval: timedelta
     rows = instants.select(
         "symbol", F.unix_micros(time).alias("at"), F.col(row_id).alias("id"), F.lit(1).cast("bigint").alias("rows")
     )
-    return _passes(rows, interval).select(F.col("id").alias(row_id)).dropna()
+    return _passes(rows, _Grid.of(instants, time, interval)).select(F.col("id").alias(row_id)).dropna()
 
 
-def _passes(instants: DataFrame, interval: timedelta) -> DataFrame:
+def _passes(instants: DataFrame, grid: _Grid) -> DataFrame:
     """Each pass with the `rows` it covers in its block; again, without `id`, if it covers some of the next."""
-    gap = to_micros(interval)
-    if gap <= 0:
-        raise ValueError("the throttle interval must be positive")
-    width = gap * _INTERVALS_PER_BLOCK
+    gap, width = grid
     blocks = instants.groupBy("symbol", (floor_div(F.col("at"), width) * width).alias("start")).agg(
         F.collect_list(F.struct("at", F.col("id").cast("bigint").alias("id"), "rows")).alias("instants")
     )
