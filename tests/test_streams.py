@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, keyed, records, run_sql, write_table
+from tests.support import assert_same_rows, at, frame, keyed, records, run_sql, write_table
 from tickloom.drift.periods import Periods
 from tickloom.model.registry import Registry
 from tickloom.plans import drift_sql, features_sql, ingest_sql, models_sql, monitoring_sql, store_sql
@@ -20,6 +20,7 @@ from tickloom.sources.inputs import read_table, table_path
 from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures, SecondFeatures
 from tickloom.streaming.ingest import FeedCounters, TickArchive, TickDeduplication, TradeIngest
 from tickloom.streaming.monitoring import DriftAlerts, LatencyAlerts, PredictionCounts
+from tickloom.streaming.runtime import Clock
 from tickloom.streaming.serving import PredictionServing, RefreshingScorer, RequestEnrichment
 from tickloom.streaming.store import ExpiryWatch, FeaturePublisher, FeaturePush
 
@@ -265,6 +266,15 @@ def test_drift_alerts(rig):
     assert_same_rows(job.scores.read(), rig.sql(drift_sql.HOURLY_STABILITY))
 
 
+def test_rows_out_of_order_are_reported(spark, tmp_path, caplog):
+    clock = Clock(spark, str(tmp_path))
+    for batch_id, seconds in enumerate([(5, 1), (5, 4, 3, 9)]):
+        batch = frame(spark, [(at(second),) for second in seconds], "time timestamp")
+        readings = clock.advance(batch, "time", batch_id)
+    assert readings == (at(5), at(9))
+    assert caplog.messages == ["batch 1 has 2 rows out of time order, which may skew results"]
+
+
 def test_a_consumer_does_not_meet_a_replayed_batch_twice(rig):
     def producer():
         return FeaturePush(rig.spark, rig.table("feature_history"), rig.output)

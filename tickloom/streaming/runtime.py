@@ -124,7 +124,10 @@ class Clock:
     def advance(self, batch: DataFrame, time: str, batch_id: int) -> tuple[datetime, datetime]:
         """Move on to the batch's greatest `time`, and return the readings before and after."""
         before = self._micros.before(batch_id)
-        after = batch.agg(F.greatest(F.unix_micros(F.max(time)), F.lit(before))).first()[0]
+        micros, reached = F.unix_micros(time), F.lit(before).cast("bigint")
+        after, stragglers = batch.agg(F.greatest(F.max(micros), reached), F.count_if(micros < reached)).first()
+        if stragglers:
+            log.warning("batch %d has %d rows out of %s order, which may skew results", batch_id, stragglers, time)
         self._micros.save(after, batch_id)
         return self._reading(before), self._reading(after)
 
