@@ -44,14 +44,14 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a large intermediate result once, as a table in the shared folder, which outlives any executor.
 
     Later steps read only the columns they need, and can count the rows without reading any.
     """
     spark = rows.sparkSession
     path = child(scratch_folder(spark, "step"), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

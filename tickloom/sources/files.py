@@ -43,16 +43,40 @@ def entry_names(spark: SparkSession, path: str) -> set[str]:
     return {entry.getPath().getName() for entry in entries}
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file, such as a marker or a line of counters."""
+def entry_count(spark: SparkSession, path: str) -> int:
+    """How many entries a folder has; 0 if it does not exist."""
+    file_system, location = _locate(spark, path)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, such as a marker or a line of counters."""
+    write_bytes(spark, path, text.encode())
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> bool:
+    """Give a finished file its final name in one step. False if that name is taken."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    return not file_system.exists(location) and file_system.rename(_locate(spark, draft)[1], location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a file that `write_text` has written."""
     file_system, location = _locate(spark, path)
