@@ -40,9 +40,17 @@ def whole_and_split(request):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    """The folder that holds the sample data at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """A data folder with a few days of realistic rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

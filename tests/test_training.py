@@ -1,24 +1,25 @@
 """Splitting, fitting and registering models, judged by held-out accuracy and by what is left in the registry."""
 
 import json
+import random
+from operator import itemgetter
 
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, keyed, pairwise_auc, records, run_sql
+from tests.support import assert_same_rows, at, frame, keyed, pairwise_auc, records, run_sql, write_table
 from tickloom.errors import NoProductionModelError, NoTrainingRowsError, SchemaError
 from tickloom.jobs import training as jobs
 from tickloom.model import boosting, labels, splits
 from tickloom.model.metrics import METRICS
 from tickloom.model.registry import Registry
 from tickloom.model.versions import load_production
-from tickloom.plans import drift_sql, training
+from tickloom.plans import drift_sql, models_sql, training
 from tickloom.plans.shared_sql import LABELLED
 from tickloom.schemas import FEATURE_HISTORY, MODEL_FEATURES
-from tickloom.session import materialize
+from tickloom.session import concurrently, materialize
 from tickloom.sources.inputs import read_table, read_tables
 
 QUICK = boosting.BoostingParams(max_trees=2, max_depth=3)
@@ -49,41 +50,90 @@ def test_random_split_is_exact_unbiased_and_independent_of_layout(spark, data_di
     assert_same_rows(splits.split_at_random(reshuffled.select("row_id", "label")), rows)
 
 
-def test_held_out_accuracy_is_close_to_that_of_momentum(spark, data_dir):
-    scored = keyed(training.train_direction_model(spark, data_dir), "row_id")
-    labelled = run_sql(LABELLED, data_dir).to_pylist()
+@pytest.fixture(scope="module")
+def at_default_settings(spark, sample_dir, data_root):
+    """The results of three queries that grow full-size models, fitted side by side because each takes a while."""
+    scored, nightly, backtest = concurrently(
+        spark,
+        lambda: records(training.train_direction_model(spark, sample_dir)),
+        lambda: records(training.nightly_training_job(spark, sample_dir)),
+        lambda: records(training.walk_forward_backtest(spark, str(data_root / "sf0.1"))),
+    )
+    return {"scored": {row["row_id"]: row for row in scored}, "nightly": nightly[0], "backtest": backtest}
+
+
+def test_held_out_accuracy_is_close_to_that_of_momentum(at_default_settings, sample_dir):
+    scored, labelled = at_default_settings["scored"], run_sql(LABELLED, sample_dir).to_pylist()
     assert {row["row_id"]: row["label"] for row in labelled} == {key: row["label"] for key, row in scored.items()}
     for row in scored.values():
         assert 0 < row["probability"] < 1 and row["prediction"] == (row["probability"] >= 0.5)
     held_out = [row for row in labelled if scored[row["row_id"]]["split"] == "test"]
     model_auc = pairwise_auc([(scored[row["row_id"]]["probability"], row["label"]) for row in held_out])
     assert model_auc >= momentum_auc(held_out) - 0.05
+    assert at_default_settings["nightly"]["roc_auc"] == pytest.approx(model_auc)
+
+
+def test_backtested_accuracy_is_close_to_that_of_momentum(at_default_settings):
+    nights = at_default_settings["backtest"]
+    large = [night for night in nights if min(night["train_rows"], night["test_rows"]) >= 20_000]
+    assert large and all(night["roc_auc"] >= night["momentum_auc"] - 0.08 for night in large)
+
+
+def history_with_an_interaction(spark):
+    """Made-up rows whose price follows momentum when volatility is high, and runs against it otherwise."""
+    draw, price, rows = random.Random(5), 1000.0, []
+    for number in range(1500):
+        momentum, volatility = draw.gauss(0, 1), draw.random()
+        features = {"avg_price_5m": price, "momentum_1m": momentum, "volatility_10m": volatility}
+        rows.append({"row_id": number, "symbol": "A", "computed_at": at(number), **features})
+        price += 1 if ((momentum > 0) == (volatility > 0.3)) == (draw.random() < 0.85) else -1
+    return frame(spark, rows, FEATURE_HISTORY)
+
+
+def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, tmp_path):
+    registry, params = Registry(spark, str(tmp_path)), boosting.BoostingParams(max_trees=10, max_depth=3, patience=2)
+    trained = jobs.train(history_with_an_interaction(spark), registry, jobs.Run(at(hours=1), params=params), True)
+    (run,), curve = records(registry.runs.read()), records(registry.learning_curves().orderBy("boost_round"))
+    aucs = [row["roc_auc"] for row in curve if row["roc_auc"] is not None]
+    best = aucs.index(max(aucs)) + 1
+    assert len(aucs) == best + params.patience < len(curve) == params.max_trees
+    assert [row["kept"] for row in curve] == [number < best for number in range(params.max_trees)]
+
+    loaded = boosting.load(spark, run["model_path"])
+    held_out = records(trained.rows.where("split = 'test'").withColumn("p", loaded.probability()))
+    assert (loaded.tree_count, run["best_round"], run["best_auc"]) == (best, best, max(aucs))
+    assert pairwise_auc([(row["p"], row["label"]) for row in held_out]) == pytest.approx(max(aucs))
+    assert max(aucs) > momentum_auc(held_out) + 0.1
+
+    ranked = sorted(records(registry.feature_importance()), key=itemgetter("position"))
+    counts = {row["feature"]: row["splits"] for row in ranked}
+    assert counts == loaded.split_counts() and counts["momentum_1m"] > 0
+    assert list(counts) == sorted(MODEL_FEATURES, key=lambda name: (-counts[name], name))
+    assert [row["importance"] for row in ranked] == [count / sum(counts.values()) for count in counts.values()]
 
 
-def test_saved_and_converted_models_give_the_same_probabilities(spark, awkward_dir, tmp_path):
-    rows = materialize(labels.labelled_rows(read_table(spark, awkward_dir, "feature_history")))
-    path = str(tmp_path / "model")
-    fitted = boosting.fit(rows, path, QUICK)
+def test_converted_trees_give_the_probabilities_of_spark_ml(spark, awkward_dir):
+    rows = materialize(labels.labelled_rows(read_table(spark, awkward_dir, "feature_history")).coalesce(1))
     vectors = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(rows.fillna(0))
-    by_spark = GBTClassificationModel.load(path).transform(vectors)
-    expected = records(by_spark.select("row_id", vector_to_array("probability")[1].alias("p")))
-    for model in (fitted, boosting.load(spark, path)):
-        assert_same_rows(rows.select("row_id", model.probability().alias("p")), expected)
+    by_spark = boosting.booster(3, QUICK).fit(vectors).transform(vectors)
+    converted = rows.select("row_id", boosting.grow_trees(vectors, 3, QUICK).probability().alias("p"))
+    assert_same_rows(converted, by_spark.select("row_id", vector_to_array("probability")[1].alias("p")))
 
 
-def test_a_single_row_is_enough_to_fit(spark, tmp_path):
+@pytest.mark.parametrize(("row_share", "least"), [(1.0, 0.6), (0.01, 0.5)], ids=["row drawn", "row not drawn"])
+def test_a_single_row_is_enough_to_fit(spark, tmp_path, row_share, least):
     row = frame(spark, [{"row_id": 1}], FEATURE_HISTORY).withColumn("label", F.lit(1))
-    model = boosting.fit(row, str(tmp_path / "model"))
+    model = boosting.fit(row, str(tmp_path / "model"), boosting.BoostingParams(patience=2, row_share=row_share)).model
     assert set(model.split_counts().values()) == {0}
-    assert row.select(model.probability()).first()[0] > 0.5
+    assert least <= row.select(model.probability()).first()[0] < 1
 
 
-def test_importance_ranks_the_features_by_their_decisions(spark, data_dir):
-    ranked = sorted(records(training.trained_feature_importance(spark, data_dir)), key=lambda row: row["position"])
-    counts = {row["feature"]: row["splits"] for row in ranked}
-    assert list(counts) == sorted(MODEL_FEATURES, key=lambda name: (-counts[name], name))
-    assert counts["momentum_1m"] > 0
-    assert [row["importance"] for row in ranked] == [count / sum(counts.values()) for count in counts.values()]
+def test_without_labelled_rows_there_are_no_scores_and_no_feature_is_used(spark, tmp_path):
+    write_table(tmp_path, "feature_history", [], FEATURE_HISTORY)
+    assert training.train_direction_model(spark, str(tmp_path)).isEmpty()
+    assert training.best_round_training_job(spark, str(tmp_path)).isEmpty()
+    ranked = training.trained_feature_importance(spark, str(tmp_path))
+    assert ranked.select("splits", "importance").collect() == [(0, 0)] * 5
 
 
 def test_nightly_run_promotes_archives_and_registers_once(spark, sample_dir, tmp_path, monkeypatch):
@@ -147,6 +197,10 @@ def test_drift_triggers_a_challenger_and_calm_does_not(spark, awkward_dir, tmp_p
     (drifted,) = records(jobs.retrain_on_drift(history, versions, str(tmp_path), params=QUICK))
     distances = run_sql(drift_sql.WASSERSTEIN_DISTANCES, awkward_dir).to_pylist()
     assert drifted["triggered"] and drifted["n_drifted"] == sum(row["drifted"] for row in distances)
+    last_hour = f"SELECT row_id, label FROM ({LABELLED}) WHERE computed_at >= '{at(hours=49)}'"
+    scored = f"FROM ({models_sql.PRODUCTION_SCORES}) JOIN ({last_hour}) USING (row_id)"
+    scores = [(row["probability"], row["label"]) for row in run_sql(scored, awkward_dir).to_pylist()]
+    assert drifted["champion_auc"] == pytest.approx(pairwise_auc(scores))
     assert drifted["promote"] == (drifted["challenger_auc"] >= drifted["champion_auc"])
     assert boosting.load(spark, drifted["model_path"]).tree_count > 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "decisions")), [calm, drifted])

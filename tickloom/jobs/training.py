@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -13,6 +14,7 @@ from tickloom.defaults import MODEL_NAME
 from tickloom.drift.checks import MIN_DRIFTED_SHARE
 from tickloom.drift.distances import wasserstein_distances
 from tickloom.drift.periods import CURRENT_FROM, Periods, has_enough_rows, sample_counts
+from tickloom.errors import NoTrainingRowsError
 from tickloom.functions.numbers import or_zero
 from tickloom.functions.times import DAY, EPOCH, MILLISECOND, shifted, slot_number
 from tickloom.model import boosting, promotion, splits, versions
@@ -56,39 +58,40 @@ class Run:
 
 @dataclass(frozen=True)
 class Trained:
-    """A fitted model, and the labelled rows with the `split` that it was fitted on."""
+    """A run's model, the labelled rows with the `split` that it was fitted on, and its entry for the log of runs."""
 
+    run: Run
     model: TreeModel
     rows: DataFrame
+    entry: dict
 
 
-def train(history: DataFrame, registry: Registry, run: Run) -> Trained:
-    """Fit a model to a stratified split of the rows up to the run's time, save it, and log the run."""
-    labelled = labelled_rows(history.where(F.col("computed_at") <= run.as_of))
-    labelled = labelled.select("row_id", *MODEL_FEATURES, "label")
-    rows = materialize(splits.split_at_random(labelled, seed=run.params.seed))
-    in_training = F.col("split") == splits.TRAIN
-    model_path = registry.new_model_path(run.id)
-    model = boosting.fit(rows.where(in_training), model_path, run.params)
-    sizes = rows.agg(
-        F.count("*").alias("samples"),
-        F.count_if(in_training).alias("train_samples"),
-        F.count_if(~in_training).alias("test_samples"),
-        F.avg("label").alias("class_balance"),
-    )
-    entry = {
-        "run_id": run.id,
-        "model_name": run.model_name,
-        "as_of": run.as_of,
-        "params": json.dumps(asdict(run.params)),
-        "features": MODEL_FEATURES,
-        "trees": model.tree_count,
-        "feature_importance": json.dumps(model.split_counts()),
-        "model_path": model_path,
-        **sizes.first().asDict(),
-    }
-    registry.runs.upsert(literal_rows(registry.spark, [entry], TRAINING_RUNS), ["run_id"])
-    return Trained(model, rows)
+def train(history: DataFrame, registry: Registry, run: Run, stop_on_test_rows: bool = False) -> Trained:
+    """Fit a model to a stratified split of the rows up to the run's time, save it, and log the run.
+
+    Boosting is stopped on a share of the training rows, so that the test rows stay a fair measure.
+    With `stop_on_test_rows`, trees are fitted to all training rows and the test rows choose the best round.
+    """
+    trained = _fit_run(history, registry.new_model_path(run.id), run, stop_on_test_rows)
+    _log_run(registry, trained)
+    return trained
+
+
+def nights_between(after: datetime, before: datetime) -> list[datetime]:
+    """The times of the nightly runs that lie strictly between two instants."""
+    first = after + DAY - (after - EPOCH - NIGHTLY_AT) % DAY
+    return [first + number * DAY for number in range(-((first - before) // DAY))]
+
+
+def train_and_register(
+    history: DataFrame, registry: Registry, runs: Sequence[Run], min_improvement: float = 0.0
+) -> None:
+    """Fit the runs' models side by side, then register and gate them in order. Runs without labels are skipped."""
+    fits = [partial(_fit_run, history, registry.new_model_path(run.id), run) for run in runs]
+    for trained in concurrently(registry.spark, *fits):
+        if trained.entry["samples"]:
+            concurrently(registry.spark, partial(_log_run, registry, trained), partial(_log_metrics, registry, trained))
+            _register(registry, trained.run, trained.model, min_improvement)
 
 
 def train_nightly(
@@ -102,15 +105,15 @@ def train_nightly(
     """Train, register the model as a new version, and promote it unless the champion is better.
 
     Returns one row that sums up the run. A run whose version is registered already is not repeated.
-    Fails if the model is left without a Production version.
+    Fails if there is no labelled row, or if the model is left without a Production version.
     """
     require_columns(history, ["symbol", "computed_at", "row_id", *MODEL_FEATURES])
     run = Run(as_of or newest(history, "computed_at"), model_name, params)
     of_run = F.col("run_id") == run.id
     if registry.versions.read().where(of_run).isEmpty():
-        trained = train(history, registry, run)
-        _log_test_metrics(registry, run, trained)
-        _register(registry, run, trained.model, min_improvement)
+        train_and_register(history, registry, [run], min_improvement)
+        if registry.versions.read().where(of_run).isEmpty():
+            raise NoTrainingRowsError("there are no labelled rows to train on")
     versions.require_production(registry.versions.read(), model_name)
 
     decision = registry.decisions.read().withColumnsRenamed({"challenger_version": "version", "new_stage": "stage"})
@@ -150,7 +153,7 @@ def retrain_on_drift(
         scores["champion_auc"] = champion.model.probability()
     if triggered and not earlier.isEmpty():
         model_path = files.new_child(files.child(output, "challengers"), model_name)
-        scores["challenger_auc"] = boosting.fit(earlier, model_path, params).probability()
+        scores["challenger_auc"] = boosting.fit(earlier, model_path, params).model.probability()
     if scores:
         aucs = dict(compare_scores(periods.current(labelled), scores).select("scorer", "roc_auc").collect())
 
@@ -190,8 +193,8 @@ def backtest_nights(history: DataFrame, output: str, params: BoostingParams = Bo
 def _backtest_night(labelled: DataFrame, cutoff: datetime, output: str, params: BoostingParams) -> dict:
     known = labelled.where(F.col("next_computed_at") < cutoff)
     next_day = labelled.where((F.col("computed_at") >= cutoff) & (F.col("computed_at") < cutoff + DAY))
-    model = boosting.fit(known, files.new_child(files.child(output, "models"), cutoff.date().isoformat()), params)
-    scores = {"model": model.probability(), "momentum": or_zero("momentum_1m")}
+    fitted = boosting.fit(known, files.new_child(files.child(output, "models"), cutoff.date().isoformat()), params)
+    scores = {"model": fitted.model.probability(), "momentum": or_zero("momentum_1m")}
     metrics = {row.scorer: row for row in compare_scores(next_day, scores).collect()}
     tested = metrics["model"]
     return {
@@ -204,10 +207,43 @@ def _backtest_night(labelled: DataFrame, cutoff: datetime, output: str, params:
     }
 
 
-def _log_test_metrics(registry: Registry, run: Run, trained: Trained) -> None:
+def _fit_run(history: DataFrame, model_path: str, run: Run, stop_on_test_rows: bool = False) -> Trained:
+    labelled = labelled_rows(history.where(F.col("computed_at") <= run.as_of))
+    labelled = labelled.select("row_id", *MODEL_FEATURES, "label")
+    rows = materialize(splits.split_at_random(labelled, seed=run.params.seed))
+    in_training = F.col("split") == splits.TRAIN
+    validation = rows.where(~in_training) if stop_on_test_rows else None
+    fitted = boosting.fit(rows.where(in_training), model_path, run.params, validation)
+    sizes = rows.agg(
+        F.count("*").alias("samples"),
+        F.count_if(in_training).alias("train_samples"),
+        F.count_if(~in_training).alias("test_samples"),
+        F.avg("label").alias("class_balance"),
+    )
+    entry = {
+        "run_id": run.id,
+        "model_name": run.model_name,
+        "as_of": run.as_of,
+        "params": json.dumps(asdict(run.params)),
+        "features": MODEL_FEATURES,
+        "best_round": fitted.model.tree_count,
+        "best_auc": fitted.curve.best_auc,
+        "learning_curve": fitted.curve.aucs,
+        "feature_importance": json.dumps(fitted.model.split_counts()),
+        "model_path": model_path,
+        **sizes.first().asDict(),
+    }
+    return Trained(run, fitted.model, rows, entry)
+
+
+def _log_run(registry: Registry, trained: Trained) -> None:
+    registry.runs.upsert(literal_rows(registry.spark, [trained.entry], TRAINING_RUNS), ["run_id"])
+
+
+def _log_metrics(registry: Registry, trained: Trained) -> None:
     held_out = trained.rows.where(F.col("split") == splits.TEST).withColumn("score", trained.model.probability())
     measured = classification_metrics(held_out, ["split"]).unpivot([], list(METRICS), "metric", "metric_value")
-    logged = measured.dropna().withColumns({"run_id": F.lit(run.id), "logged_at": F.lit(datetime.now(UTC))})
+    logged = measured.dropna().withColumns({"run_id": F.lit(trained.run.id), "logged_at": F.lit(datetime.now(UTC))})
     registry.metrics.upsert(checkpoint(logged), ["run_id", "metric"])
 
 

@@ -1,72 +1,115 @@
-"""Fitting the direction model with Spark ML, and converting it to the registry's form."""
+"""Fitting the direction model with Spark ML, and keeping the trees up to its best round."""
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import pyarrow as pa
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import SEED
-from tickloom.errors import NoTrainingRowsError
 from tickloom.functions.numbers import uniform_draw
-from tickloom.model.trees import TreeModel, model_inputs
-from tickloom.schemas import MODEL_FEATURES
+from tickloom.model import splits
+from tickloom.model.stopping import PATIENCE, Curve, learning_curve
+from tickloom.model.trees import ROOT, Node, TreeModel, model_inputs
+from tickloom.schemas import MODEL_FEATURES, NODE_FIELDS
+from tickloom.session import cached, materialize
 from tickloom.sources import files
 
+_ROWS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class BoostingParams:
     """How the trees are grown, and when boosting stops.
 
-    Boosting stops at the first tree that lowers the loss on the validation rows by less than the
-    share `min_improvement`. These rows are a share of the training rows, never test rows.
-    Spark ML has no penalty on leaf values, so `min_leaf_share` keeps the trees from fitting noise.
+    It stops once the ROC AUC on the validation rows has not improved for `patience` trees, or at
+    `max_trees`. Of more than `max_training_rows` labelled rows, a random sample of about that size is used.
     """
 
     max_trees: int = 200
     learning_rate: float = 0.05
     max_depth: int = 6
     min_leaf_rows: int = 20
-    min_leaf_share: float = 0.01
     row_share: float = 0.8
     feature_share: float = 0.8
-    validation_share: float = 0.1
-    min_improvement: float = 2e-4
+    validation_share: float = 0.2
+    patience: int = PATIENCE
+    max_training_rows: int = 10_000_000
     seed: int = SEED
 
 
-def fit(training: DataFrame, model_path: str, params: BoostingParams = BoostingParams()) -> TreeModel:
-    """Fit boosted trees to materialized, labelled rows and save them as a Spark ML model at a new path."""
-    validating = uniform_draw("row_id", params.seed, "validation") < params.validation_share
-    rows = training.select(*model_inputs(), "label", validating.alias("validating"))
-    total, validation_rows = rows.agg(F.count("*"), F.count_if("validating")).first()
-    if total == 0:
-        raise NoTrainingRowsError("there are no labelled rows to train on")
-    booster = GBTClassifier(
-        maxIter=params.max_trees,
+@dataclass(frozen=True)
+class Fitted:
+    """A model of the trees up to the best round, and the validation curve that chose that round."""
+
+    model: TreeModel
+    curve: Curve
+
+
+def fit(
+    training: DataFrame, model_path: str, params: BoostingParams = BoostingParams(), validation: DataFrame | None = None
+) -> Fitted:
+    """Fit boosted trees to materialized, labelled rows, and save those that are kept at a new path.
+
+    Without `validation` rows, a share of each label is held back for that. Where validation cannot
+    tell rounds apart, the first is the best. Without any rows the model always says one half.
+    """
+    share = params.max_training_rows / max(training.count(), 1)
+    training = training.where(uniform_draw("row_id", params.seed, "sample") < share)
+    if validation is None:
+        held_back = Fraction(params.validation_share).limit_denominator()
+        rows = materialize(splits.split_at_random(training.select("row_id", *MODEL_FEATURES, "label"), held_back))
+        training, validation = (rows.where(F.col("split") == part) for part in (splits.TRAIN, splits.TEST))
+    fitted = _boost(training, validation, params)
+    nodes = pa.Table.from_pylist([node._asdict() for node in fitted.model.nodes])
+    training.sparkSession.createDataFrame(nodes, NODE_FIELDS).coalesce(1).write.parquet(model_path)
+    return fitted
+
+
+def load(spark: SparkSession, model_path: str) -> TreeModel:
+    """Load a model that `fit` has saved, as a table of its nodes."""
+    return TreeModel(sorted(spark.read.parquet(model_path).collect()))
+
+
+def _boost(training: DataFrame, validation: DataFrame, params: BoostingParams) -> Fitted:
+    tasks = math.ceil(training.count() / _ROWS_PER_TASK)
+    if tasks == 0:
+        return Fitted(TreeModel([Node(0, ROOT, leaf_value=0.0)]), Curve())
+    # Spark ML samples by partition and position, so the same rows are always laid out alike.
+    laid_out = training.repartition(tasks, "row_id").sortWithinPartitions("row_id").select(*model_inputs(), "label")
+    with cached(VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(laid_out)) as vectors:
+        # Spark ML cannot add trees to a model. A short one is tried first, and the full one unless that stalls.
+        for trees in sorted({min(2 * params.patience, params.max_trees), params.max_trees}):
+            model = grow_trees(vectors, trees, params)
+            curve = learning_curve(validation, model, params.patience)
+            if curve.best_auc is None or curve.has_stalled(params.patience):
+                break
+    return Fitted(model.first_trees(max(curve.best_round, 1)), curve)
+
+
+def booster(trees: int, params: BoostingParams) -> GBTClassifier:
+    """The Spark ML estimator for so many trees."""
+    return GBTClassifier(
+        maxIter=trees,
         stepSize=params.learning_rate,
         maxDepth=params.max_depth,
         minInstancesPerNode=params.min_leaf_rows,
-        minWeightFractionPerNode=params.min_leaf_share,
         subsamplingRate=params.row_share,
         featureSubsetStrategy=str(float(params.feature_share)),
-        validationTol=params.min_improvement,
         seed=params.seed,
     )
-    if validation_rows > 0 and total - validation_rows >= 2 * params.min_leaf_rows:
-        booster.setValidationIndicatorCol("validating")
-    else:
-        # Too few rows to split or to validate on: one tree over all of them is all there is to learn.
-        booster.setParams(maxIter=1, subsamplingRate=1.0)
-    fitted = booster.fit(VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(rows))
-    fitted.save(model_path)
-    return _read_trees(training.sparkSession, model_path, fitted.treeWeights)
 
 
-def load(spark: SparkSession, model_path: str) -> TreeModel:
-    """Load a model that `fit` has saved."""
-    return _read_trees(spark, model_path, GBTClassificationModel.load(model_path).treeWeights)
+def grow_trees(vectors: DataFrame, trees: int, params: BoostingParams) -> TreeModel:
+    """Fit `booster` to rows of `features` and `label`. Its trees can be read only from its saved form."""
+    spark = vectors.sparkSession
+    grown, path = booster(trees, params).fit(vectors), files.child(files.scratch_folder(spark, "trees"), "model")
+    grown.save(path)
+    return _read_trees(spark, path, grown.treeWeights)
 
 
 def _read_trees(spark: SparkSession, model_path: str, tree_weights: list[float]) -> TreeModel:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MODEL_NAME, ONLINE_TTL
@@ -11,12 +11,12 @@ from tickloom.functions.times import utc_date
 from tickloom.model.labels import labelled_rows, with_labels
 from tickloom.model.metrics import classification_metrics
 from tickloom.model.scoring import RULE_MAX_CONFIDENCE, RULE_SLOPE, UNKNOWN_VERSION, direction
+from tickloom.model.stopping import PATIENCE, Curve, learning_curve
 from tickloom.model.versions import PRODUCTION, STAGING, in_stage, load_production, load_versions, of_model
 from tickloom.session import materialize
+from tickloom.sources.inputs import literal_rows
 from tickloom.store.retrieval import with_features_at
 
-PATIENCE = 20
-
 
 def registered_model_metrics(history: DataFrame, versions: DataFrame, model_name: str = MODEL_NAME) -> DataFrame:
     """The metrics of each loadable Production and Staging version, all on the same labelled rows."""
@@ -41,18 +41,13 @@ def stopping_curve(
 ) -> DataFrame:
     """The Production model's ROC AUC tree by tree, until `patience` trees in a row bring no gain."""
     champion = load_production(versions, model_name)
-    margins = champion.model.staged_margins() if champion else F.array().cast("array<double>")
-    staged = labelled_rows(history).select("label", F.posexplode(margins).alias("tree", "score"))
-    metrics = classification_metrics(staged.withColumn("model", F.lit(model_name)), ["model", "tree"])
-    curve = metrics.where(F.isnotnull("roc_auc")).withColumn("boost_round", F.col("tree") + 1)
-
-    # From here on there is one row per tree.
-    trees, auc = F.col("boost_round"), F.col("roc_auc")
-    in_order = Window.partitionBy("model").orderBy(trees)
-    curve = curve.withColumn("best_round", F.max_by(trees, F.struct(auc, -trees)).over(in_order))
-    longest_wait = F.max(trees - F.col("best_round")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    before_the_stop = curve.withColumn("waited", or_zero(longest_wait)).where(F.col("waited") < patience)
-    return before_the_stop.select("boost_round", "roc_auc", "best_round")
+    aucs = learning_curve(materialize(labelled_rows(history)), champion.model, patience).aucs if champion else ()
+    rounds = [
+        {"boost_round": number, "roc_auc": auc, "best_round": Curve(aucs[:number]).best_round}
+        for number, auc in enumerate(aucs, start=1)
+        if auc is not None
+    ]
+    return literal_rows(history.sparkSession, rounds, "boost_round int, roc_auc double, best_round int")
 
 
 def served_accuracy(log: DataFrame, history: DataFrame, ttl: timedelta = ONLINE_TTL) -> DataFrame:

@@ -15,7 +15,7 @@ from tickloom.sources.tables import Table
 TRAINING_RUNS = (
     "run_id string, model_name string, as_of timestamp, params string, features array<string>, "
     "samples bigint, train_samples bigint, test_samples bigint, class_balance double, "
-    "trees int, feature_importance string, model_path string"
+    "best_round int, best_auc double, learning_curve array<double>, feature_importance string, model_path string"
 )
 
 
@@ -44,7 +44,7 @@ class Registry:
         return self
 
     def new_model_path(self, run_id: str) -> str:
-        """Where an attempt at a run saves its Spark ML model."""
+        """Where an attempt at a run saves its model."""
         return files.new_child(files.child(self.folder, "models"), run_id)
 
     def feature_importance(self) -> DataFrame:
@@ -56,3 +56,16 @@ class Registry:
             "position": F.row_number().over(run.orderBy(F.desc("splits"), "feature")),
         }
         return self.runs.read().select("run_id", counts).withColumns(ranks)
+
+    def learning_curves(self) -> DataFrame:
+        """Per logged run and possible round: its validation AUC, null past the stop, and whether its tree was kept."""
+        max_trees, number = F.get_json_object("params", "$.max_trees").cast("int"), F.col("boost_round")
+        rounds = self.runs.read().withColumn("boost_round", F.explode(F.sequence(F.lit(1), max_trees)))
+        return rounds.select(
+            "run_id",
+            number,
+            F.col("train_samples").alias("train_rows"),
+            F.col("test_samples").alias("test_rows"),
+            F.try_element_at("learning_curve", number).alias("roc_auc"),
+            (number <= F.col("best_round")).alias("kept"),
+        ).where(F.isnotnull("best_auc"))

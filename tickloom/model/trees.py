@@ -59,6 +59,11 @@ class TreeModel:
         self.tree_count = len(by_tree)
         self.index = _index([_leaves(by_tree[number]) for number in sorted(by_tree)])
 
+    def first_trees(self, count: int) -> "TreeModel":
+        """The model as it was after `count` rounds of boosting."""
+        kept = set(sorted({node.tree for node in self.nodes})[:count])
+        return TreeModel(node for node in self.nodes if node.tree in kept)
+
     def split_counts(self) -> dict[str, int]:
         """How many decisions test each model feature."""
         counts = Counter(node.feature for node in self.nodes)
@@ -68,13 +73,13 @@ class TreeModel:
         """The probability of UP for a row that has the model features."""
         return probability_by_choice([self], F.lit(0))
 
-    def staged_margins(self) -> Column:
-        """An array of the row's log-odds after one tree, after two, and so on."""
+    def staged_margins(self, rounds: slice = slice(None)) -> Column:
+        """An array of the row's log-odds after one tree, after two, and so on, or of just some of these `rounds`."""
         index = self.index
 
         @F.pandas_udf("array<double>")
         def margins(features: pd.DataFrame) -> pd.Series:
-            return pd.Series(list(kernels.tree_margins(index, features.to_numpy())))
+            return pd.Series(list(kernels.tree_margins(index, features.to_numpy())[:, rounds]))
 
         return margins(F.struct(*model_inputs()))
 

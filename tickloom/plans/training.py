@@ -48,6 +48,12 @@ def trained_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.feature_importance().drop("run_id")
 
 
+def best_round_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost until the held-out AUC has stalled, save the best round's model, and return the curve round by round."""
+    registry, _ = _train(spark, data_dir, stop_on_test_rows=True)
+    return registry.learning_curves().drop("run_id")
+
+
 def nightly_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly training against a copy of the registry, and return the summary of the run."""
     history, versions, metrics = read_tables(spark, data_dir, "feature_history", "model_versions", "run_metrics")
@@ -65,7 +71,7 @@ def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.retrain_on_drift(history, versions, scratch_folder(spark, "retraining")).drop("model_path")
 
 
-def _train(spark: SparkSession, data_dir: str) -> tuple[Registry, training.Trained]:
+def _train(spark: SparkSession, data_dir: str, stop_on_test_rows: bool = False) -> tuple[Registry, training.Trained]:
     history = read_table(spark, data_dir, "feature_history")
     registry = Registry(spark, scratch_folder(spark, "registry"))
-    return registry, training.train(history, registry, training.Run(newest(history, "computed_at")))
+    return registry, training.train(history, registry, training.Run(newest(history, "computed_at")), stop_on_test_rows)

@@ -24,10 +24,8 @@ FEATURE_HISTORY = f"row_id bigint, symbol string, {FEATURE_FIELDS}, computed_at
 API_REQUESTS = "request_id bigint, requested_at timestamp, client_id bigint, endpoint string, symbol string"
 SCORE_FIELDS = "prediction string, confidence double, probability double, model_ver string"
 PREDICTION_LOG = f"symbol string, {SCORE_FIELDS}, latency_ms double, logged_at timestamp"
-TREE_NODES = (
-    "array<struct<tree int, node int, feature string, threshold double, "
-    "left_node int, right_node int, leaf_value double>>"
-)
+NODE_FIELDS = "tree int, node int, feature string, threshold double, left_node int, right_node int, leaf_value double"
+TREE_NODES = f"array<struct<{NODE_FIELDS}>>"
 MODEL_VERSIONS = (
     "model_name string, version bigint, stage string, run_id string, created_ms bigint, "
     f"status string, nodes {TREE_NODES}"
