@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, frame, records
 from tickloom.functions import kernels
-from tickloom.operators.throttle import throttle
+from tickloom.operators.throttle import Grid, throttle
 
 INTERVAL = timedelta(seconds=0.5)
 SCHEMA = "symbol string, time timestamp, id bigint"
@@ -27,6 +28,7 @@ def test_matches_a_sequential_walk(spark, whole_and_split):
         "exactly the interval": [59, 59.5, 60, 60.499999, 60.5],
         "held back across a border": [59.9, 60.1, 60.2, 119.9, 240],
         "one instant": [7] * 50,
+        "across hours and days": [3600 * hour + beat * 0.3 for hour in (1, 2, 24, 48) for beat in range(-9, 9)],
     }
     places = [(symbol, at(second)) for symbol, times in seconds.items() for second in times]
     rows = [(*place, number) for number, place in enumerate(draw.sample(places, len(places)))]
@@ -40,6 +42,18 @@ def test_matches_a_sequential_walk(spark, whole_and_split):
     assert_same_rows(throttle(frame(spark, rows, SCHEMA), "time", "id", INTERVAL), expected)
 
 
+def test_only_the_crowded_minute_of_the_dense_symbol_gets_short_blocks(spark, small_groups):
+    seconds = [("dense", step / 10) for step in range(600)] + [("dense", 60 + 6 * step) for step in range(10)]
+    seconds += [("calm", 6 * step) for step in range(10)]
+    rows = frame(spark, [(symbol, at(second), 0) for symbol, second in seconds], SCHEMA)
+    grid = Grid.of(rows, "time", INTERVAL)
+    blocks = records(grid.blocks(rows.withColumns({"at": F.unix_micros("time"), "rows": F.lit(1)})))
+    assert max(len(block["instants"]) for block in blocks) <= 30
+    whole_minutes = [block["symbol"] for block in blocks if block["end"] - block["start"] == grid.width]
+    assert sorted(whole_minutes) == ["calm", "dense"]
+    assert len(grid.stretches) == 3
+
+
 @settings(deadline=None, database=None)
 @given(times=st.sets(st.integers(-40, 120), min_size=1), gap=st.integers(1, 10))
 def test_the_three_steps_find_every_pass(times, gap):
@@ -48,13 +62,20 @@ def test_the_three_steps_find_every_pass(times, gap):
         last_pass = max(expected, default=time - gap)
         expected[time if time >= last_pass + gap else last_pass] += 2
 
+    def follow(tables: pd.DataFrame, stretches: list[int]) -> dict[int, int]:
+        tables, from_above = tables.assign(stretch=tables["start"] // stretches[0] if stretches else 0), {}
+        if stretches:
+            from_above = follow(pd.concat(kernels.compose_crossings([tables[:3], tables[3:]], gap)), stretches[1:])
+        tables["last_pass"] = [from_above.get(start, start - gap) for start in tables["start"]]
+        chained = kernels.follow_crossings([tables[:3], tables[3:]], gap)
+        return {row.start: row.last_pass for rows in chained for row in rows.itertuples()}
+
     blocks = [
         {"symbol": "A", "start": start, "instants": [{"at": time, "id": time, "rows": 2} for time in block][::-1]}
         for start, block in groupby(sorted(times), lambda time: time // 10 * 10)
     ]
     (crossings,) = kernels.tabulate_crossings([pa.RecordBatch.from_pylist(blocks)], gap, width=10)
-    chained = pd.concat(kernels.follow_crossings([crossings[:3].to_pandas(), crossings[3:].to_pandas()], gap))
-    reaching_in = dict(zip(chained["start"], chained["last_pass"]))
+    reaching_in = follow(crossings.to_pandas(), stretches=[20, 60])
     entered = [block | {"last_pass": reaching_in.get(block["start"], block["start"] - gap)} for block in blocks]
     found = Counter()
     for row in pa.Table.from_batches(kernels.find_passes([pa.RecordBatch.from_pylist(entered)], gap, 10)).to_pylist():

@@ -7,6 +7,7 @@ NumPy, pandas and PyArrow but no installed copy of the package.
 import sys
 from collections import deque
 from collections.abc import Callable, Iterator
+from itertools import batched, chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_COLUMNS = ("low", "high", "largest_gap", "last_gap", "area")
 
+_TABLES_PER_BATCH = 64
+_PASSES_PER_BATCH = 10_000
+
 
 class _Timeline:
     """A batch of throttle blocks laid end to end, so that all of them can be walked at once."""
@@ -57,20 +61,47 @@ def tabulate_crossings(batches: Iterator[pa.RecordBatch], gap: int, width: int)
         yield pa.record_batch([blocks["symbol"], blocks["start"], *tables], ["symbol", "start", "entries", "exits"])
 
 
+def compose_crossings(batches: Iterator[pd.DataFrame], gap: int) -> Iterator[pd.DataFrame]:
+    """Fold the tables of each symbol's stretch, sorted by start, into one with the entries of the first."""
+
+    def composed(tables: Iterator) -> tuple:
+        first = next(tables)
+        entries, exits = first.entries, first.exits
+        if entries[-1] < first.start + gap:
+            # The first table may be held back whole, and then the next is entered freely.
+            entries, exits = np.append(entries, first.start + gap), np.append(exits, first.start - gap)
+        for table in tables:
+            exits = _cross(table, exits, gap)
+        return first.symbol, first.start, entries, exits
+
+    for rows in batched(map(composed, _stretches(batches)), _TABLES_PER_BATCH):
+        yield pd.DataFrame(rows, columns=["symbol", "start", "entries", "exits"])
+
+
 def follow_crossings(batches: Iterator[pd.DataFrame], gap: int) -> Iterator[pd.DataFrame]:
-    """Chain the tables of blocks sorted by symbol and start; yield the passes that reach into a block."""
-    symbol, last_pass = None, None
-    for blocks in batches:
-        reaching_in = []
-        for block in blocks.itertuples():
-            if block.symbol != symbol:
-                symbol, last_pass = block.symbol, block.start - gap
-            entry = np.searchsorted(block.entries, last_pass + gap)
-            if entry > 0:
-                reaching_in.append((symbol, block.start, last_pass))
-            if entry < len(block.entries):
-                last_pass = block.exits[entry]
-        yield pd.DataFrame(reaching_in, columns=["symbol", "start", "last_pass"])
+    """Chain each stretch's sorted tables from the `last_pass` of its first; yield the passes that reach into one."""
+
+    def reaching_in(tables: Iterator) -> Iterator[tuple]:
+        last_pass = None
+        for table in tables:
+            last_pass = table.last_pass if last_pass is None else last_pass
+            if table.entries[0] < last_pass + gap:
+                yield table.symbol, table.start, last_pass
+            last_pass = int(_cross(table, last_pass, gap))
+
+    for rows in batched(chain.from_iterable(map(reaching_in, _stretches(batches))), _PASSES_PER_BATCH):
+        yield pd.DataFrame(rows, columns=["symbol", "start", "last_pass"])
+
+
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[Iterator]:
+    tables = chain.from_iterable(batch.itertuples() for batch in batches)
+    return (own for _, own in groupby(tables, lambda table: (table.symbol, table.stretch)))
+
+
+def _cross(table: tuple, last_passes: np.ndarray | int, gap: int) -> np.ndarray:
+    """The last passes after a table, given those before it."""
+    entry = table.entries.searchsorted(last_passes + gap)
+    return np.where(entry < len(table.entries), table.exits.take(entry, mode="clip"), last_passes)
 
 
 def find_passes(batches: Iterator[pa.RecordBatch], gap: int, width: int) -> Iterator[pa.RecordBatch]:

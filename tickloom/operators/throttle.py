@@ -4,47 +4,75 @@ Every decision depends on the one before, and a busy symbol never pauses long en
 that chain. It is still computed in parallel, in three steps over blocks of time:
 
 1. For each block, and each instant at which the chain could enter it, find where it would leave.
-2. Follow those short tables from block to block, which gives every block its true entry.
+2. Follow those short tables from block to block, which gives every block its true entry. For a busy
+   symbol they are first composed into tables per minute, hour and day, and followed from the top down.
 3. Walk each block on its own.
 
-Blocks hold distinct instants, not rows, and are made shorter where those crowd; see `_Grid.of`.
+Blocks hold distinct instants, not rows, and are shorter just where those crowd; see `Grid`.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import kernels
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.times import slot_number, to_micros
-from tickloom.session import max_group_rows
+from tickloom.session import broadcast_if_small, materialize, max_group_rows
 
-_MAX_INTERVALS_PER_BLOCK = 120
+# In intervals: the longest block, and the stretches that tables are composed over. At the usual half
+# second, these are a minute, an hour and a day.
+_LONGEST_BLOCK = 120
+_STRETCHES = (120, 7200, 172_800)
+_CROSSINGS = "symbol string, start bigint, entries array<bigint>, exits array<bigint>"
 
 
-class _Grid(NamedTuple):
-    """The throttle's interval and the length of a block, in microseconds."""
+class Grid(NamedTuple):
+    """How time is cut up, in microseconds: the throttle's interval, the `crowded` places and the `stretches` in use."""
 
     gap: int
-    width: int
+    crowded: DataFrame | None
+    stretches: Sequence[int]
 
     @classmethod
     def of(cls, rows: DataFrame, time: str, interval: timedelta) -> Self:
-        """Shorten the blocks by as much as the busiest would exceed `max_group_rows`.
+        """Find where a symbol's longest block would exceed `max_group_rows`, and how short its blocks must be there.
 
-        A block holds no more instants than it has microseconds. With the default settings that keeps
-        it below about four million, even if a burst fills every microsecond.
+        A block lasts at least one interval, and holds no more instants than it has microseconds.
         """
-        gap = to_micros(interval)
+        gap, limit = to_micros(interval), max_group_rows(rows.sparkSession)
         if gap <= 0:
             raise ValueError("the throttle interval must be positive")
-        longest = rows.groupBy("symbol", slot_number(time, interval * _MAX_INTERVALS_PER_BLOCK))
-        busiest = longest.agg(F.approx_count_distinct(time, 0.2).alias("instants")).agg(F.max("instants")).first()[0]
-        intervals = _MAX_INTERVALS_PER_BLOCK * max_group_rows(rows.sparkSession) // (busiest or 1)
-        return cls(gap, gap * min(max(intervals, 1), _MAX_INTERVALS_PER_BLOCK))
+        slots = rows.groupBy("symbol", slot_number(time, interval * _LONGEST_BLOCK).alias("slot"))
+        slots = slots.agg(F.approx_count_distinct(time, 0.2).alias("instants"))
+        symbols = slots.groupBy("symbol").agg(F.max("instants").alias("peak"), F.sum("instants").alias("total"))
+        peak, total = symbols.agg(F.max("peak"), F.max("total")).fillna(0).first()
+        if peak <= limit:
+            return cls(gap, None, [gap * length for length in _STRETCHES[1:] if total > limit])
+        intervals = F.greatest(F.floor(_LONGEST_BLOCK * limit / F.col("instants")), F.lit(1))
+        crowded = slots.where(F.col("instants") > limit).select("symbol", "slot", (gap * intervals).alias("width"))
+        return cls(gap, broadcast_if_small(crowded), [gap * length for length in _STRETCHES])
+
+    @property
+    def width(self) -> int:
+        """The length of the longest block."""
+        return self.gap * _LONGEST_BLOCK
+
+    def blocks(self, instants: DataFrame) -> DataFrame:
+        """The `instants` of each symbol and block, which lasts from `start` until `end`."""
+        slotted = instants.withColumn("slot", floor_div(F.col("at"), self.width))
+        start, width = F.col("slot") * self.width, F.lit(self.width)
+        if self.crowded is not None:
+            slotted, width = slotted.join(self.crowded, ["symbol", "slot"], "left"), F.coalesce("width", width)
+            start = F.col("at") - (F.col("at") - start) % width
+        end = F.least(start + width, (F.col("slot") + 1) * self.width)
+        return slotted.groupBy("symbol", start.alias("start"), end.alias("end")).agg(
+            F.collect_list(F.struct("at", F.col("id").cast("bigint").alias("id"), "rows")).alias("instants")
+        )
 
 
 def throttle(rows: DataFrame, time: str, row_id: str, interval: timedelta) -> DataFrame:
@@ -57,7 +85,7 @@ def throttle(rows: DataFrame, time: str, row_id: str, interval: timedelta) -> Da
         F.min(row_id).alias("id"), F.count("*").alias("rows")
     )
     return (
-        _passes(instants, _Grid.of(rows, time, interval))
+        _passes(instants, Grid.of(rows, time, interval))
         .groupBy("symbol", "at")
         .agg(F.min("id").alias(row_id), (F.sum("rows") - 1).alias("suppressed"))
         .select(row_id, "symbol", F.timestamp_micros("at").alias(time), "suppressed")
@@ -69,30 +97,41 @@ def passing_ids(instants: DataFrame, time: str, row_id: str, interval: timedelta
     rows = instants.select(
         "symbol", F.unix_micros(time).alias("at"), F.col(row_id).alias("id"), F.lit(1).cast("bigint").alias("rows")
     )
-    return _passes(rows, _Grid.of(instants, time, interval)).select(F.col("id").alias(row_id)).dropna()
+    return _passes(rows, Grid.of(instants, time, interval)).select(F.col("id").alias(row_id)).dropna()
 
 
-def _passes(instants: DataFrame, grid: _Grid) -> DataFrame:
+def _passes(instants: DataFrame, grid: Grid) -> DataFrame:
     """Each pass with the `rows` it covers in its block; again, without `id`, if it covers some of the next."""
-    gap, width = grid
-    blocks = instants.groupBy("symbol", (floor_div(F.col("at"), width) * width).alias("start")).agg(
-        F.collect_list(F.struct("at", F.col("id").cast("bigint").alias("id"), "rows")).alias("instants")
-    )
-    entered = blocks.join(_passes_reaching_in(blocks, gap, width), ["symbol", "start"], "left")
-    return entered.withColumn("last_pass", F.coalesce("last_pass", F.col("start") - gap)).mapInArrow(
-        partial(kernels.find_passes, gap=gap, width=width), "symbol string, at bigint, id bigint, rows bigint"
+    gap, blocks = grid.gap, grid.blocks(instants)
+    start, times = F.col("start"), F.col("instants.at")
+    near_a_border = blocks.where((F.array_min(times) < start + gap) | (F.array_max(times) > F.col("end") - gap))
+    crossings = near_a_border.mapInArrow(partial(kernels.tabulate_crossings, gap=gap, width=grid.width), _CROSSINGS)
+    return _entered(blocks, _passes_reaching_in(crossings, gap, grid.stretches), gap).mapInArrow(
+        partial(kernels.find_passes, gap=gap, width=grid.width), "symbol string, at bigint, id bigint, rows bigint"
     )
 
 
-def _passes_reaching_in(blocks: DataFrame, gap: int, width: int) -> DataFrame:
-    """`last_pass` for each block whose first instant is held back by a pass in the block before."""
-    start, times = F.col("start"), F.col("instants.at")
-    near_a_border = (F.array_min(times) < start + gap) | (F.array_max(times) > start + width - gap)
-    crossings = blocks.where(near_a_border).mapInArrow(
-        partial(kernels.tabulate_crossings, gap=gap, width=width),
-        "symbol string, start bigint, entries array<bigint>, exits array<bigint>",
-    )
-    in_order = crossings.repartition("symbol").sortWithinPartitions("symbol", "start")
-    return in_order.mapInPandas(
-        partial(kernels.follow_crossings, gap=gap), "symbol string, start bigint, last_pass bigint"
-    )
+def _passes_reaching_in(crossings: DataFrame, gap: int, stretches: Sequence[int]) -> DataFrame:
+    """`last_pass` for each table whose first instant is held back by a pass before its start."""
+    if stretches:
+        crossings = materialize(crossings).withColumn("stretch", floor_div(F.col("start"), stretches[0]))
+        composed = _by_stretch(crossings).mapInPandas(partial(kernels.compose_crossings, gap=gap), _CROSSINGS)
+        crossings = _entered(crossings, _passes_reaching_in(composed, gap, stretches[1:]), gap)
+    else:
+        crossings = crossings.withColumns({"stretch": F.lit(0), "last_pass": _long_ago(gap)})
+    follow = partial(kernels.follow_crossings, gap=gap)
+    return _by_stretch(crossings).mapInPandas(follow, "symbol string, start bigint, last_pass bigint")
+
+
+def _by_stretch(crossings: DataFrame) -> DataFrame:
+    return crossings.repartition("symbol", "stretch").sortWithinPartitions("symbol", "stretch", "start")
+
+
+def _entered(blocks: DataFrame, reaching_in: DataFrame, gap: int) -> DataFrame:
+    matched = blocks.join(reaching_in, ["symbol", "start"], "left")
+    return matched.withColumn("last_pass", F.coalesce("last_pass", _long_ago(gap)))
+
+
+def _long_ago(gap: int) -> Column:
+    """A last pass that holds nothing back."""
+    return F.col("start") - gap
