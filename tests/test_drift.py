@@ -12,8 +12,11 @@ from tests.support import assert_same_rows, at, frame, keyed, records
 from tickloom.drift import checks, distances, stability
 from tickloom.drift.periods import Periods, sample_periods
 from tickloom.jobs.drift import DriftReports
+from tickloom.operators.distributions import Stretches
+from tickloom.operators.ranges import RANGE
 from tickloom.plans import drift
 from tickloom.schemas import FEATURE_HISTORY, MODEL_FEATURES
+from tickloom.session import max_group_rows
 from tickloom.sources.inputs import read_table
 
 AS_OF = at(hours=48)
@@ -134,3 +137,11 @@ def test_a_missing_store_means_no_report(spark, tmp_path):
     marker = ("no_report", None, 0.0, False, None)
     assert reports.latest().collect() == [marker]
     assert reports.latest_by_symbol(frame(spark, [("A",)], "symbol string")).collect() == [("A", *marker)]
+
+
+def test_a_long_history_is_compared_in_groups_of_bounded_size(spark, small_groups):
+    draw = random.Random(8)
+    values = frame(spark, [(slot // 10, draw.random()) for slot in range(6000)], "slot bigint, value double")
+    stretches = Stretches(earliest=-48, latest=0)
+    groups = stretches.of_values(stretches.ranges(values).assign(values)).groupBy(RANGE, "stretch").count()
+    assert max(row["count"] for row in groups.collect()) <= 2.5 * max_group_rows(spark)

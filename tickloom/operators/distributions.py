@@ -4,16 +4,19 @@ Equal values are counted before anything is sorted, and each distribution is spr
 of values (see `ordered`), so neither a common value nor a large sample lands in one task.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import kernels
-from tickloom.functions.numbers import or_zero
+from tickloom.functions.numbers import floor_div, or_zero
 from tickloom.operators import moments
 from tickloom.operators.ordered import Ordered
 from tickloom.operators.ranges import RANGE, Ranges
+from tickloom.session import max_group_rows
 
 _PIECE_FIELDS = ", ".join(f"{name} double" for name in kernels.PIECE_COLUMNS)
 
@@ -75,6 +78,31 @@ def compare_samples(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summaries.join(_join_pieces(pieces, keys), list(keys), "left")
 
 
+class Stretches(NamedTuple):
+    """Runs of anchors, for comparisons that read the slots from `earliest` through `latest` around theirs.
+
+    A stretch is twice as long as that reach, so a value is needed in one or two.
+    """
+
+    earliest: int
+    latest: int
+
+    def number(self, anchor: Column) -> Column:
+        """The stretch of an anchor."""
+        return floor_div(anchor, 2 * (self.latest - self.earliest + 1))
+
+    def of_values(self, rows: DataFrame) -> DataFrame:
+        """Each row once for each `stretch` that needs its `slot`."""
+        first, last = (self.number(F.col("slot") - offset) for offset in (self.latest, self.earliest))
+        return rows.withColumn("stretch", F.explode(F.sequence(first, last)))
+
+    def ranges(self, values: DataFrame) -> Ranges:
+        """Ranges of `value` that cut the fullest stretch into groups of about `max_group_rows`."""
+        sizes = self.of_values(values.select("slot")).groupBy("stretch").count()
+        fullest = sizes.agg(or_zero(F.max("count"))).first()[0]
+        return Ranges.of(values, ["value"], at_least=math.ceil(fullest / max_group_rows(values.sparkSession)))
+
+
 def compare_rolling(
     values: DataFrame, keys: Sequence[str], anchors: DataFrame, baseline: range, current: range
 ) -> DataFrame:
@@ -82,9 +110,10 @@ def compare_rolling(
 
     Every value belongs to a numbered `slot` of time. Each row of `anchors` asks for one comparison,
     by its `anchor` slot and optionally by some of the keys; `baseline` and `current` give the slots
-    of the two samples relative to the anchor. Values are shuffled once, by range, and each range
-    works through all comparisons. Returns the keys, `anchor`, `baseline_n`, `current_n`,
-    `baseline_std`, `ks_statistic` and `wasserstein` wherever both samples have values.
+    of the two samples relative to the anchor. Anchors are taken in stretches of time, and a task works
+    through all comparisons of one stretch within one range of values. There are enough ranges to keep
+    that near `max_group_rows`, however long the history. Returns the keys, `anchor`, `baseline_n`,
+    `current_n`, `baseline_std`, `ks_statistic` and `wasserstein` wherever both samples have values.
     """
     anchor_keys = [name for name in anchors.columns if name != "anchor"]
     comparison = [*keys, "anchor"]
@@ -92,15 +121,17 @@ def compare_rolling(
     slots = offsets.withColumns(
         {"slot": F.col("anchor") + F.col("offset"), "is_baseline": F.col("offset").between(baseline[0], baseline[-1])}
     )
-    ranged = Ranges.of(values, ["value"]).assign(values)
+    stretches = Stretches(min(baseline[0], current[0]), max(baseline[-1], current[-1]))
+    ranged = stretches.ranges(values).assign(values)
     parts = ranged.groupBy(*keys, RANGE, "slot").agg(*moments.of_values("value")).join(slots, [*anchor_keys, "slot"])
     spreads = moments.merge(parts.where("is_baseline"), comparison)
 
-    counts = ranged.groupBy(*keys, RANGE, "slot", "value").count()
+    counts = stretches.of_values(ranged.groupBy(*keys, RANGE, "slot", "value").count())
+    asked = _range_offsets(parts, comparison).withColumn("stretch", stretches.number(F.col("anchor")))
     key_fields = ", ".join(f"{name} {kind}" for name, kind in values.select(*keys).dtypes)
     pieces = (
-        counts.groupBy(*keys, RANGE)
-        .cogroup(_range_offsets(parts, comparison).groupBy(*keys, RANGE))
+        counts.groupBy(*keys, RANGE, "stretch")
+        .cogroup(asked.groupBy(*keys, RANGE, "stretch"))
         .applyInArrow(
             kernels.range_comparer(list(keys), baseline, current),
             f"{key_fields}, anchor bigint, current_n bigint, {_PIECE_FIELDS}",

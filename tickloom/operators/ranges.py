@@ -32,19 +32,19 @@ class _Level(NamedTuple):
 class Ranges:
     """Cut points along some order columns, which must be non-null numbers or timestamps.
 
-    The cuts are the quantiles of a sample whose size follows the number of shuffle partitions, not
-    the data. They only decide how work is divided, never a result.
+    The cuts are the quantiles of a sample whose size follows the number of ranges. They only decide
+    how work is divided, never a result.
     """
 
     levels: tuple[_Level, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str]) -> Self:
-        """Ranges for `rows`. Rows that are few enough for one task all fall in a single range."""
+    def of(cls, rows: DataFrame, order: Sequence[str], at_least: int = 1) -> Self:
+        """`at_least` so many ranges for `rows`. Rows that are few enough for one task all fall in a single range."""
         spark, size = rows.sparkSession, rows.count()
         if size <= max_group_rows(spark):
             return cls()
-        count = PIECES_PER_PARTITION * shuffle_partitions(spark)
+        count = max(at_least, PIECES_PER_PARTITION * shuffle_partitions(spark))
         positions = rows.select(*[F.col(name).cast("double") for name in order])
         drawn = positions.sample(min(1.0, _SAMPLES_PER_RANGE * count / size), SEED).toArrow()
         sample = np.column_stack([column.to_numpy() for column in drawn.columns])
