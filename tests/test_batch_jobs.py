@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, at, frame, keyed, records
 from tickloom.errors import SchemaError
 from tickloom.features.windows import tick_features
 from tickloom.ingest import trades
+from tickloom.ingest.quality import backlog
 from tickloom.jobs import features as jobs
 from tickloom.jobs.metrics import export_gateway_metrics
 from tickloom.plans import ingest, monitoring, store
@@ -20,10 +21,10 @@ from tickloom.sources.inputs import read_table, read_tables
 
 def test_a_trade_becomes_a_tick(spark):
     # A made-up exchange message.
-    trade = {"s": "KAVOQSD", "p": "68000.00", "q": "0.005", "T": int(at(1).timestamp() * 1000), "t": 12345678}
+    trade = {"s": "KAVOQSD", "p": "3140.0", "q": "0.375", "T": int(at(1).timestamp() * 1000), "t": 907}
     messages = frame(spark, [(1, at(2), json.dumps({"data": trade})), (2, at(2), '{"data": {}}')], TRADE_MESSAGES)
     ticks = keyed(trades.to_ticks(trades.parse_messages(messages)).drop("received_at"), "msg_id")
-    assert list(ticks[1].values()) == [1, "B-KAVOQSD-12345678", "KAVOQSD", 68000, 5, 67996.6, 68003.4, at(1)]
+    assert list(ticks[1].values()) == [1, "B-KAVOQSD-907", "KAVOQSD", 3140, 375, 3139.843, 3140.157, at(1)]
     assert list(ticks[2].values()) == [2, "B-UNKNOWN-1740960002000", "UNKNOWN", 0, 1, 0, 0, at(2)]
 
 
@@ -106,3 +107,11 @@ def test_estimated_latency_quantiles_are_close_in_rank(spark, data_dir):
         for name, fraction in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)):
             lowest, highest = max(math.floor((fraction - 0.002) * n), 1), min(math.ceil((fraction + 0.002) * n) + 1, n)
             assert values[lowest - 1] <= estimates[symbol][name] <= values[highest - 1]
+
+
+def test_a_stalled_consumer_breaches_the_target_in_every_quiet_minute(spark):
+    waits = [(at(10), at(200)), (at(20), at(180)), (at(400), at(390))]
+    ticks = frame(spark, waits, "event_ts timestamp, ingest_ts timestamp")
+    minutes = sorted(records(backlog(ticks, target=2)), key=lambda row: row["slot_start"])
+    assert [row["peak_backlog"] for row in minutes] == [2, 2, 2, 1, 0, 0, 0]
+    assert [row["meets_target"] for row in minutes] == [False] * 3 + [True] * 4

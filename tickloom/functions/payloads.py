@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_members(rows: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add `members`, a map from member name to text; null unless the payload is one JSON object.
+def with_members(
+    rows: DataFrame, payload: Column | str = "payload", name: str = "members", shape: str = "map<string,string>"
+) -> DataFrame:
+    """Add the payload's members, by default as a map to their text; null unless it is one JSON object.
 
     Spark's parser stops after the first value and ignores whatever follows. The payload is
     therefore parsed inside an array, ahead of an end mark that only a clean parse reaches.
-    The mark is the payload's own hash, so the payload cannot contain it.
+    The mark is the payload's own hash, so the payload cannot contain it. A `shape` that is a
+    struct needs a text field `end` for it.
     """
     mark = F.xxhash64(payload).cast("string")
     enclosed = F.concat(F.lit("["), payload, F.lit(',{"end":'), mark, F.lit("}]"))
     values = F.col("_values")
     complete = (F.size(values) == 2) & (F.get(values, 1)["end"] == mark)
     return (
-        rows.withColumn("_values", F.from_json(enclosed, "array<map<string,string>>", _STRICT))
-        .withColumn("members", F.when(complete, F.get(values, 0)))
+        rows.withColumn("_values", F.from_json(enclosed, f"array<{shape}>", _STRICT))
+        .withColumn(name, F.when(complete, F.get(values, 0)))
         .drop("_values")
     )
 

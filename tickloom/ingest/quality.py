@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import ALLOWED_DELAY
-from tickloom.functions.times import HOUR, MINUTE, seconds_between, slot_start
+from tickloom.functions.times import HOUR, MINUTE, seconds_between, slot_number, slot_start, to_micros
 from tickloom.ingest.ticks import ARRIVAL_ORDER, is_late, parse_records
 from tickloom.operators.ordered import Ordered
 from tickloom.operators.picks import last_per_key
@@ -70,22 +70,24 @@ def throughput(ticks: DataFrame, slot: timedelta = timedelta(minutes=5)) -> Data
 
 
 def backlog(ticks: DataFrame, slot: timedelta = MINUTE, target: int = BACKLOG_TARGET) -> DataFrame:
-    """Consumer lag: how many ticks had been traded but not yet ingested, per slot in which that changed.
+    """Consumer lag: how many ticks had been traded but not yet ingested, in every slot from the first to the last.
 
     A tick adds one at its trade and takes one away at its arrival, so the backlog is a running sum
     over instants. A tick that arrives ahead of its trade time never waits.
     """
     moves = F.create_map(F.lit(1), F.least("event_ts", "ingest_ts"), F.lit(-1), "ingest_ts")
     events = ticks.select(F.explode(moves).alias("change", "at"))
-    instants = events.groupBy("at").agg(
+    first, last = events.agg(F.min(slot_number("at", slot)), F.max(slot_number("at", slot))).first()
+    # Each slot opens with an instant of no change, which carries the level into it.
+    numbers = ticks.sparkSession.range(0) if first is None else ticks.sparkSession.range(first, last + 1)
+    openings = numbers.select(F.lit(0).alias("change"), F.timestamp_micros(F.col("id") * to_micros(slot)).alias("at"))
+    instants = events.unionByName(openings).groupBy("at").agg(
         F.sum("change").alias("change"), F.count_if(F.col("change") < 0).alias("ingested")
     )
     levels = Ordered(materialize(instants), [], ["at"]).with_running_sums(waiting=F.col("change"))
-    start, after = slot_start("at", slot), F.col("waiting_through")
-    before = F.when(F.col("at") > start, after - F.col("change"))
-    slots = levels.groupBy(start.alias("slot_start")).agg(
+    slots = levels.groupBy(slot_start("at", slot).alias("slot_start")).agg(
         F.sum("ingested").alias("ingested"),
-        F.max(F.greatest(before, after)).alias("peak_backlog"),
-        F.max_by(after, "at").alias("closing_backlog"),
+        F.max("waiting_through").alias("peak_backlog"),
+        F.max_by("waiting_through", "at").alias("closing_backlog"),
     )
     return slots.withColumn("meets_target", F.col("peak_backlog") < target)

@@ -26,12 +26,16 @@ ASK_FACTOR = 1.00005
 # The last millisecond of the year 9999.
 MAX_TRADE_MS = 253402300799999
 
+_ENVELOPE = "struct<data map<string,string>, end string>"
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add each message's trade members, and in `reason` why it yields no tick (null if it does)."""
-    envelopes = with_members(use_all_cores(messages))
-    envelopes = envelopes.withColumn("data", F.from_json("payload", "data map<string,string>")["data"])
     members, data = F.col("members"), F.col("data")
+    envelopes = with_members(use_all_cores(messages), name="envelope", shape=_ENVELOPE)
+    envelopes = envelopes.withColumn("data", F.col("envelope.data"))
+    # Only a message that holds no trade is parsed again, to tell why.
+    envelopes = with_members(envelopes, F.when(data.isNull(), F.col("payload")))
     numbers = envelopes.withColumns(
         {
             "price": parse_number(data["p"]),
@@ -40,8 +44,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         }
     )
     reason = (
-        F.when(members.isNull(), "bad_json")
-        .when(members["data"].isNull(), CONTROL_MESSAGE)
+        F.when(data.isNull() & members.isNull(), "bad_json")
+        .when(data.isNull() & members["data"].isNull(), CONTROL_MESSAGE)
         .when(data.isNull(), "bad_data")
         .when(data["p"].isNotNull() & F.isnull("price"), "bad_price")
         .when(data["q"].isNotNull() & F.isnull("quantity"), "bad_quantity")

@@ -80,9 +80,11 @@ BACKLOG = """
     WITH waits AS (
         SELECT least(event_ts, ingest_ts) AS since, ingest_ts AS until FROM raw_ticks
     ), probes AS (
-        SELECT DISTINCT date_trunc('minute', moment) AS slot_start,
-            unnest([slot_start, moment, slot_start + INTERVAL 59999999 MICROSECOND]) AS probe
-        FROM (SELECT unnest([since, until]) AS moment FROM waits)
+        SELECT date_trunc('minute', probe) AS slot_start, probe FROM (
+            SELECT unnest([since, until]) AS probe FROM waits
+            UNION
+            SELECT unnest(generate_series(date_trunc('minute', min(since)), max(until), INTERVAL 1 MINUTE)) FROM waits
+        )
     ), levels AS (
         SELECT slot_start, probe, count(*) FILTER (probe < until) AS waiting,
             count(*) FILTER (probe = until) AS arriving
