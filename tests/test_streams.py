@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from threading import Event
 
@@ -10,18 +11,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.awkward_data import LISTED
 from tests.support import assert_same_rows, at, frame, keyed, records, run_sql, write_table
 from tickloom.drift.periods import Periods
+from tickloom.jobs.offline import OfflineStoreJob
 from tickloom.model.registry import Registry
 from tickloom.plans import drift_sql, features_sql, ingest_sql, models_sql, monitoring_sql, store_sql
-from tickloom.plans.shared_sql import IS_LATE
-from tickloom.schemas import FEATURES, PREDICTION_LOG
+from tickloom.plans.shared_sql import IS_LATE, LATEST_ROWS
+from tickloom.schemas import FEATURES, PREDICTION_LOG, RAW_TICKS, TOPIC_RECORDS
+from tickloom.session import concurrently
 from tickloom.sources.inputs import read_table, table_path
 from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures, SecondFeatures
 from tickloom.streaming.ingest import FeedCounters, TickArchive, TickDeduplication, TradeIngest
 from tickloom.streaming.monitoring import DriftAlerts, LatencyAlerts, PredictionCounts
 from tickloom.streaming.runtime import Clock
-from tickloom.streaming.serving import PredictionServing, RefreshingScorer, RequestEnrichment
+from tickloom.streaming.serving import OnlineServing, PredictionServing, RefreshingScorer, RequestEnrichment
 from tickloom.streaming.store import ExpiryWatch, FeaturePublisher, FeaturePush
 
 
@@ -121,7 +125,7 @@ def test_tick_deduplication(rig):
 def test_live_features(rig):
     job = rig.run_in_pieces(LiveFeatures, rig.feed("tick_events", "ingest_ts", "record_id"))
     emitted = rig.sql(f"SELECT * RENAME (record_id AS row_id) FROM ({features_sql.LIVE_FEATURES}) ORDER BY computed_at")
-    assert_same_rows(job.offline.read(), emitted)
+    assert_same_rows(job.offline.read().drop("origin"), emitted)
     latest = {row["symbol"]: row | {"expires_at": row["computed_at"] + timedelta(seconds=120)} for row in emitted}
     entries = job.online.entries().withColumn("trade_count_5m", F.floor("trade_count_5m"))
     assert_same_rows(entries, list(latest.values()))
@@ -130,10 +134,73 @@ def test_live_features(rig):
     assert keyed(job.online.live(now), "symbol").keys() == still_live < latest.keys()
 
 
+def test_live_features_do_not_depend_on_how_the_topic_is_cut(rig):
+    rig.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    topic = TradeIngest(rig.spark, rig.table("trade_messages"), rig.output).drain().topic
+    rig.spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(topic.read().inputFiles()) > 6
+
+    def features(batch_size: int | None) -> list[dict]:
+        job = LiveFeatures(rig.spark, topic.path, str(rig.folder / str(batch_size)))
+        return records(job.drain(batch_size).offline.read())
+
+    whole, in_pieces = concurrently(rig.spark, partial(features, None), partial(features, 2))
+    assert_same_rows(in_pieces, whole)
+
+
+def test_a_live_tick_out_of_turn_is_archived_and_reported_but_joins_no_window(spark, tmp_path):
+    source = tmp_path / "topic"
+    source.mkdir()
+    for number, batch in enumerate([[("A", 1, 10), ("A", 5, 20)], [("A", 4, 999), ("B", 2, 7)], [("A", 63, 30)]]):
+        ticks = {second: json.dumps({"symbol": symbol, "price": price}) for symbol, second, price in batch}
+        payloads = [(second, at(second), None, tick) for second, tick in ticks.items()]
+        write_table(source, str(number), payloads, TOPIC_RECORDS)
+        job = LiveFeatures(spark, str(source), str(tmp_path / "output")).drain()
+    rows = keyed(job.offline.read(), "row_id")
+    assert rows.keys() == {1, 2, 5, 63} and (rows[63]["avg_price_5m"], rows[63]["momentum_1m"]) == (20, 0.2)
+    assert keyed(job.gate.out_of_order.read(), "tick_id").keys() == {4} and job.ticks.read().count() == 5
+    assert job.gate.counters.totals() == {"used": 4, "late": 0, "out_of_order": 1}
+
+
+@pytest.mark.parametrize("make_job", [EventTimeFeatures, HoppingFeatures, SecondFeatures])
+def test_every_tick_of_unordered_input_is_used_or_reported(rig, make_job):
+    feed = rig.feed("raw_ticks")
+    for share in (0.5, 1):
+        feed.deliver_up_to(share)
+    job = make_job(rig.spark, feed.path, rig.output).drain(batch_size=1)
+    counts, set_aside = job.gate.counters.totals(), job.gate.out_of_order.read()
+    assert sum(counts.values()) == feed.rows.num_rows and counts["out_of_order"] == set_aside.count() > 0
+
+    rest = read_table(rig.spark, rig.data_dir, "raw_ticks").join(set_aside, "tick_id", "anti")
+    write_table(rig.folder, "raw_ticks", records(rest), RAW_TICKS)
+    statement = {
+        EventTimeFeatures: features_sql.ON_TIME_TICK_FEATURES,
+        HoppingFeatures: features_sql.HOPPING_STATISTICS,
+        SecondFeatures: features_sql.ARRIVAL_SECOND_FEATURES,
+    }[make_job]
+    assert_same_rows(job.tables[0].read(), run_sql(statement, rig.folder).to_pylist())
+
+
+def test_the_live_job_resumes_on_a_backfilled_store_that_serving_can_read(rig):
+    feed, store = rig.feed("tick_events", "ingest_ts", "record_id"), str(rig.folder / "store")
+    for share in (0.7, 1):
+        feed.deliver_up_to(share)
+        job = OfflineStoreJob(rig.spark, feed.path, rig.output, store)
+        job.run_once()
+    expected = rig.sql(f"SELECT * EXCLUDE (next_avg_price) FROM ({features_sql.STORED_FEATURES})")
+    assert {row["origin"] for row in expected} == {"live", "backfill"}
+    assert_same_rows(rig.spark.read.parquet(store).select(*expected[0]), expected)
+    archived = job.live.ticks.read().withColumnRenamed("tick_id", "record_id")
+    assert_same_rows(archived, rig.sql(ingest_sql.ARCHIVED_TICKS))
+    assert len(list(Path(job.live.ticks.path).glob("day=2025-03-03/*/*.parquet"))) == 1
+    serving = PredictionServing(rig.spark, "", str(rig.folder / "serving"), "", store, "")
+    assert serving.history((at(), at(hours=48))).count() == len(expected)
+
+
 def test_event_time_features(rig):
     job = rig.run_in_pieces(EventTimeFeatures, rig.feed("raw_ticks", "ingest_ts"))
     assert_same_rows(job.features.read(), rig.sql(features_sql.ON_TIME_TICK_FEATURES))
-    assert job.counters.totals() == {"late": len(rig.sql(f"FROM raw_ticks WHERE {IS_LATE}"))}
+    assert job.gate.counters.totals()["late"] == len(rig.sql(f"FROM raw_ticks WHERE {IS_LATE}"))
 
 
 def test_hopping_features(rig):
@@ -143,7 +210,7 @@ def test_hopping_features(rig):
 
 def test_second_features(rig):
     job = rig.run_in_pieces(SecondFeatures, rig.feed("raw_ticks", "ingest_ts"))
-    assert_same_rows(job.features.read(), rig.sql(features_sql.FINISHED_SECOND_FEATURES))
+    assert_same_rows(job.features.read(), rig.sql(features_sql.ARRIVAL_SECOND_FEATURES))
 
 
 def test_feature_push(rig):
@@ -153,11 +220,23 @@ def test_feature_push(rig):
         return job
 
     job = rig.run_in_pieces(seeded, rig.feed("feature_history"))
-    assert_same_rows(job.offline.read(), rig.sql("FROM feature_history"))
+    assert_same_rows(job.offline.read().drop("origin"), rig.sql("FROM feature_history"))
     expected = rig.sql(f"SELECT * EXCLUDE (origin, offline_rows) FROM ({store_sql.STORE_AFTER_PUSH})")
     assert_same_rows(job.online.entries().drop("expires_at", "row_id"), expected)
 
 
+@pytest.mark.parametrize(("store", "write"), [("offline", "append"), ("online", "upsert")])
+def test_a_push_that_stops_between_its_two_writes_completes_both(rig, store, write):
+    job = FeaturePush(rig.spark, rig.table("feature_history"), rig.output)
+    setattr(getattr(job, store), write, lambda *_: 1 / 0)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        job.drain()
+    assert (job.offline.read().isEmpty(), job.online.entries().isEmpty()) == (store == "offline", store == "online")
+    job = FeaturePush(rig.spark, rig.table("feature_history"), rig.output).drain()
+    assert_same_rows(job.offline.read().drop("origin"), rig.sql("FROM feature_history"))
+    assert_same_rows(job.online.entries().select("row_id"), rig.sql(f"SELECT row_id FROM ({LATEST_ROWS})"))
+
+
 def test_published_features_parse_back_exactly(rig):
     job = rig.run_in_pieces(FeaturePublisher, rig.feed("feature_history"))
     published = sorted(records(job.topic.read()), key=lambda record: record["record_id"])
@@ -194,13 +273,14 @@ def test_prediction_serving(rig):
         versions=rig.table("model_versions"),
     )
     answers = rig.sql(models_sql.SERVED_PREDICTIONS)
-    assert_same_rows(job.responses.read().drop("requested_at", "features"), answers)
+    assert_same_rows(job.responses.read().drop("requested_at", "found", "features"), answers)
     for response in records(job.responses.read()):
         assert response["features"] == {name: round(response["features"][name], 4) for name in FEATURES}
     logged = sorted(row["probability"] for row in records(job.prediction_log.read()))
     assert logged == sorted(round(answer["probability"], 4) for answer in answers)
     rejected = records(job.rejected.read())
     assert {call["reason"] for call in rejected} == {"missing_symbol", "unlisted_symbol"}
+    assert {call["error"] for call in rejected} == {f"symbol must be one of: {', '.join(sorted(LISTED))}"}
     assert len(answers) + len(rejected) == len(rig.sql("FROM api_requests WHERE endpoint = 'predict'"))
 
 
@@ -215,6 +295,15 @@ def test_serving_starts_on_the_rule_and_picks_up_the_first_model(rig):
     assert {response["model_ver"] for response in records(job.drain().responses.read())} == {"fallback-v0", "v3"}
 
 
+@pytest.mark.parametrize(("make_job", "store"), [(PredictionServing, "empty"), (OnlineServing, "missing")])
+def test_serving_from_a_cold_store_gives_zeros(rig, make_job, store):
+    (rig.folder / "empty").mkdir()
+    tables = rig.table("listed_symbols"), str(rig.folder / store), rig.table("model_versions")
+    responses = records(make_job(rig.spark, rig.table("api_requests"), rig.output, *tables).drain().responses.read())
+    assert len(responses) == len(rig.sql(models_sql.SERVED_PREDICTIONS))
+    assert all(not row["found"] and row["features"] == dict.fromkeys(FEATURES, 0) for row in responses)
+
+
 def test_refreshing_scorer(rig):
     job = rig.run_in_pieces(
         RefreshingScorer,
@@ -230,17 +319,6 @@ def test_prediction_counts(rig):
     assert_same_rows(job.counts.read(), rig.sql(monitoring_sql.HOURLY_PREDICTIONS))
 
 
-def test_closed_hours_take_no_more_predictions(spark, tmp_path):
-    source = tmp_path / "log"
-    source.mkdir()
-    for name, hours in (("first", [0, 9]), ("second", [0, 8])):
-        rows = [{"symbol": "A", "prediction": "UP", "logged_at": at(hours=hour)} for hour in hours]
-        write_table(source, name, rows, PREDICTION_LOG)
-        job = PredictionCounts(spark, str(source), str(tmp_path / "output"), close_after=timedelta(hours=2)).drain()
-    counts = {row["hour_start"]: row["predictions"] for row in records(job.counts.read())}
-    assert counts == {at(hours=0): 1, at(hours=8): 1, at(hours=9): 1}
-
-
 def test_latency_alerts(rig):
     job = rig.run_in_pieces(LatencyAlerts, rig.feed("prediction_log"))
     assert_same_rows(job.alerts.read(), rig.sql(monitoring_sql.BREACHED_SLOTS))
@@ -275,13 +353,15 @@ def test_rows_out_of_order_are_reported(spark, tmp_path, caplog):
     assert caplog.messages == ["batch 1 has 2 rows out of time order, which may skew results"]
 
 
-def test_a_consumer_does_not_meet_a_replayed_batch_twice(rig):
+def test_a_consumer_does_not_meet_replayed_or_compacted_rows_twice(rig):
     def producer():
         return FeaturePush(rig.spark, rig.table("feature_history"), rig.output)
 
     fail_before_commit(producer())
     consumer = FeaturePublisher(rig.spark, producer().offline.path, str(rig.folder / "consumer")).drain()
     assert producer().drain().offline.read().count() == consumer.drain().topic.read().count()
+    producer().compact()
+    assert producer().offline.read().count() == consumer.drain().topic.read().count()
 
 
 def test_a_second_stream_cannot_take_over_a_topic(rig):
@@ -296,7 +376,7 @@ def test_batch_size_limits_each_micro_batch(rig):
     for share in (0.3, 0.6, 1):
         feed.deliver_up_to(share)
     job = FeaturePublisher(rig.spark, feed.path, rig.output).drain(batch_size=1)
-    assert len(list(Path(job.topic.path).glob("batch=*"))) == 3
+    assert len({folder.name for folder in Path(job.topic.path).glob("*/batch=*")}) == 3
 
 
 def test_shutdown_flushes_rows_that_came_after_the_last_batch(rig):

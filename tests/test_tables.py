@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, records, write_table
 from tickloom.operators.timespan import time_span
+from tickloom.schemas import TOPIC_RECORDS
+from tickloom.session import concurrently
 from tickloom.sources import files
-from tickloom.sources.tables import AppendTable, Table
-from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
+from tickloom.sources.daily import DailyTable
+from tickloom.sources.tables import Table
+from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 
 SCHEMA = "id bigint, time timestamp, note string"
 MONDAY, TUESDAY = at(0.000001, hours=23), at(hours=24)
@@ -38,13 +41,46 @@ def test_upsert_rewrites_only_the_days_it_touches(spark, tmp_path, file_format):
     assert os.listdir(tmp_path / "table" / "day=2025-03-03") == mondays_files
 
 
-def test_replacing_days_keeps_the_others_and_replacing_all_does_not(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "table"), SCHEMA, dated_by="time")
-    table.replace(frame(spark, [(1, MONDAY, "a"), (2, TUESDAY, "b")], SCHEMA))
+def filled_table(spark, path, *batches: list[tuple]) -> DailyTable:
+    table = DailyTable(spark, str(path / "table"), SCHEMA, dated_by="time")
+    for batch_id, batch in enumerate(batches):
+        rows = frame(spark, batch, SCHEMA)
+        table.append(rows, batch_id, time_span(rows, "time"))
+    return table
+
+
+def test_replacing_days_keeps_the_others_unless_they_are_to_be_emptied(spark, tmp_path):
+    table = filled_table(spark, tmp_path, [(1, MONDAY, "a"), (2, TUESDAY, "b")])
     table.replace_days(frame(spark, [(3, TUESDAY, "c")], SCHEMA))
     assert notes(table) == [(1, "a"), (3, "c")]
-    table.replace(frame(spark, [(4, TUESDAY, "d")], SCHEMA))
-    assert notes(table) == [(4, "d")]
+    table.replace_days(frame(spark, [(4, at(hours=48), "d")], SCHEMA), all_before=TUESDAY.date())
+    assert notes(table) == [(3, "c"), (4, "d")]
+    assert spark.read.parquet(table.path).count() == 2
+
+
+def test_a_compaction_that_fails_after_clearing_a_day_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    table = filled_table(spark, tmp_path, [(1, MONDAY, "a")], [(2, MONDAY, "b"), (3, TUESDAY, "c")])
+
+    def clear_and_fail(day):
+        frame(spark, [], SCHEMA).write.parquet(f"{table.path}/{day}", mode="overwrite")
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "_rebuild", clear_and_fail)
+        table.compact()
+    late = frame(spark, [(1, MONDAY, "again"), (4, MONDAY, "d")], SCHEMA)
+    table.append_new(late, F.col("id"), (MONDAY, MONDAY), 2)
+    table.compact()
+    assert notes(table) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_row_far_in_the_future_does_not_make_later_lookups_read_more(spark, tmp_path):
+    batches = [[(number, at(10 * number), "")] for number in range(5)]
+    batches[1].append((9, at(hours=24 * 9000), "far ahead"))
+    found = filled_table(spark, tmp_path, *batches).during((at(35), at(45)))
+    assert [row["id"] for row in records(found)] == [4]
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"batch=1", "batch=4"}
 
 
 def test_a_merge_that_fails_after_clearing_the_table_loses_nothing(spark, tmp_path, monkeypatch):
@@ -64,7 +100,7 @@ def test_a_merge_that_fails_after_clearing_the_table_loses_nothing(spark, tmp_pa
 
 
 def test_a_batch_skips_copies_of_earlier_batches_but_not_of_its_own_replay(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, dated_by="time")
+    table = DailyTable(spark, str(tmp_path / "table"), SCHEMA, dated_by="time")
     batches = {0: [(1, MONDAY, "a")], 1: [], 2: [(0, at(), "late")], 3: [(1, MONDAY, "again"), (2, TUESDAY, "b")]}
     for batch_id in (0, 1, 2, 3, 3):
         rows = frame(spark, batches[batch_id], SCHEMA)
@@ -79,10 +115,10 @@ def test_upsert_keeps_the_rows_of_a_table_that_something_else_wrote(spark, tmp_p
 
 
 def test_pending_rows_are_replaced(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, dated_by="time")
-    table.replace_pending(frame(spark, [(1, MONDAY, "a")], SCHEMA))
+    table = DailyTable(spark, str(tmp_path / "table"), SCHEMA, dated_by="time")
+    table.replace_undated(frame(spark, [(1, MONDAY, "a")], SCHEMA))
     assert notes(table) == [(1, "a")]
-    table.replace_pending(frame(spark, [], SCHEMA))
+    table.replace_undated(frame(spark, [], SCHEMA))
     assert notes(table) == []
 
 
@@ -92,6 +128,14 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert first.startswith(files.shared_folder(spark))
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    outside = files.scratch_folder(spark, "test")
+    with files.scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: files.scratch_folder(spark, "test"))
+        assert files.exists(spark, inside)
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
 def test_topics_are_opened_by_location(spark):
     assert open_topic(spark, "kafka://a:9092,b:9092/ticks") == KafkaTopic(spark, "a:9092,b:9092", "ticks")
     assert open_topic(spark, "hdfs:///topics/ticks") == FolderTopic(spark, "hdfs:///topics/ticks")
@@ -100,7 +144,14 @@ def test_topics_are_opened_by_location(spark):
 def test_kafka_messages_get_ids_in_the_order_of_their_partition(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     messages = [(b"A", b"{}", 0, 7, MONDAY), (None, "ö".encode(), 0, 8, MONDAY), (b"B", None, 1, 7, MONDAY)]
-    first, second, third = records(from_kafka(frame(spark, messages, schema)))
+    no_headers = F.lit(None).cast("array<struct<key string, value binary>>")
+    first, second, third = records(from_kafka(frame(spark, messages, schema).withColumn("headers", no_headers)))
     assert first == {"record_id": 7, "ingest_ts": MONDAY, "msg_key": "A", "payload": "{}"}
     assert (second["record_id"], second["payload"]) == (8, "ö")
     assert third["record_id"] not in (7, 8)
+
+
+def test_a_record_sent_to_kafka_twice_is_read_back_as_the_same_record(spark):
+    sent = frame(spark, [(5, MONDAY, "A", "{}")], TOPIC_RECORDS)
+    added_by_the_broker = {"partition": F.lit(1), "offset": F.explode(F.lit([7, 8])), "timestamp": F.lit(TUESDAY)}
+    assert records(from_kafka(to_kafka(sent).withColumns(added_by_the_broker))) == 2 * records(sent)

@@ -18,15 +18,19 @@ from tickloom.operators.sliding import Spans, with_sliding_stats
 from tickloom.session import materialize
 
 
-def with_clock(ticks: DataFrame) -> DataFrame:
-    """Add `clock`, the symbol's greatest event time once the tick has arrived."""
-    return Ordered(ticks, ["symbol"], ARRIVAL_ORDER).with_running_max(clock=F.col("event_ts"))
+def with_clock(ticks: DataFrame, time: str = "event_ts") -> DataFrame:
+    """Add `clock`, the symbol's greatest `time` once the tick has arrived."""
+    return Ordered(ticks, ["symbol"], ARRIVAL_ORDER).with_running_max(clock=F.col(time))
 
 
-def arrival_stats(clocked: DataFrame, spans: Spans = Spans()) -> DataFrame:
-    """Add the unrounded statistics of the live windows, just after each tick has joined them."""
+def arrival_stats(clocked: DataFrame, spans: Spans = Spans(), held: DataFrame | None = None) -> DataFrame:
+    """Add the unrounded statistics of the live windows, just after each tick has joined them.
+
+    `held` is what the windows hold from before, as rows of moments with their clock and arrival.
+    """
     rows = clocked.withColumns(moments.of_each_tick())
-    return with_sliding_stats(rows, ["clock", *ARRIVAL_ORDER], spans, later_ties=False)
+    rows = rows if held is None else rows.unionByName(held, allowMissingColumns=True)
+    return with_sliding_stats(rows, ["clock", *ARRIVAL_ORDER], spans, later_ties=False).where(F.isnotnull("price"))
 
 
 def live_backfill_differences(ticks: DataFrame, spans: Spans = Spans()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import EMIT_INTERVAL
 from tickloom.features.definitions import as_feature_rows, feature_columns
 from tickloom.functions.numbers import ratio_or_zero
-from tickloom.functions.times import is_within
+from tickloom.functions.times import SECOND, is_within, slot_start
 from tickloom.operators import moments
 from tickloom.operators.picks import last_per_key
 from tickloom.operators.sliding import Spans, with_sliding_stats
@@ -49,11 +49,11 @@ def throttled_features(ticks: DataFrame, spans: Spans = Spans(), interval: timed
 
 
 def sum_up_seconds(ticks: DataFrame, time: str = "event_ts") -> DataFrame:
-    """The moments and last price of each symbol's ticks per second of `time`. Works on a stream too."""
-    seconds = ticks.groupBy("symbol", F.window(time, "1 second")).agg(
-        F.max_by("price", F.struct(time, "tick_id")).alias("price"), *moments.of_ticks()
+    """The moments of each symbol's ticks per second of `time`, with the `last` one's place and price."""
+    place = F.struct(time, "tick_id")
+    return ticks.groupBy("symbol", slot_start(time, SECOND).alias("second_start")).agg(
+        F.max(place).alias("last"), F.max_by("price", place).alias("price"), *moments.of_ticks()
     )
-    return seconds.select("symbol", F.col("window.start").alias("second_start"), "price", *moments.MOMENTS)
 
 
 def second_features(seconds: DataFrame, spans: Spans = Spans()) -> DataFrame:

@@ -9,9 +9,10 @@ from tickloom.features.repair import repaired_features
 from tickloom.features.windows import TICK_COLUMNS, throttled_features, tick_features
 from tickloom.ingest.ticks import drop_retries, is_late
 from tickloom.model.labels import labelled_rows
-from tickloom.schemas import FEATURE_FIELDS, FEATURE_HISTORY, TICK_FEATURES
+from tickloom.schemas import FEATURE_FIELDS, TICK_FEATURES
 from tickloom.session import checkpoint, materialize
 from tickloom.sources import files
+from tickloom.sources.daily import DailyTable
 from tickloom.sources.tables import Table
 from tickloom.store import offline, online
 from tickloom.store.view import TICK_VIEW
@@ -23,10 +24,16 @@ TRAINING_SET = (
 )
 
 
-def backfill_features(ticks: DataFrame, output: str) -> Table:
-    """Rebuild the offline `features` of the days that the archive covers, without retried trades."""
-    table = Table(ticks.sparkSession, files.child(output, "features"), FEATURE_HISTORY, dated_by="computed_at")
-    table.replace_days(throttled_features(drop_retries(ticks.select(*TICK_COLUMNS, "event_id", "ingest_ts"))))
+def backfilled_rows(ticks: DataFrame) -> DataFrame:
+    """The offline store's rows for archived ticks: throttled features by event time, without retried trades."""
+    rows = throttled_features(drop_retries(ticks.select(*TICK_COLUMNS, "event_id", "ingest_ts")))
+    return offline.with_origin(rows, offline.BACKFILL)
+
+
+def backfill_features(ticks: DataFrame, output: str) -> DailyTable:
+    """Rebuild the offline `features` of the days that the archive covers. `output` may be a stopped live job's."""
+    table = offline.offline_table(ticks.sparkSession, files.child(output, "features"))
+    table.replace_days(backfilled_rows(ticks))
     return table
 
 

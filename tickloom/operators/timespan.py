@@ -24,5 +24,6 @@ def newest(rows: DataFrame, time: str, default: datetime = EPOCH) -> datetime:
 def between(rows: DataFrame, time: str, first: datetime, last: datetime) -> DataFrame:
     """Rows from `first` through `last`. The filter reaches the scan and prunes day partitions."""
     if DAY_COLUMN in rows.columns:
-        rows = rows.where(F.col(DAY_COLUMN).between(first.astimezone(UTC).date(), last.astimezone(UTC).date()))
+        in_days = F.col(DAY_COLUMN).between(first.astimezone(UTC).date(), last.astimezone(UTC).date())
+        rows = rows.where(in_days | F.isnull(DAY_COLUMN))
     return rows.where(F.col(time).between(first, last))

@@ -1,16 +1,19 @@
 """Queries that compute features from ticks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.defaults import EMIT_INTERVAL
 from tickloom.features import live, windows
 from tickloom.ingest import trades
 from tickloom.jobs import features as jobs
+from tickloom.jobs.offline import OfflineStoreJob
 from tickloom.model.scoring import score_by_rule
+from tickloom.operators.ordered import Ordered
 from tickloom.operators.throttle import throttle
 from tickloom.schemas import FEATURES
 from tickloom.session import materialize
-from tickloom.sources.files import scratch_folder
+from tickloom.sources.files import child, scratch_folder
 from tickloom.sources.inputs import read_table, table_path
 from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures, SecondFeatures
 
@@ -65,7 +68,16 @@ def trades_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offline feature rows that the live job writes when it consumes the tick topic."""
     job = LiveFeatures(spark, table_path(data_dir, "tick_events"), scratch_folder(spark, "live-features"))
-    return job.drain().offline.read().withColumnRenamed("row_id", "record_id")
+    return job.drain().offline.read().drop("origin").withColumnRenamed("row_id", "record_id")
+
+
+def offline_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One store of live rows and backfilled closed days, read back with the next average price that labels each row."""
+    folder = scratch_folder(spark, "offline-store")
+    job = OfflineStoreJob(spark, table_path(data_dir, "tick_events"), child(folder, "archive"), child(folder, "store"))
+    job.run_once()
+    stored = job.store.read().select("symbol", "computed_at", "origin", *FEATURES)
+    return Ordered(stored, ["symbol"], ["computed_at"]).with_next(next_avg_price=F.col("avg_price_5m"))
 
 
 def stream_event_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +93,6 @@ def stream_hopping_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_second_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed features once per symbol and finished second of arrival, for very high tick rates."""
+    """Streamed features once per symbol and second of arrival, for very high tick rates."""
     job = SecondFeatures(spark, table_path(data_dir, "raw_ticks"), scratch_folder(spark, "seconds"))
     return job.drain().features.read()

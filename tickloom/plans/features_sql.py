@@ -54,6 +54,12 @@ def _emitting(ticks: str, time: str, tiebreak: str) -> str:
     )"""
 
 
+def _backfilled(ticks: str) -> str:
+    return f"""
+        WITH kept AS (SELECT * FROM {ticks} {FIRST_ARRIVALS})
+        {_by_event_time("t.symbol, t.event_ts AS computed_at", _emitting("kept", "event_ts", "tick_id"), "kept")}"""
+
+
 def _front(seconds: int) -> str:
     """The turn of the tick at the front of a live window: the furthest that any arrival has pushed it."""
     stays = f"epoch_us(w.event_ts) >= epoch_us(t.event_ts) - {seconds * 10**6}"
@@ -76,9 +82,7 @@ TICK_FEATURES = _by_event_time("t.tick_id, t.symbol, t.event_ts", "raw_ticks", "
 
 SECOND_FEATURES = _by_second("event_ts")
 
-FINISHED_SECOND_FEATURES = f"""
-    SELECT * FROM ({_by_second("ingest_ts")})
-    WHERE second_start < (SELECT date_trunc('second', max(ingest_ts)) FROM raw_ticks)"""
+ARRIVAL_SECOND_FEATURES = _by_second("ingest_ts")
 
 EMITTING_TICKS = f"""
     WITH arrivals AS (
@@ -90,9 +94,7 @@ EMITTING_TICKS = f"""
         coalesce(lead(turn) OVER (PARTITION BY symbol ORDER BY turn), ticks + 1) - turn - 1 AS suppressed
     FROM {_emitting("arrivals", "ingest_ts", "tick_id")}"""
 
-BACKFILLED_FEATURES = f"""
-    WITH kept AS (SELECT * FROM raw_ticks {FIRST_ARRIVALS})
-    {_by_event_time("t.symbol, t.event_ts AS computed_at", _emitting("kept", "event_ts", "tick_id"), "kept")}"""
+BACKFILLED_FEATURES = _backfilled("raw_ticks")
 
 REPAIRED_FEATURES = f"""
     WITH marked AS (SELECT *, {IS_LATE} AS late FROM raw_ticks), recomputed AS (
@@ -136,6 +138,18 @@ LIVE_FEATURES = f"""
     FROM {_emitting("queued", "ingest_ts", "record_id")} t
     JOIN arrivals w ON w.symbol = t.symbol AND w.turn BETWEEN t.front_600 AND t.turn GROUP BY ALL"""
 
+_TODAY = "(SELECT date_trunc('day', max(ingest_ts)) FROM tick_events)"
+
+STORED_FEATURES = f"""
+    SELECT symbol, computed_at, origin, {FEATURES},
+        lead(avg_price_5m) OVER (PARTITION BY symbol ORDER BY computed_at) AS next_avg_price
+    FROM (
+        SELECT *, 'live' AS origin FROM ({LIVE_FEATURES}) WHERE computed_at >= {_TODAY}
+        UNION ALL BY NAME
+        SELECT *, 'backfill' AS origin FROM ({_backfilled(f"(SELECT *, record_id AS tick_id FROM ({ARCHIVED_TICKS}))")})
+        WHERE computed_at < {_TODAY}
+    )"""
+
 ON_TIME_TICK_FEATURES = f"""
     WITH kept AS (SELECT * FROM raw_ticks WHERE NOT {IS_LATE} {FIRST_ARRIVALS})
     {_by_event_time("t.tick_id, t.symbol, t.event_ts", "kept", "kept")}"""

@@ -6,10 +6,11 @@ from tickloom.jobs.registry import apply_stage_requests, gate_newest_versions
 from tickloom.jobs.scoring import score_with_production_model, score_with_rule
 from tickloom.model import evaluation, scoring, versions
 from tickloom.model.registry import Registry
-from tickloom.sources.files import scratch_folder
+from tickloom.sources.files import child, scratch_folder
 from tickloom.sources.inputs import read_table, read_tables, table_path
 from tickloom.store import requests
-from tickloom.streaming.serving import PredictionServing, RefreshingScorer
+from tickloom.store.online import OnlineStore
+from tickloom.streaming.serving import OnlineServing, PredictionServing, RefreshingScorer
 
 
 def model_version_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,17 @@ def prediction_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
         features=table_path(data_dir, "feature_history"),
         versions=table_path(data_dir, "model_versions"),
     )
-    return job.drain().responses.read().drop("requested_at", "features")
+    return job.drain().responses.read().drop("requested_at", "found", "features")
+
+
+def online_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump into an online store, answer the predict calls from that alone, and return each call's outcome."""
+    output = scratch_folder(spark, "online-serving")
+    store = child(output, "online")
+    OnlineStore(spark, store).seed(read_table(spark, data_dir, "online_store"))
+    tables = "api_requests", "listed_symbols", "model_versions"
+    calls, listed, registry = (table_path(data_dir, name) for name in tables)
+    return OnlineServing(spark, calls, output, listed, store, registry).drain().outcomes()
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from tickloom.plans.shared_sql import (
     ACCEPTED_CALLS,
     LABELLED,
+    LIVE_ENTRIES,
     WITH_LABELS,
     each,
     features_at,
@@ -128,18 +129,30 @@ RULE_SCORES = """
         'fallback-v0' AS model_ver
     FROM (SELECT *, coalesce(momentum_1m, 0) AS m FROM feature_history)"""
 
+_ANSWERS = f"""
+    SELECT request_id, symbol, if(p >= 0.5, 'UP', 'DOWN') AS prediction, greatest(p, 1 - p) AS confidence,
+        p AS probability, model_ver
+    FROM (
+        SELECT request_id, symbol, if(probability IS NULL, 'fallback-v0', 'v' || version) AS model_ver,
+            coalesce(probability, least(greatest(0.5 + 50 * coalesce(momentum_1m, 0), 0.05), 0.95)) AS p
+        FROM inputs LEFT JOIN ({model_scores("inputs")}) USING (id, version)
+    )"""
+
 SERVED_PREDICTIONS = f"""
     WITH inputs AS (
         SELECT *, request_id AS id, {_CHAMPION} AS version
         FROM ({features_at(ACCEPTED_CALLS, 120)}) WHERE endpoint = 'predict'
-    ), answers AS (
-        SELECT request_id, symbol, if(probability IS NULL, 'fallback-v0', 'v' || version) AS model_ver,
-            coalesce(probability, least(greatest(0.5 + 50 * coalesce(momentum_1m, 0), 0.05), 0.95)) AS p
-        FROM inputs LEFT JOIN ({model_scores("inputs")}) USING (id, version)
     )
-    SELECT request_id, symbol, if(p >= 0.5, 'UP', 'DOWN') AS prediction, greatest(p, 1 - p) AS confidence,
-        p AS probability, model_ver
-    FROM answers"""
+    {_ANSWERS}"""
+
+ONLINE_PREDICTIONS = f"""
+    WITH inputs AS (
+        SELECT *, request_id AS id, {_CHAMPION} AS version, age_seconds IS NOT NULL AS found
+        FROM ({ACCEPTED_CALLS}) LEFT JOIN ({LIVE_ENTRIES}) USING (symbol) WHERE endpoint = 'predict'
+    )
+    SELECT request_id, if(found IS NULL, 422, 200) AS status, a.symbol, found, a.* EXCLUDE (request_id, symbol)
+    FROM api_requests r LEFT JOIN inputs USING (request_id) LEFT JOIN ({_ANSWERS}) a USING (request_id)
+    WHERE r.endpoint = 'predict'"""
 
 REFRESHED_SCORES = f"""
     WITH RECURSIVE {_REPLAYED_STAGES}, checks AS (

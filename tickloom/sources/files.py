@@ -1,13 +1,19 @@
 """Paths on whichever file system the cluster uses."""
 
+import json
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The property, local to a thread and those it starts, that names the folder of the current `scratch_scope`.
+_SCOPE = "tickloom.scratchScope"
+
 
 def child(folder: str, *names: str) -> str:
     """The path of an entry inside `folder`."""
@@ -71,7 +77,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> bool:
-    """Give a finished file its final name in one step. False if that name is taken."""
+    """Give a finished file or folder its final name in one step. False if that name is taken."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location.getParent())
     return not file_system.exists(location) and file_system.rename(_locate(spark, draft)[1], location)
@@ -87,6 +93,37 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Replace a small JSON file. It is written twice, so that one copy is whole wherever the writer dies."""
+    for copy in (f"{path}.next", path):
+        write_text(spark, copy, json.dumps(note))
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What `write_note` has written; None if it never has."""
+    if not exists(spark, path):
+        return None
+    try:
+        return json.loads(read_text(spark, path))
+    except json.JSONDecodeError:
+        return json.loads(read_text(spark, f"{path}.next"))
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, by its file system's clock."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def date_by_name(spark: SparkSession, pattern: str) -> None:
+    """Make the times of the matching files ascend with their names. Streams take files in the order of time."""
+    file_system, location = _locate(spark, pattern)
+    matches = sorted(file_system.globStatus(location), key=lambda match: match.getPath().getName())
+    latest = max((match.getModificationTime() for match in matches), default=0)
+    for number, match in enumerate(matches):
+        file_system.setTimes(match.getPath(), latest + number, -1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
@@ -104,9 +141,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named folder in the shared one. It lasts until the application ends."""
-    path = new_child(shared_folder(spark), f"tickloom-{purpose}")
+    """Make a uniquely named folder in the shared one. It lasts until its `scratch_scope` or the application ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = new_child(scope or shared_folder(spark), f"tickloom-{purpose}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not scope:
+        file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch folders of a `with` block in a new one, which is removed when the block ends."""
+    context, path = spark.sparkContext, new_child(shared_folder(spark), "tickloom-scope")
+    outer = context.getLocalProperty(_SCOPE)
+    file_system, location = _locate(spark, path)
+    context.setLocalProperty(_SCOPE, path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        file_system.delete(location, True)

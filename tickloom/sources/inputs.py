@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from tickloom.schemas import require_columns
 from tickloom.sources import files
 
+# The partitions of a table that are rewritten, not appended; see `daily`.
+PENDING = "pending"
+REBUILT = "rebuilt"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: in `<name>.parquet`, a file or a folder of files."""
@@ -29,8 +33,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Follow a Parquet file or folder as a stream, oldest files first, `max_files` at a time."""
+def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | None, started_millis: int) -> DataFrame:
+    """Follow a Parquet file or folder as a stream, oldest files first, `max_files` at a time.
+
+    Pending rows are left out, and so are days rebuilt since the stream first started, as it has had their rows.
+    """
     _check_present_files(spark, path, schema)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files is not None:
@@ -39,7 +46,9 @@ def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | No
         # A stream takes folders and patterns only, so name the file by a pattern.
         folder, name = posixpath.split(path)
         path = files.child(folder, f"{{{name}}}")
-    return reader.parquet(path)
+    partition = F.regexp_extract("_metadata.file_path", "/batch=([a-z]+)/[^/]*$", 1)
+    is_rewrite = (partition == REBUILT) & (F.unix_millis("_metadata.file_modification_time") > started_millis)
+    return reader.parquet(path).where((partition != PENDING) & ~is_rewrite)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

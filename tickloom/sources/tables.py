@@ -5,29 +5,19 @@ Each table has one writer at a time. Any Spark job can read the folders directly
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import cached_property
-from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.errors import InputError
 from tickloom.functions.times import utc_date
-from tickloom.operators.timespan import DAY_COLUMN, between
+from tickloom.operators.timespan import DAY_COLUMN
 from tickloom.sources import files
 
-PENDING_BATCH = -1
-
 # The states of a table's last merge.
 _STAGED = "staged"
 _PUBLISHED = "published"
-# Notes inside a partition. Spark skips names that start with an underscore when it reads a table.
-_WRITER = "_WRITER"
-_REACHED = "_REACHED"
-# The property in which Spark names the running stream. The id lasts as long as the checkpoint.
-_STREAM_ID = "sql.streaming.queryId"
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -42,7 +32,7 @@ _FORMAT_OPTIONS = {
 
 
 @dataclass
-class _Folder:
+class Folder:
     """A folder of rows with a declared schema, partitioned by the UTC day of `dated_by` if given."""
 
     spark: SparkSession
@@ -67,7 +57,7 @@ class _Folder:
     def _scan(self, root: str, partitions: list[str] | None = None) -> DataFrame:
         """The rows under `root`, or only those in some of its `partitions`, with their day if they have one."""
         schema = f"{self.schema}, {DAY_COLUMN} date" if self.dated_by else self.schema
-        if not files.exists(self.spark, root):
+        if partitions == [] or not files.exists(self.spark, root):
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema).options(**_FORMAT_OPTIONS[self.file_format])
         return reader.option("basePath", root).load(partitions) if partitions else reader.load(root)
@@ -76,14 +66,30 @@ class _Folder:
         rows = rows.to(self._fields)
         return rows.withColumn(DAY_COLUMN, utc_date(self.dated_by)) if self.dated_by else rows
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together, in pieces of file size, to avoid a file per task and day."""
+        shaped = self._shaped(rows)
+        return shaped.hint("rebalance", DAY_COLUMN) if self.dated_by else shaped
+
     def _writer(self, shaped: DataFrame) -> DataFrameWriter:
-        writer = shaped.write.mode("overwrite").format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer = writer.option("partitionOverwriteMode", "static")
+        writer = self._plain_writer(shaped)
         return writer.partitionBy(DAY_COLUMN) if self.dated_by else writer
 
+    def _plain_writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.mode("overwrite").format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
+        return writer.option("partitionOverwriteMode", "static")
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}.staged"
+
+    @property
+    def _state(self) -> str:
+        return f"{self.path}.state"
 
-class Table(_Folder):
-    """A table that is replaced as a whole, replaced by day, or merged into."""
+
+class Table(Folder):
+    """A table that is replaced as a whole or merged into."""
 
     def read(self) -> DataFrame:
         """All rows. While a merge of the whole table is being published, they come from its staged copy."""
@@ -102,11 +108,6 @@ class Table(_Folder):
         self.recover()
         self._writer(self._clustered(rows)).save(self.path)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that `rows` fall on, and leave the other days alone."""
-        self.recover()
-        self._write_days(self._clustered(rows))
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert `rows`, replacing the stored rows that have the same `keys`."""
         rows = rows.select(*self.columns)
@@ -136,74 +137,8 @@ class Table(_Folder):
             self._write_days(self._scan(self._staging))
             files.write_text(self.spark, self._state, _PUBLISHED)
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}.staged"
-
-    @property
-    def _state(self) -> str:
-        return f"{self.path}.state"
-
     def _is_staged(self) -> bool:
         return files.exists(self.spark, self._state) and files.read_text(self.spark, self._state) == _STAGED
 
     def _write_days(self, shaped: DataFrame) -> None:
         self._writer(shaped).option("partitionOverwriteMode", "dynamic").save(self.path)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together, in pieces of file size, to avoid a file per task and day."""
-        shaped = self._shaped(rows)
-        return shaped.hint("rebalance", DAY_COLUMN) if self.dated_by else shaped
-
-
-class AppendTable(_Folder):
-    """A table that one stream appends to, in a partition per micro-batch."""
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write a micro-batch's rows and return them as read back from the table.
-
-        A replay leaves a complete partition as it is, so a stream that follows this table meets each file once.
-        """
-        path = self._partition(batch_id)
-        note, writer = files.child(path, _WRITER), self.spark.sparkContext.getLocalProperty(_STREAM_ID) or ""
-        written_by = files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
-        if not written_by:
-            self.replace_batch(rows, batch_id)
-            files.write_text(self.spark, note, writer)
-        elif written_by != writer:
-            raise InputError(f"{self.path} was written by another stream, or by one whose checkpoint is gone")
-        return self._scan(path).select(*self.columns)
-
-    def replace_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Make `rows` the whole content of one partition."""
-        self._writer(self._shaped(rows)).save(self._partition(batch_id))
-
-    def replace_pending(self, rows: DataFrame) -> None:
-        """Show rows that later input may still change, in place of those shown so far."""
-        self.replace_batch(rows, PENDING_BATCH)
-
-    def append_new(
-        self, rows: DataFrame, identity: Column, span: tuple[datetime, datetime], batch_id: int
-    ) -> DataFrame:
-        """Like `append`, less the rows with an `identity` that an earlier micro-batch has written.
-
-        Copies must agree on the table's `dated_by` column, and `span` must cover it for all `rows`.
-        Each batch notes how far in time the table has reached, so only the last few, which overlap the
-        span, are looked into. No state grows, and no copy comes too late to be noticed.
-        """
-        first, last = span
-        overlapping = list(takewhile(lambda earlier: self._reached(earlier) >= first, reversed(range(batch_id))))
-        if overlapping and not rows.isEmpty():
-            earlier_rows = self._scan(self.path, [self._partition(earlier) for earlier in overlapping])
-            nearby = between(earlier_rows, self.dated_by, first, last)
-            rows = rows.join(nearby.select(identity.alias("_known")), identity == F.col("_known"), "anti")
-        written = self.append(rows, batch_id)
-        reached = max(last, self._reached(batch_id - 1)) if batch_id else last
-        files.write_text(self.spark, files.child(self._partition(batch_id), _REACHED), reached.isoformat())
-        return written
-
-    def _partition(self, batch_id: int) -> str:
-        return files.child(self.path, f"batch={batch_id}")
-
-    def _reached(self, batch_id: int) -> datetime:
-        return datetime.fromisoformat(files.read_text(self.spark, files.child(self._partition(batch_id), _REACHED)))

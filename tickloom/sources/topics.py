@@ -7,12 +7,12 @@ is `payload`, and `record_id` and `ingest_ts` give the record's position and arr
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import TOPIC_RECORDS
+from tickloom.sources.daily import DailyTable
 from tickloom.sources.inputs import read_stream
-from tickloom.sources.tables import AppendTable
 
 # Kafka producer settings: wait for all replicas, retry, and send small compressed batches.
 PRODUCER_OPTIONS = {
@@ -22,38 +22,39 @@ PRODUCER_OPTIONS = {
     "kafka.batch.size": "16384",
     "kafka.compression.type": "gzip",
 }
-# The batch number under which a batch job publishes, apart from those of any stream.
-_BATCH_JOB = -2
 _OFFSET_BITS = 48
 
 
 @dataclass
 class FolderTopic:
-    """A topic kept as Parquet files."""
+    """A topic kept as Parquet files, which hold each published batch in arrival order."""
 
     spark: SparkSession
     path: str
 
     def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
         """Write a stream's micro-batch once or, without a `batch_id`, replace what a batch job last wrote."""
-        table = AppendTable(self.spark, self.path, TOPIC_RECORDS)
         if batch_id is None:
-            table.replace_batch(records, _BATCH_JOB)
+            self._table.replace_undated(records, "replay")
         else:
-            table.append(records, batch_id)
+            self._table.append(records, batch_id)
 
     def read(self) -> DataFrame:
         """All records published so far."""
-        return AppendTable(self.spark, self.path, TOPIC_RECORDS).read()
+        return self._table.read()
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """Follow the topic, `batch_size` files at a time."""
-        return read_stream(self.spark, self.path, TOPIC_RECORDS, batch_size)
+    def stream(self, batch_size: int | None, started_millis: int) -> DataFrame:
+        """Follow the topic from its first record, `batch_size` files at a time."""
+        return read_stream(self.spark, self.path, TOPIC_RECORDS, batch_size, started_millis)
+
+    @property
+    def _table(self) -> DailyTable:
+        return DailyTable(self.spark, self.path, TOPIC_RECORDS, "ingest_ts", ordered_by=["ingest_ts", "record_id"])
 
 
 @dataclass
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector, and delivery to it is at least once."""
+    """A Kafka topic. It needs Spark's Kafka connector. A record that is delivered twice keeps its id."""
 
     spark: SparkSession
     servers: str
@@ -61,24 +62,23 @@ class KafkaTopic:
 
     def publish(self, records: DataFrame, batch_id: int | None = None) -> None:
         """Send a batch of records."""
-        messages = records.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
-        messages.write.format("kafka").options(**self._connection, **PRODUCER_OPTIONS, topic=self.name).save()
+        to_kafka(records).write.format("kafka").options(**self._connection, **PRODUCER_OPTIONS, topic=self.name).save()
 
     def read(self) -> DataFrame:
         """All records that the topic retains."""
         return from_kafka(self.spark.read.format("kafka").options(**self._connection, subscribe=self.name).load())
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """Follow the topic from its end, `batch_size` records at a time."""
-        reader = self.spark.readStream.format("kafka")
-        reader = reader.options(**self._connection, subscribe=self.name, startingOffsets="latest")
+    def stream(self, batch_size: int | None, started_millis: int) -> DataFrame:
+        """Follow the topic from where it ended when the job first started, `batch_size` records at a time."""
+        start = {"startingTimestamp": started_millis, "startingOffsetsByTimestampStrategy": "latest"}
+        reader = self.spark.readStream.format("kafka").options(**self._connection, **start, subscribe=self.name)
         if batch_size is not None:
             reader = reader.option("maxOffsetsPerTrigger", batch_size)
         return from_kafka(reader.load())
 
     @property
     def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
+        return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true"}
 
 
 Topic = FolderTopic | KafkaTopic
@@ -92,11 +92,27 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
     return FolderTopic(spark, location)
 
 
+def to_kafka(records: DataFrame) -> DataFrame:
+    """Topic records as rows for the Kafka sink, with their id and arrival time in headers."""
+    origin = {"record_id": F.col("record_id"), "ingest_micros": F.unix_micros("ingest_ts")}
+    headers = [
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in origin.items()
+    ]
+    return records.select("msg_key", "payload", F.array(*headers)).toDF("key", "value", "headers")
+
+
 def from_kafka(messages: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as topic records; partition and offset together make the id."""
+    """Rows of the Kafka source as topic records. Without the headers, partition and offset make the id."""
+
+    def header(name: str) -> Column:
+        named = F.filter("headers", lambda each: each["key"] == name)
+        return F.get(named, 0)["value"].cast("string").try_cast("bigint")
+
+    position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     return messages.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("record_id"),
-        F.col("timestamp").alias("ingest_ts"),
+        F.coalesce(header("record_id"), position).alias("record_id"),
+        F.coalesce(F.timestamp_micros(header("ingest_micros")), "timestamp").alias("ingest_ts"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
     )

@@ -126,6 +126,12 @@ def hit_rates(requests: DataFrame, listed: DataFrame, history: DataFrame) -> Dat
     return counts.withColumn("hit_rate", F.try_divide(hits, answered))
 
 
+def age_text(seconds: Column) -> Column:
+    """An age as it is displayed, such as `1.25s`, with fewer places the greater it is."""
+    places = F.when(seconds < 5, 2).when(seconds < STALENESS_LIMIT.total_seconds(), 1).when(seconds.isNotNull(), 0)
+    return F.printf(F.concat(F.lit("%."), places.cast("string"), F.lit("fs")), seconds)
+
+
 def _is_under(seconds: Column, limit: timedelta) -> Column:
     return F.coalesce(seconds < limit.total_seconds(), F.lit(False))
 

@@ -1,15 +1,29 @@
 """The offline store: every feature row ever computed, and the forms in which it is handed on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.payloads import json_object
 from tickloom.functions.times import iso_text
 from tickloom.operators.picks import last_per_key
-from tickloom.schemas import FEATURES
+from tickloom.schemas import FEATURE_HISTORY, FEATURES
+from tickloom.sources.daily import DailyTable
 
 ROW_ORDER = ("computed_at", "row_id")
 
+# The values of `origin`: which kind of job has written a row.
+LIVE, PUSHED, BACKFILL = "live", "pushed", "backfill"
+
+
+def offline_table(spark: SparkSession, path: str) -> DailyTable:
+    """The table that live jobs and backfills both write: feature rows with their `origin`."""
+    return DailyTable(spark, path, f"{FEATURE_HISTORY}, origin string", "computed_at", ordered_by=ROW_ORDER)
+
+
+def with_origin(rows: DataFrame, origin: str) -> DataFrame:
+    """Feature rows as the offline table takes them."""
+    return rows.withColumn("origin", F.lit(origin))
+
 
 def latest_rows(history: DataFrame) -> DataFrame:
     """Each symbol's latest row, whole: its nulls are not filled from older rows."""

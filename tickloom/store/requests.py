@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 PREDICT = "predict"
 LOOKUP = "features"
-REJECTED_REQUESTS = "request_id bigint, requested_at timestamp, symbol string, reason string"
+REJECTED_REQUESTS = "request_id bigint, requested_at timestamp, symbol string, reason string, error string"
 
 
 def calls_to(requests: DataFrame, endpoint: str) -> DataFrame:
@@ -26,7 +26,9 @@ def accepted_requests(requests: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def rejected_requests(requests: DataFrame, listed: DataFrame) -> DataFrame:
-    """The other requests, with the symbol as it was typed and the reason."""
+    """The other requests, with the symbol as it was typed, the reason, and an error that names the valid symbols."""
     rejected = with_listed_symbol(requests, listed).where(F.isnull("listed_symbol"))
     reason = F.when(F.isnull("symbol"), "missing_symbol").otherwise("unlisted_symbol")
-    return rejected.select("request_id", "requested_at", "symbol", reason.alias("reason"))
+    valid = listed.agg(F.array_join(F.sort_array(F.collect_set("symbol")), ", ")).scalar()
+    error = F.concat(F.lit("symbol must be one of: "), valid)
+    return rejected.select("request_id", "requested_at", "symbol", reason.alias("reason"), error.alias("error"))

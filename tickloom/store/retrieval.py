@@ -11,7 +11,7 @@ from tickloom.defaults import ONLINE_TTL
 from tickloom.functions.numbers import or_zero
 from tickloom.operators.asof import join_as_of
 from tickloom.schemas import FEATURES
-from tickloom.store.online import live_entries
+from tickloom.store.online import OnlineStore, live_entries
 from tickloom.store.requests import with_listed_symbol
 from tickloom.store.view import TICK_VIEW
 
@@ -61,3 +61,11 @@ def look_up(requests: DataFrame, listed: DataFrame, entries: DataFrame, now: dat
         "age_seconds",
         *[F.when(valid, or_zero(name)).alias(name) for name in FEATURES],
     )
+
+
+def look_up_symbol(store: OnlineStore, symbol: str, now: datetime | None = None) -> dict:
+    """One symbol's features by name, with `found` and `age_seconds`; zeros if it has no live entry."""
+    entry = store.live(now).where(F.col("symbol") == symbol.upper()).first()
+    held = entry.asDict() if entry else {}
+    features = {name: held.get(name) or 0.0 for name in FEATURES}
+    return {"symbol": symbol.upper(), "found": bool(held), "age_seconds": held.get("age_seconds"), **features}

@@ -1,39 +1,43 @@
-"""Streams that compute features from ticks. Their input must come in arrival order, batch by batch."""
+"""Streams that compute features from ticks. Their input should come in arrival order, batch by batch.
 
-from datetime import timedelta
+A tick that comes in a later batch than its turn, and would change rows that are final, cannot be used.
+It is stored in the job's `out_of_order` table and counted, so that a backfill can make up for it.
+"""
+
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import ALLOWED_DELAY, EMIT_INTERVAL
-from tickloom.features import hopping
+from tickloom.features import hopping, slices
 from tickloom.features.definitions import as_feature_rows
-from tickloom.features.live import arrival_stats, with_clock
+from tickloom.features.live import arrival_stats
 from tickloom.features.windows import second_features, sum_up_seconds, tick_features
-from tickloom.functions.times import is_within, shifted
+from tickloom.functions.times import shifted
 from tickloom.ingest.ticks import ARRIVAL_ORDER, drop_retries, is_late
 from tickloom.operators import moments
 from tickloom.operators.picks import last_per_key
 from tickloom.operators.sliding import Spans
 from tickloom.operators.throttle import throttle
-from tickloom.operators.timespan import newest
-from tickloom.schemas import FEATURE_FIELDS, FEATURE_HISTORY, RAW_TICKS, TICK_FEATURES
-from tickloom.session import cached, concurrently
-from tickloom.sources.inputs import read_stream
-from tickloom.sources.tables import AppendTable
+from tickloom.operators.timespan import time_span
+from tickloom.schemas import FEATURE_FIELDS, RAW_TICKS, TICK_FEATURES
+from tickloom.session import cached, concurrently, materialize
+from tickloom.sources.daily import DailyTable, Span
+from tickloom.store.offline import LIVE, offline_table, with_origin
 from tickloom.store.online import OnlineStore
 from tickloom.streaming.ingest import TickArchive
-from tickloom.streaming.runtime import Carry, Clock, Counters, StreamJob
+from tickloom.streaming.runtime import Carry, Clock, StreamJob, TickGate
 
-_ARRIVALS = "symbol string, ingest_ts timestamp, tick_id bigint"
-_HELD_TICKS = f"{_ARRIVALS}, event_ts timestamp, price double, volume bigint"
+_END_OF_TIME = datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)
 
 
 class LiveFeatures(TickArchive):
     """Archives the tick topic and writes throttled features, as ticks arrive, to `offline` and `online`.
 
-    Windows are held in arrival order (see `features.live`), so a row never waits for late ticks.
-    A feature row takes its `row_id` and `computed_at` from the record that emitted it.
+    Windows are held in arrival order (see `features.live`), so a row never waits for late ticks, and only
+    the order within a symbol matters. A feature row takes its `row_id` and `computed_at` from the record
+    that emitted it. The offline table is at `store`, or else in `output`.
     """
 
     def __init__(
@@ -41,53 +45,62 @@ class LiveFeatures(TickArchive):
         spark: SparkSession,
         source: str,
         output: str,
+        store: str | None = None,
         spans: Spans = Spans(),
         emit_interval: timedelta = EMIT_INTERVAL,
     ) -> None:
         super().__init__(spark, source, output)
         self.spans = spans
         self.emit_interval = emit_interval
-        self.offline = AppendTable(spark, self.path("features"), FEATURE_HISTORY, dated_by="computed_at")
+        self.offline = offline_table(spark, store or self.path("features"))
         self.online = OnlineStore(spark, self.path("online"))
-        self._windows = Carry(spark, self.path("state/windows"), _HELD_TICKS)
-        self._last_emitters = Carry(spark, self.path("state/last_emitters"), _ARRIVALS)
+        self.gate = TickGate(self)
+        self._slices = Carry(spark, self.path("state/slices"), slices.SLICES)
+        emitters = "symbol string, ingest_ts timestamp, tick_id bigint"
+        self._last_emitters = Carry(spark, self.path("state/last_emitters"), emitters)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.archive(batch, batch_id)
-        with cached(self._clocked(arrived, batch_id)) as clocked, cached(self._passing(arrived, batch_id)) as passing:
-            concurrently(
-                self.spark,
-                lambda: self._emit(clocked, passing, batch_id),
-                lambda: self._windows.save(self._still_held(clocked), batch_id),
-                lambda: self._last_emitters.save(last_per_key(passing, ["symbol"], ARRIVAL_ORDER), batch_id),
-            )
-
-    def _clocked(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The ticks that the windows held, followed by the new ones, each with its symbol's clock."""
-        held = self._windows.before(batch_id)
-        new = arrived.select(*held.columns).withColumn("is_new", F.lit(True))
-        return with_clock(held.withColumn("is_new", F.lit(False)).unionByName(new))
-
-    def _passing(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        arrived, span = self.archive(batch, batch_id)
+        held = self._slices.before(batch_id)
+        clocked = self.gate.admit(materialize(slices.continued(arrived, held)), batch_id, F.isnull("clock"))
+        passing, in_windows, _ = concurrently(
+            self.spark,
+            lambda: self._passing(clocked, batch_id),
+            lambda: self._in_windows(held, clocked),
+            lambda: self._slices.save(slices.extended(held, clocked, self.spans), batch_id),
+        )
+        concurrently(
+            self.spark,
+            lambda: self._emit(clocked, in_windows, passing, span, batch_id),
+            lambda: self._last_emitters.save(last_per_key(passing, ["symbol"], ARRIVAL_ORDER), batch_id),
+        )
+
+    def _passing(self, ticks: DataFrame, batch_id: int) -> DataFrame:
         """The ticks that pass the throttle. A symbol's last emitter passes again, and so starts the wait."""
         last_emitters = self._last_emitters.before(batch_id)
-        candidates = last_emitters.unionByName(arrived.select(*last_emitters.columns))
-        return throttle(candidates, "ingest_ts", "tick_id", self.emit_interval).select(*last_emitters.columns)
+        candidates = last_emitters.unionByName(ticks.select(*last_emitters.columns))
+        return materialize(throttle(candidates, "ingest_ts", "tick_id", self.emit_interval).drop("suppressed"))
 
-    def _emit(self, clocked: DataFrame, passing: DataFrame, batch_id: int) -> None:
-        stats = arrival_stats(clocked, self.spans).where("is_new").join(passing, "tick_id", "semi")
-        self.online.upsert(self.offline.append(as_feature_rows(stats, computed_at="ingest_ts"), batch_id))
+    def _in_windows(self, held: DataFrame, clocked: DataFrame) -> DataFrame:
+        """What the new ticks' windows hold from before: whole slices, and the archived ticks of those they cut."""
+        needed = slices.with_cuts(held, clocked, self.spans)
+        cut, rows = needed.where("is_cut"), slices.as_single_rows(needed.where(~F.col("is_cut")))
+        if arrivals := slices.arrival_spans(cut):
+            archived = self.ticks.during(*arrivals).join(self.gate.out_of_order.during(*arrivals), "tick_id", "anti")
+            rows = rows.unionByName(slices.as_ticks(cut, archived))
+        return materialize(rows)
 
-    def _still_held(self, clocked: DataFrame) -> DataFrame:
-        clocks = clocked.groupBy("symbol").agg(F.max("clock").alias("now"))
-        return clocked.join(clocks, "symbol").where(is_within("clock", "now", self.spans.long))
+    def _emit(self, clocked: DataFrame, held: DataFrame, passing: DataFrame, span: Span, batch_id: int) -> None:
+        stats = arrival_stats(clocked, self.spans, held).join(passing, "tick_id", "semi")
+        rows = with_origin(as_feature_rows(stats, computed_at="ingest_ts"), LIVE)
+        self.online.upsert(self.offline.append(rows, batch_id, span))
 
 
 class EventTimeFeatures(StreamJob):
     """Keeps in `features` one row per trade, equal to a batch run over the on-time first arrivals.
 
     A row is final once every tick that could still fall into its windows would be late. Until then
-    it is shown as pending and recomputed with each batch.
+    it is shown as pending and recomputed with each batch. Ticks are written once, to `ticks`.
     """
 
     def __init__(
@@ -101,27 +114,23 @@ class EventTimeFeatures(StreamJob):
         super().__init__(spark, source, output)
         self.spans = spans
         self.allowed_delay = allowed_delay
-        self.features = AppendTable(spark, self.path("features"), TICK_FEATURES, dated_by="event_ts")
-        self.counters = Counters(spark, self.path("counters"), "late")
-        self._recent = Carry(spark, self.path("state/ticks"), RAW_TICKS)
+        self.features = DailyTable(spark, self.path("features"), TICK_FEATURES, dated_by="event_ts")
+        self.ticks = DailyTable(spark, self.path("ticks"), RAW_TICKS, dated_by="event_ts")
+        self.gate = TickGate(self)
         self._horizon = Clock(spark, self.path("state/clock"), behind=allowed_delay)
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        return read_stream(self.spark, self.source, RAW_TICKS, batch_size)
+        return self.read(RAW_TICKS, batch_size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         old_horizon, horizon = self._horizon.advance(batch, "ingest_ts", batch_id)
-        late, traded = is_late(self.allowed_delay), F.col("event_ts")
-        with cached(drop_retries(self._recent.before(batch_id).unionByName(batch.where(~late)))) as ticks:
-            recent = ticks.where(traded >= horizon - self.spans.long)
-            final = tick_features(ticks, self.spans).where((traded >= old_horizon) & (traded < horizon))
-            concurrently(
-                self.spark,
-                lambda: self.features.append(final, batch_id),
-                lambda: self.features.replace_pending(tick_features(recent, self.spans).where(traded >= horizon)),
-                lambda: self._recent.save(recent, batch_id),
-                lambda: self.counters.record(batch_id, late=batch.where(late).count()),
-            )
+        traded = F.col("event_ts")
+        usable = self.gate.admit(batch, batch_id, traded < old_horizon, is_late(self.allowed_delay))
+        self.ticks.append(usable, batch_id, time_span(usable, "event_ts"))
+        recent = drop_retries(self.ticks.during((old_horizon - self.spans.long, _END_OF_TIME)))
+        with cached(recent), cached(tick_features(recent, self.spans).where(traded >= old_horizon)) as rows:
+            self.features.append(rows.where(traded < horizon), batch_id)
+            self.features.replace_undated(rows.where(traded >= horizon))
 
 
 class HoppingFeatures(StreamJob):
@@ -141,48 +150,55 @@ class HoppingFeatures(StreamJob):
         super().__init__(spark, source, output)
         self.hops = hops
         self.allowed_delay = allowed_delay
-        self.windows = AppendTable(spark, self.path("windows"), hopping.WINDOW_STATS, dated_by="window_start")
+        self.windows = DailyTable(spark, self.path("windows"), hopping.WINDOW_STATS, dated_by="window_start")
+        self.gate = TickGate(self)
         self._panes = Carry(spark, self.path("state/panes"), hopping.PANES)
         self._horizon = Clock(spark, self.path("state/clock"), behind=allowed_delay)
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        return read_stream(self.spark, self.source, RAW_TICKS, batch_size).where(~is_late(self.allowed_delay))
+        return self.read(RAW_TICKS, batch_size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         old_horizon, horizon = self._horizon.advance(batch, "ingest_ts", batch_id)
+        usable = self.gate.admit(batch, batch_id, F.col("event_ts") < old_horizon, is_late(self.allowed_delay))
         end = shifted("window_start", self.hops.length)
-        with cached(self._panes.before(batch_id).unionByName(self.hops.panes(batch))) as panes:
+        with cached(self._panes.before(batch_id).unionByName(self.hops.panes(usable))) as panes:
             open_panes = panes.where(F.col("pane_start") > horizon - self.hops.length)
             final = self.hops.window_stats(panes).where((end > old_horizon) & (end <= horizon))
             concurrently(
                 self.spark,
                 lambda: self.windows.append(final, batch_id),
-                lambda: self.windows.replace_pending(self.hops.window_stats(open_panes).where(end > horizon)),
+                lambda: self.windows.replace_undated(self.hops.window_stats(open_panes).where(end > horizon)),
                 lambda: self._panes.save(moments.merge(open_panes, ["symbol", "pane_start"]), batch_id),
             )
 
 
 class SecondFeatures(StreamJob):
-    """Appends to `features` one row per symbol and second of arrival, once a later second has begun.
+    """Keeps in `features` one row per symbol and second of arrival. A second is pending until a later one begins.
 
-    This is the job for very high tick rates. Spark's state store sums up the open second, and only
-    finished seconds are carried on, so the state does not grow with the tick rate. As ticks come
-    in arrival order, the watermark never has to drop one.
+    This is the job for very high tick rates: only a summary per second is carried on.
     """
 
     def __init__(self, spark: SparkSession, source: str, output: str, spans: Spans = Spans()) -> None:
         super().__init__(spark, source, output)
         self.spans = spans
         key = "symbol string, second_start timestamp"
-        self.features = AppendTable(spark, self.path("features"), f"{key}, {FEATURE_FIELDS}", dated_by="second_start")
-        self._recent = Carry(spark, self.path("state/seconds"), f"{key}, price double, {moments.MOMENT_FIELDS}")
+        self.features = DailyTable(spark, self.path("features"), f"{key}, {FEATURE_FIELDS}", dated_by="second_start")
+        self.gate = TickGate(self)
+        summaries = f"{key}, last {slices.ARRIVAL}, price double, {moments.MOMENT_FIELDS}"
+        self._recent = Carry(spark, self.path("state/seconds"), summaries)
+        self._clock = Clock(spark, self.path("state/clock"))
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        ticks = read_stream(self.spark, self.source, RAW_TICKS, batch_size)
-        return sum_up_seconds(ticks.withWatermark("ingest_ts", "0 seconds"), "ingest_ts")
+        return self.read(RAW_TICKS, batch_size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        held, second = self._recent.before(batch_id), F.col("second_start")
-        done = newest(held, "second_start", default=Clock.BEGINNING)
-        seconds = self._recent.save(held.where(second > done - self.spans.long).unionByName(batch), batch_id)
-        self.features.append(second_features(seconds, self.spans).where(second > done), batch_id)
+        was_open, is_open = (now.replace(microsecond=0) for now in self._clock.advance(batch, "ingest_ts", batch_id))
+        usable, second = self.gate.admit(batch, batch_id, F.col("ingest_ts") < was_open), F.col("second_start")
+        held = self._recent.before(batch_id).where(second > was_open - self.spans.long)
+        latest = F.max("last").alias("last"), F.max_by("price", "last").alias("price")
+        parts = held.unionByName(sum_up_seconds(usable, "ingest_ts"))
+        merged = moments.merge(parts, ["symbol", "second_start"], *latest)
+        with cached(second_features(self._recent.save(merged, batch_id), self.spans).where(second >= was_open)) as rows:
+            self.features.append(rows.where(second < is_open), batch_id)
+            self.features.replace_undated(rows.where(second >= is_open))

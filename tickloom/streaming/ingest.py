@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import ALLOWED_DELAY
 from tickloom.ingest import ticks, trades
+from tickloom.ingest.ticks import ARRIVAL_ORDER
 from tickloom.operators.timespan import time_span
 from tickloom.schemas import RAW_TICKS, TRADE_MESSAGES
 from tickloom.session import cached, concurrently
-from tickloom.sources.inputs import read_stream
-from tickloom.sources.tables import AppendTable, Table
+from tickloom.sources.daily import DailyTable, Span
+from tickloom.sources.tables import Table
 from tickloom.sources.topics import open_topic
 from tickloom.streaming.runtime import Counters, StreamJob
 
@@ -34,11 +35,11 @@ class TradeIngest(StreamJob):
         super().__init__(spark, source, output)
         self.volume_scales = volume_scales
         self.topic = open_topic(spark, topic or self.path("topic"))
-        self.quarantine = AppendTable(spark, self.path("quarantine"), trades.REJECTED_MESSAGES)
+        self.quarantine = DailyTable(spark, self.path("quarantine"), trades.REJECTED_MESSAGES, dated_by="received_at")
         self.counters = Counters(spark, self.path("counters"), "sent", "skipped", "quarantined")
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        return read_stream(self.spark, self.source, TRADE_MESSAGES, batch_size)
+        return self.read(TRADE_MESSAGES, batch_size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_control = F.col("reason") == trades.CONTROL_MESSAGE
@@ -65,7 +66,7 @@ class FeedCounters(StreamJob):
         self.counts = Table(spark, self.path("counts"), schema)
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        messages = read_stream(self.spark, self.source, TRADE_MESSAGES, batch_size)
+        messages = self.read(TRADE_MESSAGES, batch_size)
         return trades.feed_counters(trades.to_ticks(trades.parse_messages(messages)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -81,17 +82,17 @@ class TickArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, source: str, output: str) -> None:
         super().__init__(spark, source, output)
-        self.ticks = AppendTable(spark, self.path("ticks"), ticks.DECODED_TICKS, dated_by="ingest_ts")
-        self.quarantine = AppendTable(spark, self.path("quarantine"), ticks.MALFORMED_RECORDS, dated_by="ingest_ts")
+        self.ticks = DailyTable(spark, self.path("ticks"), ticks.DECODED_TICKS, "ingest_ts", ordered_by=ARRIVAL_ORDER)
+        self.quarantine = DailyTable(spark, self.path("quarantine"), ticks.MALFORMED_RECORDS, dated_by="ingest_ts")
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        return open_topic(self.spark, self.source).stream(batch_size)
+        return open_topic(self.spark, self.source).stream(batch_size, self.started_millis())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.archive(batch, batch_id)
 
-    def archive(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Write the records that are new, and return their ticks."""
+    def archive(self, records: DataFrame, batch_id: int) -> tuple[DataFrame, Span]:
+        """Write the records that are new, and return their ticks and a span that covers their arrivals."""
         with cached(ticks.parse_records(records)) as parsed:
             span = time_span(parsed, "ingest_ts")
             decoded, malformed = ticks.decoded_ticks(parsed).distinct(), ticks.malformed_records(parsed).distinct()
@@ -100,7 +101,7 @@ class TickArchive(StreamJob):
                 lambda: self.ticks.append_new(decoded, F.col("tick_id"), span, batch_id),
                 lambda: self.quarantine.append_new(malformed, F.col("record_id"), span, batch_id),
             )
-        return archived
+        return archived, span
 
 
 class TickDeduplication(StreamJob):
@@ -109,11 +110,11 @@ class TickDeduplication(StreamJob):
     def __init__(self, spark: SparkSession, source: str, output: str, allowed_delay: timedelta = ALLOWED_DELAY) -> None:
         super().__init__(spark, source, output)
         self.allowed_delay = allowed_delay
-        self.ticks = AppendTable(spark, self.path("ticks"), RAW_TICKS, dated_by="event_ts")
+        self.ticks = DailyTable(spark, self.path("ticks"), RAW_TICKS, "event_ts", ordered_by=ARRIVAL_ORDER)
         self.counters = Counters(spark, self.path("counters"), "kept", "late", "copies")
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        return read_stream(self.spark, self.source, RAW_TICKS, batch_size)
+        return self.read(RAW_TICKS, batch_size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_late = ticks.is_late(self.allowed_delay)

@@ -1,7 +1,5 @@
 """Streams that watch the system. They aggregate in Spark's state store and take rows in any order."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from tickloom.functions.times import from_epoch_micros
 from tickloom.monitoring import latency, traffic
 from tickloom.schemas import PREDICTION_LOG
 from tickloom.session import cached
-from tickloom.sources.inputs import read_stream
 from tickloom.sources.tables import Table
 from tickloom.streaming.runtime import StreamJob
 from tickloom.streaming.store import FeatureRowJob
@@ -20,22 +17,17 @@ from tickloom.streaming.store import FeatureRowJob
 class PredictionCounts(StreamJob):
     """Keeps `counts` current: predictions per hour, symbol and direction.
 
-    By default no row is too late to count, and every hour stays in the state store. With
-    `close_after`, an hour is dropped from it, and takes no more rows, once the log is that far past it.
+    No row is too late to count, so every hour stays in the state store.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, source: str, output: str, close_after: timedelta | None = None) -> None:
+    def __init__(self, spark: SparkSession, source: str, output: str) -> None:
         super().__init__(spark, source, output)
-        self.close_after = close_after
         self.counts = Table(spark, self.path("counts"), traffic.PREDICTION_COUNTS, dated_by="hour_start")
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        log = read_stream(self.spark, self.source, PREDICTION_LOG, batch_size)
-        if self.close_after is not None:
-            log = log.withWatermark("logged_at", f"{self.close_after.total_seconds()} seconds")
-        return traffic.hourly_predictions(log)
+        return traffic.hourly_predictions(self.read(PREDICTION_LOG, batch_size))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -55,7 +47,7 @@ class LatencyAlerts(StreamJob):
         self.alerts = Table(spark, self.path("alerts"), latency.SLOT_ALERTS)
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        return latency.breached_slots(read_stream(self.spark, self.source, PREDICTION_LOG, batch_size))
+        return latency.breached_slots(self.read(PREDICTION_LOG, batch_size))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.alerts.replace(batch)

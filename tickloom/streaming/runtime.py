@@ -2,7 +2,7 @@
 
 Jobs that aggregate keep their state in Spark's state store. Jobs whose result depends on the order of a
 symbol's rows do not, because a stateful operator takes all of a key's rows through one task. They
-apply the batch operators to each micro-batch together with a `Carry` of recent rows. That spreads a
+apply the batch operators to each micro-batch together with a `Carry` of summaries. That spreads a
 hot symbol over the cluster, and gives the same code and numbers live as in a backfill.
 
 Spark replays at most the last micro-batch, with the same rows and number. Every write is keyed by
@@ -16,12 +16,16 @@ from datetime import UTC, datetime, timedelta
 from threading import Event
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.times import MILLISECOND, from_epoch_micros
+from tickloom.schemas import RAW_TICKS
+from tickloom.session import concurrently
 from tickloom.sources import files
+from tickloom.sources.daily import DailyTable
+from tickloom.sources.inputs import read_stream
 from tickloom.sources.tables import Table
 
 BATCH_INTERVAL = timedelta(seconds=10)
@@ -52,6 +56,25 @@ class StreamJob(ABC):
         """Where the job keeps the table `name`."""
         return files.child(self.output, name)
 
+    @property
+    def tables(self) -> list[DailyTable]:
+        """The tables that the job appends to."""
+        return [value for value in vars(self).values() if isinstance(value, DailyTable)]
+
+    def started_millis(self) -> int:
+        """When the job was first started."""
+        if not files.exists(self.spark, self.path("started")):
+            files.write_text(self.spark, self.path("started"), "")
+        return files.modified_millis(self.spark, self.path("started"))
+
+    def read(self, schema: str, batch_size: int | None, path: str | None = None) -> DataFrame:
+        """Follow the table at `path`, by default the job's source."""
+        return read_stream(self.spark, path or self.source, schema, batch_size, self.started_millis())
+
+    def compact(self) -> None:
+        """Compact the past days of the job's tables. Call it after `drain` or `follow` has returned."""
+        concurrently(self.spark, *[table.compact for table in self.tables])
+
     def drain(self, batch_size: int | None = None) -> Self:
         """Process all input that has come since the last run, then return."""
         self._writer(batch_size).trigger(availableNow=True).start().awaitTermination()
@@ -69,7 +92,11 @@ class StreamJob(ABC):
 
     def _writer(self, batch_size: int | None) -> DataStreamWriter:
         writer = self.stream(batch_size).writeStream.outputMode(self.output_mode)
-        return writer.option("checkpointLocation", self.path("checkpoint")).foreachBatch(self.process)
+        return writer.option("checkpointLocation", self.path("checkpoint")).foreachBatch(self._process_and_tidy)
+
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with files.scratch_scope(self.spark):
+            self.process(batch, batch_id)
 
 
 class Carry:
@@ -150,3 +177,22 @@ class Counters:
         """The sums over all batches so far."""
         sums = self._table.read().agg(*[F.sum(name).alias(name) for name in self._table.columns])
         return sums.fillna(0).first().asDict()
+
+
+class TickGate:
+    """Accounts for every tick that a job is given, in `counters` of those `used`, `late` and `out_of_order`."""
+
+    def __init__(self, job: StreamJob) -> None:
+        self.counters = Counters(job.spark, job.path("counters"), "used", "late", "out_of_order")
+        self.out_of_order = DailyTable(job.spark, job.path("out_of_order"), RAW_TICKS, dated_by="ingest_ts")
+
+    def admit(self, ticks: DataFrame, batch_id: int, out_of_order: Column, late: Column | None = None) -> DataFrame:
+        """The ticks that are neither `late` nor `out_of_order`. Those that are only out of order are stored."""
+        late = F.lit(False) if late is None else late
+        outcomes = {"used": ~late & ~out_of_order, "late": late, "out_of_order": ~late & out_of_order}
+        counts = ticks.agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()]).first()
+        if counts.out_of_order:
+            log.warning("batch %d sets %d ticks aside in %s", batch_id, counts.out_of_order, self.out_of_order.path)
+            self.out_of_order.append(ticks.where(outcomes["out_of_order"]), batch_id)
+        self.counters.record(batch_id, **counts.asDict())
+        return ticks.where(outcomes["used"])

@@ -6,18 +6,20 @@ changes to them take effect without a restart.
 
 import logging
 import time
+from abc import abstractmethod
 from datetime import timedelta
+from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MODEL_NAME, ONLINE_TTL
-from tickloom.functions.numbers import round_to
+from tickloom.functions.numbers import or_zero, round_to
 from tickloom.functions.times import EPOCH, to_micros
 from tickloom.model import scoring
 from tickloom.model.promotion import AT_START, REFRESH_INTERVAL, swap_schedule
 from tickloom.model.versions import load_production, load_versions, of_model
-from tickloom.operators.timespan import between, time_span
+from tickloom.operators.timespan import time_span
 from tickloom.schemas import (
     API_REQUESTS,
     FEATURE_FIELDS,
@@ -26,13 +28,15 @@ from tickloom.schemas import (
     MODEL_VERSIONS,
     PREDICTION_LOG,
     SCORE_FIELDS,
+    STAGE_REQUESTS,
 )
-from tickloom.session import concurrently
-from tickloom.sources.inputs import read_stream
-from tickloom.sources.tables import AppendTable, Table
+from tickloom.session import cached, concurrently
+from tickloom.sources.daily import DailyTable, Span
+from tickloom.sources.tables import Table
 from tickloom.store import requests
+from tickloom.store.online import OnlineStore
 from tickloom.store.retrieval import as_served
-from tickloom.streaming.runtime import Carry, Clock, Note, StreamJob
+from tickloom.streaming.runtime import Carry, Clock, Counters, Note, StreamJob
 from tickloom.streaming.store import FeatureRowJob
 
 _ACCEPTED = "request_id bigint, requested_at timestamp, symbol string"
@@ -40,11 +44,12 @@ _ACCEPTED = "request_id bigint, requested_at timestamp, symbol string"
 log = logging.getLogger(__name__)
 
 
-class PredictionServing(StreamJob):
+class Serving(StreamJob):
     """Answers predict calls into `responses` and `prediction_log`; calls for unlisted symbols go to `rejected`.
 
-    A call is scored on the features that were live at its time, by the Production model or, if
-    none can be loaded, by the fallback rule.
+    A call is scored by the Production model or, if none can be loaded, by the fallback rule. Features
+    that the store at `features` lacks are 0, also while it does not exist yet. Calls are answered
+    together and have no latency of their own, so `counters` has each batch's time instead.
     """
 
     def __init__(
@@ -62,25 +67,26 @@ class PredictionServing(StreamJob):
         self.features = features
         self.versions = Table(spark, versions, MODEL_VERSIONS)
         self.model_name = model_name
-        responses = f"{_ACCEPTED}, {SCORE_FIELDS}, features map<string,double>"
-        self.responses = AppendTable(spark, self.path("responses"), responses, dated_by="requested_at")
-        self.prediction_log = AppendTable(spark, self.path("prediction_log"), PREDICTION_LOG, dated_by="logged_at")
-        self.rejected = AppendTable(spark, self.path("rejected"), requests.REJECTED_REQUESTS)
-
-    def stream(self, batch_size: int | None) -> DataFrame:
-        return requests.calls_to(read_stream(self.spark, self.source, API_REQUESTS, batch_size), requests.PREDICT)
-
-    def history(self) -> DataFrame:
-        """The feature rows that calls are answered from."""
-        return self.spark.read.parquet(self.features)
-
-    def score(self, calls: DataFrame) -> DataFrame:
-        """Add scores to calls that have their features."""
+        responses = f"{_ACCEPTED}, found boolean, {SCORE_FIELDS}, features map<string,double>"
+        self.responses = DailyTable(spark, self.path("responses"), responses, dated_by="requested_at")
+        self.prediction_log = DailyTable(spark, self.path("prediction_log"), PREDICTION_LOG, dated_by="logged_at")
+        self.rejected = DailyTable(spark, self.path("rejected"), requests.REJECTED_REQUESTS, dated_by="requested_at")
+        self.counters = Counters(spark, self.path("counters"), "batch_ms")
+
+    @abstractmethod
+    def with_features(self, calls: DataFrame, span: Span) -> DataFrame:
+        """Add the features that the calls of a span of time are answered from, and whether any were `found`."""
+
+    def score(self, calls: DataFrame, span: Span) -> DataFrame:
+        """Add scores to the calls of a span of time, which have their features."""
         champion = load_production(self.versions.read(), self.model_name)
         if champion is None:
             log.warning("%s holds no Production model to load, so the fallback rule answers", self.versions.path)
         return scoring.score(calls, champion)
 
+    def stream(self, batch_size: int | None) -> DataFrame:
+        return requests.calls_to(self.read(API_REQUESTS, batch_size), requests.PREDICT)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         listed = self.spark.read.parquet(self.symbols)
         concurrently(
@@ -89,19 +95,45 @@ class PredictionServing(StreamJob):
             lambda: self.rejected.append(requests.rejected_requests(batch, listed), batch_id),
         )
 
+    def outcomes(self) -> DataFrame:
+        """Every call so far with its HTTP status, and its answer unless it was rejected."""
+        answered = self.responses.read().withColumn("status", F.lit(HTTPStatus.OK.value))
+        invalid = F.lit(HTTPStatus.UNPROCESSABLE_ENTITY.value)
+        refused = self.rejected.read().select("request_id", invalid.alias("status"))
+        shown = answered.select("request_id", "status", "symbol", "found", *scoring.SCORE_COLUMNS)
+        return shown.unionByName(refused, allowMissingColumns=True)
+
     def _answer(self, calls: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        first, last = time_span(calls, "requested_at")
-        scored = self.score(as_served(calls, between(self.history(), "computed_at", first - ONLINE_TTL, last)))
+        started, span = time.monotonic(), time_span(calls, "requested_at")
+        scored = self.score(self.with_features(calls, span), span)
         shown = [round_to(F.col(name).cast("double"), scoring.SCORE_PLACES) for name in FEATURES]
         features = F.map_from_arrays(F.lit(list(FEATURES)), F.array(*shown))
         answered = self.responses.append(scored.withColumn("features", features), batch_id)
-        # The calls of a batch are answered together, so they share one latency.
-        latency_ms = round((time.monotonic() - started) * 1000, 2)
-        timing = {"latency_ms": F.lit(latency_ms), "logged_at": F.col("requested_at")}
+        self.counters.record(batch_id, batch_ms=round((time.monotonic() - started) * 1000))
+        timing = {"latency_ms": F.lit(None).cast("double"), "logged_at": F.col("requested_at")}
         self.prediction_log.append(scoring.rounded_scores(answered).withColumns(timing), batch_id)
 
 
+class PredictionServing(Serving):
+    """Serving from the offline store. A call gets the features that were live at its time, also in a replay."""
+
+    def history(self, span: Span) -> DataFrame:
+        """The feature rows of a stretch of time."""
+        return DailyTable(self.spark, self.features, FEATURE_HISTORY, dated_by="computed_at").during(span)
+
+    def with_features(self, calls: DataFrame, span: Span) -> DataFrame:
+        history = self.history((span[0] - ONLINE_TTL, span[1]))
+        return as_served(calls, history).withColumn("found", F.isnotnull("computed_at"))
+
+
+class OnlineServing(Serving):
+    """Serving from an `OnlineStore` alone. Entries that had expired when its newest was written are not used."""
+
+    def with_features(self, calls: DataFrame, span: Span) -> DataFrame:
+        matched = calls.join(OnlineStore(self.spark, self.features).live(), "symbol", "left")
+        return matched.withColumns({"found": F.isnotnull("age_seconds"), **{name: or_zero(name) for name in FEATURES}})
+
+
 class RequestEnrichment(StreamJob):
     """Joins a stream of requests with a stream of feature rows into `enriched`; each must be in time order.
 
@@ -118,15 +150,15 @@ class RequestEnrichment(StreamJob):
         self.features = features
         self.ttl = ttl
         schema = f"{_ACCEPTED}, computed_at timestamp, {FEATURE_FIELDS}"
-        self.enriched = AppendTable(spark, self.path("enriched"), schema, dated_by="requested_at")
+        self.enriched = DailyTable(spark, self.path("enriched"), schema, dated_by="requested_at")
         self._waiting = Carry(spark, self.path("state/requests"), _ACCEPTED)
-        self._recent = Carry(spark, self.path("state/features"), FEATURE_HISTORY)
+        self._history = DailyTable(spark, self.path("state/features"), FEATURE_HISTORY, dated_by="computed_at")
         self._request_clock = Clock(spark, self.path("state/request_clock"))
         self._feature_clock = Clock(spark, self.path("state/feature_clock"))
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        calls = read_stream(self.spark, self.source, API_REQUESTS, batch_size).drop("client_id", "endpoint")
-        rows = read_stream(self.spark, self.features, FEATURE_HISTORY, batch_size)
+        calls = self.read(API_REQUESTS, batch_size).drop("client_id", "endpoint")
+        rows = self.read(FEATURE_HISTORY, batch_size, self.features)
         return calls.unionByName(rows, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -135,19 +167,18 @@ class RequestEnrichment(StreamJob):
         listed = self.spark.read.parquet(self.symbols)
         accepted = requests.accepted_requests(batch.where(F.isnotnull("request_id")), listed)
         calls = self._waiting.before(batch_id).unionByName(accepted)
-        held = self._recent.before(batch_id)
-        history = held.unionByName(batch.where(F.isnotnull("row_id")).select(*held.columns))
+        rows = batch.where(F.isnotnull("row_id"))
+        self._history.append(rows, batch_id, time_span(rows, "computed_at"))
+        first, last = time_span(calls, "requested_at")
 
         is_final = F.col("requested_at") < features_at
-        waiting = calls.where(~is_final)
-        recent = history.where(F.col("computed_at") >= min(requests_at, features_at) - self.ttl)
-        concurrently(
-            self.spark,
-            lambda: self.enriched.append(as_served(calls.where(is_final), history, self.ttl), batch_id),
-            lambda: self.enriched.replace_pending(as_served(waiting, recent, self.ttl)),
-            lambda: self._waiting.save(waiting, batch_id),
-            lambda: self._recent.save(recent, batch_id),
-        )
+        with cached(as_served(calls, self._history.during((first - self.ttl, last)), self.ttl)) as enriched:
+            concurrently(
+                self.spark,
+                lambda: self.enriched.append(enriched.where(is_final), batch_id),
+                lambda: self.enriched.replace_undated(enriched.where(~is_final)),
+                lambda: self._waiting.save(calls.where(~is_final), batch_id),
+            )
 
 
 class RefreshingScorer(FeatureRowJob):
@@ -169,11 +200,11 @@ class RefreshingScorer(FeatureRowJob):
     ) -> None:
         super().__init__(spark, source, output)
         self.versions = Table(spark, versions, MODEL_VERSIONS)
-        self.stage_requests = stage_requests
+        self.stage_requests = Table(spark, stage_requests, STAGE_REQUESTS)
         self.model_name = model_name
         self.check_interval = check_interval
         schema = "row_id bigint, computed_at timestamp, version bigint, probability double"
-        self.scores = AppendTable(spark, self.path("scores"), schema, dated_by="computed_at")
+        self.scores = DailyTable(spark, self.path("scores"), schema, dated_by="computed_at")
         self._loaded = Note(spark, self.path("state/loaded_version"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -188,7 +219,7 @@ class RefreshingScorer(FeatureRowJob):
     def _turns(self, batch: DataFrame, versions: DataFrame, loaded: int | None) -> dict[int, int]:
         """The versions in force during a batch, each with the epoch microsecond from which it is."""
         first, last = (to_micros(instant - EPOCH) for instant in time_span(batch, "computed_at"))
-        schedule = swap_schedule(versions, self.spark.read.parquet(self.stage_requests), self.check_interval)
+        schedule = swap_schedule(versions, self.stage_requests.read(), self.check_interval)
         turns = dict(schedule.where(F.col("from_micros") <= last).select("version", "from_micros").collect())
         if loaded is not None:
             turns[loaded] = AT_START

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import ONLINE_TTL
+from tickloom.operators.timespan import time_span
 from tickloom.schemas import FEATURE_HISTORY
 from tickloom.session import cached, concurrently
-from tickloom.sources.inputs import read_stream
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.daily import DailyTable
 from tickloom.sources.topics import open_topic
-from tickloom.store.offline import encode_features
+from tickloom.store.offline import PUSHED, encode_features, offline_table, with_origin
 from tickloom.store.online import OnlineStore, expiries
 from tickloom.streaming.runtime import Carry, Clock, StreamJob
 
@@ -20,7 +20,7 @@ class FeatureRowJob(StreamJob):
     """A job whose source is a table of feature rows."""
 
     def stream(self, batch_size: int | None) -> DataFrame:
-        return read_stream(self.spark, self.source, FEATURE_HISTORY, batch_size)
+        return self.read(FEATURE_HISTORY, batch_size)
 
 
 class FeaturePush(FeatureRowJob):
@@ -28,11 +28,15 @@ class FeaturePush(FeatureRowJob):
 
     def __init__(self, spark: SparkSession, source: str, output: str) -> None:
         super().__init__(spark, source, output)
-        self.offline = AppendTable(spark, self.path("features"), FEATURE_HISTORY, dated_by="computed_at")
+        self.offline = offline_table(spark, self.path("features"))
         self.online = OnlineStore(spark, self.path("online"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        concurrently(self.spark, lambda: self.offline.append(batch, batch_id), lambda: self.online.upsert(batch))
+        concurrently(
+            self.spark,
+            lambda: self.offline.append(with_origin(batch, PUSHED), batch_id, time_span(batch, "computed_at")),
+            lambda: self.online.upsert(batch),
+        )
 
 
 class FeaturePublisher(FeatureRowJob):
@@ -56,7 +60,7 @@ class ExpiryWatch(FeatureRowJob):
         super().__init__(spark, source, output)
         self.ttl = ttl
         schema = "symbol string, expired_at timestamp, restored_at timestamp, outage_seconds double"
-        self.outages = AppendTable(spark, self.path("outages"), schema)
+        self.outages = DailyTable(spark, self.path("outages"), schema, dated_by="expired_at")
         self._last_writes = Carry(spark, self.path("state/last_writes"), "symbol string, computed_at timestamp")
         self._clock = Clock(spark, self.path("state/clock"))
 
@@ -70,6 +74,6 @@ class ExpiryWatch(FeatureRowJob):
             concurrently(
                 self.spark,
                 lambda: self.outages.append(gaps.where(F.isnotnull("restored_at")), batch_id),
-                lambda: self.outages.replace_pending(last_writes.where(F.col("expired_at") < now)),
+                lambda: self.outages.replace_undated(last_writes.where(F.col("expired_at") < now)),
                 lambda: self._last_writes.save(last_writes, batch_id),
             )
