@@ -1,33 +1,56 @@
-"""The whole system, run twice over the same tables."""
+"""The whole system, in one pass and in several over the same tables."""
 
 import shutil
+from pathlib import Path
 
-from tests.support import assert_same_rows, at, records, run_sql, write_table
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+
+from tests.support import assert_same_rows, at, records, run_sql
 from tickloom.jobs.loop import LearningLoop
+from tickloom.jobs.training import nights_between
 from tickloom.model.boosting import BoostingParams
 from tickloom.plans import ingest_sql, models_sql
-from tickloom.schemas import RUN_METRICS
+from tickloom.session import concurrently
+
+GROWING = {"trade_messages": "received_at", "feature_history": "computed_at", "api_requests": "requested_at"}
+
 
+def test_nights_lie_strictly_between_their_bounds():
+    assert nights_between(at(hours=2), at(hours=50)) == [at(hours=26)]
+    assert nights_between(at(-1, hours=2), at(1, hours=26)) == [at(hours=2), at(hours=26)]
+    assert nights_between(at(hours=3), at(hours=3)) == []
 
-def test_a_pass_ingests_checks_retrains_and_swaps_and_a_second_adds_nothing(spark, awkward_dir, tmp_path):
-    data_dir = str(shutil.copytree(awkward_dir, tmp_path / "data"))
-    # Without metrics the champion counts as 0, so the nightly model is sure to replace it.
-    write_table(data_dir, "run_metrics", [], RUN_METRICS)
 
-    def run_pass() -> LearningLoop:
-        loop = LearningLoop(spark, data_dir, str(tmp_path / "output"), BoostingParams(max_trees=2, max_depth=3))
+def test_one_pass_and_several_train_every_night_and_answer_alike(spark, awkward_dir, tmp_path):
+    def run_pass(data_dir: Path | str, output: str) -> LearningLoop:
+        # The gate asks for no gain, so that each night's model takes over.
+        settings = {"params": BoostingParams(max_trees=2, max_depth=3), "min_improvement": -1}
+        loop = LearningLoop(spark, str(data_dir), str(tmp_path / output), **settings)
         loop.run_once()
         return loop
 
-    loop = run_pass()
-    hours, responses = records(loop.activity()), records(loop.serving.responses.read())
-    assert sum(hour["ticks"] for hour in hours) == run_sql(ingest_sql.PUBLISHED_TICKS, data_dir).num_rows
-    assert sum(hour["predictions"] for hour in hours) == run_sql(models_sql.SERVED_PREDICTIONS, data_dir).num_rows
+    def run_as_the_tables_grow() -> LearningLoop:
+        skip = shutil.ignore_patterns(*(f"{name}.parquet" for name in GROWING))
+        data_dir = shutil.copytree(awkward_dir, tmp_path / "data", ignore=skip)
+        for is_later in (False, True):
+            for name, time in GROWING.items():
+                wanted = (pc.field(time) >= at(hours=24)) == is_later
+                rows = pq.read_table(f"{awkward_dir}/{name}.parquet").filter(wanted)
+                pq.write_to_dataset(rows, data_dir / f"{name}.parquet")
+            run_pass(data_dir, "several")
+        return run_pass(data_dir, "several")
+
+    once, several = concurrently(spark, lambda: run_pass(awkward_dir, "once"), run_as_the_tables_grow)
+    hours, responses = records(once.activity()), records(once.serving.responses.read())
+    assert sum(hour["ticks"] for hour in hours) == run_sql(ingest_sql.PUBLISHED_TICKS, awkward_dir).num_rows
+    assert sum(hour["predictions"] for hour in hours) == run_sql(models_sql.SERVED_PREDICTIONS, awkward_dir).num_rows
     assert any(hour["drift_detected"] for hour in hours)
 
-    (night,) = [hour for hour in hours if hour["trained_version"]]
-    assert (night["hour_start"], night["trained_version"], night["trained_stage"]) == (at(hours=50), 11, "Production")
-    served = {(response["requested_at"] >= night["hour_start"], response["model_ver"]) for response in responses}
-    assert served == {(False, "v3"), (True, "v11")}
+    nights = {hour["hour_start"]: hour["trained_version"] for hour in hours if hour["trained_stage"] == "Production"}
+    assert nights == {at(hours=2): 11, at(hours=26): 12}
+    served = {(sum(row["requested_at"] >= night for night in nights), row["model_ver"]) for row in responses}
+    assert served == {(0, "v3"), (1, "v11"), (2, "v12")}
 
-    assert_same_rows(run_pass().activity(), hours)
+    assert_same_rows(several.activity(), hours)
+    assert_same_rows(several.serving.responses.read(), responses)

@@ -1,59 +1,70 @@
 """The whole system in one job: ingest, live features, drift checks, retraining and serving."""
 
-import logging
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.errors import NoProductionModelError, NoTrainingRowsError
-from tickloom.functions.times import DAY, EPOCH, HOUR, slot_start
+from tickloom.functions.times import EPOCH, HOUR, slot_start, to_micros
 from tickloom.jobs.drift import DriftReports
-from tickloom.jobs.training import NIGHTLY_AT, train_nightly
+from tickloom.jobs.training import Run, nights_between, train_and_register
 from tickloom.model import scoring, versions
 from tickloom.model.boosting import BoostingParams
 from tickloom.model.promotion import AT_START
 from tickloom.model.registry import Registry
-from tickloom.operators.timespan import newest
+from tickloom.operators.timespan import newest, time_span
 from tickloom.session import concurrently
 from tickloom.sources import files
+from tickloom.sources.daily import Span
 from tickloom.sources.inputs import read_table, read_tables, table_path
 from tickloom.streaming.features import LiveFeatures
 from tickloom.streaming.ingest import TradeIngest
 from tickloom.streaming.serving import PredictionServing
 
-log = logging.getLogger(__name__)
-
 
 class LearningLoop:
     """Runs every part over the tables in `data_dir`, keeping all that it writes under `output`.
 
-    Call `run_once` as often as answers are wanted. Each part remembers how far it has come, so a
-    pass does only what is new, and a pass that failed is completed by the next.
+    `messages` and `requests` name the tables that it streams. It trains for every night that the
+    features have passed, from `since` or else from their start. Call `run_once` as often as answers
+    are wanted. Each part remembers how far it has come, so a pass does only what is new, and a pass
+    that failed is completed by the next.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output: str, params: BoostingParams = BoostingParams()
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output: str,
+        messages: str = "trade_messages",
+        requests: str = "api_requests",
+        since: datetime | None = None,
+        params: BoostingParams = BoostingParams(),
+        min_improvement: float = 0.0,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self.since = since
         self.params = params
-        self.ingest = TradeIngest(spark, table_path(data_dir, "trade_messages"), files.child(output, "ingest"))
+        self.min_improvement = min_improvement
+        self.ingest = TradeIngest(spark, table_path(data_dir, messages), files.child(output, "ingest"))
         self.live = LiveFeatures(spark, self.ingest.path("topic"), files.child(output, "live"))
         self.drift = DriftReports(spark, files.child(output, "drift"))
         self.registry = Registry(spark, files.child(output, "registry"))
-        self.serving = _LoopServing(self, files.child(output, "serving"))
+        self.serving = _LoopServing(self, table_path(data_dir, requests), files.child(output, "serving"))
 
     def history(self) -> DataFrame:
         """The given feature history together with the features computed live."""
-        return read_table(self.spark, self.data_dir, "feature_history").unionByName(self.live.offline.read())
+        given = read_table(self.spark, self.data_dir, "feature_history")
+        return given.unionByName(self.live.offline.read().drop("origin"))
 
     def run_once(self) -> None:
-        """Take in new trades, check the new hours for drift, retrain if a night has passed, and answer calls."""
+        """Take in new trades, check the new hours for drift, train for the new nights, and answer calls."""
         self.registry.open(*read_tables(self.spark, self.data_dir, "model_versions", "run_metrics"))
         self.ingest.drain()
         self.live.drain()
-        concurrently(self.spark, self._check_new_hours, self._train_last_night)
+        concurrently(self.spark, self._check_new_hours, self._train_new_nights)
         self.serving.drain()
 
     def activity(self) -> DataFrame:
@@ -81,48 +92,42 @@ class LearningLoop:
         self.drift.pooled.recover()
         self.drift.backfill(self.history(), since=newest(self.drift.pooled.read(), "as_of"))
 
-    def _train_last_night(self) -> None:
-        """Train for the last night that both features and calls have passed. Earlier nights are not made up for."""
-        history, calls = self.history(), read_table(self.spark, self.data_dir, "api_requests")
-        now = min(newest(history, "computed_at"), newest(calls, "requested_at"))
-        night = now - (now - EPOCH - NIGHTLY_AT) % DAY
-        try:
-            train_nightly(history, self.registry, night, params=self.params)
-        except (NoTrainingRowsError, NoProductionModelError) as error:
-            log.warning("no new champion for %s, so serving goes on as before: %s", night, error)
+    def _train_new_nights(self) -> None:
+        history = self.history()
+        first, last = time_span(history, "computed_at")
+        nights = nights_between(newest(self.nightly_decisions(), "as_of", default=self.since or first), last)
+        runs = [Run(night, params=self.params) for night in nights if night > first]
+        train_and_register(history, self.registry, runs, self.min_improvement)
 
 
 class _LoopServing(PredictionServing):
-    """Serving from the loop's features, which swaps to a new champion at the night it was trained for.
+    """Serving from the loop's features, which swaps to each new champion at the night it was trained for.
 
     That way a call that has waited since before that night is never answered by a model that has
     seen its future.
     """
 
-    def __init__(self, loop: LearningLoop, output: str) -> None:
-        super().__init__(
-            loop.spark,
-            source=table_path(loop.data_dir, "api_requests"),
-            output=output,
-            symbols=table_path(loop.data_dir, "listed_symbols"),
-            features=table_path(loop.data_dir, "feature_history"),
-            versions=loop.registry.versions.path,
-        )
+    def __init__(self, loop: LearningLoop, source: str, output: str) -> None:
+        symbols, features = (table_path(loop.data_dir, name) for name in ("listed_symbols", "feature_history"))
+        super().__init__(loop.spark, source, output, symbols, features, loop.registry.versions.path)
         self.loop = loop
 
-    def history(self) -> DataFrame:
-        return self.loop.history()
+    def history(self, span: Span) -> DataFrame:
+        return super().history(span).unionByName(self.loop.live.offline.during(span).drop("origin"))
 
-    def score(self, calls: DataFrame) -> DataFrame:
+    def score(self, calls: DataFrame, span: Span) -> DataFrame:
         promoted = self.loop.nightly_decisions().where(F.col("new_stage") == versions.PRODUCTION)
-        swap = promoted.orderBy(F.desc("as_of")).withColumn("at", F.unix_micros("as_of")).first()
+        swaps = sorted(promoted.select(F.unix_micros("as_of"), "champion_version").collect())
         stored = versions.of_model(self.versions.read(), self.model_name)
-        champion = versions.load_production(stored)
-        if swap is None or champion is None:
-            return scoring.score(calls, champion)
-        predecessors = versions.load_versions(stored.where(F.col("version") == swap.champion_version))
-        turns = [(AT_START, predecessor) for predecessor in predecessors]
-        return scoring.score_in_turn(calls, "requested_at", [*turns, (swap.at, champion)])
+        # Each swap ends the turn of the champion before it. The last turn is that of the present one.
+        present = stored.agg(versions.highest_version(versions.PRODUCTION)).first()[0]
+        champions, starts = [*(version for _, version in swaps), present], [AT_START, *(at for at, _ in swaps)]
+        first, last = (to_micros(instant - EPOCH) for instant in span)
+        opening = max(start for start in starts if start <= first)
+        turns = {version: start for version, start in zip(champions, starts) if opening <= start <= last}
+        needed = versions.load_versions(stored.where(F.col("version").isin(list(turns))))
+        in_order = sorted(((turns[each.version], each) for each in needed), key=lambda turn: turn[0])
+        return scoring.score_in_turn(calls, "requested_at", in_order)
 
 
 def _hourly(rows: DataFrame, time: str, **aggregates: Column) -> DataFrame:
