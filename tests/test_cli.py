@@ -1,11 +1,15 @@
 """The command line, and that one job's tables serve as the next job's input."""
 
+import json
+
 import pytest
 
-from tests.support import at, records
+from tests.support import at, frame, records
 from tickloom import cli
 from tickloom.commands import BATCH_COMMANDS, STREAM_COMMANDS
 from tickloom.errors import InputError, NoProductionModelError, SchemaError
+from tickloom.schemas import FEATURE_HISTORY
+from tickloom.store.online import OnlineStore
 
 
 @pytest.fixture
@@ -52,3 +56,13 @@ def test_a_stream_refuses_the_wrong_table_but_waits_on_an_empty_folder(run, awkw
         run(f"ingest --messages {awkward_dir}/raw_ticks.parquet --output {tmp_path}/ingest --once")
     (tmp_path / "empty").mkdir()
     run(f"ingest --messages {tmp_path}/empty --output {tmp_path}/ingest --once")
+
+
+def test_a_lookup_gives_zeros_for_an_expired_entry(spark, run, tmp_path, capsys):
+    written = {"A": at(121), "B": at(0)}
+    rows = [{"symbol": symbol, "current_price": 7.5, "computed_at": time} for symbol, time in written.items()]
+    OnlineStore(spark, str(tmp_path / "online")).upsert(frame(spark, rows, FEATURE_HISTORY))
+    for symbol in "ab":
+        run(f"look-up --online {tmp_path}/online --symbol {symbol}")
+    answers = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [(answer["found"], answer["current_price"]) for answer in answers] == [(True, 7.5), (False, 0)]

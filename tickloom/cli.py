@@ -36,6 +36,9 @@ _OPTIONS = {
     "topic": {"help": "a folder, or kafka://host:port/topic"},
     "ticks": {"help": "table of ticks"},
     "features": {"help": "table of feature rows"},
+    "archive": {"help": "folder of the live job, which holds its tick archive and its state"},
+    "store": {"help": "the offline feature table"},
+    "symbol": {"help": "a symbol, in any case"},
     "online": {"help": "table of online entries"},
     "requests": {"help": "table of API calls"},
     "symbols": {"help": "table of listed symbols"},
@@ -66,6 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--once", action="store_true", help="process what is waiting, then exit")
             options.add_argument("--interval", type=seconds, default=BATCH_INTERVAL, help="seconds between batches")
             options.add_argument("--batch-size", type=int, help="most files, or Kafka records, per batch")
+            options.add_argument("--compact", action="store_true", help="compact past days before exiting")
     return parser
 
 
@@ -77,11 +81,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         return
     if arguments.once:
         job.drain(arguments.batch_size)
-        return
-    stop = Event()
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: stop.set())
-    job.follow(stop, arguments.interval, arguments.batch_size)
+    else:
+        stop = Event()
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop.set())
+        job.follow(stop, arguments.interval, arguments.batch_size)
+    if arguments.compact:
+        job.compact()
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -3,6 +3,7 @@
 Batch entry points run their job. Stream entry points return it, to be drained or followed.
 """
 
+import json
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -13,19 +14,23 @@ from tickloom.drift.periods import Periods
 from tickloom.jobs import features as feature_jobs
 from tickloom.jobs import training
 from tickloom.jobs.drift import DriftReports
+from tickloom.jobs.health import report_health
 from tickloom.jobs.loop import LearningLoop
 from tickloom.jobs.metrics import export_gateway_metrics
+from tickloom.jobs.offline import OfflineStoreJob
 from tickloom.jobs.registry import apply_stage_requests, gate_newest_versions
 from tickloom.jobs.scoring import score_with_production_model, score_with_rule
 from tickloom.jobs.ticks import quarantine_messages, replay_ticks
 from tickloom.model.registry import Registry
 from tickloom.model.versions import require_production
 from tickloom.plans.catalog import find_query
+from tickloom.store.online import OnlineStore
+from tickloom.store.retrieval import look_up_symbol
 from tickloom.streaming.features import EventTimeFeatures, HoppingFeatures, LiveFeatures, SecondFeatures
 from tickloom.streaming.ingest import FeedCounters, TickArchive, TickDeduplication, TradeIngest
 from tickloom.streaming.monitoring import DriftAlerts, LatencyAlerts, PredictionCounts
 from tickloom.streaming.runtime import StreamJob
-from tickloom.streaming.serving import PredictionServing, RefreshingScorer, RequestEnrichment
+from tickloom.streaming.serving import OnlineServing, PredictionServing, RefreshingScorer, RequestEnrichment
 from tickloom.streaming.store import ExpiryWatch, FeaturePublisher, FeaturePush
 
 
@@ -53,6 +58,11 @@ def backfill(spark: SparkSession, ticks: str, output: str) -> None:
     feature_jobs.backfill_features(spark.read.parquet(ticks), output)
 
 
+def offline_store(spark: SparkSession, topic: str, archive: str, store: str) -> None:
+    """Stream new ticks into the offline store, then rebuild and compact its closed days. Schedule this every day."""
+    OfflineStoreJob(spark, topic, archive, store).run_once()
+
+
 def tick_features(spark: SparkSession, ticks: str, output: str) -> None:
     """Write a feature row for every tick that arrived in time."""
     feature_jobs.store_on_time_features(spark.read.parquet(ticks), output)
@@ -78,6 +88,11 @@ def materialize_online(spark: SparkSession, features: str, output: str, as_of: d
     feature_jobs.materialize_online(spark.read.parquet(features), output, as_of)
 
 
+def look_up(spark: SparkSession, online: str, symbol: str, as_of: datetime | None = None) -> None:
+    """Print one symbol's features from an online store, as JSON."""
+    print(json.dumps(look_up_symbol(OnlineStore(spark, online), symbol, as_of)))
+
+
 def train(
     spark: SparkSession,
     features: str,
@@ -146,6 +161,20 @@ def export_metrics(spark: SparkSession, predictions: str, access_log: str, onlin
     export_gateway_metrics(*map(spark.read.parquet, (predictions, access_log, online)), output)
 
 
+def health(
+    spark: SparkSession,
+    ticks: str,
+    online: str,
+    symbols: str,
+    predictions: str,
+    features: str,
+    versions: str,
+    output: str,
+) -> None:
+    """Write and show whether feed, online store, model, drift and latency meet their targets."""
+    report_health(spark, ticks, online, symbols, predictions, features, versions, output).read().show()
+
+
 def loop(spark: SparkSession, data: str, output: str) -> None:
     """Run one pass of the whole system, doing whatever is new since the last."""
     LearningLoop(spark, data, output).run_once()
@@ -166,9 +195,9 @@ def archive(spark: SparkSession, topic: str, output: str) -> StreamJob:
     return TickArchive(spark, topic, output)
 
 
-def live_features(spark: SparkSession, topic: str, output: str) -> StreamJob:
+def live_features(spark: SparkSession, topic: str, output: str, store: str | None = None) -> StreamJob:
     """Stream the tick topic into the archive and both feature stores."""
-    return LiveFeatures(spark, topic, output)
+    return LiveFeatures(spark, topic, output, store)
 
 
 def deduplicate(spark: SparkSession, ticks: str, output: str) -> StreamJob:
@@ -221,6 +250,13 @@ def serve(
     return PredictionServing(spark, requests, output, symbols, features, versions, model)
 
 
+def serve_online(
+    spark: SparkSession, requests: str, symbols: str, online: str, versions: str, output: str, model: str = MODEL_NAME
+) -> StreamJob:
+    """Answer streamed predict calls from the online store alone, and log the answers."""
+    return OnlineServing(spark, requests, output, symbols, online, versions, model)
+
+
 def score_stream(spark: SparkSession, features: str, versions: str, stage_requests: str, output: str) -> StreamJob:
     """Score streamed feature rows, swapping to newer Production versions on the way."""
     return RefreshingScorer(spark, features, output, versions, stage_requests)
@@ -248,11 +284,13 @@ BATCH_COMMANDS = (
     quarantine,
     replay,
     backfill,
+    offline_store,
     tick_features,
     repair,
     training_set,
     export_features,
     materialize_online,
+    look_up,
     train,
     backtest,
     retrain_on_drift,
@@ -263,6 +301,7 @@ BATCH_COMMANDS = (
     check_drift,
     backfill_drift,
     export_metrics,
+    health,
     loop,
 )
 STREAM_COMMANDS = (
@@ -279,6 +318,7 @@ STREAM_COMMANDS = (
     watch_expiry,
     enrich,
     serve,
+    serve_online,
     score_stream,
     count_predictions,
     watch_latency,

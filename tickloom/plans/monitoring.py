@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.jobs.health import report_health
 from tickloom.jobs.loop import LearningLoop
 from tickloom.jobs.metrics import export_gateway_metrics
 from tickloom.monitoring import board, latency, traffic
+from tickloom.operators.timespan import time_span
 from tickloom.sources.files import scratch_folder
 from tickloom.sources.inputs import read_table, read_tables, table_path
 from tickloom.streaming.monitoring import LatencyAlerts, PredictionCounts
@@ -17,6 +19,21 @@ def continuous_learning_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     return loop.activity()
 
 
+def live_learning_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for trades and calls of one run, so that calls are answered from features computed live."""
+    started, _ = time_span(read_table(spark, data_dir, "live_messages"), "received_at")
+    loop = LearningLoop(spark, data_dir, scratch_folder(spark, "loop"), "live_messages", "live_requests", started)
+    loop.run_once()
+    return loop.activity()
+
+
+def system_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether feed, online store, model, drift and latency each meet their target, and whether all do."""
+    tables = "raw_ticks", "online_store", "listed_symbols", "prediction_log", "feature_history", "model_versions"
+    report = report_health(spark, *[table_path(data_dir, name) for name in tables], scratch_folder(spark, "health"))
+    return report.read().select("part", "value", "target", "ok", "status")
+
+
 def metrics_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the gateway's counters, latency histogram and freshness gauges, and return the series."""
     tables = read_tables(spark, data_dir, "prediction_log", "access_log", "online_store")

@@ -1,6 +1,7 @@
 """The results of the queries in `monitoring` that are exact, stated in DuckDB SQL."""
 
-from tickloom.plans.shared_sql import LATEST_ROWS, LIVE_ENTRIES, each
+from tickloom.plans.drift_sql import FEATURE_VERDICTS
+from tickloom.plans.shared_sql import LATEST_ROWS, LIVE_ENTRIES, ONLINE_ENTRIES, each
 
 _BUCKETS = """
     unnest(['0.005', '0.01', '0.025', '0.05', '0.1', '0.25', '0.5', '1.0', '2.5', '+Inf']) AS le,
@@ -112,3 +113,26 @@ VALUE_HISTOGRAMS = """
     )
     SELECT *, row_number() OVER (PARTITION BY symbol, horizon ORDER BY value_count DESC, bin) = 1 AS modal
     FROM counted"""
+
+PART_HEALTH = f"""
+    WITH probes AS (
+        SELECT DISTINCT greatest(event_ts, max(ingest_ts) OVER () - INTERVAL 1 HOUR) AS probe FROM raw_ticks
+    ), measured AS (
+        SELECT 'feed' AS part, max(waiting)::DOUBLE AS value, 1000::DOUBLE AS target FROM (
+            SELECT count(tick_id) AS waiting
+            FROM probes LEFT JOIN raw_ticks ON event_ts <= probe AND probe < ingest_ts GROUP BY probe
+        )
+        UNION ALL
+        SELECT 'online_store', max(age_seconds), 2 FROM ({ONLINE_ENTRIES}) SEMI JOIN listed_symbols USING (symbol)
+        UNION ALL
+        SELECT 'latency', quantile_cont(latency_ms, 0.99), 100
+        FROM prediction_log WHERE logged_at >= (SELECT max(logged_at) - INTERVAL 1 HOUR FROM prediction_log)
+        UNION ALL
+        SELECT 'drift', max(drift_score), 0.5 FROM ({FEATURE_VERDICTS}) WHERE method <> 'insufficient_data'
+    ), parts AS (
+        SELECT *, coalesce(value < target, false) AS ok FROM measured
+        UNION ALL
+        SELECT 'model', max(version), NULL, coalesce(last(len(nodes) > 0 ORDER BY version), false)
+        FROM model_versions WHERE model_name = 'price_direction' AND stage = 'Production'
+    )
+    SELECT *, if(bool_and(ok) OVER (), 'ok', 'degraded') AS status FROM parts"""
