@@ -73,10 +73,13 @@ def learn_reputation(outcomes: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFI
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with this confidence, by Paulson's cube-root approximation."""
+    """The value that a beta variable exceeds with this confidence, by Paulson's cube-root approximation.
+
+    It is right to about 0.01 from a weight (alpha plus beta) of 5, and to 0.05 at a weight of 2.
+    """
     z = NormalDist().inv_cdf(confidence)
-    # The approximation needs a beta of about 1. Raising it only lowers the bound.
-    beta = F.greatest(beta, F.lit(1.0))
+    # The approximation breaks down below this. Raising beta only lowers the bound.
+    beta = F.greatest(beta, F.lit(1 / 9))
     a, b = 1 / (9 * alpha), 1 / (9 * beta)
     spread = z * F.sqrt(a * (1 - b) ** 2 + b * ((1 - a) ** 2 - z * z * a))
     root = ((1 - a) ** 2 - z * z * a) / ((1 - a) * (1 - b) + spread)
@@ -106,7 +109,7 @@ def _prior_strength(members: DataFrame) -> float:
 
 
 def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add the `suffix` and registered `domain` of each `host`, whatever its user or port. An address is its own domain."""
+    """Add each `host`'s `suffix` and registered `domain`, whatever its user or port. An address is its own domain."""
     name = F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")
     labels = F.lit(1)
     for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
@@ -116,5 +119,6 @@ def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     def tail(count: Column) -> Column:
         return F.call_function("substring_index", name, F.lit("."), -count)
 
-    suffix, domain = F.when(is_address, "").otherwise(tail(labels)), F.when(is_address, name).otherwise(tail(labels + 1))
+    suffix = F.when(is_address, "").otherwise(tail(labels))
+    domain = F.when(is_address, name).otherwise(tail(labels + 1))
     return hosts.withColumns({"suffix": suffix, "domain": domain})
