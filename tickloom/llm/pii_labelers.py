@@ -42,7 +42,7 @@ _WITH_DIGITS = {
     "ip": re.compile(r"\b[0-9a-fA-F]{1,4}(?:::?[0-9a-fA-F]{1,4}){2,7}\b|\b[0-9]{1,4}(?:\[?\.\]?[0-9]{1,4}){3}\b"),
     "card": re.compile(r"\b[0-9]{4}(?:[ -]?[0-9]){9,15}\b"),
     "phone": re.compile(r"(?:\(|\b)[0-9]{2,4}(?:\) ?|[ ./-])[0-9]{3,4}[ .-][0-9]{3,4}\b"),
-    "account": re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b|\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
+    "account": re.compile(r"\b\d{3}-\d{2}-\d{4}\b|\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?\b", re.ASCII),
     "secret": re.compile(r"\b(?=\w{0,127}[0-9])(?=\w{0,127}[A-Za-z])\w{20,128}\b", re.ASCII),
     "birth_date": re.compile(r"\b[0-9]{4}-[0-9]{2}-[0-9]{2}\b|\b[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}\b"),
     "address": re.compile(r"\b[0-9]{1,5}(?: [A-Z][a-z]{1,20}){2,4}\b"),
@@ -57,7 +57,7 @@ _WORD = re.compile(r"\w+")
 # The usual written form of each kind.
 _FORMATS = {
     "email": re.compile(r".+\b[A-Za-z]{2,}"),
-    "ip": re.compile(r"[0-9]{1,3}(\[?\.\]?[0-9]{1,3}){3}|(\w+:){7}\w+|[\w:]+::[\w:]+"),
+    "ip": re.compile(r"((25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\[?\.\]?|$)){4}|(\w+:){7}\w+|[\w:]+::[\w:]+"),
     "card": re.compile(r"[0-9]{4}([ -]?)([0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"),
     "phone": re.compile(r"\+.+|\([0-9]+\).+|0.+|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}"),
     "account": re.compile(r"(?!000|666|9)[0-9-]{11}|[A-Z]{2}.{13,}"),
@@ -95,7 +95,7 @@ _CUES = {
     "name": frozenset("dear dr frau herr madame monsieur mr mrs ms name señor señora signed".split()),
 }
 _IMPERSONAL_CUES = frozenset(
-    "build checksum commit hash invoice isbn md5 order published release released serial sha1 sha256 sku version".split()
+    "build checksum commit hash invoice isbn md5 order published release released serial sha256 sku version".split()
 )
 
 
@@ -212,7 +212,8 @@ def _digits(text: str) -> str:
 
 
 def _is_ip(text: str) -> bool:
-    return all(len(part) < 3 or len(part) == 3 and part <= "255" for part in (part.lstrip("0") for part in text.split(".")))
+    parts = (part.lstrip("0") for part in text.split("."))
+    return all((len(part), part) <= (3, "255") for part in parts)
 
 
 def _is_card(text: str) -> bool:
