@@ -65,7 +65,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: Containme
     suspects = materialize(candidates.select("doc_id").distinct())
     pairs = texts.join(sized_for_join(suspects), "doc_id", "semi").join(candidates, "doc_id")
     share = F.size(F.array_intersect(_shingles(width), "shingles")) / F.size("shingles")
-    verified = pairs.join(items.drop("text"), "item_id").groupBy("doc_id", "item_id").agg(F.max(share).alias("containment"))
+    shares = pairs.join(items.drop("text"), "item_id").withColumn("share", share)
+    verified = shares.groupBy("doc_id", "item_id").agg(F.max("share").alias("containment"))
     return verified.where(F.col("containment") >= containment.threshold)
 
 
@@ -88,7 +89,8 @@ def _candidates(texts: DataFrame, items: DataFrame, containment: Containment) ->
         return _window_minima(rows, containment.shingle_words, window, permutations)
 
     versions = items.select("item_id", F.xxhash64("text").alias("version"), required.alias("required"), "text")
-    signatures = minima(versions).groupBy("item_id", "version", "required", "salt").agg(F.min("minimum").alias("minimum"))
+    signatures = minima(versions).groupBy("item_id", "version", "required", "salt")
+    signatures = signatures.agg(F.min("minimum").alias("minimum"))
     index = sized_for_join(materialize(signatures.drop("version", "salt")), _MAX_BROADCAST_MINIMA)
     agreeing = minima(texts).join(index, "minimum").groupBy("doc_id", "item_id", "required").count()
     return agreeing.where(F.col("count") >= F.col("required")).select("doc_id", "item_id")

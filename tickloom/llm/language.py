@@ -65,7 +65,8 @@ def identify(docs: DataFrame, profiles: Profiles, document_grams: int = DOCUMENT
     by name. A text that is null or has no letter is `und` with score 0, and so is any if no language
     was learned. Each row is judged alone, and columns with the names of the results are replaced.
     """
-    return with_text_results(docs, partial(_nearest, _Ranks(profiles), document_grams), "lang_pred string, score double")
+    nearest = partial(_nearest, _Ranks(profiles), document_grams)
+    return with_text_results(docs, nearest, "lang_pred string, score double")
 
 
 class _Ranks:
@@ -108,7 +109,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for part in slices(batch["text"]):
             languages = batch["lang"][part].dictionary_encode()
             owners, grams, counts = _count_grams(batch["text"][part], languages.indices.to_numpy())
-            yield pa.record_batch({"lang": languages.dictionary.take(owners), "gram": grams.view(np.int64), "n": counts})
+            columns = [languages.dictionary.take(owners), grams.view(np.int64), counts]
+            yield pa.record_batch(columns, ["lang", "gram", "n"])
 
 
 def _count_grams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -100,7 +100,7 @@ def _without(lines: Column, runs: Column) -> Column:
     """Join the lines between runs, whose first and last lines both ascend."""
     starts = F.array_prepend(F.transform(runs["last_line"], lambda line: line + 1), 0)
     stops = F.array_append(runs["first_line"], F.size(lines))
-    between = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, F.greatest(stop - start, F.lit(0))))
+    between = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, F.greatest(start, stop) - start))
     return F.array_join(F.flatten(between), "\n")
 
 

@@ -85,7 +85,7 @@ def _cells(distinct_sets: DataFrame) -> DataFrame:
     shared = sized_for_join(materialize(buckets.where(F.col("size") > 1)))
     met = entries.join(shared, "bucket").groupBy("doc_id", "leader")
     met = materialize(met.agg(F.max("n_shingles").alias("n_shingles"), F.sum("size").alias("meetings")))
-    anchors = materialize(met.groupBy("doc_id").agg(F.min("leader").alias("cell")).withColumnRenamed("doc_id", "leader"))
+    anchors = materialize(met.groupBy("doc_id").min("leader").toDF("leader", "cell"))
     members = met.join(sized_for_join(anchors), "leader").groupBy("cell", "doc_id")
     return materialize(members.agg(F.max("n_shingles").alias("n_shingles"), F.sum("meetings").alias("meetings")))
 

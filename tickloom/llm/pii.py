@@ -90,7 +90,8 @@ def redact(docs: DataFrame, model: PiiModel, min_probability: float = MIN_PROBAB
 
 def span_list(spans: Column) -> Column:
     """Spans as one text of `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:

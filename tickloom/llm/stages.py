@@ -27,7 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, bring `n_chars` up to date, and drop the documents that this leaves blank."""
+    """Delete later copies of runs of lines, update `n_chars`, and drop the documents that this leaves blank.
+
+    Null and empty texts, and rows without a `doc_id`, pass as they are.
+    """
     cleaned = remove_repeated_lines(docs.select(F.struct(docs.drop("text")["*"]).alias("rest"), "doc_id", "text"))
     remaining = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     updated = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}

@@ -23,6 +23,7 @@ BLOCK_ROWS = 1024
 
 # The name of what follows a sequence's end, which sorts before all others.
 _END = -1
+_SWEPT = "index long, position long, lcp long, shared long, open boolean"
 
 
 def suffix_array(elements: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def earlier_repeats(suffixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     total, span = suffixes.count(), block_rows
     while True:
         blocks = owners.withColumn("block", F.expr(f"index div {span}")).groupBy("block")
-        swept = materialize(blocks.applyInArrow(_sweep, "index long, position long, lcp long, shared long, open boolean"))
+        swept = materialize(blocks.applyInArrow(_sweep, _SWEPT))
         if span >= total:
             return union_all([*settled, swept.select("position", "shared")]).where(F.col("shared") > 0)
         settled.append(swept.where(~F.col("open")).select("position", "shared"))
@@ -98,10 +99,10 @@ def _common_prefixes(neighbours: DataFrame, halves: dict[int, DataFrame]) -> Dat
     for length, names in sorted(halves.items(), reverse=True):
         pending = pending.unionByName(differing.where(F.col("span") == length))
         for side in "ab":
-            lookup = names.select(F.col("rank").alias(side), F.struct("left", "right").alias(f"{side}_halves"))
+            lookup = names.withColumnsRenamed({"rank": side, "left": f"{side}_left", "right": f"{side}_right"})
             pending = pending.join(lookup, side, "left")
-        agree = F.col("a_halves.left") == F.col("b_halves.left")
-        rest = {side: F.when(agree, F.col(f"{side}_halves.right")).otherwise(F.col(f"{side}_halves.left")) for side in "ab"}
+        agree = F.col("a_left") == F.col("b_left")
+        rest = {side: F.when(agree, F.col(f"{side}_right")).otherwise(F.col(f"{side}_left")) for side in "ab"}
         lcp = F.col("lcp") + F.when(agree, length // 2).otherwise(0)
         pending = pending.withColumns({**rest, "lcp": lcp}).select(*differing.columns)
     return pending.unionByName(differing.where(F.col("span") <= 1)).select("position", "size", "index", "lcp")

@@ -22,7 +22,7 @@ _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens l
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, version: str) -> DataFrame:
-    """For each row: `doc_id`, `source`, `lang`, `tokenizer` (the `version`), and its whole text's `n_tokens` and `n_chars`.
+    """Per row: `doc_id`, `source`, `lang`, `tokenizer` (the `version`), and the whole text's `n_tokens` and `n_chars`.
 
     A null text counts as empty, and a repeated row counts again. Other columns are ignored.
     """

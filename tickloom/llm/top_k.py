@@ -49,7 +49,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, blocks: Blocks = Bl
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = _usable(queries, number), _usable(candidates, number)
     rows = max(1, math.ceil(queries.count() / blocks.queries))
-    columns = max(math.ceil(candidates.count() / blocks.candidates), math.ceil(spark.sparkContext.defaultParallelism / rows))
+    columns = math.ceil(max(candidates.count() / blocks.candidates, spark.sparkContext.defaultParallelism / rows))
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         return _search_block(query_block, candidate_block, k, blocks.dimensions)
@@ -81,16 +81,17 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, step: int) ->
     # Dimensions that hold the most mass come first, which makes the bounds fall soonest.
     heaviest = np.argsort(-np.square(columns, dtype=float).sum(axis=1))
     probes, columns = (side[heaviest].reshape(len(heaviest) // step, step, side.shape[1]) for side in (probes, columns))
-    probe_norms, norms = _remaining_norms(probes), _remaining_norms(columns)
+    probe_norms, norms = remaining_norms(probes), remaining_norms(columns)
     ids, found = candidates["vec_id"].to_numpy(), [(np.zeros(0, np.int64), np.zeros(0, np.int64), columns[0, 0, :0])]
     for at, query_id in enumerate(queries["vec_id"].to_pylist()):
-        alive, scores = _survivors(probes[..., at], probe_norms[:, at], columns, norms, np.flatnonzero(ids != query_id), k)
+        others = np.flatnonzero(ids != query_id)
+        alive, scores = survivors(probes[..., at], probe_norms[:, at], columns, norms, others, k)
         best = np.lexsort([ids[alive], -scores])[:k]
         found.append((np.full(len(best), query_id), ids[alive[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _survivors(
+def survivors(
     query: np.ndarray, query_norms: np.ndarray, columns: np.ndarray, norms: np.ndarray, alive: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Those of the `alive` candidates that no bound rules out of a query's best `k`, and their whole scores."""
@@ -116,6 +117,6 @@ def _by_dimension(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return np.ascontiguousarray(padded.T)
 
 
-def _remaining_norms(blocks: np.ndarray) -> np.ndarray:
+def remaining_norms(blocks: np.ndarray) -> np.ndarray:
     """For each block of dimensions and vector, the norm of that block and all later ones."""
     return np.sqrt(np.square(blocks, dtype=float).sum(axis=1)[::-1].cumsum(axis=0)[::-1])
