@@ -6,9 +6,7 @@ tokenizer for which that fails on a probe text is given whole texts instead.
 """
 
 import os
-import re
 import string
-from array import array
 from functools import cache
 
 import numpy as np
@@ -23,20 +21,22 @@ WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-_CACHE_BYTES = 96 << 20
-_ENTRY_OVERHEAD = 140
+_MEMORY_BYTES = 128 << 20
+_ENTRY_OVERHEAD = 130
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+_PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
 _PROBE = "It's  a Test,\n\nof the\t12.5% élan!!! Straße ÉTÉ x.y ...  z ́e 世界 <|endoftext|> it is. \r\n"
 
-# Each byte tells, in its low bits, which kind of cut it may start, and in the next two which it may complete.
-_WORD_AFTER_BLANK, _MARK_AFTER_LETTER = 1, 2
-_BYTE_KINDS = np.zeros(256, np.uint8)
-_BYTE_KINDS[0x21:] = _WORD_AFTER_BLANK << 2
-_BYTE_KINDS[[0xC2, 0xE1, 0xE2, 0xE3]] = 0  # These may begin a blank outside ASCII.
-_BYTE_KINDS[list(string.whitespace.encode())] |= _WORD_AFTER_BLANK
-_BYTE_KINDS[list(string.ascii_letters.encode())] |= _MARK_AFTER_LETTER
-_BYTE_KINDS[list(b'.,;:!?#$%&*")')] |= _MARK_AFTER_LETTER << 2
+# Kinds of pairs of bytes. A text is cut ahead of the first kind, and in the middle of the other two.
+_BLANK_AND_WORD, _BREAK_AND_WORD, _LETTER_AND_MARK = 1, 2, 4
+# By byte: the kinds of pair that it may begin, and those that it may end.
+_BEGINS, _ENDS = np.zeros((2, 256), np.uint8)
+_BEGINS[list(string.whitespace.encode())] = _BLANK_AND_WORD | _BREAK_AND_WORD
+_BEGINS[ord(" ")] = _BLANK_AND_WORD
+_BEGINS[list(string.ascii_letters.encode())] = _LETTER_AND_MARK
+_ENDS[ord("!") :] = _BLANK_AND_WORD | _BREAK_AND_WORD
+_ENDS[[0xC2, 0xE1, 0xE2, 0xE3]] = 0  # These may begin a blank outside ASCII.
+_ENDS[list(b'.,;:!?#$%&*")')] |= _LETTER_AND_MARK
 
 
 def tokenizer_file(name: str = WORD_BPE, folder: str | None = None) -> str:
@@ -53,7 +53,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_bytes:
     """Add `ids`: those of the whole `text` (null: empty) and then `end_id`, as unsigned little-endian integers."""
 
     def compute(texts: pa.Array) -> dict:
-        ids, offsets = _encoder(tokenizer_path).encode(texts)
+        ids, offsets = load_encoder(tokenizer_path).encode(texts)
         ended = np.insert(ids, offsets[1:], end_id).astype(f"<u{id_bytes}", copy=False)
         return {"ids": pack_ids(ended, offsets + np.arange(len(offsets)))}
 
@@ -64,7 +64,7 @@ def with_token_count(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `n_tokens`, the number of ids of the whole `text`; 0 for null."""
 
     def compute(texts: pa.Array) -> dict:
-        return {"n_tokens": np.diff(_encoder(tokenizer_path).encode(texts)[1])}
+        return {"n_tokens": np.diff(load_encoder(tokenizer_path).encode(texts)[1])}
 
     return with_text_results(docs, compute, "n_tokens long")
 
@@ -84,51 +84,63 @@ def unpack_ids(values: pa.Array, id_bytes: int = ID_BYTES) -> tuple[np.ndarray,
     return ids, (offsets - offsets[0]) // id_bytes
 
 
-class _Encoder(dict):
+class Encoder:
     """A tokenizer with a bounded memory of the pieces it has encoded, from their bytes to their packed ids."""
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model, self._held_bytes = self._tokenizer.model, 0
+        self._memory: dict[bytes, bytes] = {}
+        self._held_bytes = 0
         self._spelling = {ord(letter): self._prepare(letter) for letter in _LATIN_LETTERS}
         self._spelling[ord(" ")] = self._prepare(" a").removesuffix(self._prepare("a"))
-        self._by_pieces = True
+        self.by_pieces = True
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._encode_text(_PROBE):
-            self._by_pieces = False
-            self.clear()
+            self.by_pieces = False
+            self._forget(down_to=0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         content, offsets = unpack_ids(texts, 1)
         is_cut = np.zeros(len(content) + 1, bool)
-        if self._by_pieces:
-            kinds = _BYTE_KINDS.take(content)
-            pairs = kinds[:-1] & (kinds[1:] >> 2)
-            is_cut[:-2] = pairs == _WORD_AFTER_BLANK
-            is_cut[1:-1] |= pairs == _MARK_AFTER_LETTER
+        if self.by_pieces:
+            pairs = _BEGINS.take(content[:-1]) & _ENDS.take(content[1:])
+            is_cut[:-2] = pairs & _BLANK_AND_WORD
+            is_cut[1:-1] |= pairs > _BLANK_AND_WORD
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pc.dictionary_encode(pack_ids(content, cuts))
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        ids, piece_offsets = unpack_ids(pa.array([self[piece] for piece in distinct], pa.binary()).take(pieces.indices))
+        ids, piece_offsets = unpack_ids(self._recall(pieces.dictionary).take(pieces.indices))
         return ids, piece_offsets[cuts.searchsorted(offsets)]
 
-    def __missing__(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if self._by_pieces and _PLAIN_WORD.fullmatch(text):
-            # A plain word reaches the model in one part, respelled letter by letter.
-            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
-        else:
-            ids = self._encode_text(text)
-        if self._held_bytes > _CACHE_BYTES:
-            self.clear()
-            self._held_bytes = 0
-        packed = self[piece] = array("I", ids).tobytes()
-        self._held_bytes += len(piece) + len(packed) + _ENTRY_OVERHEAD
-        return packed
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. Those not in memory are encoded and added to it."""
+        if self._held_bytes > _MEMORY_BYTES:
+            self._forget(down_to=_MEMORY_BYTES * 2 // 3)
+        known = pa.array(list(map(self._memory.get, _objects(pieces))), pa.binary())
+        new = pieces.filter(known.is_null())
+        encoded = self._encode_pieces(new.cast(pa.string()))
+        self._memory.update(zip(_objects(new), _objects(encoded)))
+        self._held_bytes += new.total_values_length + encoded.total_values_length + len(new) * _ENTRY_OVERHEAD
+        return pc.replace_with_mask(known, known.is_null(), encoded)
+
+    def _forget(self, down_to: int) -> None:
+        """Drop the newest pieces. The frequent ones were met first."""
+        while self._held_bytes > down_to:
+            piece, ids = self._memory.popitem()
+            self._held_bytes -= len(piece) + len(ids) + _ENTRY_OVERHEAD
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """A plain word reaches the model in one part, respelled letter by letter, so it is taken straight there."""
+        are_plain = _objects(pc.and_(pc.match_substring_regex(pieces, _PLAIN_WORD), self.by_pieces))
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        lists = [
+            [token.id for token in tokenize(piece.translate(spelling))] if is_plain else self._encode_text(piece)
+            for piece, is_plain in zip(_objects(pieces), are_plain)
+        ]
+        ids = pa.array(lists, pa.list_(pa.uint32()))
+        return pack_ids(ids.values.to_numpy(), ids.offsets.to_numpy())
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -141,5 +153,11 @@ class _Encoder(dict):
 
 
 @cache
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+def load_encoder(path: str) -> Encoder:
+    """This process's encoder for a tokenizer file. It outlasts a task, and so does its memory."""
+    return Encoder(path)
+
+
+def _objects(values: pa.Array) -> list:
+    """Like `to_pylist`, which is many times slower."""
+    return values.to_numpy(zero_copy_only=False).tolist()
