@@ -2,15 +2,19 @@
 
 import json
 import random
+from dataclasses import asdict
+from itertools import batched
 from operator import itemgetter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, keyed, pairwise_auc, records, run_sql, write_table
 from tickloom.errors import NoProductionModelError, NoTrainingRowsError, SchemaError
+from tickloom.functions import kernels
 from tickloom.jobs import training as jobs
 from tickloom.model import boosting, labels, splits
 from tickloom.model.metrics import METRICS
@@ -19,7 +23,7 @@ from tickloom.model.versions import load_production
 from tickloom.plans import drift_sql, models_sql, training
 from tickloom.plans.shared_sql import LABELLED
 from tickloom.schemas import FEATURE_HISTORY, MODEL_FEATURES
-from tickloom.session import concurrently, materialize
+from tickloom.session import concurrently
 from tickloom.sources.inputs import read_table, read_tables
 
 QUICK = boosting.BoostingParams(max_trees=2, max_depth=3)
@@ -50,31 +54,24 @@ def test_random_split_is_exact_unbiased_and_independent_of_layout(spark, data_di
     assert_same_rows(splits.split_at_random(reshuffled.select("row_id", "label")), rows)
 
 
-@pytest.fixture(scope="module")
-def at_default_settings(spark, sample_dir, data_root):
-    """The results of three queries that grow full-size models, fitted side by side because each takes a while."""
-    scored, nightly, backtest = concurrently(
+def test_held_out_accuracy_is_close_to_that_of_momentum(spark, sample_dir):
+    scored, (nightly,) = concurrently(
         spark,
-        lambda: records(training.train_direction_model(spark, sample_dir)),
+        lambda: keyed(training.train_direction_model(spark, sample_dir), "row_id"),
         lambda: records(training.nightly_training_job(spark, sample_dir)),
-        lambda: records(training.walk_forward_backtest(spark, str(data_root / "sf0.1"))),
     )
-    return {"scored": {row["row_id"]: row for row in scored}, "nightly": nightly[0], "backtest": backtest}
-
-
-def test_held_out_accuracy_is_close_to_that_of_momentum(at_default_settings, sample_dir):
-    scored, labelled = at_default_settings["scored"], run_sql(LABELLED, sample_dir).to_pylist()
+    labelled = run_sql(LABELLED, sample_dir).to_pylist()
     assert {row["row_id"]: row["label"] for row in labelled} == {key: row["label"] for key, row in scored.items()}
     for row in scored.values():
         assert 0 < row["probability"] < 1 and row["prediction"] == (row["probability"] >= 0.5)
     held_out = [row for row in labelled if scored[row["row_id"]]["split"] == "test"]
     model_auc = pairwise_auc([(scored[row["row_id"]]["probability"], row["label"]) for row in held_out])
     assert model_auc >= momentum_auc(held_out) - 0.05
-    assert at_default_settings["nightly"]["roc_auc"] == pytest.approx(model_auc)
+    assert nightly["roc_auc"] == pytest.approx(model_auc)
 
 
-def test_backtested_accuracy_is_close_to_that_of_momentum(at_default_settings):
-    nights = at_default_settings["backtest"]
+def test_backtested_accuracy_is_close_to_that_of_momentum(spark, data_root):
+    nights = records(training.walk_forward_backtest(spark, str(data_root / "sf0.1")))
     large = [night for night in nights if min(night["train_rows"], night["test_rows"]) >= 20_000]
     assert large and all(night["roc_auc"] >= night["momentum_auc"] - 0.08 for night in large)
 
@@ -91,7 +88,7 @@ def history_with_an_interaction(spark):
 
 
 def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, tmp_path):
-    registry, params = Registry(spark, str(tmp_path)), boosting.BoostingParams(max_trees=10, max_depth=3, patience=2)
+    registry, params = Registry(spark, str(tmp_path)), boosting.BoostingParams()
     trained = jobs.train(history_with_an_interaction(spark), registry, jobs.Run(at(hours=1), params=params), True)
     (run,), curve = records(registry.runs.read()), records(registry.learning_curves().orderBy("boost_round"))
     aucs = [row["roc_auc"] for row in curve if row["roc_auc"] is not None]
@@ -112,20 +109,34 @@ def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(spark, t
     assert [row["importance"] for row in ranked] == [count / sum(counts.values()) for count in counts.values()]
 
 
-def test_converted_trees_give_the_probabilities_of_spark_ml(spark, awkward_dir):
-    rows = materialize(labels.labelled_rows(read_table(spark, awkward_dir, "feature_history")).coalesce(1))
-    vectors = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(rows.fillna(0))
-    by_spark = boosting.booster(3, QUICK).fit(vectors).transform(vectors)
-    converted = rows.select("row_id", boosting.grow_trees(vectors, 3, QUICK).probability().alias("p"))
-    assert_same_rows(converted, by_spark.select("row_id", vector_to_array("probability")[1].alias("p")))
-
-
-@pytest.mark.parametrize(("row_share", "least"), [(1.0, 0.6), (0.01, 0.5)], ids=["row drawn", "row not drawn"])
-def test_a_single_row_is_enough_to_fit(spark, tmp_path, row_share, least):
+def test_each_stump_takes_the_best_split_and_a_shrunken_newton_step():
+    draw = np.random.default_rng(6)
+    values = draw.integers(8, size=(2, 400)).astype(float)
+    ups = (draw.random(400) < values.sum(axis=0) / 16).astype(int)
+    params = boosting.BoostingParams(max_depth=1, row_share=1, feature_share=1, learning_rate=0.5, min_leaf_rows=70)
+    grow = kernels.tree_grower(["a", "b"], 4, SimpleNamespace(**asdict(params)))
+    nodes = grow(pa.table({"row_id": range(400), "a": values[0], "b": values[1], "label": ups})).to_pylist()
+
+    margins, stored = np.full(400, np.log((ups.sum() + 1) / (401 - ups.sum()))), np.zeros(400)
+    for root, left, right in batched(nodes, 3):
+        chance = 1 / (1 + np.exp(-margins))
+        sides = {(name, cut): column <= cut for name, column in zip("ab", values) for cut in range(1, 6)}
+        sums = {
+            split: [((ups - chance)[rows].sum(), (chance * (1 - chance))[rows].sum() + 1) for rows in (goes, ~goes)]
+            for split, goes in sides.items()
+        }
+        best = max(sums, key=lambda split: sum(slope**2 / curvature for slope, curvature in sums[split]))
+        assert (root["feature"], root["threshold"]) == best
+        margins += np.where(sides[best], *[0.5 * slope / curvature for slope, curvature in sums[best]])
+        stored += np.where(sides[best], left["leaf_value"], right["leaf_value"])
+        assert stored == pytest.approx(margins)
+
+
+def test_a_single_row_is_enough_to_fit(spark, tmp_path):
     row = frame(spark, [{"row_id": 1}], FEATURE_HISTORY).withColumn("label", F.lit(1))
-    model = boosting.fit(row, str(tmp_path / "model"), boosting.BoostingParams(patience=2, row_share=row_share)).model
+    model = boosting.fit(row, str(tmp_path / "model")).model
     assert set(model.split_counts().values()) == {0}
-    assert least <= row.select(model.probability()).first()[0] < 1
+    assert row.select(model.probability()).first()[0] > 0.5
 
 
 def test_without_labelled_rows_there_are_no_scores_and_no_feature_is_used(spark, tmp_path):

@@ -6,8 +6,9 @@ NumPy, pandas and PyArrow but no installed copy of the package.
 
 import sys
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain, groupby
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,18 @@ PIECE_COLUMNS = ("low", "high", "largest_gap", "last_gap", "area")
 
 _TABLES_PER_BATCH = 64
 _PASSES_PER_BATCH = 10_000
+_BINS = 64
+_NODES = pa.schema(
+    {
+        "tree": pa.int32(),
+        "node": pa.int32(),
+        "feature": pa.string(),
+        "threshold": pa.float64(),
+        "left_node": pa.int32(),
+        "right_node": pa.int32(),
+        "leaf_value": pa.float64(),
+    }
+)
 
 
 class _Timeline:
@@ -150,6 +163,66 @@ def range_comparer(keys: list[str], baseline: range, current: range) -> Callable
     return compare
 
 
+def tree_grower(features: Sequence[str], trees: int, settings: SimpleNamespace) -> Callable:
+    """A grouped function that boosts `trees` on a sample of `features` and `label`, and returns their nodes.
+
+    Each tree takes a shrunken Newton step on the logistic loss. The first also holds the overall log-odds.
+    """
+
+    def grow(sample: pa.Table) -> pa.Table:
+        sample, draw = sample.sort_by("row_id"), np.random.default_rng(settings.seed)
+        labels, shares = sample["label"].to_numpy(), np.arange(1, _BINS + 1) / _BINS
+        edges = {name: np.unique(np.quantile(sample[name].to_numpy(), shares, method="lower")) for name in features}
+        bins = np.stack([edges[name].searchsorted(sample[name].to_numpy()) for name in features])
+        overall = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+        margins, nodes = np.full(len(labels), overall), []
+        for tree in range(trees):
+            chance, drawn = 1 / (1 + np.exp(-margins)), draw.random(len(labels)) < settings.row_share
+            amounts = np.stack([labels - chance, chance * (1 - chance), np.ones(len(labels))]) * drawn
+            offered = draw.permutation(len(features))[: max(1, round(settings.feature_share * len(features)))]
+            decisions, leaves, steps = _grow_tree(bins[offered], amounts, settings)
+            margins += steps
+            for node, (column, cut) in decisions.items():
+                name = features[offered[column]]
+                nodes.append((tree, node, name, edges[name][cut], 2 * node + 1, 2 * node + 2, None))
+            nodes += [(tree, node, *[None] * 4, value + overall * (tree == 0)) for node, value in leaves.items()]
+        return pa.table(list(zip(*nodes)), schema=_NODES)
+
+    return grow
+
+
+def _grow_tree(bins: np.ndarray, amounts: np.ndarray, settings: SimpleNamespace) -> tuple[dict, dict, np.ndarray]:
+    """Grow a tree level by level from histograms of the rows' gradient, curvature and count.
+
+    Returns each decision's column and last left bin, each leaf's value, and the value that each row gets.
+    """
+
+    def worth(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + settings.leaf_penalty)
+
+    decisions, leaves, steps = {}, {}, np.zeros(bins.shape[1])
+    level, rows, places = np.array([0]), np.arange(bins.shape[1]), np.zeros(bins.shape[1], np.int64)
+    for depth in range(settings.max_depth + 1):
+        cells, size = places * _BINS + bins[:, rows], len(level) * _BINS
+        histograms = [[np.bincount(column, amount, size) for column in cells] for amount in amounts[:, rows]]
+        left = np.reshape(histograms, (len(amounts), len(bins), len(level), _BINS)).swapaxes(1, 2).cumsum(axis=-1)
+        whole = left[..., -1:]
+        large_enough = np.minimum(left[2], whole[2] - left[2]) >= max(settings.min_leaf_rows, 1)
+        gains = ((worth(left) + worth(whole - left) - worth(whole)) * large_enough).reshape(len(level), -1)
+        column, cut = np.divmod(gains.argmax(axis=1), _BINS)
+        splits = (gains.max(axis=1) > 0) & (depth < settings.max_depth)
+        values = settings.learning_rate * whole[0, :, 0, 0] / (whole[1, :, 0, 0] + settings.leaf_penalty)
+        decisions |= zip(level[splits].tolist(), zip(column[splits], cut[splits]))
+        leaves |= zip(level[~splits].tolist(), values[~splits])
+        steps[rows] = values[places]
+        if not splits.any():
+            break
+        rows, places = rows[splits[places]], places[splits[places]]
+        places = 2 * (splits.cumsum() - 1)[places] + (bins[column[places], rows] > cut[places])
+        level = (2 * level[splits, None] + [1, 2]).ravel()
+    return decisions, leaves, steps
+
+
 class LeafIndex(NamedTuple):
     """Boosted trees as sets of leaves, one bit per leaf, in words that each belong to one tree.
 

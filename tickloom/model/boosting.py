@@ -1,25 +1,26 @@
-"""Fitting the direction model with Spark ML, and keeping the trees up to its best round."""
+"""Fitting the direction model, and keeping the trees up to its best round.
 
-import math
-from dataclasses import dataclass
+Spark labels, splits and samples the rows, and measures every round on all validation rows. The trees
+are grown from the bounded sample in one task. Spark ML's boosting would take a job per level of each
+tree, leaves its first tree unshrunk, and cannot stop on the AUC.
+"""
+
+from dataclasses import asdict, dataclass
 from fractions import Fraction
+from types import SimpleNamespace
 
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import SEED
+from tickloom.functions import kernels
 from tickloom.functions.numbers import uniform_draw
 from tickloom.model import splits
 from tickloom.model.stopping import PATIENCE, Curve, learning_curve
 from tickloom.model.trees import ROOT, Node, TreeModel, model_inputs
 from tickloom.schemas import MODEL_FEATURES, NODE_FIELDS
-from tickloom.session import cached, materialize
-from tickloom.sources import files
-
-_ROWS_PER_TASK = 20_000
+from tickloom.session import materialize
 
 
 @dataclass(frozen=True)
@@ -28,17 +29,19 @@ class BoostingParams:
 
     It stops once the ROC AUC on the validation rows has not improved for `patience` trees, or at
     `max_trees`. Of more than `max_training_rows` labelled rows, a random sample of about that size is used.
+    `leaf_penalty`, which must be positive, draws the values of small leaves toward zero.
     """
 
     max_trees: int = 200
     learning_rate: float = 0.05
     max_depth: int = 6
     min_leaf_rows: int = 20
+    leaf_penalty: float = 1.0
     row_share: float = 0.8
     feature_share: float = 0.8
     validation_share: float = 0.2
     patience: int = PATIENCE
-    max_training_rows: int = 10_000_000
+    max_training_rows: int = 1_000_000
     seed: int = SEED
 
 
@@ -76,54 +79,15 @@ def load(spark: SparkSession, model_path: str) -> TreeModel:
 
 
 def _boost(training: DataFrame, validation: DataFrame, params: BoostingParams) -> Fitted:
-    tasks = math.ceil(training.count() / _ROWS_PER_TASK)
-    if tasks == 0:
-        return Fitted(TreeModel([Node(0, ROOT, leaf_value=0.0)]), Curve())
-    # Spark ML samples by partition and position, so the same rows are always laid out alike.
-    laid_out = training.repartition(tasks, "row_id").sortWithinPartitions("row_id").select(*model_inputs(), "label")
-    with cached(VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(laid_out)) as vectors:
-        # Spark ML cannot add trees to a model. A short one is tried first, and the full one unless that stalls.
-        for trees in sorted({min(2 * params.patience, params.max_trees), params.max_trees}):
-            model = grow_trees(vectors, trees, params)
-            curve = learning_curve(validation, model, params.patience)
-            if curve.best_auc is None or curve.has_stalled(params.patience):
-                break
+    """Most runs stall early, so a short model is tried first. A longer one starts with the same trees."""
+    sample = training.select("row_id", *model_inputs(), "label").groupBy(F.lit("sample"))
+    for trees in sorted({min(3 * params.patience, params.max_trees), params.max_trees}):
+        grow = kernels.tree_grower(MODEL_FEATURES, trees, SimpleNamespace(**asdict(params)))
+        nodes = sample.applyInArrow(grow, NODE_FIELDS).collect()
+        if not nodes:
+            return Fitted(TreeModel([Node(0, ROOT, leaf_value=0.0)]), Curve())
+        model = TreeModel(sorted(nodes))
+        curve = learning_curve(validation, model, params.patience)
+        if curve.best_auc is None or curve.has_stalled(params.patience):
+            break
     return Fitted(model.first_trees(max(curve.best_round, 1)), curve)
-
-
-def booster(trees: int, params: BoostingParams) -> GBTClassifier:
-    """The Spark ML estimator for so many trees."""
-    return GBTClassifier(
-        maxIter=trees,
-        stepSize=params.learning_rate,
-        maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_leaf_rows,
-        subsamplingRate=params.row_share,
-        featureSubsetStrategy=str(float(params.feature_share)),
-        seed=params.seed,
-    )
-
-
-def grow_trees(vectors: DataFrame, trees: int, params: BoostingParams) -> TreeModel:
-    """Fit `booster` to rows of `features` and `label`. Its trees can be read only from its saved form."""
-    spark = vectors.sparkSession
-    grown, path = booster(trees, params).fit(vectors), files.child(files.scratch_folder(spark, "trees"), "model")
-    grown.save(path)
-    return _read_trees(spark, path, grown.treeWeights)
-
-
-def _read_trees(spark: SparkSession, model_path: str, tree_weights: list[float]) -> TreeModel:
-    node = F.col("nodeData")
-    decides = node["leftChild"] >= 0
-    # Spark ML's margin is half the log-odds.
-    log_odds = 2 * F.get(F.lit(tree_weights), "treeID") * node["prediction"]
-    nodes = spark.read.parquet(files.child(model_path, "data")).select(
-        "treeID",
-        node["id"],
-        F.when(decides, F.get(F.lit(list(MODEL_FEATURES)), node["split"]["featureIndex"])),
-        F.when(decides, F.get(node["split"]["leftCategoriesOrThreshold"], 0)),
-        F.when(decides, node["leftChild"]),
-        F.when(decides, node["rightChild"]),
-        F.when(~decides, log_odds),
-    )
-    return TreeModel(sorted(nodes.collect()))

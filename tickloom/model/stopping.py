@@ -33,10 +33,10 @@ class Curve:
 
 
 def learning_curve(labelled: DataFrame, model: TreeModel, patience: int = PATIENCE) -> Curve:
-    """Measure a model on all of some materialized rows, `patience` rounds at a time, until it stalls or ends."""
-    curve = Curve()
-    for start in range(0, model.tree_count, patience):
-        margins = model.staged_margins(slice(start, start + patience))
+    """Measure a model on all of some materialized rows, ever more rounds at a time, until it stalls or ends."""
+    curve, start = Curve(), 0
+    while start < model.tree_count:
+        margins, start = model.staged_margins(slice(start, 2 * start + patience)), 2 * start + patience
         staged = labelled.select("label", F.posexplode(margins).alias("tree", "score"))
         for _, auc in sorted(classification_metrics(staged, ["tree"]).select("tree", "roc_auc").collect()):
             curve = Curve((*curve.aucs, auc))
