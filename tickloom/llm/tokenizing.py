@@ -7,7 +7,7 @@ tokenizer for which that fails on a probe text is given whole texts instead.
 
 import os
 import string
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-_MEMORY_BYTES = 128 << 20
+_MEMORY_BYTES = 80 << 20
 _ENTRY_OVERHEAD = 130
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
@@ -152,9 +152,9 @@ class Encoder:
         return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
 
-@cache
+@lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:
-    """This process's encoder for a tokenizer file. It outlasts a task, and so does its memory."""
+    """This process's encoder for a tokenizer file. It outlasts a task, until another file is asked for."""
     return Encoder(path)
 
 
