@@ -4,7 +4,8 @@ import random
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, plain_ids, prose, unpacked
-from tests.support import records, write_table
+from tests.support import frame, records, write_table
+from tickloom.llm.stages import keep_known_languages
 from tickloom.session import materialize
 from tickloom.sources.inputs import read_table
 
@@ -49,3 +50,8 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_table(tmp_path, "documents", [], DOCUMENTS)
     write_table(tmp_path, "benchmark", [], ITEMS)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_without_any_language_label_only_texts_without_letters_go(spark):
+    docs = frame(spark, [{"doc_id": key, "text": text} for key, text in enumerate(["word", "12", None])], DOCUMENTS)
+    assert [row.doc_id for row in keep_known_languages(spark, docs, "").collect()] == [0]

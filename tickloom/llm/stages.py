@@ -20,9 +20,12 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop texts that are null, have no letter or resemble none of them.
 
-    A null `lang` is no reason to go, but if no row has one, no text can be identified.
+    A null `lang` is no reason to go, and if no row has one, every text with a letter stays.
     """
-    judged = language.identify(docs.select(F.struct("*").alias("row"), "text"), language.learn_profiles(docs))
+    profiles = language.learn_profiles(docs)
+    if not profiles.grams:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify(docs.select(F.struct("*").alias("row"), "text"), profiles)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
