@@ -11,11 +11,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, texts_frame
 from tests.support import keyed, records, write_table
 from tickloom.llm import queries
-from tickloom.llm.pii import estimate_reliabilities, find_pii, learn_pii_model, redact
+from tickloom.llm.pii import estimate_reliabilities, find_pii, learn_pii_model, redact, training_sample
 from tickloom.llm.pii_labelers import base_spans, candidates
 
 CARD = "4539 1488 0343 6467"
@@ -59,6 +60,17 @@ def test_reliabilities_are_recovered_without_labels():
     assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(truly, abs=0.02)
 
 
+@pytest.mark.parametrize("per_kind", [1, 100])
+def test_the_sample_holds_the_least_hashes_of_common_and_rare_kinds(spark, per_kind):
+    kinds = F.when(F.col("id") < 7, "card").otherwise("email").alias("kind")
+    spans = spark.range(5000).select(kinds, F.array(F.lit(1)).alias("votes"), F.array("id").alias("features"))
+    by_hash = spans.orderBy(F.xxhash64("votes", "features")).collect()
+    sample = training_sample(spans, per_kind)
+    for kind in ("card", "email"):
+        least = [row.features for row in by_hash if row.kind == kind][:per_kind]
+        assert [row.features for row in sample if row.kind == kind] == least
+
+
 def planted(draw: random.Random) -> list[tuple[str, str, str | None]]:
     """Lead-ins, values, and the kind of personal data that each value is, if any."""
     number, key = draw.randint(1000, 9999), draw.randbytes(16).hex()

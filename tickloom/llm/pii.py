@@ -13,10 +13,11 @@ import re
 import zlib
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.llm.pii_labelers import KINDS, LABELERS, NO, YES, Candidate, candidates
@@ -57,14 +58,13 @@ def learn_pii_model(docs: DataFrame, spans_per_kind: int = TRAINING_SPANS_PER_KI
     without any span gives a model that trusts all labelers alike.
     """
     schema = "spans array<struct<kind string, votes array<tinyint>, features array<int>>>"
-    spans = materialize(with_text_results(docs.select("text"), _describe, schema).select(F.inline("spans")))
+    described = with_text_results(docs.select("text"), _describe, schema).select(F.inline("spans"))
+    spans = materialize(described.groupBy("kind", "votes", "features").count())
     # At most three to the power of the number of labelers.
-    patterns = spans.groupBy("votes").count().collect()
-    patterns.sort()
+    patterns = sorted(spans.groupBy("votes").agg(F.sum("count").alias("count")).collect())
     reliabilities = estimate_reliabilities(_vote_matrix(patterns), np.array([row["count"] for row in patterns]))
 
-    draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("votes", "features")))
-    sample = sorted(spans.distinct().withColumn("draw", draw).where(F.col("draw") <= spans_per_kind).collect())
+    sample = training_sample(spans, spans_per_kind)
     weights = _fit_classifier(_vote_matrix(sample), [row.features for row in sample], _log_odds(reliabilities))
     return PiiModel(dict(zip(LABELERS, reliabilities.tolist())), *weights)
 
@@ -94,6 +94,20 @@ def span_list(spans: Column) -> Column:
     return F.array_join(texts, ",")
 
 
+def training_sample(spans: DataFrame, per_kind: int) -> list[Row]:
+    """Of distinct rows of `kind`, `votes` and `features`, at most `per_kind` of each kind: those of least hash.
+
+    Each kind's count gives a hash bound that about twice as many pass, and a few more for small samples.
+    So no kind is sorted in one task, and what is collected does not grow with the corpus.
+    """
+    # One row for each of the few `KINDS`.
+    sizes = F.broadcast(spans.groupBy("kind").agg(F.count("*").alias("size")))
+    drawn = spans.select("kind", F.xxhash64("votes", "features").alias("draw"), "votes", "features").join(sizes, "kind")
+    passing = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= (2 * per_kind + 50) / F.col("size"))
+    by_kind = groupby(sorted(passing.collect()), lambda row: row.kind)
+    return [row for _, rows in by_kind for row in islice(rows, per_kind)]
+
+
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each labeler's chance of being right, from distinct rows of votes and their counts. None is below one half."""
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
