@@ -55,6 +55,12 @@ def entry_count(spark: SparkSession, path: str) -> int:
     return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with the scheme of its file system."""
     file_system, location = _locate(spark, path)

@@ -17,6 +17,8 @@ from tickloom.sources import files
 PENDING = "pending"
 REBUILT = "rebuilt"
 
+MAX_SPREAD_BYTES = 64 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: in `<name>.parquet`, a file or a folder of files."""
@@ -28,6 +30,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, max_bytes: int = MAX_SPREAD_BYTES) -> DataFrame:
+    """Read a table for costly work on each row, dealing it to all cores if it is small and in few files.
+
+    A row group cannot be split, so such a table would leave most cores idle. One of more than
+    `max_bytes` is never shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if 2 * len(table.inputFiles()) <= cores and files.size_in_bytes(spark, table_path(data_dir, name)) <= max_bytes:
+        return table.repartition(cores)
+    return table
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of a data folder."""
     return [read_table(spark, data_dir, name) for name in names]
