@@ -14,7 +14,7 @@ from tickloom.llm.tokenizing import tokenizer_file
 from tickloom.llm.top_k import top_k
 from tickloom.llm.url_filter import ALLOW, BLOCK, judge_urls, markup_outcomes
 from tickloom.sources.files import scratch_folder
-from tickloom.sources.inputs import read_table
+from tickloom.sources.inputs import read_spread, read_table
 
 URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 FILE_END_ID = 2
@@ -26,37 +26,37 @@ QUANTIZATION_STEPS = 256
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the share of it that is held."""
-    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return find_contamination(read_spread(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from the three quarters that are not `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    docs = read_spread(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
     profiles = language.learn_profiles(docs.where(~F.col("held_out")))
     return language.identify(docs.drop("lang"), profiles).drop("text")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that came before it, and which lines those were."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(read_spread(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_spread(spark, data_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict, by `URL_RULES` or else by how much junk its host and that host's relatives serve."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_spread(spark, data_dir, "pages")
     return judge_urls(pages.select("page_id", "url"), learn_reputation(markup_outcomes(pages)), URL_RULES).drop("url")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as coded token ids, and read back each document's place, length and checksum."""
     folder = scratch_folder(spark, "tokens")
-    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file(), FILE_END_ID)
+    write_token_files(read_spread(spark, data_dir, "documents"), folder, tokenizer_file(), FILE_END_ID)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -69,13 +69,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among training sequences of 2,048 tokens, with its checksum."""
-    pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(), SEQUENCE_END_ID)
+    pieces = packing.cut_into_pieces(read_spread(spark, data_dir, "documents"), tokenizer_file(), SEQUENCE_END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that the base patterns find."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_spread(spark, data_dir, "documents").select("doc_id", "text")
     base = F.filter("pii", lambda span: span["is_base"])
 
     def count(kind: str) -> Column:
