@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import stages
 from tickloom.session import materialize
-from tickloom.sources.inputs import read_table
+from tickloom.sources.inputs import read_spread
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -17,7 +17,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
