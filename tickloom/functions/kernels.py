@@ -173,7 +173,7 @@ def tree_grower(features: Sequence[str], trees: int, settings: SimpleNamespace)
         sample, draw = sample.sort_by("row_id"), np.random.default_rng(settings.seed)
         labels, shares = sample["label"].to_numpy(), np.arange(1, _BINS + 1) / _BINS
         edges = {name: np.unique(np.quantile(sample[name].to_numpy(), shares, method="lower")) for name in features}
-        bins = np.stack([edges[name].searchsorted(sample[name].to_numpy()) for name in features])
+        bins = np.stack([edges[name].searchsorted(sample[name].to_numpy()) for name in features]).astype(np.uint8)
         overall = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         margins, nodes = np.full(len(labels), overall), []
         for tree in range(trees):
@@ -200,12 +200,16 @@ def _grow_tree(bins: np.ndarray, amounts: np.ndarray, settings: SimpleNamespace)
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums[0] ** 2 / (sums[1] + settings.leaf_penalty)
 
-    decisions, leaves, steps = {}, {}, np.zeros(bins.shape[1])
-    level, rows, places = np.array([0]), np.arange(bins.shape[1]), np.zeros(bins.shape[1], np.int64)
+    def sums_up_to_bins(rows: np.ndarray, nodes: np.ndarray, n_nodes: int) -> np.ndarray:
+        cells, weights = nodes * _BINS + bins.take(rows, axis=1), amounts.take(rows, axis=1)
+        histograms = [[np.bincount(column, weight, n_nodes * _BINS) for column in cells] for weight in weights]
+        return np.reshape(histograms, (len(amounts), len(bins), n_nodes, _BINS)).swapaxes(1, 2).cumsum(axis=-1)
+
+    n_rows, drawn = bins.shape[1], amounts[2] > 0
+    decisions, leaves, steps = {}, {}, np.zeros(n_rows)
+    level, rows, places = np.array([0]), np.arange(n_rows), np.zeros(n_rows, np.int64)
+    left = sums_up_to_bins(rows, places, 1)
     for depth in range(settings.max_depth + 1):
-        cells, size = places * _BINS + bins[:, rows], len(level) * _BINS
-        histograms = [[np.bincount(column, amount, size) for column in cells] for amount in amounts[:, rows]]
-        left = np.reshape(histograms, (len(amounts), len(bins), len(level), _BINS)).swapaxes(1, 2).cumsum(axis=-1)
         whole = left[..., -1:]
         large_enough = np.minimum(left[2], whole[2] - left[2]) >= max(settings.min_leaf_rows, 1)
         gains = ((worth(left) + worth(whole - left) - worth(whole)) * large_enough).reshape(len(level), -1)
@@ -214,12 +218,21 @@ def _grow_tree(bins: np.ndarray, amounts: np.ndarray, settings: SimpleNamespace)
         values = settings.learning_rate * whole[0, :, 0, 0] / (whole[1, :, 0, 0] + settings.leaf_penalty)
         decisions |= zip(level[splits].tolist(), zip(column[splits], cut[splits]))
         leaves |= zip(level[~splits].tolist(), values[~splits])
-        steps[rows] = values[places]
+        if not splits.all():
+            steps[rows] = values.take(places)
+            going_on = np.flatnonzero(splits.take(places))
+            rows, places = rows.take(going_on), (splits.cumsum() - 1).take(places.take(going_on))
         if not splits.any():
             break
-        rows, places = rows[splits[places]], places[splits[places]]
-        places = 2 * (splits.cumsum() - 1)[places] + (bins[column[places], rows] > cut[places])
-        level = (2 * level[splits, None] + [1, 2]).ravel()
+        parents, column, cut = left[:, splits], column[splits], cut[splits]
+        goes_right = bins.take((column * n_rows).take(places) + rows) > cut.take(places)
+        # Only the smaller child of a node is summed up. The other is what that leaves of the parent.
+        right_is_smaller = 2 * parents[2, np.arange(len(cut)), column, cut] > parents[2, :, 0, -1]
+        summed = np.flatnonzero((goes_right == right_is_smaller.take(places)) & drawn.take(rows))
+        smaller = sums_up_to_bins(rows.take(summed), places.take(summed), len(cut))
+        left = (parents - smaller).repeat(2, axis=1)
+        left[:, 2 * np.arange(len(cut)) + right_is_smaller] = smaller
+        level, places = (2 * level[splits, None] + [1, 2]).ravel(), 2 * places + goes_right
     return decisions, leaves, steps
 
 
@@ -245,3 +258,19 @@ def tree_margins(index: LeafIndex, features: np.ndarray) -> np.ndarray:
     positions = np.bitwise_count(reached - np.uint64(1))
     row_starts = np.arange(len(index.leaf_values)) * index.leaf_values.shape[1]
     return index.leaf_values.take(row_starts + positions).cumsum(axis=1).take(index.last_words, axis=1)
+
+
+def scores_by_round(batches: Iterator[pa.RecordBatch], index: LeafIndex, rounds: range) -> Iterator[pa.RecordBatch]:
+    """For each batch of features and `label`, a row per round: the margins of its UP rows and those of the others."""
+    for batch in batches:
+        features = np.column_stack([column.to_numpy() for column in batch.drop_columns("label").columns])
+        margins, is_up = tree_margins(index, features).T[rounds], batch["label"].to_numpy() == 1
+        yield pa.record_batch({"tree": rounds, "ups": list(margins[:, is_up]), "downs": list(margins[:, ~is_up])})
+
+
+def round_auc(scores: pa.Table) -> pa.Table:
+    """The ROC AUC of one round's rows of `scores_by_round`, ties counting half; null unless both labels occur."""
+    ups, downs = (np.sort(scores[name].combine_chunks().flatten().to_numpy()) for name in ("ups", "downs"))
+    pairs_won = sum(int(downs.searchsorted(ups, side).sum()) for side in ("left", "right")) / 2
+    auc = pairs_won / (len(ups) * len(downs)) if len(ups) and len(downs) else None
+    return pa.table({"tree": scores["tree"][:1], "roc_auc": pa.array([auc], pa.float64())})

@@ -1,15 +1,20 @@
 """Early stopping: a model's ROC AUC tree by tree, for as long as it keeps improving."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions import kernels
 from tickloom.model.metrics import classification_metrics
-from tickloom.model.trees import TreeModel
+from tickloom.model.trees import TreeModel, model_inputs
+from tickloom.session import max_group_rows
 
 PATIENCE = 20
 
+_ROUND_SCORES = "tree long, ups array<double>, downs array<double>"
+
 
 @dataclass(frozen=True)
 class Curve:
@@ -34,12 +39,29 @@ class Curve:
 
 def learning_curve(labelled: DataFrame, model: TreeModel, patience: int = PATIENCE) -> Curve:
     """Measure a model on all of some materialized rows, ever more rounds at a time, until it stalls or ends."""
-    curve, start = Curve(), 0
-    while start < model.tree_count:
-        margins, start = model.staged_margins(slice(start, 2 * start + patience)), 2 * start + patience
-        staged = labelled.select("label", F.posexplode(margins).alias("tree", "score"))
-        for _, auc in sorted(classification_metrics(staged, ["tree"]).select("tree", "roc_auc").collect()):
+    measure = _aucs_by_round if labelled.count() <= max_group_rows(labelled.sparkSession) else _aucs_by_range
+    curve = Curve()
+    while (start := len(curve.aucs)) < model.tree_count:
+        rounds = range(start, min(2 * start + patience, model.tree_count))
+        measured = sorted(measure(labelled, model, rounds).collect())
+        if not measured:
+            break
+        for _, auc in measured:
             curve = Curve((*curve.aucs, auc))
             if curve.has_stalled(patience):
                 return curve
     return curve
+
+
+def _aucs_by_round(labelled: DataFrame, model: TreeModel, rounds: range) -> DataFrame:
+    """For rows few enough that one task can rank all scores of a round. Rounds are ranked side by side."""
+    score = partial(kernels.scores_by_round, index=model.index, rounds=rounds)
+    scores = labelled.select(*model_inputs(), "label").mapInArrow(score, _ROUND_SCORES)
+    return scores.groupBy("tree").applyInArrow(kernels.round_auc, "tree long, roc_auc double")
+
+
+def _aucs_by_range(labelled: DataFrame, model: TreeModel, rounds: range) -> DataFrame:
+    """The same numbers for any count of rows, with each round's scores spread over ranges."""
+    margins = model.staged_margins(slice(rounds.start, rounds.stop))
+    staged = labelled.select("label", F.posexplode(margins).alias("tree", "score"))
+    return classification_metrics(staged, ["tree"]).select("tree", "roc_auc")
