@@ -1,6 +1,7 @@
 """The suffix array and the removal of repeated lines, against comparing all suffixes."""
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame
@@ -33,6 +34,13 @@ def test_suffix_array_and_repeats_across_many_blocks(spark):
 
 
 def cleaned_one_by_one(rows: list[tuple], min_run_chars: int) -> dict[int, str | None]:
+    documents = Counter()
+    for _, text in set(rows):
+        documents.update({line.strip(" \t\r") for line in (text or "").split("\n")})
+
+    def repeated_chars(line: str) -> int:
+        return len(line) * (max(documents[line] - 1, 1) if any(map(str.isalnum, line)) else 1)
+
     earlier, cleaned = {}, {}
     for doc_id, text in sorted(set(rows)):
         lines = (text or "").split("\n")
@@ -41,7 +49,7 @@ def cleaned_one_by_one(rows: list[tuple], min_run_chars: int) -> dict[int, str |
         for at, content in enumerate(contents):
             alike = earlier.setdefault(content, [])
             run = max((commonprefix([contents[at:], other[start:]]) for other, start in alike), key=len, default=[])
-            if sum(map(len, run)) >= min_run_chars:
+            if sum(map(repeated_chars, run)) >= min_run_chars:
                 removed.update(range(filled[at][0], filled[at + len(run) - 1][0] + 1))
             alike.append((contents, at))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -66,6 +74,17 @@ def test_later_copies_of_long_enough_runs_go(spark, many_partitions):
     assert cleaned[87] == ("again\n", 7)
 
 
+def test_short_boilerplate_goes_while_rare_and_trivial_repeats_stay(spark):
+    # The footer and the phrases are made up for the test.
+    footer = "Sign up for our weekly letter."
+    rows = [(key, f"top {key}\n{footer}\nmiddle {key}\n}}\nend {key}") for key in range(300)]
+    expected = [rows[0], *((key, f"top {key}\nmiddle {key}\n}}\nend {key}") for key in range(1, 300))]
+    rare = [(300, "Thank you.\none"), *[(301, "two\nThank you.")] * 9]
+    rare.append((302, "\n".join(f"question {number}\nYes." for number in range(30))))
+    cleaned = remove_repeated_lines(texts_frame(spark, rows + rare)).select("doc_id", "text")
+    assert len(footer) == 30 and sorted(cleaned.collect()) == expected + rare
+
+
 def test_of_different_texts_under_one_id_one_keeps_their_common_line(spark):
     docs = texts_frame(spark, [(1, "a common line\none"), (1, "a common line\ntwo")])
     assert sorted(row.removed_runs for row in remove_repeated_lines(docs, 5).collect()) == [[], [(0, 0)]]

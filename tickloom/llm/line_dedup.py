@@ -23,11 +23,14 @@ _RUNS = "array<struct<first_line int, last_line int>>"
 
 
 def remove_repeated_lines(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """Delete from each `text` the later copies of runs whose lines have at least `min_run_chars` characters.
+    """Delete from each `text` the later copies of runs whose lines repeat at least `min_run_chars` characters.
 
-    So a short line, such as a closing brace, goes only as part of a longer run. Adds `removed_runs`,
-    the maximal repeated runs by their first and last line (from 0; they may overlap), and
-    `removed_lines`, the number of lines deleted, blank ones inside a run included.
+    A line's characters count once for each other document that holds it, and at least once. So short
+    boilerplate goes wherever it stands, while a short phrase that a few documents share by chance stays.
+    A line without a letter or digit, such as a closing brace, counts once however common it is.
+
+    Adds `removed_runs`, the maximal repeated runs by their first and last line (from 0; they may
+    overlap), and `removed_lines`, the number of lines deleted, blank ones inside a run included.
 
     Every row is returned. A null text stays null, and a whole copy becomes empty. A row with a null
     `doc_id` has no place in the order and is left as it is. Rows equal in `doc_id` and text are one
@@ -61,11 +64,17 @@ def _repeated_runs(docs: DataFrame, min_run_chars: int) -> DataFrame:
 
 
 def _recurring_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur more than once, as elements of a suffix array whose positions follow the corpus."""
+    """The lines that occur more than once, as elements of a suffix array whose positions follow the corpus.
+
+    Their `chars` are what they count toward a run.
+    """
     lines = materialize(_lines(docs))
-    recurring = lines.groupBy("digest").count().where(F.col("count") > 1)
-    line_ids = materialize(recurring.select("digest", F.monotonically_increasing_id().alias("symbol")))
-    by_document = lines.join(line_ids, "digest").drop("digest").repartitionByRange(*_DOCUMENT).distinct()
+    counts = lines.groupBy("digest").agg(F.count("*").alias("copies"), F.count_distinct(*_DOCUMENT).alias("documents"))
+    recurring = counts.where(F.col("copies") > 1)
+    line_ids = materialize(recurring.select("digest", "documents", F.monotonically_increasing_id().alias("symbol")))
+    times = F.when(F.col("has_words") & (F.col("documents") > 1), F.col("documents") - 1).otherwise(1)
+    weighted = lines.join(line_ids, "digest").withColumn("chars", F.col("chars") * times)
+    by_document = weighted.drop("digest", "documents", "has_words").repartitionByRange(*_DOCUMENT).distinct()
     in_document = Window.partitionBy(*_DOCUMENT).orderBy("index")
     in_stretch = Window.partitionBy(*_DOCUMENT, "stretch")
     return materialize(
@@ -80,7 +89,7 @@ def _recurring_lines(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank: its number, its `index` among such lines, its length and a 128-bit digest."""
+    """Each line that is not blank: its number, `index` among such lines, length, `has_words` and 128-bit digest."""
 
     def numbered(content: Column, line: Column) -> Column:
         return F.struct(line.alias("line"), F.btrim(content, F.lit(string.whitespace)).alias("content"))
@@ -92,6 +101,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         "index",
         "entry.line",
         F.length("entry.content").alias("chars"),
+        F.col("entry.content").rlike(r"[\p{L}\p{N}]").alias("has_words"),
         F.unhex(F.md5("entry.content")).alias("digest"),
     )
 
