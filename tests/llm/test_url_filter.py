@@ -59,6 +59,16 @@ def test_few_labels_yield_to_the_domain_and_many_do_not(spark):
     assert {url: judged[f"http://{url}"]["verdict"] for url in expected} == expected
 
 
+@pytest.mark.parametrize(("usual", "own", "verdict"), [(10, 40, "block"), (35, 40, "allow"), (52, 95, "block")])
+def test_a_host_is_measured_against_the_overall_bad_rate(spark, usual, own, verdict):
+    bad_pages = {f"h{host}.site.org": usual for host in range(30)} | {"suspect.site.org": own}
+    outcomes = [(host, page < bad) for host, bad in bad_pages.items() for page in range(100)]
+    outcomes += 4 * outcomes[-100:]
+    pages = frame(spark, [("http://suspect.site.org/",), ("http://h0.site.org/",)], "url string")
+    judged = judge_urls(pages, learn_reputation(frame(spark, outcomes, OUTCOMES)), {})
+    assert dict(judged.select("host", "verdict").collect()) == {"suspect.site.org": verdict, "h0.site.org": "allow"}
+
+
 def test_the_weight_of_the_prior_is_recovered(spark):
     draw = np.random.default_rng(15)
     bad_pages = draw.binomial(20, draw.beta(3, 7, size=600))

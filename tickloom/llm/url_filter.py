@@ -16,6 +16,7 @@ from tickloom.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 MAX_BAD_RATE = 0.5
+MAX_RATE_RATIO = 2.0
 CONFIDENCE = 0.95
 MAX_SYMBOL_SHARE = 0.05
 
@@ -50,13 +51,15 @@ def judge_urls(
     rules: Mapping[str, str],
     max_bad_rate: float = MAX_BAD_RATE,
     confidence: float = CONFIDENCE,
+    max_rate_ratio: float = MAX_RATE_RATIO,
 ) -> DataFrame:
     """Add the `host`, `path`, `rule`, `verdict`, `bad_rate` and `bad_rate_bound` of each row's `url`.
 
     `rules` maps a host and path, like `example.org/es/`, to `allow` or `block`. A rule fits its host and
     all subdomains if the path starts with its own. The longest wins, and of equally long ones that with
-    the longer host. Without a rule, a page is blocked if it is `confidence` sure that more than
-    `max_bad_rate` of its host's pages are bad.
+    the longer host. Without a rule, a page is blocked if it is `confidence` sure that its host's share
+    of bad pages is over `max_rate_ratio` times that of all labelled pages. Where bad pages are so common
+    that this asks for more than `max_bad_rate`, that share is enough.
 
     A URL that is null or lacks `://` has an empty host and path, and is judged like an unknown host.
     Each row is judged alone, and columns with the names of the results are replaced.
@@ -67,9 +70,10 @@ def judge_urls(
     ruled = parsed.withColumn("rule", _longest_rule(rules))
     hosts = materialize(reputation.posterior(parsed.select("host").distinct(), confidence))
     blocked_by_rule = F.col("rule").isin([rule for rule, verdict in rules.items() if verdict == BLOCK])
+    threshold = min(max_rate_ratio * reputation.overall, max_bad_rate)
 
     def judged(host: Column) -> dict[str, Column]:
-        blocked = F.when(F.isnull("rule"), host["bad_rate_bound"] > max_bad_rate).otherwise(blocked_by_rule)
+        blocked = F.when(F.isnull("rule"), host["bad_rate_bound"] > threshold).otherwise(blocked_by_rule)
         verdict = F.when(blocked, BLOCK).otherwise(ALLOW)
         return {"verdict": verdict, "bad_rate": host["bad_rate"], "bad_rate_bound": host["bad_rate_bound"]}
 
