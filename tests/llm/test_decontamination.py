@@ -3,11 +3,13 @@
 import random
 import re
 
+import duckdb
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame
 from tests.support import assert_same_rows, frame
 from tickloom.llm.decontamination import Containment, drop_contaminated, find_contamination
+from tickloom.llm.queries_sql import CONTAINED_ITEMS
 
 ITEMS = "item_id long, text string"
 
@@ -42,6 +44,21 @@ def test_matches_a_search_of_every_pair(spark, shortest):
     assert_same_rows(find_contamination(docs, benchmark), expected)
 
 
+def test_items_shorter_than_a_shingle_are_matched_exactly(spark):
+    # The items and the texts that quote them are made up for the test.
+    items = ["Zorp", "blue fen", "who ate it?", "one two three four", "a b c d e", "?!", None]
+    texts = ["zorp", "So WHO, ate\nit by the blue fen? Blue fen!", "a b c d e one two three four"]
+    texts += ["zorps blue fence", "it ate who", "one two three and four", "?!", None]
+    docs, benchmark = texts_frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(items)), ITEMS)
+    expected = [(0, 0, 1.0), (1, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0), (2, 4, 1.0)]
+    assert sorted(find_contamination(docs, benchmark).collect()) == expected
+    assert_same_rows(drop_contaminated(docs, benchmark.where("item_id < 4")), docs.where("doc_id > 2"))
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow())
+        database.register("benchmark", benchmark.toArrow())
+        assert sorted(database.sql(CONTAINED_ITEMS).fetchall()) == expected
+
+
 def test_clean_rows_stay_and_empty_tables_match_nothing(spark):
     item = prose(random.Random(11), 12)
     docs = texts_frame(spark, [(1, f"quoted: {item}"), (2, "clean"), (2, "clean"), (3, None), (None, "no id")])

@@ -11,6 +11,8 @@ cannot find it. Sizes are evened out on both sides first (after Zhu et al., LSH
 Those probabilities set the length of the signatures and, for each partition, how many values must
 agree, so that a contained item is missed with at most `miss_probability`. That holds wherever in the
 document its shingles lie. Each candidate is then verified on the shingles themselves.
+
+An item with fewer words than a shingle is one shingle of its own length, and is looked up exactly.
 """
 
 import math
@@ -20,7 +22,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import let, sized_for_join
+from tickloom.llm.frames import let, sized_for_join, union_all
 from tickloom.session import materialize
 
 _MAX_WINDOW = 16
@@ -53,20 +55,23 @@ class Containment:
 def find_contamination(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """One row per document and item that it holds: `doc_id`, `item_id` and `containment`, the share held.
 
-    `items` has `item_id` and `text`. Words are runs of letters and digits, in any case. Texts that are
-    null or have fewer words than a shingle match nothing, and neither do rows with a null id. Of rows
-    that share an id, the best match counts. Other columns are ignored.
+    `items` has `item_id` and `text`. Words are runs of letters and digits, in any case. An item with
+    fewer words than a shingle is held, in full, by the documents that have all its words in a row. Texts
+    that are null or have no word match nothing, and neither do rows with a null id. Of rows that share
+    an id, the best match counts. Other columns are ignored.
     """
     width = containment.shingle_words
     texts = docs.select("doc_id", "text").where(F.isnotnull("doc_id"))
     items = items.where(F.isnotnull("item_id")).select("item_id", "text").distinct()
-    items = materialize(items.withColumn("shingles", _shingles(width))).where(F.size("shingles") > 0)
+    items = materialize(items.withColumn("shingles", _shingles(width)))
+    quoted = _quoted_short_items(texts, items, width)
+    items = items.where(F.size("shingles") > 0)
     candidates = materialize(_candidates(texts, items, containment))
     suspects = materialize(candidates.select("doc_id").distinct())
     pairs = texts.join(sized_for_join(suspects), "doc_id", "semi").join(candidates, "doc_id")
     share = F.size(F.array_intersect(_shingles(width), "shingles")) / F.size("shingles")
-    shares = pairs.join(items.drop("text"), "item_id").withColumn("share", share)
-    verified = shares.groupBy("doc_id", "item_id").agg(F.max("share").alias("containment"))
+    shares = pairs.join(items.drop("text"), "item_id").select("doc_id", "item_id", share.alias("share"))
+    verified = union_all([shares, *quoted]).groupBy("doc_id", "item_id").agg(F.max("share").alias("containment"))
     return verified.where(F.col("containment") >= containment.threshold)
 
 
@@ -76,6 +81,19 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containmen
     return docs.join(sized_for_join(contaminated), docs["doc_id"] == contaminated["doc_id"], "anti")
 
 
+def _quoted_short_items(texts: DataFrame, items: DataFrame, width: int) -> list[DataFrame]:
+    """For each item length under `width` words, the pairs of `doc_id` and `item_id` that match, with a `share` of 1."""
+    phrases = items.select("item_id", F.size(_words()).alias("length"), F.array_join(_words(), " ").alias("shingle"))
+    short = phrases.where(F.col("length").between(1, width - 1))
+
+    def matches(length: int) -> DataFrame:
+        runs = texts.select("doc_id", F.explode(_shingles(length)).alias("shingle"))
+        index = sized_for_join(materialize(short.where(F.col("length") == length)))
+        return runs.join(index, "shingle").select("doc_id", "item_id", F.lit(1.0).alias("share"))
+
+    return [matches(row.length) for row in short.select("length").distinct().collect()]
+
+
 def _candidates(texts: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
     """The pairs of `doc_id` and `item_id` with as many equal minima as the item's partition requires."""
     items = items.withColumn("partition", F.expr("shiftleft(1, length(bin(size(shingles))) - 1)"))
@@ -124,7 +142,11 @@ def _runs(width: int, span: int, stride: int) -> Column:
         starts = F.sequence(F.lit(1), F.size(words) - width + 1, F.lit(stride))
         return F.when(F.size(words) >= width, F.transform(starts, lambda start: F.slice(words, start, span)))
 
-    return let(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0), cut)
+    return let(_words(), cut)
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
 def _shingles(width: int) -> Column:

@@ -3,17 +3,24 @@
 CONTAINED_ITEMS = r"""
     WITH texts AS (
         SELECT doc_id, NULL AS item_id, text FROM documents UNION SELECT NULL, item_id, text FROM benchmark
+    ), split AS (
+        SELECT doc_id, item_id, regexp_extract_all(lower(text), '[\pL\pN\pM]+') AS words FROM texts
+    ), phrases AS (
+        SELECT doc_id, item_id, len(words) AS n_words, ' ' || array_to_string(words, ' ') || ' ' AS phrase FROM split
     ), shingles AS (
         SELECT DISTINCT doc_id, item_id, unnest(list_transform(
             range(1, len(words) - 3), lambda i: array_to_string(words[i : i + 4], ' ')
         )) AS shingle
-        FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pN\pM]+') AS words FROM texts)
+        FROM split
     ), items AS (
         SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS size FROM shingles WHERE item_id IS NOT NULL
     )
     SELECT doc_id, items.item_id, count(*) / size AS containment
     FROM shingles JOIN items USING (shingle) WHERE doc_id IS NOT NULL
-    GROUP BY doc_id, items.item_id, size HAVING containment >= 0.75"""
+    GROUP BY doc_id, items.item_id, size HAVING containment >= 0.75
+    UNION
+    SELECT doc.doc_id, item.item_id, 1 FROM phrases doc JOIN phrases item ON contains(doc.phrase, item.phrase)
+    WHERE doc.doc_id IS NOT NULL AND item.item_id IS NOT NULL AND item.n_words BETWEEN 1 AND 4"""
 
 NEAR_DUPLICATE_GROUPS = r"""
     WITH RECURSIVE split AS (
