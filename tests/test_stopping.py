@@ -3,11 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, pairwise_auc
+from tickloom.functions import kernels
+from tickloom.model import stopping
 from tickloom.model.stopping import Curve, learning_curve
 from tickloom.model.trees import Node, TreeModel
 from tickloom.schemas import MODEL_FEATURES
+from tickloom.session import materialize
 
 LABELLED = ", ".join([*(f"{name} double" for name in MODEL_FEATURES), "label int"])
 STEPS = dict(zip(MODEL_FEATURES, (1.0, 0.5, -0.25)))
@@ -34,3 +38,28 @@ def test_every_round_has_the_auc_of_all_pairs(spark, whole_and_split):
 def test_one_label_gives_no_auc_and_no_row_gives_no_round(spark):
     assert learning_curve(frame(spark, [{"label": 1}], LABELLED), MODEL) == Curve((None,) * 3)
     assert learning_curve(frame(spark, [], LABELLED), MODEL) == Curve()
+
+
+@pytest.mark.parametrize("size", [3000, 12_000])
+def test_a_ranking_task_holds_no_more_scores_as_the_rows_grow(spark, monkeypatch, size):
+    draw, nodes = random.Random(7), []
+    for tree in range(30):
+        nodes.append(Node(tree, 0, MODEL_FEATURES[tree % 5], draw.random(), 1, 2))
+        nodes += [Node(tree, leaf, leaf_value=draw.random()) for leaf in (1, 2)]
+    features = [F.rand(100 * seed).alias(name) for seed, name in enumerate(MODEL_FEATURES)]
+    rows = materialize(spark.range(size).select(*features, (F.col("id") % 2).alias("label")))
+    whole = learning_curve(rows, TreeModel(nodes), patience=30)
+
+    rank, held = kernels.range_pairs, []
+
+    def rank_within_bounds(counted):
+        # Each task has its own copy of `held`.
+        held.append(len(counted["scores"].combine_chunks().flatten()))
+        if held[-1] > 1500 or sum(held) > 20_000:
+            raise MemoryError(f"a task was given ranges of {held} scores")
+        return rank(counted)
+
+    monkeypatch.setattr(kernels, "range_pairs", rank_within_bounds)
+    monkeypatch.setattr(stopping, "max_group_rows", lambda _: 500)
+    monkeypatch.setattr(stopping, "_SCORES_PER_TASK", 10_000)
+    assert learning_curve(rows, TreeModel(nodes), patience=30) == whole
