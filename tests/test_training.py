@@ -13,12 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, keyed, pairwise_auc, records, run_sql, write_table
+from tickloom.defaults import SEED
 from tickloom.errors import NoProductionModelError, NoTrainingRowsError, SchemaError
 from tickloom.functions import kernels
+from tickloom.functions.numbers import uniform_draw
 from tickloom.jobs import training as jobs
 from tickloom.model import boosting, labels, splits
 from tickloom.model.metrics import METRICS
 from tickloom.model.registry import Registry
+from tickloom.model.trees import TreeModel
 from tickloom.model.versions import load_production
 from tickloom.plans import drift_sql, models_sql, training
 from tickloom.plans.shared_sql import LABELLED
@@ -215,3 +218,36 @@ def test_drift_triggers_a_challenger_and_calm_does_not(spark, awkward_dir, tmp_p
     assert drifted["promote"] == (drifted["challenger_auc"] >= drifted["champion_auc"])
     assert boosting.load(spark, drifted["model_path"]).tree_count > 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "decisions")), [calm, drifted])
+
+
+def test_random_split_holds_out_the_lowest_draws_without_a_shuffle(spark, whole_and_split):
+    ids = (F.col("id") % 3001).alias("row_id")
+    labelled = spark.range(3 * 3001).select(ids).withColumn("label", (F.col("row_id") % 3 == 0).cast("int"))
+    split = splits.split_at_random(labelled)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    rows = records(split.withColumn("draw", uniform_draw("row_id", SEED, "split")).orderBy("draw", "split"))
+    for label, (held_out, kept) in {0: (1200, 4800), 1: (601, 2402)}.items():
+        assert [row["split"] for row in rows if row["label"] == label] == ["test"] * held_out + ["train"] * kept
+
+
+def test_boosting_goes_on_from_grown_trees_as_if_it_had_not_paused():
+    draw = np.random.default_rng(8)
+    values = draw.random((5, 2000))
+    ups = (draw.random(2000) < values.mean(axis=0)).astype(int)
+    sample = pa.table({"row_id": range(2000), **dict(zip(MODEL_FEATURES, values)), "label": ups})
+
+    def grow(trees: int, grown: kernels.LeafIndex | None = None) -> list[tuple]:
+        grower = kernels.tree_grower(MODEL_FEATURES, trees, SimpleNamespace(**asdict(boosting.BoostingParams())), grown)
+        return [tuple(node.values()) for node in grower(sample).to_pylist()]
+
+    assert grow(4) + grow(9, TreeModel(grow(4)).index) == grow(9)
+
+
+def test_several_runs_share_one_labelling_and_see_no_later_row(spark, tmp_path, monkeypatch):
+    labellings, registry = [], Registry(spark, str(tmp_path))
+    monkeypatch.setattr(jobs, "labelled_rows", lambda rows: labellings.append(rows) or labels.labelled_rows(rows))
+    runs = [jobs.Run(at(seconds), params=QUICK) for seconds in (0, 500, 1000)]
+    jobs.train_and_register(history_with_an_interaction(spark), registry, runs)
+    assert len(labellings) == 1
+    sizes = {run["as_of"]: (run["samples"], run["test_samples"]) for run in records(registry.runs.read())}
+    assert sizes == {at(500): (500, 100), at(1000): (1000, 200)}
