@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, keyed, records
 from tickloom.drift import checks, distances, stability
@@ -145,3 +146,14 @@ def test_a_long_history_is_compared_in_groups_of_bounded_size(spark, small_group
     stretches = Stretches(earliest=-48, latest=0)
     groups = stretches.of_values(stretches.ranges(values).assign(values)).groupBy(RANGE, "stretch").count()
     assert max(row["count"] for row in groups.collect()) <= 2.5 * max_group_rows(spark)
+
+
+def test_rolling_comparisons_shuffle_a_few_packs_that_hold_every_value(spark):
+    columns = "if(id % 2 = 0, 'a', null) AS feature", "id % 301 - 50 AS slot", "double(id % 37) AS value"
+    values, stretches = spark.range(40_000, numPartitions=2).selectExpr(*columns), Stretches(-96, 0)
+    packs = stretches.packed(values, ["feature"])
+    assert packs.count() <= 40
+    unpacked = packs.select("feature", "stretch", F.inline(F.arrays_zip("slot", "value", "count")))
+    keys = "feature", "stretch", "slot", "value"
+    expected = stretches.of_values(values).groupBy(*keys).count()
+    assert set(unpacked.groupBy(*keys).sum("count").collect()) == set(expected.collect())
