@@ -41,3 +41,8 @@ def test_a_tokenizer_that_minds_where_a_text_starts_gets_whole_texts(tmp_path):
 def test_slices_respect_both_bounds_and_leave_nothing_out():
     values = pa.array(["aa", "bb", "c" * 9, "", "", "", "d"])
     assert list(slices(values, max_bytes=4, max_rows=3)) == [slice(0, 2), slice(2, 3), slice(3, 6), slice(6, 7)]
+
+
+def test_blanks_ahead_of_a_special_token_stay_together():
+    text = "end\n\n<|endoftext|>"
+    assert encoded(tokenizer_file(BYTE_BPE), [text]) == [plain_ids(text, BYTE_BPE)]

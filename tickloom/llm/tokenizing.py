@@ -36,6 +36,7 @@ _BEGINS[ord(" ")] = _BLANK_AND_WORD
 _BEGINS[list(string.ascii_letters.encode())] = _LETTER_AND_MARK
 _ENDS[ord("!") :] = _BLANK_AND_WORD | _BREAK_AND_WORD
 _ENDS[[0xC2, 0xE1, 0xE2, 0xE3]] = 0  # These may begin a blank outside ASCII.
+_ENDS[ord("<")] = 0  # This may begin a special token, ahead of which blanks stay together.
 _ENDS[list(b'.,;:!?#$%&*")')] |= _LETTER_AND_MARK
 
 
